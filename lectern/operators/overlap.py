@@ -1,0 +1,316 @@
+"""Which token lists overlap most, found exactly without pairing up the holders of a common token.
+
+Items with the same tokens are first merged into one *profile*. Two profiles then meet in one of
+three ways, and every pair that meets is scored on its whole lists.
+
+* Through a *rare* token, which has few enough holders to try them all.
+* Through the set of *common* tokens that they share. Each profile lists the subsets of its common
+  tokens. All holders of a subset are equally good as far as that subset goes, so only the few that
+  win the tie-break, its *leaders*, can be anyone's best partner through it. A token on a third of
+  all items therefore costs one row per holder, not one per pair of holders.
+* A profile with too many common tokens lists its subsets only up to some size. Where a subset was
+  *cut* short, the profile is compared with every holder of that whole subset, in a salted join.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lectern.functions.lists import as_bag, sorted_list
+from lectern.operators.joins import salted_join, skew_join, spread
+from lectern.operators.ranking import top_k
+from lectern.sources.scratch import materialize_and_measure
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How the work is divided between the three ways; only ``cut_partners`` affects results.
+
+    A token is rare with at most ``rare_holders`` offered holders. A profile lists about
+    ``subset_budget`` subsets at most. If ``cut_partners`` is set, the search is approximate: the
+    third way tries only that many holders of each subset, those with most tokens left to share.
+    """
+
+    rare_holders: int = 32
+    subset_budget: int = 1024
+    cut_partners: int | None = None
+
+    def lists_everything(self, common_tokens: int) -> bool:
+        """Whether all subsets of so many tokens fit the budget."""
+        return 2**common_tokens - 1 <= self.subset_budget
+
+    def depth(self, common_tokens: Column) -> Column:
+        """The size up to which the subsets of so many tokens are listed; at least 1."""
+        depth = F.lit(1)
+        for size in range(2, self.subset_budget.bit_length() + 1):
+            tokens = 0
+            while sum(math.comb(tokens + 1, k) for k in range(1, size + 1)) <= self.subset_budget:
+                tokens += 1
+            depth += (common_tokens <= tokens).cast("int")
+        return depth
+
+
+EXACT = Effort()
+
+
+def best_partners(
+    items: DataFrame,
+    k: int = 1,
+    among: DataFrame | None = None,
+    jaccard: bool = False,
+    min_score: float = 0.0,
+    effort: Effort = EXACT,
+) -> DataFrame:
+    """The ``k`` best partners of each item: ``item, position, partner, shared, score``.
+
+    ``items`` and ``among`` have a text column ``item`` and a list ``tokens``. Partners come from
+    ``among``, or else from the other items. ``shared`` counts the pairs of equal non-null tokens,
+    one from each list, and is at least 1. It is also the score, unless ``jaccard`` asks for shared
+    tokens over all tokens of two lists without repeats. Ties go to the smallest partner.
+    """
+    members = _members(items, seeks=True, offered=among is None)
+    everyone = members if among is None else members.unionByName(_members(among, False, True))
+    # An item is among the best partners of its own profile and is struck out at the end.
+    wanted = k + 1 if among is None else k
+    profiles, complete = _profiles(everyone, wanted, effort)
+
+    least_shared = F.ceil((F.col("size") if jaccard else F.lit(1)) * min_score - 1e-9)
+    keys = _keys(profiles, least_shared, effort.depth(F.size("common")))
+    seekers, offers = keys.where("seeks"), keys.where("offered")
+
+    tie_break = ["size", "items"] if jaccard else ["items"]
+    subsets = offers.where(~F.col("rare") & F.col("enough"))
+    leaders = top_k(subsets, ["key", "weights"], tie_break, wanted).drop("position")
+    meetings = [
+        skew_join(
+            _side(seekers.where(F.col("rare") | F.col("enough")), "a").hint("merge"),
+            _side(offers.where("rare").unionByName(leaders), "b"),
+            "key",
+        )
+    ]
+    if not complete:
+        meetings += _meetings_beyond_cuts(seekers, offers, effort)
+
+    shared = F.col("shared")
+    score = shared / (F.col("a_size") + F.col("b_size") - shared) if jaccard else shared
+    scored = _scored(meetings).select(
+        F.col("a_profile").alias("profile"),
+        F.explode("b_items").alias("partner"),
+        shared,
+        score.alias("score"),
+    )
+    shelves = _shelves(scored.where(F.col("score") >= min_score), wanted)
+
+    shelf = F.col("shelf")
+    if among is None:
+        shelf = F.filter(shelf, lambda entry: entry["partner"] != F.col("item"))
+    return (
+        skew_join(members, shelves, "profile")
+        .select("item", F.posexplode(F.slice(shelf, 1, k)).alias("place", "entry"))
+        .select(
+            "item",
+            (F.col("place") + 1).alias("position"),
+            "entry.partner",
+            "entry.shared",
+            "entry.score",
+        )
+    )
+
+
+def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT) -> DataFrame:
+    """Every two items with at least ``min_shared`` pairs of equal tokens: ``item_a < item_b``.
+
+    Holders of common tokens meet only through a subset that is heavy enough to qualify them, so
+    the work follows the size of the result.
+    """
+    members = _members(items, seeks=True, offered=True)
+    profiles, _ = _profiles(members, 1, effort)
+    keys = _keys(profiles, F.lit(1), F.least(effort.depth(F.size("common")), F.lit(min_shared)))
+
+    rare, subsets = keys.where("rare"), keys.where(~F.col("rare"))
+    weight = F.aggregate("weights", F.lit(0), lambda total, times: total + times)
+    meets_anyone = F.col("cut") | (weight >= min_shared)
+    # A lighter subset reaches the minimum only where both sides repeat some of its tokens.
+    repeating = subsets.where(~meets_anyone & (weight > F.size("weights")))
+    meetings = [
+        skew_join(_side(rare, "a").hint("merge"), _side(rare, "b"), "key").where(
+            F.col("a_profile") <= F.col("b_profile")
+        ),
+        salted_join(_side(subsets.where(meets_anyone), "a"), _side(subsets, "b"), "key", "b_profile"),
+        salted_join(_side(repeating, "a"), _side(repeating, "b"), "key", "b_profile"),
+    ]
+    pairs = (
+        _scored(meetings)
+        .where(F.col("shared") >= min_shared)
+        .select(
+            F.least("a_profile", "b_profile").alias("a_profile"),
+            F.greatest("a_profile", "b_profile").alias("b_profile"),
+            "shared",
+        )
+        .distinct()
+    )
+    for side in "ab":
+        named = members.select(F.col("profile").alias(f"{side}_profile"), F.col("item").alias(side))
+        pairs = skew_join(pairs, named, f"{side}_profile")
+    once = (F.col("a_profile") != F.col("b_profile")) | (F.col("a") < F.col("b"))
+    return pairs.where(once).select(
+        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "shared"
+    )
+
+
+def shared_tokens(first: Column, second: Column) -> Column:
+    """The number of pairs of equal elements, one from each of two lists without nulls."""
+    return F.aggregate(
+        first,
+        F.lit(0).cast("long"),
+        lambda total, token: total + F.size(second) - F.size(F.array_remove(second, token)),
+    )
+
+
+def _members(items: DataFrame, seeks: bool, offered: bool) -> DataFrame:
+    """The items that have tokens, each with the digest of its profile."""
+    return (
+        items.select("item", as_bag("tokens").alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .withColumn("profile", F.unhex(F.sha1(F.to_json("tokens"))))
+        .withColumns({"seeks": F.lit(seeks), "offered": F.lit(offered)})
+    )
+
+
+def _profiles(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, bool]:
+    """One row per profile, and whether all of them can list every subset.
+
+    A profile has its first few ``items`` and its ``size``. ``tokens`` are those that both a seeker
+    and an offer hold; without repeats they are divided into ``rare`` and ``common``, rarest first.
+    """
+    identity = ["profile", "seeks", "offered"]
+    holdings = (
+        top_k(members, identity, ["item"], items_kept)
+        .groupBy(*identity, "tokens")
+        .agg(sorted_list("item").alias("items"))
+        .select(*identity, "items", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    )
+    holders = (
+        holdings.groupBy("token")
+        .agg(F.count_if("offered").alias("holders"), F.bool_or("seeks").alias("sought"))
+        .where(F.col("sought") & (F.col("holders") > 0))
+    )
+    rare = F.filter("ranked", lambda entry: entry["holders"] <= effort.rare_holders)
+    common = F.filter("ranked", lambda entry: entry["holders"] > effort.rare_holders)
+    profiles, most_common = materialize_and_measure(
+        skew_join(holdings, holders, "token")
+        .groupBy(*identity, "items", "size")
+        .agg(sorted_list(F.struct("holders", "token")).alias("ranked"))
+        .select(
+            *identity,
+            "items",
+            "size",
+            F.col("ranked.token").alias("tokens"),
+            F.array_distinct(rare["token"]).alias("rare"),
+            F.array_distinct(common["token"]).alias("common"),
+        ),
+        F.max(F.size("common")),
+    )
+    return spread(profiles, "profile"), effort.lists_everything(most_common or 0)
+
+
+def _keys(profiles: DataFrame, least_shared: Column, depth: Column) -> DataFrame:
+    """One row per profile and ``key``, which names a rare token or a subset of common ones.
+
+    ``weights`` tells how often the profile holds each token of the key, and ``left`` how many of
+    its tokens come after them. Keys that cannot grow to ``least_shared`` tokens are left out.
+    """
+
+    def extended(subset: Column, token: Column, left: Column) -> Column:
+        times = F.size("tokens") - F.size(F.array_remove("tokens", token))
+        return F.struct(
+            F.concat_ws(":", subset["key"], F.octet_length(token), token).alias("key"),
+            F.concat(subset["weights"], F.array(times)).alias("weights"),
+            left.alias("left"),
+        )
+
+    def with_token(subsets: Column, entry: Column) -> Column:
+        def can_grow(subset: Column) -> Column:
+            size = F.size(subset["weights"])
+            return (size < F.col("depth")) & (size + 1 + entry["left"] >= F.col("least_shared"))
+
+        grown = F.transform(
+            F.filter(subsets, can_grow),
+            lambda subset: extended(subset, entry["token"], entry["left"]),
+        )
+        return F.concat(subsets, grown)
+
+    common = F.size("common")
+    nothing = F.struct(F.lit(""), F.array(), common).cast(
+        "struct<key: string, weights: array<int>, left: int>"
+    )
+    entries = F.transform(
+        "common", lambda token, i: F.struct(token.alias("token"), (common - i - 1).alias("left"))
+    )
+    subsets = F.aggregate(entries, F.array(nothing), with_token)
+    singles = F.transform(
+        "rare", lambda token, i: extended(nothing, token, F.size("rare") + common - i - 1)
+    )
+
+    size, left = F.size("weights"), F.col("left")
+    prepared = profiles.withColumns(
+        {
+            "least_shared": least_shared,
+            "depth": depth,
+            "repeats": F.size("tokens") > F.size("rare") + common,
+        }
+    )
+    listed = [
+        prepared.select("*", F.inline(keys)).withColumn("rare", F.lit(keys is singles))
+        for keys in (singles, subsets)
+    ]
+    return (
+        reduce(DataFrame.unionByName, listed)
+        .where((size > 0) & (size + left >= F.col("least_shared")))
+        .withColumn("enough", size >= F.col("least_shared"))
+        .withColumn("unfinished", ~F.col("rare") & (left > 0))
+        .withColumn("cut", F.col("unfinished") & (size == F.col("depth")))
+    )
+
+
+def _side(keys: DataFrame, side: str) -> DataFrame:
+    payload = ("profile", "items", "size", "tokens", "repeats")
+    return keys.select("key", *[F.col(name).alias(f"{side}_{name}") for name in payload])
+
+
+def _meetings_beyond_cuts(seekers: DataFrame, offers: DataFrame, effort: Effort) -> list[DataFrame]:
+    """Pairs that may share more common tokens than one of the two could list."""
+    seekers, offers = seekers.where("unfinished"), offers.where("unfinished")
+    if effort.cut_partners is not None:
+        promise = [F.desc("left"), F.hash("key", "profile")]
+        promising = top_k(offers, ["key"], promise, effort.cut_partners)
+        return [skew_join(_side(seekers, "a").hint("merge"), _side(promising, "b"), "key")]
+    cut = F.col("cut")
+    return [
+        salted_join(_side(seekers.where(cut), "a"), _side(offers, "b"), "key", "b_profile"),
+        salted_join(_side(offers.where(cut), "b"), _side(seekers.where(~cut), "a"), "key", "a_profile"),
+    ]
+
+
+def _scored(meetings: list[DataFrame]) -> DataFrame:
+    """All meetings with ``shared``, by the cheaper set intersection where no token repeats."""
+    a, b = F.col("a_tokens"), F.col("b_tokens")
+    shared = F.when(F.col("a_repeats") | F.col("b_repeats"), shared_tokens(a, b))
+    return reduce(DataFrame.unionByName, meetings).withColumn(
+        "shared", shared.otherwise(F.size(F.array_intersect(a, b)))
+    )
+
+
+def _shelves(scored: DataFrame, length: int) -> DataFrame:
+    """The best partners of each profile as one list; a pair that met twice counts once."""
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(F.desc("score"), "partner"))
+    entry = F.struct("place", "partner", "shared", "score")
+    return (
+        scored.withColumn("place", place)
+        .where(F.col("place") <= length)
+        .groupBy("profile")
+        .agg(F.sort_array(F.collect_set(entry)).alias("shelf"))
+    )
