@@ -45,7 +45,7 @@ def audience_per_tag(audience: DataFrame) -> DataFrame:
 
 def shares_per_year(talks: DataFrame) -> DataFrame:
     """Each tag's share of a year's talks, next to its share in the calendar year before."""
-    dated = talks.select(F.year(as_date("publishedAt")).alias("year"), "tags").dropna(subset=["year"])
+    dated = talks.withColumn("year", F.year(as_date("publishedAt"))).dropna(subset=["year"])
     year_before = Window.partitionBy("tag").orderBy("year").rangeBetween(-1, -1)
     uses = (
         dated.select("year", F.explode(clean_tags("tags")).alias("tag"))

@@ -9,6 +9,17 @@ def length_of(values: Column | str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0))
 
 
+def occurrences(value: Column, values: Column | str) -> Column:
+    """How often a non-null value occurs in the list."""
+    return (F.size(values) - F.size(F.array_remove(values, value))).cast("long")
+
+
+def equal_pairs(first: Column | str, second: Column | str) -> Column:
+    """The number of pairs of equal elements, one from each of two lists without nulls."""
+    none = F.lit(0).cast("long")
+    return F.aggregate(first, none, lambda total, value: total + occurrences(value, second))
+
+
 def sorted_list(value: Column | str) -> Column:
     """An aggregate: the group's non-null values in ascending order, repeats kept."""
     return F.sort_array(F.collect_list(value))

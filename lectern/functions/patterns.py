@@ -44,8 +44,8 @@ def quote_pattern(text: str) -> str:
 
 def fold_case(text: Column | str) -> Column:
     """A form in which texts that a pattern cannot tell apart are equal."""
-    # The dotted capital I is the one letter that lower-cases to two characters.
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))))
+    # Lower-casing a dotted capital I leaves a separate dot behind, which a pattern would not see.
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
 
 def required_literals(pattern: Column) -> Column:

@@ -23,7 +23,7 @@ def talk_links(talks: DataFrame, related_videos: DataFrame) -> DataFrame:
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
-    """Each linked pair once, with ``source < target``, and whether links go ``forth`` and ``back``."""
+    """Each linked pair as ``source < target``, and whether links go ``forth`` and ``back``."""
     ascends = F.col("source") < F.col("target")
     ordered = links.select(
         F.least("source", "target").alias("source"),

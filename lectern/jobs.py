@@ -47,7 +47,7 @@ from lectern.lookups.single import (
     search_by_tag,
     top_tags,
 )
-from lectern.lookups.topics import topic_recommendations
+from lectern.lookups.topics import topic_recommendations, unanswered_topics
 from lectern.lookups.usage import approx_frequent_lookups, approx_tag_audience
 from lectern.merges.choices import refresh_watch_next
 from lectern.merges.register import sync_speaker_names
@@ -55,6 +55,7 @@ from lectern.merges.talks import catalogue_changes, upsert_talks
 from lectern.merges.videos import refresh_video_stats
 from lectern.quality.ingest import ingest_talk_list, typed_talks
 from lectern.quality.keys import key_profile, reference_integrity
+from lectern.quality.tags import unsearchable_tags
 from lectern.recommend.related import related_talk_cards, watch_next_vs_related
 from lectern.recommend.tags import (
     approx_watch_next,
@@ -92,7 +93,12 @@ from lectern.videos.history import (
     video_title_history,
     video_view_forecast,
 )
-from lectern.videos.matching import match_candidates, match_coverage, resolve_match_conflicts
+from lectern.videos.matching import (
+    doubtful_matches,
+    match_candidates,
+    match_coverage,
+    resolve_match_conflicts,
+)
 from lectern.videos.playlists import (
     channel_uploads,
     playlist_listing,
@@ -120,6 +126,7 @@ __all__ = [
     "collect_stats_per_match",
     "collect_video_stats",
     "collection_stats",
+    "doubtful_matches",
     "duration_performance",
     "get_talk",
     "ingest_talk_list",
@@ -186,6 +193,8 @@ __all__ = [
     "topic_recommendations",
     "trending_talks",
     "typed_talks",
+    "unanswered_topics",
+    "unsearchable_tags",
     "uploads_playlists",
     "upsert_talks",
     "video_daily_growth",

@@ -25,7 +25,7 @@ POPULARITY_WEIGHT = 20.0
 def personal_suggestions(
     requests: DataFrame, talks: DataFrame, until: str = LEARN_UNTIL, k: int = 5
 ) -> DataFrame:
-    """For each client who opened a talk before ``until``, the ``k`` best that only others opened."""
+    """For each client, the ``k`` best of the talks that only others opened before ``until``."""
     opens, open_count = materialize_and_count(
         skew_join(
             log.calls_to(requests, log.GET_TALK)
@@ -51,14 +51,16 @@ def personal_suggestions(
     return best.select("client_id", "position", "slug")
 
 
-def recommend_for_clients(spark: SparkSession, data_dir: str, until: str = LEARN_UNTIL) -> DataFrame:
+def recommend_for_clients(
+    spark: SparkSession, data_dir: str, until: str = LEARN_UNTIL
+) -> DataFrame:
     """Suggest to each known client five talks that suit what they have opened so far."""
     requests, talks = read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS)
     return personal_suggestions(requests, talks, until)
 
 
 def _by_taste(opens: DataFrame, popularity: DataFrame) -> DataFrame:
-    tastes = opens.select("client_id", F.explode("tags").alias("tag")).groupBy("client_id", "tag").count()
+    tastes = opens.withColumn("tag", F.explode("tags")).groupBy("client_id", "tag").count()
     tagged = popularity.select("slug", "clients", F.explode("tags").alias("tag"))
     totals = tagged.groupBy("tag").agg(F.sum("clients").alias("tag_opens"))
     favourites = top_k(tagged, ["tag"], [F.desc("clients"), "slug"], FAVOURITES_PER_TAG)

@@ -1,7 +1,7 @@
 """Matching talks to uploads with a model that is learned from the existing matches."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +14,14 @@ from lectern.operators.ranking import first_per_group
 from lectern.sources.inputs import read_inputs
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
-from lectern.videos.matching import word_sets
 from lectern.videos.playlists import upload_sightings
 
 # The model chooses among the uploads whose titles are nearest to a talk's title and credit.
 CANDIDATES_PER_TALK = 4
-MIN_SIMILARITY = 0.4
+MIN_SIMILARITY = 0.25
 MIN_CONFIDENCE = 0.2
+REGULARIZATION = 0.001
+ITERATIONS = 15
 
 
 def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
@@ -32,11 +33,11 @@ def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("partner", F.concat_ws(":", "video_id", F.xxhash64("video_title")))
     )
     nearest = best_partners(
-        word_sets(talks, "slug", "title", "speakers"),
+        _phrases(talks, "slug", "title", "speakers"),
         CANDIDATES_PER_TALK,
-        among=word_sets(uploads, "partner", "video_title"),
+        among=_phrases(uploads, "partner", "video_title"),
         jaccard=True,
-        min_score=MIN_SIMILARITY,
+        min_similarity=MIN_SIMILARITY,
     )
     pairs = skew_join(nearest, uploads, "partner").join(talks, F.col("item") == F.col("slug"))
     delay = F.datediff("uploaded", as_date("publishedAt"))
@@ -62,24 +63,15 @@ def learned_matches(
     and wrong candidates to tell apart, the similarity of the titles serves as the confidence.
     """
     candidates = materialize(candidate_features(talks, pages))
-    earlier, later = earlier_and_later(
-        candidates.withColumn("features", array_to_vector("evidence")), first_new_year
-    )
+    earlier, later = earlier_and_later(candidates, first_new_year)
     known = matches.select("slug", F.col("yt_id").alias("video_id")).dropna().distinct()
-    training = earlier.join(known.select("slug").distinct(), "slug").join(
-        known.withColumn("label", F.lit(1)), ["slug", "video_id"], "left"
-    ).fillna(0, ["label"])
-
-    if training.agg(F.min("label") < F.max("label")).first()[0]:
-        model = LogisticRegression(regParam=0.001, maxIter=20).fit(training)
-        judged = model.transform(later).withColumn(
-            "confidence", vector_to_array(F.col("probability"))[1]
-        )
-    else:
-        judged = later.withColumn("confidence", F.col("score"))
-    convincing = judged.select("slug", "video_id", "confidence").where(
-        F.col("confidence") >= MIN_CONFIDENCE
+    training = materialize(
+        earlier.join(known.select("slug").distinct(), "slug")
+        .join(known.withColumn("label", F.lit(1)), ["slug", "video_id"], "left")
+        .select("evidence", or_zero("label").alias("label"))
     )
+    judged = later.select("slug", "video_id", _learned_confidence(training).alias("confidence"))
+    convincing = judged.where(F.col("confidence") >= MIN_CONFIDENCE)
     chosen = first_per_group(convincing, ["slug"], [F.desc("confidence"), "video_id"])
     _, later_talks = earlier_and_later(talks, first_new_year)
     return later_talks.select("slug").join(chosen, "slug", "left")
@@ -93,6 +85,23 @@ def learn_video_matcher(
     return learned_matches(talks, matches, pages, first_new_year)
 
 
+def _phrases(frame: DataFrame, key: str, *texts: str) -> DataFrame:
+    """The rows as items whose tokens are pairs of adjacent words, far rarer than single words."""
+    pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
+    worded = frame.select(F.col(key).alias("item"), words(*texts).alias("words"))
+    return worded.select("item", F.array_distinct(pairs).alias("tokens"))
+
+
 def _share_in_video_title(field: str) -> Column:
     own = F.array_distinct(words(field))
     return F.try_divide(F.size(F.array_intersect(own, words("video_title"))), F.size(own))
+
+
+def _learned_confidence(training: DataFrame) -> Column:
+    """The fitted model as a plain expression over a candidate's evidence."""
+    if not training.agg(F.min("label") < F.max("label")).first()[0]:
+        return F.col("score")
+    examples = training.withColumn("features", array_to_vector(F.col("evidence")))
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=ITERATIONS).fit(examples)
+    terms = [F.col("evidence")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-(model.intercept + sum(terms))))

@@ -52,11 +52,11 @@ def suggested_tags(talks: DataFrame, first_new_year: int = FIRST_NEW_YEAR, k: in
 def suggest_tags(
     spark: SparkSession, data_dir: str, first_new_year: int = FIRST_NEW_YEAR
 ) -> DataFrame:
-    """Suggest three common tags for each recent talk, so that it can be found before it is tagged."""
+    """Suggest three common tags for each recent talk, so that tag search can find it."""
     return suggested_tags(read_input(spark, data_dir, TALKS), first_new_year)
 
 
 def _with_word_features(talks: DataFrame) -> DataFrame:
-    worded = spread(talks, "slug").select("slug", "tags", words("title", "description").alias("words"))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-    return hashing.transform(worded)
+    worded = spread(talks, "slug").withColumn("words", words("title", "description"))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+    return hashing.setBinary(True).transform(worded)

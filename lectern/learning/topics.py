@@ -34,10 +34,7 @@ def topic_assignments(talks: DataFrame, topic_count: int = TOPIC_COUNT) -> DataF
         .select("slug", words("title", "description").alias("words"))
         .where(F.size("words") > 0)
     )
-    if size > 1:
-        assigned = materialize(_clustered(worded, size, topic_count).select("slug", "topic", "words"))
-    else:
-        assigned = worded.withColumn("topic", F.lit(0))
+    assigned = materialize(_clustered(worded, size, topic_count).select("slug", "topic", "words"))
     # There is one row per topic to broadcast.
     return assigned.join(F.broadcast(_topic_words(assigned, size)), "topic").select(
         "slug", "topic", "topic_words"
@@ -50,11 +47,16 @@ def talk_topics(spark: SparkSession, data_dir: str, topic_count: int = TOPIC_COU
 
 
 def _clustered(worded: DataFrame, size: int, topic_count: int) -> DataFrame:
-    most_talks = max(MAX_WORD_SHARE * size, SMALL_CATALOGUE)
+    vectorizer = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        vocabSize=VOCABULARY_SIZE,
+        maxDF=max(MAX_WORD_SHARE * size, SMALL_CATALOGUE),
+    ).fit(worded)
+    if size < 2 or not vectorizer.vocabulary:
+        return worded.withColumn("topic", F.lit(0))
     stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, maxDF=most_talks
-        ),
+        vectorizer,
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="direction"),
         VectorAssembler(inputCols=["direction", "anchor"], outputCol="features"),

@@ -35,7 +35,8 @@ def predicted_views(audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR) -
     earlier, later = earlier_and_later(examples, first_new_year)
     training = earlier.dropna(subset=["actual_log_views"])
     label = F.col("actual_log_views")
-    size, mean, varies = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first()
+    summary = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label))
+    size, mean, varies = summary.first()
 
     if varies:
         tag_features = min(size // TALKS_PER_TAG_FEATURE + 1, MAX_TAG_FEATURES)

@@ -43,8 +43,8 @@ def answer_keyword_searches(requests: DataFrame, talks: DataFrame) -> DataFrame:
 
 def answer_talk_requests(requests: DataFrame, talks: DataFrame) -> DataFrame:
     """One row per request for a slug, with the talk if it was ``found``."""
-    asked = log.calls_to(requests, log.GET_TALK).select("request_id", F.col("argument").alias("slug"))
-    return skew_join(asked.distinct(), talks, "slug", "left").select(
+    asked = log.calls_to(requests, log.GET_TALK).select("request_id", "argument").distinct()
+    return skew_join(asked.toDF("request_id", "slug"), talks, "slug", "left").select(
         "request_id", F.col("_id").isNotNull().alias("found"), *talks.drop("_id").columns
     )
 

@@ -1,11 +1,11 @@
-"""Ready-made recommendations for the topics that people search."""
+"""The topics that people search, and what the catalogue has to offer on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.lookups import log
 from lectern.operators.joins import skew_join, spread
-from lectern.operators.ranking import top_k
+from lectern.operators.ranking import top_k, top_k_distinct
 from lectern.operators.substrings import find_occurrences
 from lectern.sources.inputs import read_inputs
 from lectern.sources.tables import LOOKUP_REQUESTS, TALKS
@@ -21,7 +21,7 @@ def searched_topics(requests: DataFrame) -> DataFrame:
 
 
 def topic_matches(topics: DataFrame, talks: DataFrame) -> DataFrame:
-    """Each ``topic`` with each talk (``slug``) about it and the best of ``PLACES`` as ``place``.
+    """Each occurrence of a ``topic`` in a talk (``slug``), with its ``place`` among ``PLACES``.
 
     A topic is literal text. It must equal a tag, but may lie anywhere in title or description.
     """
@@ -38,20 +38,46 @@ def topic_matches(topics: DataFrame, talks: DataFrame) -> DataFrame:
     return (
         skew_join(tags, needles, "needle")
         .unionByName(find_occurrences(needles, texts).select("needle", "text_id.*"))
-        .groupBy(F.col("needle").alias("topic"), "slug")
-        .agg(F.min("place").alias("place"))
+        .withColumnRenamed("needle", "topic")
     )
 
 
 def best_talks_per_topic(requests: DataFrame, talks: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most relevant talks for each searched topic; ties by slug."""
-    best = top_k(topic_matches(searched_topics(requests), talks), ["topic"], ["place", "slug"], k)
+    matches = topic_matches(searched_topics(requests), talks)
+    contenders = (
+        top_k_distinct(matches, ["topic", "place"], ["slug"], k)
+        .groupBy("topic", "slug")
+        .agg(F.min("place").alias("place"))
+    )
+    best = top_k(contenders, ["topic"], ["place", "slug"], k)
     matched_by = F.get(F.lit(PLACES), "place").alias("matched_by")
     return skew_join(best, talks, "slug").select(
         "topic", "position", "slug", "speakers", "title", "url", matched_by
     )
 
 
+def topics_without_talks(requests: DataFrame, talks: DataFrame) -> DataFrame:
+    """The searched topics that occur in no talk, with how often and by how many they were asked."""
+    searches = searched_topics(requests)
+    demand = (
+        log.once_each(searches)
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_distinct("client_id").alias("clients"),
+            F.max("requested_at").alias("last_searched_at"),
+        )
+    )
+    covered = topic_matches(searches, talks).select("topic").distinct()
+    return demand.join(covered, "topic", "left_anti")
+
+
 def topic_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend three talks for every topic that was searched by tag or keyword."""
     return best_talks_per_topic(*read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS))
+
+
+def unanswered_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show organizers the topics that people search and on which there is no talk yet."""
+    return topics_without_talks(*read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS))

@@ -41,7 +41,7 @@ def frequent_lookups(requests: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch that tracks 12 / share items errs by less than a quarter of that share.
     Cutting at three quarters thus keeps every such pair and none with less than half the share.
     """
-    lookups = requests.dropna(subset=["argument"]).select("request_id", "tool", "argument").distinct()
+    lookups = requests.select("request_id", "tool", "argument").dropna().distinct()
     leading = F.call_function(
         "approx_top_k",
         F.to_json(F.struct("tool", "argument")),

@@ -21,7 +21,8 @@ def new_talks(stored: DataFrame, talk_list: DataFrame, tags: DataFrame) -> DataF
     """The delivered slugs that are not stored, each with the tags of its smallest id."""
     delivered = talk_list.dropna(subset=["slug"]).groupBy("slug").agg(F.min("id").alias("id"))
     unknown = delivered.join(stored, "slug", "left_anti")
-    return skew_join(unknown, lists_per_talk(tags, "tag", "tags"), "id", "left").drop("id")
+    their_tags = skew_join(tags, unknown, "id", "left_semi")
+    return skew_join(unknown, lists_per_talk(their_tags, "tag", "tags"), "id", "left").drop("id")
 
 
 def changed_choices(stored: DataFrame, choices: DataFrame, new: DataFrame) -> DataFrame:
@@ -35,16 +36,12 @@ def changed_choices(stored: DataFrame, choices: DataFrame, new: DataFrame) -> Da
     affected = (
         skew_join(stored.select("slug", F.explode("tags").alias("tag")), new_tags, "tag")
         .groupBy("slug")
-        .agg(F.collect_list("tag").alias("tags"))
-    )
-    contenders = materialize(
-        affected.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    )
-    improves = (
-        F.col("previous_next").isNull()
-        | (F.col("score") > F.col("previous_score"))
-        | (F.col("score") == F.col("previous_score")) & (F.col("watch_next") < F.col("previous_next"))
+        .agg(F.collect_list("tag").alias("tags"), F.lit(False).alias("is_new"))
     )
+    contenders = materialize(affected.unionByName(new.withColumn("is_new", F.lit(True))))
+    gain = F.col("score") - F.col("previous_score")
+    wins_tie = (gain == 0) & (F.col("watch_next") < F.col("previous_next"))
+    improves = F.col("previous_next").isNull() | (gain > 0) | wins_tie
     return (
         contenders.join(next_by_tags(contenders), "slug", "left")
         .join(choices.toDF("slug", "previous_next", "previous_score"), "slug", "left")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.documents.talks import lists_per_talk
-from lectern.functions.lists import as_set
 from lectern.operators.ranking import last_per_group
 from lectern.sources.inputs import read_inputs
 from lectern.sources.store import Store
@@ -37,10 +36,10 @@ def differences(
     delivered = (
         _extremes(talk_list, LISTED_FIELDS)
         .join(_extremes(details, DETAIL_FIELDS), "id", "left")
-        .join(lists_per_talk(tags.distinct(), "tag", "new_tags"), "id", "left")
+        .join(_retagged(stored, tags), "id", "left")
     )
     changed = {name: _differs(name) for name in (*LISTED_FIELDS, *DETAIL_FIELDS)}
-    changed["tags"] = F.coalesce("new_tags", F.array()) != F.coalesce(as_set("tags"), F.array())
+    changed["tags"] = F.col("retagged")
     names = F.array_compact(F.array(*[F.when(changed[name], name) for name in sorted(changed)]))
     change = (
         F.when(F.col("_id").isNull(), "added")
@@ -111,5 +110,15 @@ def _extremes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=["id"]).groupBy("id").agg(*least, *greatest)
 
 
+def _retagged(stored: DataFrame, tags: DataFrame) -> DataFrame:
+    """The ids that have a tag on one side only, marked as ``retagged``."""
+    both = tags.select("id", "tag", F.lit(True).alias("delivered")).union(
+        stored.select("_id", F.explode("tags"), F.lit(False))
+    )
+    one_sided = F.min("delivered") == F.max("delivered")
+    per_tag = both.dropna().groupBy("id", "tag").agg(one_sided.alias("retagged"))
+    return per_tag.where("retagged").drop("tag").distinct()
+
+
 def _differs(name: str) -> Column:
     return (F.col(f"least_{name}") != F.array(name)) | (F.col(f"greatest_{name}") != F.array(name))

@@ -64,14 +64,15 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 def _tokens_on_path(following: Column) -> Column:
     def advance(path: Column, _: Column) -> Column:
         token = F.try_element_at(following, F.element_at(path, -1))
-        return F.when(~F.array_contains(path, token), F.concat(path, F.array(token))).otherwise(path)
+        longer = F.concat(path, F.array(token))
+        return F.when(~F.array_contains(path, token), longer).otherwise(path)
 
     start = F.array(F.lit(FIRST_TOKEN)).cast("array<string>")
     return F.aggregate(F.map_keys(following), start, advance)
 
 
 def _walk_by_doubling(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row knows the token ``stride`` steps ``ahead``, and the first ``stride`` are numbered."""
+    """Each row knows the token ``stride`` steps ``ahead``; the first ``stride`` are numbered."""
     state = materialize(
         pointers.withColumnRenamed("next_token", "ahead").withColumn(
             "step", F.when(F.col("token") == FIRST_TOKEN, 0)

@@ -31,21 +31,23 @@ def find_communities(
         F.struct("source", "target"),
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
     )
-    arcs, volume = materialize_and_count(edges.select(F.inline(both_ways), F.lit(1).alias("weight")))
+    arcs, volume = materialize_and_count(
+        edges.select(F.inline(both_ways), F.lit(1).alias("weight"))
+    )
     if not volume:
         return _each_alone(arcs).drop("degree")
 
     start = _each_alone(arcs)
     if hints is not None:
         hinted = F.coalesce(F.concat(F.lit("hint "), "hint"), F.concat(F.lit("node "), "node"))
-        start = start.join(hints, "node", "left").select("node", "degree", hinted.alias("component"))
+        start = start.join(hints, "node", "left").withColumn("component", hinted).drop("hint")
     level, modularity = _settle(arcs, start, volume, tolerance)
     labels = level.select("node", "component")
     while True:
         arcs = materialize(_contracted(arcs, level))
         level, improved = _settle(arcs, _each_alone(arcs), volume, tolerance)
         merged = level.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = skew_join(labels, merged, "component").select("node", F.col("merged").alias("component"))
+        labels = skew_join(labels, merged, "component").drop("component").toDF("node", "component")
         if improved - modularity < tolerance:
             return labels
         modularity = improved
@@ -92,8 +94,10 @@ def _sweep(arcs: DataFrame, labels: DataFrame, volume: int, seed: int) -> DataFr
         F.when(is_loop, F.col("weight")).otherwise(0).alias("loops"),
     )
     staying = labels.select("node", "component", F.lit(0), F.lit(0))
-    options = pulls.union(staying).groupBy("node", "option").agg(
-        F.sum("pull").alias("pull"), F.sum("loops").alias("loops")
+    options = (
+        pulls.union(staying)
+        .groupBy("node", "option")
+        .agg(F.sum("pull").alias("pull"), F.sum("loops").alias("loops"))
     )
     sizes = labels.groupBy(F.col("component").alias("option")).agg(F.sum("degree").alias("size"))
 

@@ -22,12 +22,12 @@ from lectern.sources.scratch import materialize, materialize_and_count
 BATCHES_PER_BLOCK = 100
 
 
-def connected_components(edges: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
-    """Each end of an edge (``source``, ``target``) as ``node``, with a node of its ``component``."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each end of an edge (``source``, ``target``) as ``node``, with its ``component``."""
     contractions = []
     edges_left = True
     while edges_left:
-        merged = materialize(_representatives(edges, len(contractions), batches_per_block))
+        merged = materialize(_representatives(edges, len(contractions)))
         contractions.append(merged)
         for end in ("source", "target"):
             edges = skew_join(edges, merged.withColumnRenamed("node", end), end)
@@ -58,9 +58,9 @@ def name_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_join(grouped, groups, ["component", "alone"]).drop("component", "alone")
 
 
-def _representatives(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     def merge_blocks(batches):
-        while block := list(islice(batches, batches_per_block)):
+        while block := list(islice(batches, BATCHES_PER_BLOCK)):
             block = pd.concat(block)
             ends, nodes = pd.factorize(pd.concat([block["source"], block["target"]]))
             priority = np.empty(len(nodes), np.int64)
@@ -78,10 +78,11 @@ def _representatives(edges: DataFrame, seed: int, batches_per_block: int) -> Dat
 
     # Nodes travel as bytes: pandas would compare text only up to its first zero character.
     ends = edges.select(F.col("source").cast("binary"), F.col("target").cast("binary"))
-    ranked = ends.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ends.columns})
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ends.columns}
     first_root = F.min_by("root", F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
     return (
-        ranked.mapInPandas(merge_blocks, "node binary, root binary")
+        ends.withColumns(priorities)
+        .mapInPandas(merge_blocks, "node binary, root binary")
         .groupBy(F.col("node").cast("string").alias("node"))
         .agg(first_root.cast("string").alias("component"))
     )

@@ -15,11 +15,12 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     """
     texts = texts.select("text", F.xxhash64("text").alias("text_id"))
     start, width = F.col("start"), F.col("width")
+    before, after = F.left("text", start), F.substr("text", start + width + 1)
     gaps = (
         texts.withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .where(start + width <= F.length("text"))
-        .withColumn("gap", F.xxhash64(start, F.left("text", start), F.substr("text", start + width + 1)))
+        .withColumn("gap", F.xxhash64(start, before, after))
     )
     pairs = (
         gaps.where(width == 1)

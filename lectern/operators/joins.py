@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import shuffle_partitions
+from lectern.session import parallelism
 from lectern.sources.scratch import materialize
 
 HOT_KEY_ROWS = 1_000_000
+SALTS_PER_TASK = 4
 MAX_SALTS = 256
 
 
@@ -49,13 +50,16 @@ def left_join_many(
 def salted_join(few: DataFrame, many: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join whose output per key is far larger than its input.
 
-    Adaptive execution judges skew by input size and would not notice. The rows of ``many`` are
-    dealt over several salts by the column ``spread_by``, and ``few`` is copied to every salt.
+    Adaptive execution sizes tasks by their input, so it would merge the work instead of splitting
+    it. Here the rows of ``many`` are dealt over several salts by the column ``spread_by``, ``few``
+    is copied to every salt, and the number of tasks is fixed.
     """
-    salts = min(shuffle_partitions(many.sparkSession), MAX_SALTS)
+    tasks = parallelism(many.sparkSession)
+    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return skew_join(copied.hint("merge"), dealt, [key, "_salt"]).drop("_salt")
+    copied, dealt = (side.repartition(tasks, key, "_salt") for side in (copied, dealt))
+    return copied.hint("merge").join(dealt, [key, "_salt"]).drop("_salt")
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -64,7 +68,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     A frame that is read from enough files to occupy the cores is left where it is.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) >= cores:
+    if len(frame.inputFiles()) >= spark.sparkContext.defaultParallelism:
         return frame
-    return frame.repartition(max(cores, shuffle_partitions(spark)), key)
+    return frame.repartition(parallelism(spark), key)

@@ -1,38 +1,75 @@
-"""Shortest paths from many starting points at once."""
+"""Shortest paths from many starting points at once.
 
+The search is breadth-first and normally advances one level per pass, which suits the small
+diameter of link graphs. Long thin tails would take a pass per node, so a search that goes on for
+long adds shortcuts over the part it has not reached yet, and advances several levels at a time.
+"""
+
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
-from lectern.sources.scratch import materialize, materialize_and_count
+from lectern.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-LEVELS_KEPT_APART = 8
+PLAIN_PASSES = 8
+SPARE_SHORTCUTS = 1_000_000
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(
+    edges: DataFrame, origins: DataFrame, spare_shortcuts: int = SPARE_SHORTCUTS
+) -> DataFrame:
     """Every reachable ``node`` with its least ``hops`` and the smallest ``origin`` that near.
 
     ``edges`` lead from ``source`` to ``target``; ``origins`` gives each starting ``node`` a name as
-    ``origin``. The search is breadth-first, so only the edges out of the newest level are followed.
+    ``origin``. A pass adds at most ``spare_shortcuts`` more shortcuts than there are edges.
     """
-    edges = materialize(edges)
-    frontier, size = materialize_and_count(origins.select("node", "origin", F.lit(0).alias("hops")))
-    levels = [frontier]
-    while size:
+    paths, edge_count = materialize_and_count(edges.withColumn("length", F.lit(1)))
+    levels = [materialize(origins.select("node", "origin", F.lit(0).alias("hops")))]
+    # All nodes up to ``depth`` are known, and ``paths`` has all distances of up to ``stride``.
+    depth, stride = 0, 1
+    for passes in itertools.count():
+        frontier = levels[-1].where(F.col("hops") == depth).withColumnRenamed("node", "source")
         reached = reduce(DataFrame.unionByName, levels)
-        if len(levels) > LEVELS_KEPT_APART:
-            # A deep search must not drag along a growing plan, nor edges that lead nowhere new.
+        if passes >= PLAIN_PASSES:
             reached = materialize(reached)
             levels = [reached]
             known = reached.select(F.col("node").alias("target"))
-            edges = materialize(skew_join(edges, known, "target", "left_anti"))
-        frontier, size = materialize_and_count(
-            skew_join(edges, frontier.withColumnRenamed("node", "source"), "source")
+            paths = skew_join(paths, known, "target", "left_anti")
+            if _shortcut_count(paths, stride) <= edge_count + spare_shortcuts:
+                paths, stride = _with_shortcuts(paths, stride), 2 * stride
+            paths = materialize(paths)
+
+        nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "origin"))
+        level, deepest = materialize_and_measure(
+            skew_join(paths, frontier, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops"))
-            .join(reached, "node", "left_anti")
+            .agg(nearest["origin"].alias("origin"), nearest["hops"].alias("hops"))
+            .join(reached, "node", "left_anti"),
+            F.max("hops"),
         )
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(level)
+        depth += stride
+        if deepest != depth:
+            return reduce(DataFrame.unionByName, levels)
+
+
+def _shortcut_count(paths: DataFrame, stride: int) -> float:
+    """How many rows ``_with_shortcuts`` would add at most, counted without producing them."""
+    into = paths.where(F.col("length") == stride).groupBy("target").count().toDF("via", "into")
+    onward = paths.groupBy("source").count().toDF("via", "onward")
+    total = F.sum(F.col("into").cast("double") * F.col("onward"))
+    return into.join(onward, "via").agg(or_zero(total)).first()[0]
+
+
+def _with_shortcuts(paths: DataFrame, stride: int) -> DataFrame:
+    """From the distances of up to ``stride``, those of up to twice as much."""
+    longest = paths.where(F.col("length") == stride).select("source", F.col("target").alias("via"))
+    shortcuts = skew_join(longest, paths.withColumnRenamed("source", "via"), "via").select(
+        "source", "target", (F.col("length") + stride).alias("length")
+    )
+    both = paths.unionByName(shortcuts)
+    return both.groupBy("source", "target").agg(F.min("length").alias("length"))

@@ -27,6 +27,17 @@ def top_k(
     return numbered.where(F.col(position) <= k).withColumn(position, F.col(position).cast("int"))
 
 
+def top_k_distinct(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int, position: str = "position"
+) -> DataFrame:
+    """Like ``top_k`` for a small ``k``, where rows that tie are copies and count once.
+
+    Groups are cut down before the copies are removed, so those are never shuffled in full.
+    """
+    number = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(position, number).where(F.col(position) <= k).distinct()
+
+
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group in the given order."""
     return top_k(frame, keys, order, 1, "_place").drop("_place")

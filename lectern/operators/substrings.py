@@ -1,10 +1,10 @@
 """Find every occurrence of many needles in many texts, with equality joins only.
 
-The first few bytes of a needle are its head. Each position of a text looks up the bytes that start
-there and learns the lengths of the needles with that head. The text is cut at those lengths, and
-the pieces are joined to the needles. Needles that begin alike are never paired with a text one by
-one, so the work follows the volume of text. Comparing UTF-8 bytes is exact, because no character's
-encoding occurs inside another's.
+The first few bytes of a needle are its head. Each position of a text looks up the hash of the bytes
+that start there and learns the lengths of the needles with that head. The text is cut at those
+lengths, and the pieces are joined to the needles. Needles that begin alike are never paired with a
+text one by one, so the work follows the volume of text. Comparing UTF-8 bytes is exact, because no
+character's encoding occurs inside another's.
 """
 
 from collections.abc import Sequence
@@ -40,14 +40,16 @@ def find_occurrences(
         F.octet_length("needle").alias("length"),
     )
     width = F.greatest(*[F.when(F.col("length") >= width, width) for width in HEAD_WIDTHS])
-    heads = needles.groupBy(F.substring("piece", 1, width).alias("head")).agg(
+    heads = needles.groupBy(F.xxhash64(F.substring("piece", 1, width)).alias("head")).agg(
         F.collect_set("length").alias("lengths")
     )
     needle_count, widths = needles.agg(F.count("*"), F.collect_set(width)).first()
 
     texts = texts.where(F.col("text") != "").select("text_id", F.col("text").cast("binary"))
     starts = _starts(texts, heads, widths, broadcast=needle_count <= broadcast_needles)
-    pieces = starts.withColumn("length", F.explode("lengths")).where(_fits(F.col("length")))
+    pieces = starts.withColumn("length", F.explode("lengths")).where(
+        (width == F.col("width")) & _fits(F.col("length"))
+    )
     if whole_word:
         pieces = pieces.where(_stands_alone())
     pieces = pieces.select("text_id", F.substring("text", "start", "length").alias("piece"))
@@ -62,7 +64,7 @@ def _starts(
         texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .where(_fits(F.col("width")))
-        .withColumn("head", F.substring("text", "start", "width"))
+        .withColumn("head", F.xxhash64(F.substring("text", "start", "width")))
     )
     if broadcast:
         return probes.join(F.broadcast(heads), "head")
@@ -70,7 +72,7 @@ def _starts(
     hits = (
         skew_join(probes.drop("text").hint("merge"), heads, "head")
         .groupBy("text_id")
-        .agg(F.collect_list(F.struct("start", "lengths")).alias("hits"))
+        .agg(F.collect_list(F.struct("start", "width", "lengths")).alias("hits"))
     )
     return texts.join(hits, "text_id").select("text_id", "text", F.inline("hits"))
 

@@ -8,14 +8,17 @@ same names, and may use the common terms of ``terms.sql``.
 from importlib.resources import files
 
 
+def with_terms(query: str) -> str:
+    """A complete statement from a query that may use the common terms."""
+    terms = (files("lectern") / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """A complete statement for each job whose result is fixed, by the job's name."""
-    root = files("lectern")
-    terms = (root / "terms.sql").read_text(encoding="utf-8")
-    folders = [package / "sql" for package in root.iterdir() if (package / "sql").is_dir()]
-    bodies = {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for folder in folders
-        for path in folder.iterdir()
+    folders = [package / "sql" for package in files("lectern").iterdir()]
+    paths = [path for folder in folders if folder.is_dir() for path in folder.iterdir()]
+    return {
+        path.name.removesuffix(".sql"): with_terms(path.read_text(encoding="utf-8"))
+        for path in sorted(paths, key=lambda path: path.name)
     }
-    return {name: f"{terms}SELECT * FROM (\n{bodies[name]})" for name in sorted(bodies)}

@@ -63,7 +63,9 @@ def with_types(talks: DataFrame) -> DataFrame:
     ).select(TYPED_TALKS.columns)
 
 
-def ingest_talk_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_talk_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the delivered talk list into a table of sound rows and a quarantine; return both."""
     rows = materialize(validated_rows(read_input(spark, data_dir, TALK_LIST)))
     store = Store(spark, output_dir)

@@ -2,8 +2,8 @@ WITH checked (source_column, value, found) AS (
     SELECT 'talk_details.id', id, id IN (SELECT id FROM talk_list) FROM talk_details
     UNION ALL SELECT 'talk_tags.id', id, id IN (SELECT id FROM talk_list) FROM talk_tags
     UNION ALL SELECT 'related_videos.id', id, id IN (SELECT id FROM talk_list) FROM related_videos
-    UNION ALL SELECT 'related_videos.related_id', related_id, related_id IN (SELECT id FROM talk_list)
-        FROM related_videos
+    UNION ALL SELECT 'related_videos.related_id', related_id,
+        related_id IN (SELECT id FROM talk_list) FROM related_videos
     UNION ALL SELECT 'video_matches.slug', slug, slug IN (SELECT slug FROM talk_list)
         FROM video_matches
     UNION ALL SELECT 'video_matches.yt_id', yt_id, yt_id IN (SELECT id FROM video_stats)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.audience.views import site_views
-from lectern.functions.lists import sorted_list
+from lectern.functions.lists import equal_pairs, sorted_list
 from lectern.functions.values import or_zero
 from lectern.graph.links import listed_links
 from lectern.operators.joins import skew_join
-from lectern.operators.overlap import shared_tokens
 from lectern.recommend.tags import next_by_tags
 from lectern.sources.inputs import read_inputs
 from lectern.sources.tables import RELATED_VIDEOS, TALKS
@@ -45,8 +44,8 @@ def choices_against_links(talks: DataFrame, related_videos: DataFrame) -> DataFr
     targets = tagged.toDF("target", "target_slug", "target_tags")
     linked = skew_join(listed_links(related_videos), targets, "target")
     # One row without a target for every talk keeps those without links in an inner join.
-    padded = linked.unionByName(talks.select(F.col("_id").alias("source")), allowMissingColumns=True)
-    score = F.when(F.col("target").isNotNull(), shared_tokens(F.col("tags"), F.col("target_tags")))
+    padded = linked.unionByName(talks.select("_id").toDF("source"), allowMissingColumns=True)
+    score = F.when(F.col("target").isNotNull(), equal_pairs("tags", "target_tags"))
     return (
         skew_join(padded, sources, "source")
         .groupBy("slug", "watch_next", "score")

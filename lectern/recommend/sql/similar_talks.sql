@@ -5,7 +5,8 @@ compared AS (
     FROM sized a JOIN sized b ON a.tag = b.tag AND a.slug <> b.slug
     GROUP BY a.slug, b.slug, a.size, b.size
 )
-SELECT slug, row_number() OVER (PARTITION BY slug ORDER BY similarity DESC, similar_slug) AS position,
+SELECT slug,
+    row_number() OVER (PARTITION BY slug ORDER BY similarity DESC, similar_slug) AS position,
     similar_slug, shared, similarity
 FROM compared
 QUALIFY position <= 5

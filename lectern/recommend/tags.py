@@ -18,7 +18,9 @@ from lectern.sources.tables import TALKS
 APPROXIMATE = Effort(cut_partners=16)
 
 
-def next_by_tags(talks: DataFrame, distinct_tags: bool = False, effort: Effort = EXACT) -> DataFrame:
+def next_by_tags(
+    talks: DataFrame, distinct_tags: bool = False, effort: Effort = EXACT
+) -> DataFrame:
     """Each talk that shares a tag, with the slug to ``watch_next`` and its ``score``.
 
     With ``distinct_tags``, a tag counts once however often a talk holds it.

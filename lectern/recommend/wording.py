@@ -1,9 +1,10 @@
 """A next talk for talks without tags, from the cosine of their TF-IDF word weights.
 
-Common words would pair every such talk with nearly the whole catalogue. So each word offers only
-its *champions*, the talks in which it weighs most, and the most promising of those are then
-compared in full. How many champions are enough depends on the catalogue. A few talks are therefore
-searched exhaustively as a yardstick, and the lists are lengthened until they match it.
+Common words would pair every such talk with nearly the whole catalogue. So a talk has a budget of
+other talks to look at, and spends it on its words by their weight, each word offering the talks in
+which it weighs most. The most promising of those are compared in full. How large a budget is
+enough depends on the catalogue. A few talks are therefore searched exhaustively as a yardstick,
+and the budget is raised until it matches them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,22 @@ from lectern.sources.inputs import read_input
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import TALKS
 
-CHAMPIONS = 64
-CHAMPIONS_PER_FINALIST = 4
+BUDGET = 2048
+# No word takes more than this part of the budget, and this part of it is compared in full.
+WORD_SHARE = 1 / 8
+FINALIST_SHARE = 1 / 64
+
 YARDSTICK_TALKS = 32
 REQUIRED_QUALITY = 0.95
 
 
 def word_vectors(talks: DataFrame) -> DataFrame:
-    """Each talk with a map from word to weight, of length 1; words in every talk weigh nothing."""
+    """Each talk with a map from hashed word to positive weight; the squares add up to 1."""
     is_untagged = length_of(F.array_compact("tags")) == 0
     counts = (
         spread(talks.select("slug", "title", "description", is_untagged.alias("untagged")), "slug")
         .select("slug", "untagged", F.explode(words("title", "description")).alias("word"))
-        .groupBy("slug", "untagged", "word")
+        .groupBy("slug", "untagged", F.xxhash64("word").alias("word"))
         .count()
     )
     talk_count = talks.agg(F.count("*")).scalar()
@@ -49,16 +53,16 @@ def word_vectors(talks: DataFrame) -> DataFrame:
     )
 
 
-def next_by_wording(talks: DataFrame, champions: int = CHAMPIONS) -> DataFrame:
+def next_by_wording(talks: DataFrame, budget: int = BUDGET) -> DataFrame:
     """Each untagged talk that shares a word, with a slug to ``watch_next`` and their similarity."""
-    vectors = spread(materialize(word_vectors(talks)), "slug")
+    vectors = materialize(word_vectors(talks).withColumn("talk", F.xxhash64("slug")))
     yardstick = materialize(_exhaustive_sample(vectors))
+    shortfall = or_zero(F.sum(REQUIRED_QUALITY * F.col("best") - or_zero("similarity")))
     while True:
-        choices = materialize(_best_among_champions(vectors, champions))
-        shortfall = F.sum(REQUIRED_QUALITY * F.col("best") - or_zero("similarity"))
-        if yardstick.join(choices, "slug", "left").agg(or_zero(shortfall) <= 0).first()[0]:
-            return choices
-        champions *= 4
+        choices = materialize(_compared_in_full(_finalists(vectors, budget), vectors))
+        if yardstick.join(choices, "talk", "left").agg(shortfall).first()[0] <= 0:
+            return choices.drop("talk")
+        budget *= 3
 
 
 def text_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,39 +70,46 @@ def text_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_by_wording(read_input(spark, data_dir, TALKS))
 
 
-def _postings(vectors: DataFrame, talk: str, weight: str) -> DataFrame:
-    return vectors.select(F.col("slug").alias(talk), F.explode("weights").alias("word", weight))
+def _postings(vectors: DataFrame, role: str) -> DataFrame:
+    return vectors.select("talk", F.explode("weights")).toDF(role, "word", f"{role}_weight")
 
 
 def _dot_products(meetings: DataFrame) -> DataFrame:
     return (
-        meetings.where(F.col("slug") != F.col("watch_next"))
-        .groupBy("slug", "watch_next")
-        .agg(F.sum(F.col("weight") * F.col("next_weight")).alias("dot"))
+        meetings.where(F.col("talk") != F.col("other"))
+        .groupBy("talk", "other")
+        .agg(F.sum(F.col("talk_weight") * F.col("other_weight")).alias("dot"))
     )
 
 
 def _exhaustive_sample(vectors: DataFrame) -> DataFrame:
     """The ``best`` possible similarity for a fixed number of untagged talks, in one pass."""
-    sample = vectors.where("untagged").orderBy(F.xxhash64("slug")).limit(YARDSTICK_TALKS)
-    meetings = _postings(vectors, "watch_next", "next_weight").join(
-        F.broadcast(_postings(sample, "slug", "weight")), "word"
+    sample = vectors.where("untagged").orderBy("talk").limit(YARDSTICK_TALKS)
+    others = _postings(vectors.repartition("talk"), "other")
+    meetings = others.join(F.broadcast(_postings(sample, "talk")), "word")
+    return _dot_products(meetings).groupBy("talk").agg(F.max("dot").alias("best"))
+
+
+def _finalists(vectors: DataFrame, budget: int) -> DataFrame:
+    # Every word offers at least two talks, because one may be the very talk that asks.
+    offers = top_k(
+        _postings(vectors, "other"),
+        ["word"],
+        [F.desc("other_weight"), "other"],
+        2 + int(budget * WORD_SHARE),
+    )
+    meetings = skew_join(_postings(vectors.where("untagged"), "talk"), offers, "word").where(
+        F.col("position") <= 2 + budget * F.col("talk_weight") * F.col("talk_weight")
     )
-    return _dot_products(meetings).groupBy("slug").agg(F.max("dot").alias("best"))
+    finalists = 1 + int(budget * FINALIST_SHARE)
+    return top_k(_dot_products(meetings), ["talk"], [F.desc("dot"), "other"], finalists)
 
 
-def _best_among_champions(vectors: DataFrame, champions: int) -> DataFrame:
-    seekers = vectors.where("untagged")
-    offers = _postings(vectors, "watch_next", "next_weight")
-    # One more, because a talk may be a champion of its own word.
-    offers = top_k(offers, ["word"], [F.desc("next_weight"), "watch_next"], champions + 1)
-    partial = _dot_products(skew_join(_postings(seekers, "slug", "weight"), offers, "word"))
-    finalists = top_k(
-        partial, ["slug"], [F.desc("dot"), "watch_next"], max(champions // CHAMPIONS_PER_FINALIST, 1)
-    )
-    for talk, side, weights in (("slug", seekers, "own"), ("watch_next", vectors, "other")):
-        finalists = skew_join(finalists, side.select("slug", "weights").toDF(talk, weights), talk)
-    products = F.map_values(F.map_zip_with("own", "other", lambda _, a, b: or_zero(a * b)))
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    compared = finalists.select("slug", "watch_next", cosine.alias("similarity"))
+def _compared_in_full(finalists: DataFrame, vectors: DataFrame) -> DataFrame:
+    others = vectors.select("talk", "slug", "weights").toDF("other", "watch_next", "other_weights")
+    products = F.map_zip_with("weights", "other_weights", lambda _, a, b: or_zero(a * b))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
+    compared = skew_join(
+        skew_join(finalists, vectors.where("untagged"), "talk"), others, "other"
+    ).select("talk", "slug", "watch_next", cosine.alias("similarity"))
     return first_per_group(compared, ["slug"], [F.desc("similarity"), "watch_next"])

@@ -15,6 +15,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, starting tasks and compiling code take longer than the data does.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
+}
+
 # Streams accept rows of any lateness, so their state outgrows the heap of a long-lived job.
 STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +43,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle, but at least one per core."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.sources import folders
 from lectern.sources.formats import PARQUET, FileFormat
-from lectern.sources.tables import Table
+from lectern.sources.tables import Table, record
 
 
 class InputError(ValueError):
@@ -31,6 +31,10 @@ def locate_input(spark: SparkSession, data_dir: str, table: Table) -> tuple[str,
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read one table with its declared schema."""
     path, file_format = locate_input(spark, data_dir, table)
+    if table.may_be_wider and file_format is not PARQUET:
+        # Spark assigns CSV fields by position, so the schema has to follow the header.
+        as_delivered = record(*require_columns(spark, data_dir, table))
+        return file_format.read(spark, path, as_delivered).select(table.columns)
     return file_format.read(spark, path, table.schema)
 
 
@@ -39,14 +43,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_input(spark, data_dir, table) for table in tables]
 
 
-def require_columns(spark: SparkSession, data_dir: str, table: Table) -> None:
-    """Fail if the files lack a declared column, which Spark would otherwise fill with nulls."""
+def require_columns(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """The columns in the files. A missing one is an error, where Spark would just read nulls."""
     path, file_format = locate_input(spark, data_dir, table)
     found = file_format.read(spark, path, schema=None)
     missing = [name for name in table.columns if name not in found.columns]
-    # JSON without records names no columns at all.
+    # Files without any content name no columns at all.
     if missing and (found.columns or not found.isEmpty()):
         raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+    return found.columns or table.columns
 
 
 def input_edition(spark: SparkSession, data_dir: str, table: Table) -> str:

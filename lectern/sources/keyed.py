@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import last_per_group
 from lectern.sources.store import Store
-from lectern.sources.tables import LONG, Table, record
+from lectern.sources.tables import FLAG, LONG, Table, record
 
 MAX_LAYERS = 16
 
@@ -21,12 +20,14 @@ class KeyedTable:
     newest row of each key. Once there are ``max_layers``, the next batch folds them into one.
     """
 
-    def __init__(self, store: Store, table: Table, keys: Sequence[str], max_layers: int = MAX_LAYERS):
+    def __init__(
+        self, store: Store, table: Table, keys: Sequence[str], max_layers: int = MAX_LAYERS
+    ):
         self._store = store
         self._columns = table.columns
         self._keys = keys
         self._max_layers = max_layers
-        self._layer = Table(table.name, record(*table.schema, batch_id=LONG, withdrawn=BooleanType()))
+        self._layer = Table(table.name, record(*table.schema, batch_id=LONG, withdrawn=FLAG))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply at most one change per key; a row whose ``withdrawn`` is true removes its key.
@@ -49,7 +50,7 @@ class KeyedTable:
         return self._newest(self._layers()).select(self._columns)
 
     def rows_sharing(self, key: str, others: DataFrame) -> DataFrame:
-        """The current rows whose ``key`` occurs in ``others``, with the ``batch_id`` that wrote them."""
+        """The current rows whose ``key`` occurs in ``others``, with their ``batch_id``."""
         wanted = skew_join(self._layers(), others.select(key).distinct(), key, "left_semi")
         return self._newest(wanted).drop("withdrawn")
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -18,6 +19,7 @@ from lectern.sources.formats import BACKSLASH_CSV, CSV, JSON_ARRAYS, JSON_LINES,
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 INSTANT = TimestampType()
@@ -25,12 +27,16 @@ INSTANT = TimestampType()
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named set of files with a declared schema."""
+    """A named set of files with a declared schema.
+
+    With ``may_be_wider``, its CSV files may hold further columns, in any order.
+    """
 
     name: str
     schema: StructType
     format: FileFormat = PARQUET
     partition_by: tuple[str, ...] = ()
+    may_be_wider: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -57,9 +63,11 @@ TALK = record("_id", *LISTED_FIELDS, *DETAIL_FIELDS, tags=TEXTS)
 
 # Files delivered by the site. Any value may be null, repeated or malformed.
 TALK_LIST = Table("talk_list", record("id", *LISTED_FIELDS), CSV)
-TALK_DETAILS = Table("talk_details", record("id", *DETAIL_FIELDS), CSV)
+TALK_DETAILS = Table("talk_details", record("id", *DETAIL_FIELDS), CSV, may_be_wider=True)
 TALK_TAGS = Table("talk_tags", record("id", "tag"), BACKSLASH_CSV)
-RELATED_VIDEOS = Table("related_videos", record("id", "related_id", "slug", "viewedCount"), CSV)
+RELATED_VIDEOS = Table(
+    "related_videos", record("id", "related_id", "slug", "viewedCount"), CSV, may_be_wider=True
+)
 DELIVERED_FILES = (TALK_LIST, TALK_DETAILS, TALK_TAGS, RELATED_VIDEOS)
 
 # Stored collections. Every ``_id`` is unique and never null, and so is the slug of a talk.

@@ -52,7 +52,7 @@ def speaker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _names(register: DataFrame) -> DataFrame:
-    return register.where(~is_blank("speakers")).select(F.col("speakers").alias("needle")).distinct()
+    return register.where(~is_blank("speakers")).select("speakers").distinct().toDF("needle")
 
 
 def _credit_rows(register: DataFrame, talks: DataFrame, whole_word: bool) -> DataFrame:

@@ -27,7 +27,7 @@ MIN_NAMESAKE_TALKS = 2
 
 
 def people(register: DataFrame, talks: DataFrame) -> DataFrame:
-    """One row for each ``name`` in each record, with the ``person_id`` and ``person_name`` it means.
+    """Each ``name`` in each record, with the ``person_id`` and ``person_name`` it means.
 
     ``source`` is ``talk``, with the slug as ``record_id``, or ``register``, with the entry's id.
     """
@@ -52,7 +52,7 @@ def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _mentions(register: DataFrame, talks: DataFrame) -> DataFrame:
-    """Each name in each record, with its ``spelling`` and its ``clues``: tags and stage partners."""
+    """Each name in each record, with its ``spelling`` and ``clues``: tags and stage partners."""
     records = talks.select(F.lit("talk"), "slug", "speakers", clean_tags("tags")).union(
         register.select(F.lit("register"), "_id", "speakers", F.array())
     )

@@ -55,7 +55,7 @@ def opens_per_day(requests: DataFrame) -> DataFrame:
 
 
 def activity_per_slot(requests: DataFrame) -> DataFrame:
-    """What each client did in each slot of time that is too short to hold a break between visits."""
+    """What each client did in each slot of time, too short to hold a break between visits."""
     return (
         log.once_each(requests.dropna(subset=["client_id"]))
         .groupBy("client_id", F.window("requested_at", f"{VISIT_GAP_MINUTES} minutes"))
@@ -149,7 +149,8 @@ def stream_client_visits(
     """Keep a table of visits: a client's requests with no pause of more than 30 minutes."""
     store = Store(spark, output_dir)
     key = ["client_id", "slot"]
-    activity, visits = KeyedTable(store, CLIENT_ACTIVITY, key), KeyedTable(store, CLIENT_VISITS, key)
+    activity = KeyedTable(store, CLIENT_ACTIVITY, key)
+    visits = KeyedTable(store, CLIENT_VISITS, key)
 
     def apply(slots: DataFrame, batch_id: int) -> None:
         activity.upsert(slots, batch_id)

@@ -31,7 +31,9 @@ class StreamOptions:
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table, options: StreamOptions) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: Table, options: StreamOptions
+) -> DataFrame:
     """The files of an input table in the order of their arrival, with the declared schema."""
     path, file_format = locate_input(spark, data_dir, table)
     folder, _, name = path.rpartition("/")

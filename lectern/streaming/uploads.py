@@ -36,7 +36,7 @@ def stream_new_uploads(
     """Keep a queue with one row for each listed video that has no stored statistics yet."""
     store = Store(spark, output_dir)
     queue = KeyedTable(store, NEW_UPLOADS, ["video_id"])
-    known = read_input(spark, data_dir, VIDEO_STATS).select(F.col("id").alias("video_id")).distinct()
+    known = read_input(spark, data_dir, VIDEO_STATS).select("id").distinct().toDF("video_id")
 
     def apply(videos: DataFrame, batch_id: int) -> None:
         queue.upsert(videos.join(known, "video_id", "left_anti"), batch_id)

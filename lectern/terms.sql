@@ -37,7 +37,7 @@ credited AS (SELECT speaker, slug FROM register JOIN talks ON contains(speakers,
 credit_pieces AS (
     SELECT slug, unnest(string_split(array_to_string(list_transform(
         regexp_extract_all(speakers, '(?s)[\p{L}\p{Nd}_]+|.'),
-        lambda part: if(part = 'and', ',', part)
+        lambda part: if(part IN ('and', '+'), ',', part)
     ), ''), ',')) AS piece
     FROM talks
 ),
@@ -110,7 +110,9 @@ daily_readings AS (
 sightings AS (
     SELECT playlistId, fetched_at, page_id, position,
         item.snippet.resourceId.videoId AS video_id, item.snippet.title
-    FROM (SELECT *, unnest(items) AS item, unnest(range(len(items))) AS position FROM playlist_pages)
+    FROM (
+        SELECT *, unnest(items) AS item, unnest(range(len(items))) AS position FROM playlist_pages
+    )
     WHERE video_id IS NOT NULL
 ),
 latest_pages AS (

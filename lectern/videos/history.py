@@ -56,18 +56,18 @@ def daily_growth(responses: DataFrame) -> DataFrame:
 
 def view_trends(responses: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataFrame:
     """The least-squares line through each video's daily views, and where it leads."""
-    video = Window.partitionBy("yt_id")
-    # Measuring from the last day and the lowest count keeps large counts from costing precision.
-    points = daily_views(responses).withColumns(
-        {"last_day": F.max("day").over(video), "lowest": F.min("views").over(video)}
-    )
-    days, views = F.datediff("day", "last_day"), F.col("views") - F.col("lowest")
-    slope = F.regr_slope(views, days)
-    forecast = F.min("lowest") + F.regr_intercept(views, days) + slope * days_ahead
+    # The sums are exact decimals, since differences of large floating-point sums lose the slope.
+    x, y = F.unix_date("day").cast("decimal(8)"), F.col("views").cast("decimal(15)")
+    n = F.count("*")
+    covariation = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    variation = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    slope = F.try_divide(covariation.cast("double"), variation.cast("double"))
+    forecast = (F.sum(y) + slope * (n * (F.max(x) + days_ahead) - F.sum(x))) / n
     return (
-        points.groupBy("yt_id")
+        daily_views(responses)
+        .groupBy("yt_id")
         .agg(
-            F.count("*").alias("points"),
+            n.alias("points"),
             F.max("day").alias("last_day"),
             slope.alias("views_per_day"),
             forecast.alias("forecast_views"),

@@ -11,6 +11,7 @@ from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
 from lectern.videos.playlists import upload_sightings
 
 MIN_SIMILARITY = 0.6
+DOUBTFUL_BELOW = 0.3
 
 
 def coverage(matches: DataFrame) -> DataFrame:
@@ -47,9 +48,20 @@ def one_to_one(matches: DataFrame) -> DataFrame:
     )
 
 
-def word_sets(frame: DataFrame, key: str, *texts: str) -> DataFrame:
-    """The rows as items whose tokens are the different words of the texts."""
-    return frame.select(F.col(key).alias("item"), F.array_distinct(words(*texts)).alias("tokens"))
+def unlike_their_talks(
+    talks: DataFrame, matches: DataFrame, below: float = DOUBTFUL_BELOW
+) -> DataFrame:
+    """The matches whose video title has few words in common with the talk's title and credit."""
+    own, theirs = words("title", "speakers"), words("yt_title")
+    similarity = F.try_divide(
+        F.size(F.array_intersect(own, theirs)), F.size(F.array_union(own, theirs))
+    )
+    titled = matches.select("slug", "yt_id", "yt_title").dropna().distinct()
+    return (
+        skew_join(titled, talks, "slug")
+        .select("slug", "yt_id", "title", "yt_title", similarity.alias("similarity"))
+        .where(F.col("similarity") < below)
+    )
 
 
 def proposed_matches(
@@ -65,10 +77,10 @@ def proposed_matches(
     uploads = upload_sightings(pages).select("video_id", "title").distinct()
     unclaimed = skew_join(uploads, matched.select("video_id").distinct(), "video_id", "left_anti")
     best = best_partners(
-        word_sets(unmatched, "slug", "title", "speakers"),
-        among=word_sets(unclaimed, "video_id", "title"),
+        _word_sets(unmatched, "slug", "title", "speakers"),
+        among=_word_sets(unclaimed, "video_id", "title"),
         jaccard=True,
-        min_score=min_similarity,
+        min_similarity=min_similarity,
     )
     return best.select("item", "partner", "score").toDF("slug", "video_id", "similarity")
 
@@ -83,9 +95,21 @@ def resolve_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_to_one(read_input(spark, data_dir, VIDEO_MATCHES))
 
 
+def doubtful_matches(
+    spark: SparkSession, data_dir: str, below: float = DOUBTFUL_BELOW
+) -> DataFrame:
+    """List the matches that are probably wrong and would credit a talk with another's views."""
+    return unlike_their_talks(*read_inputs(spark, data_dir, TALKS, VIDEO_MATCHES), below)
+
+
 def match_candidates(
     spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Suggest an unclaimed upload for each talk that has no video, by the words they share."""
     talks, matches, pages = read_inputs(spark, data_dir, TALKS, VIDEO_MATCHES, PLAYLIST_PAGES)
     return proposed_matches(talks, matches, pages, min_similarity)
+
+
+def _word_sets(frame: DataFrame, key: str, *texts: str) -> DataFrame:
+    """The rows as items whose tokens are the different words of the texts."""
+    return frame.select(F.col(key).alias("item"), F.array_distinct(words(*texts)).alias("tokens"))

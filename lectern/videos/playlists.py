@@ -130,7 +130,9 @@ def crawl_progress(pages: DataFrame) -> DataFrame:
     )
 
 
-def upload_inventory(channel_responses: DataFrame, pages: DataFrame, matches: DataFrame) -> DataFrame:
+def upload_inventory(
+    channel_responses: DataFrame, pages: DataFrame, matches: DataFrame
+) -> DataFrame:
     """Each channel's uploads as last seen, with the number of talks that claim each of them."""
     playlists = channel_playlists(channel_responses).select(
         "channel_id", F.col("uploads").alias("playlistId")
@@ -139,7 +141,8 @@ def upload_inventory(channel_responses: DataFrame, pages: DataFrame, matches: Da
     claims = matches.groupBy(F.col("yt_id").alias("video_id")).agg(
         F.count_distinct("slug").alias("matched_talks")
     )
-    return skew_join(skew_join(uploads, playlists, "playlistId"), claims, "video_id", "left").select(
+    owned = skew_join(uploads, playlists, "playlistId")
+    return skew_join(owned, claims, "video_id", "left").select(
         "channel_id",
         "video_id",
         "title",
@@ -153,7 +156,9 @@ def uploads_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_playlists(read_input(spark, data_dir, CHANNEL_RESPONSES))
 
 
-def playlist_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def playlist_listing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put each crawl's pages in order and store its videos as JSON, as the playlist lists them."""
     listing = listed_videos(read_input(spark, data_dir, PLAYLIST_PAGES))
     return Store(spark, output_dir).replace(PLAYLIST_LISTING, listing)

@@ -5,8 +5,10 @@ WITH unmatched AS (
     FROM talks ANTI JOIN (SELECT slug FROM video_matches WHERE yt_id IS NOT NULL) USING (slug)
 ),
 unclaimed AS (
-    SELECT video_id, title, list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+')) AS words
-    FROM (SELECT DISTINCT video_id, title FROM sightings) ANTI JOIN video_matches ON yt_id = video_id
+    SELECT video_id, title,
+        list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+')) AS words
+    FROM (SELECT DISTINCT video_id, title FROM sightings)
+    ANTI JOIN video_matches ON yt_id = video_id
 ),
 compared AS (
     SELECT slug, video_id, count(*) / (a.size + b.size - count(*)) AS similarity

@@ -8,5 +8,8 @@ WITH seen AS (
 SELECT yt_id, version, title, min(fetched_at) AS valid_from,
     lead(min(fetched_at)) OVER (PARTITION BY yt_id ORDER BY version) AS valid_to,
     count(*) AS sightings
-FROM (SELECT *, count(*) FILTER (renamed) OVER (PARTITION BY yt_id ORDER BY place) AS version FROM seen)
+FROM (
+    SELECT *, count(*) FILTER (renamed) OVER (PARTITION BY yt_id ORDER BY place) AS version
+    FROM seen
+)
 GROUP BY yt_id, version, title
