@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lectern.plain_sql import statements
+from lectern.plain_sql import statements, with_terms
 from lectern.sources.tables import INPUT_TABLES
 
 STATEMENTS = statements()
@@ -21,6 +21,16 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def query(data_dir: str, text: str) -> pa.Table:
+    """The result of a query that may use the common terms of the plain SQL."""
+    return run_sql(data_dir, with_terms(text))
+
+
+def query_rows(data_dir: str, text: str) -> list[tuple]:
+    """The result of such a query as tuples."""
+    return list(zip(*[column.to_pylist() for column in query(data_dir, text).columns]))
+
+
 def assert_matches_sql(result: DataFrame, job_name: str, data_dir: str) -> None:
     """The result has the columns and rows of the job's plain SQL."""
     assert_same_rows(result.toArrow(), run_sql(data_dir, STATEMENTS[job_name]))
@@ -41,11 +51,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:
-    def comparable(value):
-        return value.timestamp() if isinstance(value, datetime.datetime) else value
-
     def exact(value):
-        return repr(comparable(value)) if not isinstance(value, float) else value
+        if isinstance(value, datetime.datetime):
+            return value.astimezone(datetime.UTC).isoformat()
+        return value if isinstance(value, float) else repr(value)
 
     rows = [[exact(value) for value in row.values()] for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [value for value in row if isinstance(value, str)])
