@@ -15,6 +15,9 @@ from lectern.sources.scratch import materialize
 from lectern.sources.store import Store
 from lectern.sources.tables import LONG, LOOKUP_REQUESTS, TALKS, TEXT, Table, record
 
+# So many patterns without fixed text may be sent along with the scan of the talks.
+INLINE_PATTERNS = 200
+
 INVALID_REQUEST = record(request_id=LONG, argument=TEXT)
 INVALID_SPEAKER_PATTERNS = Table("invalid_speaker_patterns", INVALID_REQUEST)
 INVALID_KEYWORD_PATTERNS = Table("invalid_keyword_patterns", INVALID_REQUEST)
@@ -73,15 +76,10 @@ def pattern_matches(patterns: DataFrame, talks: DataFrame, fields: Sequence[str]
     )
     hits = find_occurrences(literals.select("needle").distinct(), texts)
     likely = skew_join(hits, literals, "needle").select("term", F.col("text_id").alias("slug"))
-    unconstrained = salted_join(
-        literals.where(F.col("needle") == ""),
-        searched.withColumn("needle", F.lit("")),
-        "needle",
-        spread_by="slug",
-    )
+    unconstrained = literals.where(F.col("needle") == "")
     return (
         skew_join(likely.distinct(), searched, "slug")
-        .unionByName(unconstrained.drop("needle"))
+        .unionByName(_with_every_pattern(searched, unconstrained))
         .where(found_in(F.col("term"), *fields))
         .select("term", "slug")
     )
@@ -117,6 +115,15 @@ def batch_get_talk(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_talk_requests(*read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS))
 
 
+def _with_every_pattern(talks: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each talk once per pattern: in place if the patterns are few, else in a salted join."""
+    terms = [row.term for row in patterns.select("term").head(INLINE_PATTERNS + 1)]
+    if len(terms) <= INLINE_PATTERNS:
+        return talks.withColumn("term", F.explode(F.lit(terms).cast("array<string>")))
+    keyed = talks.withColumn("needle", F.lit(""))
+    return salted_join(patterns, keyed, "needle", spread_by="slug").drop("needle")
+
+
 def _searches(requests: DataFrame, tool: str, term: Column) -> DataFrame:
     """The requests to a tool that can have an answer, copies included."""
     limit = F.coalesce("max_rows", F.lit(single.DEFAULT_LIMIT))

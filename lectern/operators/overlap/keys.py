@@ -50,37 +50,36 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[Da
     """One row per profile, and the most common tokens that any of them has.
 
     A profile has its first few ``items`` and its ``size``. Only tokens that both a seeker and an
-    offer hold are kept: once each and rarest first in ``tokens``, of which the last ``common`` are
-    common, with their number of occurrences in ``times``, and with repeats as hashes in ``bag``.
+    offer hold are kept, rarest first, so that the last ``common`` of them are common. They stand in
+    three parallel lists: ``tokens``, their ``hashes``, and how many ``times`` each occurs.
     """
     identity = ["profile", "seeks", "offered"]
     holdings = (
         top_k(members, identity, ["item"], items_kept)
         .groupBy(*identity, "tokens")
         .agg(sorted_list("item").alias("items"))
-        .withColumns({"size": F.size("tokens"), "token": F.explode("tokens")})
+        .withColumns({"size": F.size("tokens"), "token": F.explode(F.array_distinct("tokens"))})
+        .withColumn("times", occurrences(F.col("token"), "tokens"))
     )
     holders = (
         holdings.groupBy("token")
         .agg(F.count_if("offered").alias("holders"), F.bool_or("seeks").alias("sought"))
         .where(F.col("sought") & (F.col("holders") > 0))
     )
-    bag, distinct = F.col("ranked.token"), F.array_distinct("ranked")
-    common = F.filter(distinct, lambda entry: entry["holders"] > effort.rare_holders)
+    # Behind their lengths, tokens can be strung together without ambiguity.
+    delimited = F.concat_ws(":", F.octet_length("token"), "token").alias("tokens")
+    entry = F.struct("holders", delimited, F.xxhash64("token").alias("hashes"), "times")
+    kept = [*identity, "items", "size"]
     return materialize_and_measure(
         skew_join(holdings, holders, "token")
         .repartition(parallelism(members.sparkSession), "profile")
-        .groupBy(*identity, "items", "size")
-        .agg(sorted_list(F.struct("holders", "token")).alias("ranked"))
-        .withColumns(
-            {
-                "tokens": F.transform(distinct["token"], _delimited),
-                "common": F.size(common),
-                "times": F.transform(distinct["token"], lambda token: occurrences(token, bag)),
-                "bag": F.transform(bag, lambda token: F.xxhash64(token)),
-            }
+        .groupBy(kept)
+        .agg(
+            sorted_list(entry).alias("ranked"),
+            F.count_if(F.col("holders") > effort.rare_holders).cast("int").alias("common"),
+            F.bool_or(F.col("times") > 1).alias("repeats"),
         )
-        .drop("ranked"),
+        .select(*kept, "common", "repeats", "ranked.tokens", "ranked.hashes", "ranked.times"),
         or_zero(F.max("common")),
     )
 
@@ -91,7 +90,9 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
     A profile with n common tokens lists subsets of up to ``depths[n]`` of them. ``length`` is the
     number of tokens in the key, ``weight`` the number of their occurrences, ``pattern`` how these
     are distributed, and ``left`` the number of the profile's tokens after them. Keys that cannot
-    grow to ``least_shared`` tokens are left out.
+    grow to ``least_shared`` tokens are left out; those that have so many are ``enough``. A subset
+    with tokens left is ``unfinished``, and ``cut`` if no longer one is listed. ``repeats`` is the
+    profile's ``times``, or null if they are all 1.
     """
     singles = profiles.select("*", F.posexplode("tokens").alias("place", "key")).withColumns(
         {
@@ -122,7 +123,7 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
         .where(length + left >= least_shared)
         .withColumns(
             {
-                "repeats": F.size("bag") > F.size("tokens"),
+                "repeats": F.when(F.col("repeats"), F.col("times")),
                 "enough": length >= least_shared,
                 "rare": rare,
                 "unfinished": unfinished,
@@ -133,11 +134,6 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
     )
 
 
-def _delimited(token: Column) -> Column:
-    """The token behind its length, so that tokens can be strung together unambiguously."""
-    return F.concat_ws(":", F.octet_length(token), token)
-
-
 def _subset_shapes(spark: SparkSession, depths: list[int]) -> DataFrame:
     """The places of all listed subsets of two or more tokens; the budget bounds their number."""
     shapes = [

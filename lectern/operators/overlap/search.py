@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.lists import occurrences, sorted_list
+from lectern.functions.lists import sorted_list
 from lectern.operators.joins import salted_join, skew_join
 from lectern.operators.overlap.keys import EXACT, Effort, keys_of, members_of, profiles_of
 from lectern.operators.ranking import top_k, top_k_distinct
@@ -128,21 +128,23 @@ def _meet_salted(few: DataFrame, many: DataFrame, sides: str = "ab") -> DataFram
 
 
 def _side(keys: DataFrame, side: str) -> DataFrame:
-    payload = ("profile", "items", "size", "bag", "repeats")
+    payload = ("profile", "items", "size", "hashes", "repeats")
     return keys.select("key", *payload).toDF("key", *[f"{side}_{name}" for name in payload])
 
 
 def _scored(meetings: list[DataFrame]) -> DataFrame:
     """All meetings with ``shared``. Occurrences need counting only where a token repeats."""
-    weighted = F.aggregate(
-        "both",
-        F.lit(0).cast("long"),
-        lambda total, token: total + occurrences(token, "a_bag") * occurrences(token, "b_bag"),
-    )
-    repeats = F.col("a_repeats") | F.col("b_repeats")
+
+    def times(side: str, token: Column) -> Column:
+        place = F.array_position(f"{side}_hashes", token).cast("int")
+        return F.coalesce(F.element_at(f"{side}_repeats", place), F.lit(1))
+
+    none = F.lit(0).cast("long")
+    weighted = F.aggregate("both", none, lambda n, token: n + times("a", token) * times("b", token))
+    repeats = F.coalesce("a_repeats", "b_repeats").isNotNull()
     return (
         reduce(DataFrame.unionByName, meetings)
-        .withColumn("both", F.array_intersect("a_bag", "b_bag"))
+        .withColumn("both", F.array_intersect("a_hashes", "b_hashes"))
         .withColumn("shared", F.when(repeats, weighted).otherwise(F.size("both")))
     )
 

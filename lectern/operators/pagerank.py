@@ -7,6 +7,8 @@ from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
 from lectern.sources.scratch import materialize, materialize_and_measure
 
+TARGETS_PER_LIST = 4096
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -19,19 +21,30 @@ def pagerank(
     is measured while an iteration is stored.
     """
     node_count = max(nodes.count(), 1)
-    degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    edges = materialize(skew_join(edges, degrees, "source"))
+    neighbours = materialize(_neighbour_lists(edges))
 
     even_share = 1 / node_count
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     for _ in range(iterations):
-        passed_on = (or_zero("received") + even_share) * F.col("share")
+        passed_on = (or_zero("received") + even_share) * damping / F.col("degree")
         received, total = materialize_and_measure(
-            skew_join(edges, received.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(passed_on).alias("received")),
+            skew_join(neighbours, received, "node", "left")
+            .select(F.explode("targets").alias("node"), passed_on.alias("share"))
+            .groupBy("node")
+            .agg(F.sum("share").alias("received")),
             or_zero(F.sum("received")),
         )
         even_share = (1 - total) / node_count
     score = or_zero("received") + even_share
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+def _neighbour_lists(edges: DataFrame) -> DataFrame:
+    """The edges packed into lists, so that an iteration joins few rows; a hub gets many lists."""
+    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / TARGETS_PER_LIST))
+    return (
+        skew_join(edges, degrees, "source")
+        .groupBy(F.col("source").alias("node"), "degree", part.alias("part"))
+        .agg(F.collect_list("target").alias("targets"))
+    )

@@ -6,9 +6,8 @@ built from the present editions is finished, so no other record of progress is n
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,43 +46,41 @@ def run_jobs(
     All inputs are checked before anything is written. Finished jobs are skipped, except that
     ``redo`` runs the named ones again. Jobs that do not depend on each other run side by side.
     """
-    needed = _with_prerequisites(jobs)
-    inputs = {source for job in needed for source in job.reads if isinstance(source, Table)}
-    editions = {}
+    ordered = _in_dependency_order(jobs)
+    inputs = {source for job in ordered for source in job.reads if isinstance(source, Table)}
+    editions: dict[Table | Job, Future[str]] = {}
 
-    def inspect(table: Table) -> None:
+    def inspect(table: Table) -> str:
         require_columns(spark, data_dir, table)
-        editions[table] = input_edition(spark, data_dir, table)
+        return input_edition(spark, data_dir, table)
 
     def read(source: Table | Job) -> DataFrame:
         if isinstance(source, Job):
             return store.read(source.collection)
         return read_input(spark, data_dir, source)
 
-    def run(job: Job) -> None:
-        built_from = {source.name: editions[source] for source in job.reads}
+    def run(job: Job) -> str:
+        built_from = {source.name: editions[source].result() for source in job.reads}
         if store.is_built_from(job.collection, built_from) and not (redo and job in jobs):
             log.info("%s is up to date", job.name)
         else:
             frames = [read(source) for source in job.reads]
             report = job.report(*frames) if job.report else None
             store.replace(job.collection, job.build(*frames), report, built_from)
-        editions[job] = store.current_path(job.collection)
-
-    _side_by_side(spark, inspect, inputs)
-    order = TopologicalSorter({job: job.prerequisites for job in needed})
-    order.prepare()
-    while ready := order.get_ready():
-        _side_by_side(spark, run, ready)
-        order.done(*ready)
-
-
-def _with_prerequisites(jobs: Iterable[Job]) -> set[Job]:
-    return {found for job in jobs for found in (job, *_with_prerequisites(job.prerequisites))}
-
-
-def _side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> None:
-    with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
-    for call in calls:
-        call.result()
+        return store.current_path(job.collection)
+
+    with ThreadPoolExecutor(len(inputs) + len(ordered)) as pool:
+        for table in inputs:
+            editions[table] = pool.submit(inheritable_thread_target(spark)(inspect), table)
+        for table in inputs:
+            editions[table].result()
+        for job in ordered:
+            editions[job] = pool.submit(inheritable_thread_target(spark)(run), job)
+    for job in ordered:
+        editions[job].result()
+
+
+def _in_dependency_order(jobs: Iterable[Job]) -> list[Job]:
+    """The jobs and all that they depend on, each once and after its prerequisites."""
+    chains = ((*_in_dependency_order(job.prerequisites), job) for job in jobs)
+    return list(dict.fromkeys(job for chain in chains for job in chain))

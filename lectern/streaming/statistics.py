@@ -100,7 +100,7 @@ def stream_talk_statistics(
     """Keep a table of the newest views, likes and comments for each talk and its video."""
     store = Store(spark, output_dir)
     table = KeyedTable(store, TALK_STATISTICS, ["slug", "yt_id"])
-    matched = read_input(spark, data_dir, VIDEO_MATCHES).select("slug", "yt_id").dropna().distinct()
+    matched = read_input(spark, data_dir, VIDEO_MATCHES).select("slug", "yt_id").dropna()
     counts = {"views": "viewCount", "likes": "likeCount", "comments": "commentCount"}
     records = (
         video_records(read_stream(spark, data_dir, STATS_RESPONSES, options))
@@ -110,7 +110,7 @@ def stream_talk_statistics(
     )
 
     def apply(videos: DataFrame, batch_id: int) -> None:
-        table.upsert(skew_join(matched, videos, "yt_id"), batch_id)
+        table.upsert(skew_join(matched, videos, "yt_id").distinct(), batch_id)
 
     apply_updates(latest_per_video(records, *counts), store, TALK_STATISTICS, apply)
     return table.read()
@@ -134,8 +134,9 @@ def stream_speaker_views(
     def apply(videos: DataFrame, batch_id: int) -> None:
         latest.upsert(videos, batch_id)
         touched = skew_join(owned, videos, "yt_id").select("speaker").distinct()
-        theirs = skew_join(skew_join(owned, touched, "speaker"), latest.read(), "yt_id")
-        sums = theirs.groupBy("speaker").agg(
+        theirs = skew_join(owned, touched, "speaker")
+        counted = skew_join(theirs, latest.rows_sharing("yt_id", theirs), "yt_id")
+        sums = counted.groupBy("speaker").agg(
             F.count("*").alias("videos"),
             F.sum("views").alias("views"),
             F.max("fetched_at").alias("as_of"),

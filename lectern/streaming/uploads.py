@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.operators.joins import skew_join
 from lectern.sources.inputs import read_input
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.store import Store
@@ -36,9 +37,11 @@ def stream_new_uploads(
     """Keep a queue with one row for each listed video that has no stored statistics yet."""
     store = Store(spark, output_dir)
     queue = KeyedTable(store, NEW_UPLOADS, ["video_id"])
-    known = read_input(spark, data_dir, VIDEO_STATS).select("id").distinct().toDF("video_id")
+    stored = read_input(spark, data_dir, VIDEO_STATS).select("id").toDF("video_id")
 
     def apply(videos: DataFrame, batch_id: int) -> None:
+        # Probing the stored ids with the batch spares a small batch a shuffle of all of them.
+        known = skew_join(stored, videos, "video_id", "left_semi").distinct()
         queue.upsert(videos.join(known, "video_id", "left_anti"), batch_id)
 
     pages = read_stream(spark, data_dir, PLAYLIST_PAGES, options)

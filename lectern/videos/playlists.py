@@ -70,14 +70,16 @@ def upload_sightings(pages: DataFrame) -> DataFrame:
 
 def listed_videos(pages: DataFrame) -> DataFrame:
     """The elements on each crawl's chain of pages, numbered from 0 through the whole chain."""
-    chain = walk_chains(_latest_pages(pages), CRAWL)
-    counted = ordered_scan(chain, CRAWL, ["step"], sums={"listed": length_of("items")})
-    return counted.select(
+    latest = _latest_pages(pages)
+    chain = walk_chains(latest.withColumn("size", length_of("items")).drop("items"), CRAWL)
+    counted = ordered_scan(chain, CRAWL, ["step"], sums={"listed": F.col("size")})
+    elements = latest.join(counted, [*CRAWL, "token"]).select(
         *CRAWL,
         "step",
-        (F.col("listed") - length_of("items")).alias("offset"),
+        (F.col("listed") - F.col("size")).alias("offset"),
         F.posexplode("items").alias("index", "upload"),
-    ).select(
+    )
+    return elements.select(
         *CRAWL,
         (F.col("offset") + F.col("index")).alias("position"),
         F.col("step").alias("page_no"),

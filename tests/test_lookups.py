@@ -1,7 +1,9 @@
 from functools import partial
 
+import pytest
+
 from lectern import cli, jobs
-from lectern.lookups.batch import INVALID_KEYWORD_PATTERNS
+from lectern.lookups import batch
 from lectern.sources.store import Store
 from tests.comparing import rows_of
 from tests.odd_tables import START, write_tables
@@ -42,13 +44,17 @@ def test_a_slug_lookup_reaches_the_scan(spark, sample_dir, capsys):
     assert "PushedFilters: [IsNotNull(slug), EqualTo(slug,some_slug)]" in capsys.readouterr().out
 
 
-def test_logged_searches_read_whole_texts_and_report_invalid_patterns(spark, tmp_path):
+@pytest.mark.parametrize("inline_patterns", [batch.INLINE_PATTERNS, 0])
+def test_logged_searches_read_whole_texts_and_report_invalid_patterns(
+    spark, tmp_path, monkeypatch, inline_patterns
+):
+    monkeypatch.setattr(batch, "INLINE_PATTERNS", inline_patterns)
     requests = searches("search_by_keyword", [" ali", "etion\nx", "[live", None, r"^\p{L}{5}$"])
     data_dir = write_tables(tmp_path, talks=TALKS, lookup_requests=requests * 2)
     store = Store(spark, str(tmp_path / "out"))
     answers = jobs.batch_search_by_keyword(spark, data_dir, store.root)
     assert rows_of(answers.select("request_id", "slug")) == [(0, "a"), (4, "a")]
-    assert rows_of(store.read(INVALID_KEYWORD_PATTERNS)) == [(2, "[live"), (3, None)]
+    assert rows_of(store.read(batch.INVALID_KEYWORD_PATTERNS)) == [(2, "[live"), (3, None)]
 
 
 def test_a_logged_search_may_ask_for_any_number_of_rows(spark, tmp_path):
