@@ -34,12 +34,12 @@ class KeyedTable:
 
         A batch that was already applied is ignored, so Spark may replay it after a stop.
         """
-        if batch_id <= self._state().get("batch_id", -1):
+        if batch_id <= self._last_batch_id():
             return
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))
         changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        below = self._layer_paths()
+        below = self._layer_versions()
         if len(below) >= self._max_layers:
             everything = self._layers().unionByName(changes.select(self._layer.columns))
             changes, below = self._newest(everything), []
@@ -54,15 +54,17 @@ class KeyedTable:
         wanted = skew_join(self._layers(), others.select(key).distinct(), key, "left_semi")
         return self._newest(wanted).drop("withdrawn")
 
-    def _state(self) -> dict:
-        return self._store.manifest(self._layer).get("built_from", {})
+    def _last_batch_id(self) -> int:
+        manifest = self._store.manifest(self._layer)
+        return manifest["built_from"]["batch_id"] if manifest else -1
 
-    def _layer_paths(self) -> list[str]:
+    def _layer_versions(self) -> list[int]:
         manifest = self._store.manifest(self._layer)
-        return [*manifest["built_from"]["below"], manifest["path"]] if manifest else []
+        return [*manifest["built_from"]["below"], manifest["version"]] if manifest else []
 
     def _layers(self) -> DataFrame:
-        return self._store.spark.read.schema(self._layer.schema).parquet(*self._layer_paths())
+        paths = [self._store.path(self._layer, version) for version in self._layer_versions()]
+        return self._store.spark.read.schema(self._layer.schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_group(rows, self._keys, ["batch_id"]).where(~F.col("withdrawn"))

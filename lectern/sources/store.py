@@ -28,10 +28,14 @@ class Store:
         self.spark = spark
         self.root = root or fresh_folder(spark, "output")
 
+    def path(self, table: Table, version: int) -> str:
+        """The folder of one version of a collection."""
+        return f"{self.root}/{table.name}/v{version:06d}"
+
     def current_path(self, table: Table) -> str | None:
         """The folder of the version in force, if the collection was ever completed."""
         for version in reversed(self._versions(table)):
-            path = self._path(table, version)
+            path = self.path(table, version)
             if folders.exists(self.spark, f"{path}/{MANIFEST}"):
                 return path
         return None
@@ -69,9 +73,10 @@ class Store:
         manifest. ``built_from`` names the editions of the inputs, for runs that resume.
         """
         figures = report.first().asDict() if report is not None else {}
-        path = self._path(table, max(self._versions(table), default=0) + 1)
+        version = max(self._versions(table), default=0) + 1
+        path = self.path(table, version)
         table.format.write(rows.select(table.columns), path, table.partition_by)
-        manifest = {"path": path, "report": figures, "built_from": dict(built_from or {})}
+        manifest = {"version": version, "report": figures, "built_from": dict(built_from or {})}
         folders.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         log.info("Stored %s %s", path, figures or "")
         return self.read(table)
@@ -79,6 +84,3 @@ class Store:
     def _versions(self, table: Table) -> list[int]:
         names = folders.children(self.spark, f"{self.root}/{table.name}")
         return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
-
-    def _path(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/v{version:06d}"
