@@ -70,8 +70,8 @@ def pattern_matches(patterns: DataFrame, talks: DataFrame, fields: Sequence[str]
         .where(is_valid_pattern(F.col("term")))
         .withColumn("needle", F.explode(required_literals(F.col("term"))))
     )
-    searched = talks.select("slug", *fields)
-    texts = spread(searched, "slug").select(
+    searched = spread(talks.select("slug", *fields), "slug")
+    texts = searched.select(
         F.col("slug").alias("text_id"), fold_case(F.concat_ws("\n", *fields)).alias("text")
     )
     hits = find_occurrences(literals.select("needle").distinct(), texts)

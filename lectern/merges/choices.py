@@ -21,7 +21,7 @@ def new_talks(stored: DataFrame, talk_list: DataFrame, tags: DataFrame) -> DataF
     """The delivered slugs that are not stored, each with the tags of its smallest id."""
     delivered = talk_list.dropna(subset=["slug"]).groupBy("slug").agg(F.min("id").alias("id"))
     unknown = delivered.join(stored, "slug", "left_anti")
-    their_tags = skew_join(tags, unknown, "id", "left_semi")
+    their_tags = skew_join(tags, unknown.select("id").distinct(), "id")
     return skew_join(unknown, lists_per_talk(their_tags, "tag", "tags"), "id", "left").drop("id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.values import or_zero
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -67,10 +67,39 @@ def ordered_scan(
     """
     sums, previous = sums or {}, previous or {}
     # Range boundaries come from a sample, so both passes must read the same stored slices.
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys) if keys else F.col("_slice").isNotNull())
+    sliced, last_slice = materialize_and_measure(
+        frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
+        F.max("_slice"),
+    )
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {name: F.sum(or_zero(value)).over(so_far) for name, value in sums.items()}
+    added |= {name: F.lag(value).over(within) for name, value in previous.items()}
+    if not last_slice:
+        return sliced.withColumns(added).drop("_slice")
+
+    opens_slice = F.row_number().over(within) == 1
+    for name in sums:
+        added[name] += or_zero(f"_carry.{name}")
+    for name in previous:
+        added[name] = F.when(opens_slice, F.col(f"_carry.{name}")).otherwise(added[name])
+    # As a struct, the keys compare equal even where they are null, and there need not be any.
+    grouped = sliced.withColumn("_group", F.struct(F.col("_slice").isNotNull(), *keys))
+    carries = _carries(grouped, order, sums, previous)
+    return (
+        grouped.join(F.broadcast(carries), ["_slice", "_group"], "left")
+        .withColumns(added)
+        .drop("_slice", "_group", "_carry")
+    )
+
+
+def _carries(
+    sliced: DataFrame, order: Order, sums: Mapping[str, Column], previous: Mapping[str, Column]
+) -> DataFrame:
+    """What a slice takes over from those before it.
 
+    Only the group that crosses into a slice carries anything, so there is at most one row for each.
+    """
     totals = sliced.groupBy("_group", "_slice").agg(
         *[F.sum(value).alias(name) for name, value in sums.items()],
         *[F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()],
@@ -82,23 +111,5 @@ def ordered_scan(
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.lag(name).over(across).alias(name) for name in previous],
     )
-    # Only a group that crosses a boundary carries anything, so there is at most one row per slice.
-    carries = totals.select("_slice", "_group", carry.alias("_carry")).where(
-        F.col("_carry._from_slice").isNotNull()
-    )
-
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_slice = F.row_number().over(within) == 1
-    added = {
-        name: F.sum(or_zero(value)).over(so_far) + or_zero(f"_carry.{name}")
-        for name, value in sums.items()
-    } | {
-        name: F.when(opens_slice, F.col(f"_carry.{name}")).otherwise(F.lag(value).over(within))
-        for name, value in previous.items()
-    }
-    return (
-        sliced.join(F.broadcast(carries), ["_slice", "_group"], "left")
-        .withColumns(added)
-        .drop("_slice", "_group", "_carry")
-    )
+    carries = totals.select("_slice", "_group", carry.alias("_carry"))
+    return carries.where(F.col("_carry._from_slice").isNotNull())

@@ -41,19 +41,24 @@ class KeyedTable:
         changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         below = self._layer_versions()
         if len(below) >= self._max_layers:
-            everything = self._layers().unionByName(changes.select(self._layer.columns))
+            everything = self.layers().unionByName(changes.select(self._layer.columns))
             changes, below = self._newest(everything), []
         self._store.replace(self._layer, changes, built_from={"batch_id": batch_id, "below": below})
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._layers()).select(self._columns)
+        return self._newest(self.layers()).select(self._columns)
 
     def rows_sharing(self, key: str, others: DataFrame) -> DataFrame:
         """The current rows whose ``key`` occurs in ``others``, with their ``batch_id``."""
-        wanted = skew_join(self._layers(), others.select(key).distinct(), key, "left_semi")
+        wanted = skew_join(self.layers(), others.select(key).distinct(), key, "left_semi")
         return self._newest(wanted).drop("withdrawn")
 
+    def layers(self) -> DataFrame:
+        """The stored rows as they are, without a shuffle: superseded and withdrawn ones too."""
+        paths = [self._store.path(self._layer, version) for version in self._layer_versions()]
+        return self._store.spark.read.schema(self._layer.schema).parquet(*paths)
+
     def _last_batch_id(self) -> int:
         manifest = self._store.manifest(self._layer)
         return manifest["built_from"]["batch_id"] if manifest else -1
@@ -62,9 +67,5 @@ class KeyedTable:
         manifest = self._store.manifest(self._layer)
         return [*manifest["built_from"]["below"], manifest["version"]] if manifest else []
 
-    def _layers(self) -> DataFrame:
-        paths = [self._store.path(self._layer, version) for version in self._layer_versions()]
-        return self._store.spark.read.schema(self._layer.schema).parquet(*paths)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         return last_per_group(rows, self._keys, ["batch_id"]).where(~F.col("withdrawn"))

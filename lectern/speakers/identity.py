@@ -1,18 +1,19 @@
 """The real people behind the names in credits and in the register.
 
-Names that differ only in case, spacing or accents are one *spelling*. Spellings one typing error
-apart are one *name* if the evidence agrees. A name is then divided among namesakes if its talks
-fall into several bodies of work that have no topic and no stage partner in common.
+Names that differ only in case, spacing or accents are one *spelling*. The tags of a talk and the
+other names on its credit are *clues* to who gave it. Spellings one typing error apart are merged if
+their clues agree. A spelling is then divided among namesakes if its talks fall into several bodies
+of work that have no clue in common.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import clean_tags
 from lectern.functions.text import NAME_SEPARATOR, bare_name, credited_names
 from lectern.operators.components import connected_components
 from lectern.operators.edits import one_edit_apart
-from lectern.operators.joins import skew_join
+from lectern.operators.joins import skew_join, spread
 from lectern.operators.ranking import first_per_group
 from lectern.sources.inputs import read_inputs
 from lectern.sources.scratch import materialize
@@ -25,25 +26,31 @@ ANY_SEPARATOR = f"(?i)&|{NAME_SEPARATOR}"
 # A single talk off someone's usual topics is no sign of a second person.
 MIN_NAMESAKE_TALKS = 2
 
+MENTION = ("source", "record_id", "name")
+
 
 def people(register: DataFrame, talks: DataFrame) -> DataFrame:
     """Each ``name`` in each record, with the ``person_id`` and ``person_name`` it means.
 
     ``source`` is ``talk``, with the slug as ``record_id``, or ``register``, with the entry's id.
+    A person is called by the name under which they appear most often.
     """
     mentions = materialize(_mentions(register, talks))
-    names = connected_components(materialize(_misspellings(mentions))).toDF("spelling", "merged")
-    mentions = materialize(
-        skew_join(mentions, names, "spelling", "left")
+    corrections = connected_components(materialize(_misspellings(mentions)))
+    corrected = (
+        skew_join(mentions, corrections.toDF("spelling", "merged"), "spelling", "left")
         .withColumn("spelling", F.coalesce("merged", "spelling"))
         .drop("merged")
     )
-    resolved = materialize(_with_person(mentions))
-    usage = resolved.groupBy("person_id", "name").count()
-    usual = first_per_group(usage, ["person_id"], [F.desc("count"), F.desc("name")])
-    return skew_join(
-        resolved, usual.select("person_id", F.col("name").alias("person_name")), "person_id"
-    ).select("person_id", "person_name", "source", "record_id", "name")
+    resolved = materialize(_with_person(_with_body_of_work(corrected)))
+    usual_names = (
+        resolved.groupBy("person_id", "name")
+        .count()
+        .groupBy("person_id")
+        .agg(F.max_by("name", F.struct("count", "name")).alias("person_name"))
+    )
+    named = skew_join(resolved, usual_names, "person_id")
+    return named.select("person_id", "person_name", *MENTION)
 
 
 def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,81 +58,88 @@ def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     return people(*read_inputs(spark, data_dir, SPEAKER_NAMES, TALKS))
 
 
+def _topic_clue(tag: Column) -> Column:
+    return F.concat(F.lit("on "), tag)
+
+
+def _partner_clue(spelling: Column) -> Column:
+    return F.concat(F.lit("with "), spelling)
+
+
 def _mentions(register: DataFrame, talks: DataFrame) -> DataFrame:
-    """Each name in each record, with its ``spelling`` and ``clues``: tags and stage partners."""
-    records = talks.select(F.lit("talk"), "slug", "speakers", clean_tags("tags")).union(
+    """Each name in each record, with its ``spelling`` and, on a talk, its ``clues``."""
+    records = talks.select(F.lit("talk"), "slug", "speakers", "tags").union(
         register.select(F.lit("register"), "_id", "speakers", F.array())
     )
-    partners = F.array_remove(F.transform("names", lambda name: bare_name(name)), F.col("spelling"))
+    partners = F.array_remove("spellings", F.col("spelling"))
     clues = F.concat(
-        F.transform("tags", lambda tag: F.concat(F.lit("on "), tag)),
-        F.transform(partners, lambda partner: F.concat(F.lit("with "), partner)),
+        F.transform(clean_tags("tags"), _topic_clue), F.transform(partners, _partner_clue)
     )
     return (
-        records.toDF("source", "record_id", "credit", "tags")
+        spread(records.toDF("source", "record_id", "credit", "tags"), "record_id")
         .withColumn("names", credited_names("credit", ANY_SEPARATOR))
-        .withColumn("name", F.explode("names"))
-        .withColumn("spelling", bare_name("name"))
-        .select(
-            "source",
-            "record_id",
-            "name",
-            "spelling",
-            F.when(F.col("source") == "talk", clues).alias("clues"),
-        )
+        .withColumn("spellings", F.transform("names", bare_name))
+        .select("*", F.posexplode("names").alias("index", "name"))
+        .withColumn("spelling", F.get("spellings", "index"))
+        .select(*MENTION, "spelling", F.when(F.col("source") == "talk", clues).alias("clues"))
     )
 
 
 def _misspellings(mentions: DataFrame) -> DataFrame:
-    """Edges between spellings that are one edit apart and are taken to be the same name.
-
-    Two credited spellings must share a clue and never have shared a stage. One that is only in the
-    register has no clues, and goes to its most credited neighbour.
-    """
+    """Edges between spellings that are one edit apart and are taken to be the same name."""
     spellings = (
         mentions.where(F.length("spelling") >= MIN_NAME_LENGTH)
         .groupBy(F.col("spelling").alias("text"))
         .agg(F.count_if(F.col("source") == "talk").alias("talks"))
     )
     close = materialize(one_edit_apart(spellings))
+    return _register_typos(close, spellings).union(_agreeing(close, mentions))
+
+
+def _register_typos(close: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each spelling without a talk, and so without clues, with its most credited neighbour."""
     pairs = close.union(close.select("text_b", "text_a")).toDF("source", "target")
     for end in ("source", "target"):
         pairs = skew_join(pairs, spellings.toDF(end, f"{end}_talks"), end)
     strays = pairs.where((F.col("source_talks") == 0) & (F.col("target_talks") > 0))
     adopted = first_per_group(strays, ["source"], [F.desc("target_talks"), "target"])
+    return adopted.select("source", "target")
+
 
+def _agreeing(close: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The close spellings that share a clue, unless they have shared a stage."""
     clues = mentions.select("spelling", F.explode("clues")).distinct()
-    shared_stage = clues.toDF("text_a", "clue")
-    agreeing = (
-        skew_join(close, shared_stage, "text_a")
-        .join(clues.toDF("text_b", "clue"), ["text_b", "clue"], "left_semi")
-        .withColumn("clue", F.concat(F.lit("with "), "text_b"))
+    clues_a, clues_b = clues.toDF("text_a", "clue"), clues.toDF("text_b", "clue")
+    sharing = skew_join(close, clues_a, "text_a").join(clues_b, ["text_b", "clue"], "left_semi")
+    return (
+        sharing.select("text_a", "text_b", _partner_clue(F.col("text_b")).alias("clue"))
         .distinct()
-        .join(shared_stage, ["text_a", "clue"], "left_anti")
+        .join(clues_a, ["text_a", "clue"], "left_anti")
+        .drop("clue")
     )
-    return adopted.select("source", "target").union(agreeing.select("text_a", "text_b"))
 
 
-def _with_person(mentions: DataFrame) -> DataFrame:
-    """The mentions with the id of their body of work, or else of their name's largest one."""
+def _with_body_of_work(mentions: DataFrame) -> DataFrame:
+    """The mentions, those of one spelling having the same ``body`` if clues connect them."""
     nodes = F.transform("clues", lambda clue: F.to_json(F.array("spelling", clue)))
-    anchored = mentions.withColumn("nodes", nodes).withColumn("node", F.get("nodes", 0))
-    edges = anchored.select(F.col("node").alias("source"), F.explode("nodes").alias("target"))
-    placed = materialize(
-        skew_join(anchored, connected_components(edges), "node", "left").select(
-            "source", "record_id", "name", "spelling", "component"
-        )
-    )
-    bodies = (
-        placed.dropna(subset=["component"])
-        .groupBy("spelling", "component")
+    linked = materialize(mentions.withColumn("clues", nodes)).withColumn("node", F.get("clues", 0))
+    edges = linked.select("node", F.explode("clues")).toDF("source", "target")
+    bodies = connected_components(edges).toDF("node", "body")
+    return materialize(skew_join(linked, bodies, "node", "left").drop("node", "clues"))
+
+
+def _with_person(mentions: DataFrame) -> DataFrame:
+    """Each large enough body of work is a person; other mentions go to the spelling's largest."""
+    persons = (
+        mentions.dropna(subset=["body"])
+        .groupBy("spelling", "body")
         .agg(F.count("*").alias("talks"), F.min("record_id").alias("first_talk"))
         .where(F.col("talks") >= MIN_NAMESAKE_TALKS)
     )
-    largest = first_per_group(bodies, ["spelling"], [F.desc("talks"), "first_talk"])
-    placed = skew_join(placed, bodies.select("component", "first_talk"), "component", "left")
-    placed = skew_join(
-        placed, largest.select("spelling", F.col("first_talk").alias("main")), "spelling", "left"
+    largest = persons.groupBy("spelling").agg(
+        F.min_by("first_talk", F.struct(-F.col("talks"), "first_talk")).alias("fallback")
     )
-    person = F.to_json(F.array("spelling", F.coalesce("first_talk", "main")))
-    return placed.select(F.sha1(person).alias("person_id"), "source", "record_id", "name")
+    placed = skew_join(mentions, persons.select("body", "first_talk"), "body", "left")
+    placed = skew_join(placed, largest, "spelling", "left")
+    person = F.to_json(F.array("spelling", F.coalesce("first_talk", "fallback")))
+    return placed.select(F.sha1(person).alias("person_id"), *MENTION)

@@ -91,6 +91,26 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def drop_changes(readings: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's readings and those right after them, ``withdrawn`` unless they are a drop.
+
+    Of a video's readings from before the batch's earliest, only the last is shuffled.
+    """
+    earliest = arrived.groupBy("yt_id").agg(F.min("fetched_at").alias("earliest"))
+    history = skew_join(readings, earliest, "yt_id")
+    is_recent = F.col("fetched_at") >= F.col("earliest")
+    recent = last_per_group(history.where(is_recent), ["yt_id", "response_id"], ["batch_id"])
+    just_before = last_per_group(history.where(~is_recent), ["yt_id"], RESPONSE_ORDER)
+
+    is_new = F.col("batch_id") == batch_id
+    previous = {"previous_views": F.col("views"), "follows_new": is_new}
+    return (
+        ordered_scan(recent.union(just_before), ["yt_id"], RESPONSE_ORDER, previous=previous)
+        .where(F.col("previous_views").isNotNull() & (is_new | F.col("follows_new")))
+        .withColumn("withdrawn", F.col("views") >= F.col("previous_views"))
+    )
+
+
 def stream_talk_statistics(
     spark: SparkSession,
     data_dir: str,
@@ -171,7 +191,7 @@ def stream_view_drops(
     """Keep a table of the readings at which a video has fewer views than at the one before.
 
     A late reading can fall between any two others, so all readings are kept, in a table rather
-    than in one state row per video. A batch judges its own readings and those right after them.
+    than in one state row per video.
     """
     store = Store(spark, output_dir)
     key = ["yt_id", "response_id"]
@@ -179,16 +199,7 @@ def stream_view_drops(
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         readings.upsert(last_per_group(arrived, key, ["position"]), batch_id)
-        is_new = F.col("batch_id") == batch_id
-        neighbours = ordered_scan(
-            readings.rows_sharing("yt_id", arrived),
-            ["yt_id"],
-            RESPONSE_ORDER,
-            previous={"previous_views": F.col("views"), "follows_new": is_new},
-        )
-        judged = neighbours.dropna(subset=["previous_views"]).where(is_new | F.col("follows_new"))
-        no_drop = F.col("views") >= F.col("previous_views")
-        drops.upsert(judged.withColumn("withdrawn", no_drop), batch_id)
+        drops.upsert(drop_changes(readings.layers(), arrived, batch_id), batch_id)
 
     stream = view_readings(read_stream(spark, data_dir, STATS_RESPONSES, options))
     apply_updates(stream, store, VIEW_DROPS, apply)

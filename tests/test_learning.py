@@ -18,6 +18,7 @@ from lectern.sources.inputs import read_input, read_inputs
 from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
 from tests.comparing import query_rows, rows_of
 from tests.odd_tables import write_tables
+from tests.planted_tables import planted_tables
 
 OPENS = """
     SELECT DISTINCT client_id, slug, requested_at < TIMESTAMPTZ '2025-03-24 00:00:00+00'
@@ -25,6 +26,16 @@ OPENS = """
 """
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
+@pytest.fixture(params=["planted_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def sets_by_first(pairs):
     groups = defaultdict(set)
     for key, value in pairs:
@@ -37,43 +48,43 @@ def later_slugs(data_dir):
     return [slug for (slug,) in rows]
 
 
-def test_predicted_views_beat_the_mean_without_seeing_later_views(spark, sample_dir):
+def test_predicted_views_beat_the_mean_without_seeing_later_views(spark, data_dir):
     earlier = "SELECT avg(ln(nullif(platform_views, 0))) FROM audience WHERE year < 2023"
-    [(mean,)] = query_rows(sample_dir, earlier)
-    found = rows_of(jobs.predict_platform_views(spark, sample_dir))
-    assert [row[0] for row in found] == later_slugs(sample_dir)
+    [(mean,)] = query_rows(data_dir, earlier)
+    found = rows_of(jobs.predict_platform_views(spark, data_dir))
+    assert [row[0] for row in found] == later_slugs(data_dir)
     actual, predicted = zip(*[row[1:] for row in found if row[1] is not None])
     assert math.dist(actual, predicted) <= 0.8 * math.dist(actual, [mean] * len(actual))
 
     hidden = F.when(F.col("year") < 2023, F.col("platform_views"))
-    blind = predicted_views(read_audience(spark, sample_dir).withColumn("platform_views", hidden))
+    blind = predicted_views(read_audience(spark, data_dir).withColumn("platform_views", hidden))
     assert [row[2] for row in rows_of(blind)] == pytest.approx([row[2] for row in found])
 
 
-def test_suggested_tags_beat_the_commonest_without_seeing_later_tags(spark, sample_dir):
-    later = later_slugs(sample_dir)
+def test_suggested_tags_beat_the_commonest_without_seeing_later_tags(spark, data_dir):
+    later = later_slugs(data_dir)
     hidden = F.when(~F.col("slug").isin(later), F.col("tags"))
-    found = rows_of(suggested_tags(read_input(spark, sample_dir, TALKS).withColumn("tags", hidden)))
+    found = rows_of(suggested_tags(read_input(spark, data_dir, TALKS).withColumn("tags", hidden)))
     assert [row[:2] for row in found] == list(itertools.product(later, [1, 2, 3]))
 
-    tags = sets_by_first(query_rows(sample_dir, "FROM tag_sets"))
+    tags = sets_by_first(query_rows(data_dir, "FROM tag_sets"))
     commonest = Counter(tag for slug in tags.keys() - later for tag in tags[slug]).most_common(3)
     by_rule = sum(tag in tags[slug] for slug in later for tag, _ in commonest)
     assert len({(slug, tag) for slug, _, tag in found if tag in tags[slug]}) >= 1.3 * by_rule
 
 
-def test_talks_of_one_topic_share_tags(spark, sample_dir):
-    found = rows_of(jobs.talk_topics(spark, sample_dir))
+def test_talks_of_one_topic_share_tags(spark, data_dir):
+    found = rows_of(jobs.talk_topics(spark, data_dir))
     members = sets_by_first(((topic, *words), slug) for slug, topic, words in found)
     assert sorted(topic for topic, *_ in members) == list(range(12))
     wording = "SELECT slug, concat_ws(' ', title, description) FROM talks"
-    texts = dict(query_rows(sample_dir, wording))
+    texts = dict(query_rows(data_dir, wording))
     for (_, *words), slugs in members.items():
         used = regex.findall(r"[\p{L}\p{Nd}]+", " ".join(map(texts.get, slugs)).lower())
         assert 1 <= len(set(words) & set(used)) == len(words) <= 5
         assert len(slugs) <= len(found) / 2
 
-    tags = sets_by_first(query_rows(sample_dir, "FROM tag_sets"))
+    tags = sets_by_first(query_rows(data_dir, "FROM tag_sets"))
 
     def sharing(groups):
         pairs = (pair for group in groups for pair in itertools.combinations(group, 2))
@@ -82,19 +93,21 @@ def test_talks_of_one_topic_share_tags(spark, sample_dir):
     assert sharing(members.values()) >= 2 * sharing([[row[0] for row in found]])
 
 
-def test_the_matcher_finds_matches_that_it_was_not_shown(spark, sample_dir):
-    talks, matches, pages = read_inputs(spark, sample_dir, TALKS, VIDEO_MATCHES, PLAYLIST_PAGES)
-    later = later_slugs(sample_dir)
+def test_the_matcher_finds_matches_that_it_was_not_shown(spark, data_dir):
+    talks, matches, pages = read_inputs(spark, data_dir, TALKS, VIDEO_MATCHES, PLAYLIST_PAGES)
+    later = later_slugs(data_dir)
     found = rows_of(learned_matches(talks, matches.where(~F.col("slug").isin(later)), pages))
     assert [row[0] for row in found] == later
     assert all(0 <= sure <= 1 if video else sure is None for _, video, sure in found)
 
     listed = "SELECT slug, yt_id FROM video_matches SEMI JOIN sightings ON video_id = yt_id"
-    truth = sets_by_first(query_rows(sample_dir, listed))
+    truth = sets_by_first(query_rows(data_dir, listed))
     assert statistics.fmean(row[1] in truth[row[0]] for row in found if row[0] in truth) >= 0.85
 
 
-@pytest.mark.parametrize("folder, least_lift", [("large_sample_dir", 1.5), ("odd_dir", 0)])
+@pytest.mark.parametrize(
+    "folder, least_lift", [("planted_dir", 3), ("large_sample_dir", 1.5), ("odd_dir", 0)]
+)
 def test_personal_suggestions_are_new_and_beat_the_charts(spark, request, folder, least_lift):
     data_dir = request.getfixturevalue(folder)
     opens = query_rows(data_dir, OPENS)
@@ -116,13 +129,13 @@ def test_personal_suggestions_are_new_and_beat_the_charts(spark, request, folder
     assert hits >= least_lift * chart_hits
 
 
-def test_communities_hold_most_links(spark, sample_dir):
-    found = rows_of(jobs.related_communities(spark, sample_dir))
+def test_communities_hold_most_links(spark, data_dir):
+    found = rows_of(jobs.related_communities(spark, data_dir))
     community = {slug: name for slug, name, _ in found}
     members = sets_by_first((name, slug) for slug, name in community.items())
     assert all(name == min(members[name]) and size == len(members[name]) for _, name, size in found)
 
-    edges = {frozenset(link) for link in query_rows(sample_dir, "FROM links")}
+    edges = {frozenset(link) for link in query_rows(data_dir, "FROM links")}
     inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
     ends = Counter(community[slug] for edge in edges for slug in edge)
     assert inside - sum((count / ends.total()) ** 2 for count in ends.values()) >= 0.5
@@ -130,9 +143,9 @@ def test_communities_hold_most_links(spark, sample_dir):
     assert all(members[slug] == {slug} for slug in unlinked)
 
 
-@pytest.mark.parametrize("size", [1, 3, 60])
-def test_models_cope_with_talks_that_are_all_alike(spark, tmp_path, size):
-    talk = {"title": "same", "tags": ["art"]}
+@pytest.mark.parametrize("size, tags", [(1, ["art"]), (3, ["art"]), (60, ["art"]), (5, [])])
+def test_models_cope_with_talks_that_are_all_alike(spark, tmp_path, size, tags):
+    talk = {"title": "same", "tags": tags}
     talks = [
         {**talk, "_id": str(n), "slug": str(n), "publishedAt": "2020-01-01" if n else "2024-01-01"}
         for n in range(size)
@@ -144,5 +157,6 @@ def test_models_cope_with_talks_that_are_all_alike(spark, tmp_path, size):
         video_stats=[{"id": str(n), "statistics": {"viewCount": str(n)}} for n in range(size)],
     )
     assert [row[2] for row in rows_of(jobs.talk_topics(spark, data_dir))] == [["same"]] * size
-    assert rows_of(jobs.suggest_tags(spark, data_dir)) == [("0", 1, "art")] * (size > 1)
+    learned = tags if size > 1 else []
+    assert rows_of(jobs.suggest_tags(spark, data_dir)) == [("0", 1, tag) for tag in learned]
     assert math.isfinite(jobs.predict_platform_views(spark, data_dir).first().predicted_log_views)
