@@ -9,8 +9,8 @@ from lectern.session import parallelism
 from lectern.sources.scratch import materialize
 
 HOT_KEY_ROWS = 1_000_000
+PAIRS_PER_SALT = 100_000
 SALTS_PER_TASK = 4
-MAX_SALTS = 256
 
 
 def skew_join(
@@ -47,18 +47,36 @@ def left_join_many(
     return skew_join(*hot_sides, key).unionByName(skew_join(*other_sides, key, "left"))
 
 
-def salted_join(few: DataFrame, many: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(
+    few: DataFrame, many: DataFrame, key: str, spread_by: str, pairs_per_salt: int = PAIRS_PER_SALT
+) -> DataFrame:
     """An inner join whose output per key is far larger than its input.
 
     Adaptive execution sizes tasks by their input, so it would merge the work instead of splitting
-    it. Here the rows of ``many`` are dealt over several salts by the column ``spread_by``, ``few``
-    is copied to every salt, and the number of tasks is fixed.
+    it. Here a key gets as many salts as its number of pairs calls for. Its rows of ``many`` are
+    dealt over them by the column ``spread_by``, and its rows of ``few`` are copied to each.
     """
     tasks = parallelism(many.sparkSession)
-    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    dealt = many.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied, dealt = (side.repartition(tasks, key, "_salt") for side in (copied, dealt))
+    few_rows = few.groupBy(key).agg(F.count("*").alias("few"))
+    many_rows = many.groupBy(key).agg(F.count("*").alias("many"))
+    pairs = F.col("few").cast("double") * F.col("many")
+    hot = materialize(
+        few_rows.hint("merge")
+        .join(many_rows, key)
+        .where(pairs > pairs_per_salt)
+        .select(key, F.least(F.ceil(pairs / pairs_per_salt), F.lit(SALTS_PER_TASK * tasks)))
+        .toDF(key, "_salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    own_salt = F.pmod(F.hash(spread_by), salts)
+    copied, dealt = (
+        skew_join(side, hot, key, "left")
+        .withColumn("_salt", salt)
+        .drop("_salts")
+        .repartition(tasks, key, "_salt")
+        for side, salt in ((few, every_salt), (many, own_salt))
+    )
     return copied.hint("merge").join(dealt, [key, "_salt"]).drop("_salt")
 
 

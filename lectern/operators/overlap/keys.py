@@ -15,6 +15,11 @@ from lectern.operators.ranking import top_k
 from lectern.session import parallelism
 from lectern.sources.scratch import materialize_and_measure
 
+# Listing subsets pays the more, the more holders a token has that would otherwise be paired. By
+# default the budget follows the commonest token, within these bounds.
+LEAST_BUDGET, GREATEST_BUDGET = 256, 1024
+HOLDERS_PER_SUBSET = 16
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -26,13 +31,19 @@ class Effort:
     """
 
     rare_holders: int = 32
-    subset_budget: int = 1024
+    subset_budget: int | None = None
     cut_partners: int | None = None
 
-    def depth(self, tokens: int) -> int:
-        """The size up to which the subsets of so many tokens are listed; at least 1."""
-        totals = accumulate(math.comb(tokens, size) for size in range(1, tokens + 1))
-        return max(len(list(takewhile(lambda total: total <= self.subset_budget, totals))), 1)
+    def depths(self, most_tokens: int, most_holders: int) -> list[int]:
+        """For each number of common tokens, the size up to which subsets are listed; at least 1."""
+        worthwhile = min(max(most_holders // HOLDERS_PER_SUBSET, LEAST_BUDGET), GREATEST_BUDGET)
+        budget = self.subset_budget or worthwhile
+
+        def depth(tokens: int) -> int:
+            totals = accumulate(math.comb(tokens, size) for size in range(1, tokens + 1))
+            return max(len(list(takewhile(lambda total: total <= budget, totals))), 1)
+
+        return [depth(tokens) for tokens in range(most_tokens + 1)]
 
 
 EXACT = Effort()
@@ -46,8 +57,8 @@ def members_of(items: DataFrame, seeks: bool, offered: bool) -> DataFrame:
     )
 
 
-def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, int]:
-    """One row per profile, and the most common tokens that any of them has.
+def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, list[int]]:
+    """One row per profile, and the ``Effort.depths`` that suit them.
 
     A profile has its first few ``items`` and its ``size``. Only tokens that both a seeker and an
     offer hold are kept, rarest first, so that the last ``common`` of them are common. They stand in
@@ -69,19 +80,23 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[Da
     # Behind their lengths, tokens can be strung together without ambiguity.
     delimited = F.concat_ws(":", F.octet_length("token"), "token").alias("tokens")
     entry = F.struct("holders", delimited, F.xxhash64("token").alias("hashes"), "times")
-    kept = [*identity, "items", "size"]
-    return materialize_and_measure(
+    profiles, *extremes = materialize_and_measure(
         skew_join(holdings, holders, "token")
-        .repartition(parallelism(members.sparkSession), "profile")
-        .groupBy(kept)
+        # Profiles grow into many keys, so they are stored in enough files to keep all cores busy.
+        .repartition(parallelism(members.sparkSession), "profile", "size")
+        .groupBy(*identity, "items", "size")
         .agg(
             sorted_list(entry).alias("ranked"),
             F.count_if(F.col("holders") > effort.rare_holders).cast("int").alias("common"),
             F.bool_or(F.col("times") > 1).alias("repeats"),
+            F.max("holders").alias("most_holders"),
         )
-        .select(*kept, "common", "repeats", "ranked.tokens", "ranked.hashes", "ranked.times"),
+        .select("*", "ranked.tokens", "ranked.hashes", "ranked.times")
+        .drop("ranked"),
         or_zero(F.max("common")),
+        or_zero(F.max("most_holders")),
     )
+    return profiles, effort.depths(*extremes)
 
 
 def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> DataFrame:
@@ -117,6 +132,8 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
     length, left = F.col("length"), F.col("left")
     rare = left >= F.col("common")
     unfinished = ~rare & (left > 0)
+    deepest = max((common for common, depth in enumerate(depths) if depth > 1), default=0)
+    depth = F.coalesce(F.get(F.lit(depths[: deepest + 1]), "common"), F.lit(1))
     return (
         singles.drop("place")
         .unionByName(subsets.drop("places"))
@@ -127,7 +144,7 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
                 "enough": length >= least_shared,
                 "rare": rare,
                 "unfinished": unfinished,
-                "cut": unfinished & (length == F.get(F.lit(depths), "common")),
+                "cut": unfinished & (length == depth),
             }
         )
         .drop("tokens", "times")

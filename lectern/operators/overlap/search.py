@@ -32,14 +32,13 @@ def best_partners(
         everyone = members.unionByName(members_of(among, seeks=False, offered=True))
     # An item is among the best partners of its own profile and is struck out at the end.
     wanted = k + 1 if among is None else k
-    profiles, most_common = profiles_of(everyone, wanted, effort)
+    profiles, depths = profiles_of(everyone, wanted, effort)
 
-    depths = [effort.depth(common) for common in range(most_common + 1)]
     keys = keys_of(profiles, depths, F.ceil(F.col("size") * min_similarity - 1e-9))
     seekers, offers = keys.where("seeks"), keys.where("offered")
     tie_break = ["size", "items"] if jaccard else ["items"]
     meetings = [_bounded_meetings(seekers, offers, tie_break, wanted)]
-    if depths[-1] < most_common:
+    if any(depth < common for common, depth in enumerate(depths)):
         meetings += _meetings_beyond_cuts(seekers, offers, effort)
 
     shared = F.col("shared")
@@ -65,20 +64,22 @@ def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT)
     Holders of common tokens meet only through a subset that is heavy enough to qualify them, so
     the work follows the size of the result.
     """
+    if min_shared < 1:
+        raise ValueError("Items that overlap share at least one token")
     members = members_of(items, seeks=True, offered=True)
-    profiles, most_common = profiles_of(members, 1, effort)
-    depths = [min(effort.depth(common), min_shared) for common in range(most_common + 1)]
-    keys = keys_of(profiles, depths, F.lit(1))
+    profiles, depths = profiles_of(members, 1, effort)
+    keys = keys_of(profiles, [min(depth, min_shared) for depth in depths], F.lit(1))
 
     rare, subsets = keys.where("rare"), keys.where(~F.col("rare"))
     meets_anyone = F.col("cut") | (F.col("weight") >= min_shared)
-    # A lighter subset reaches the minimum only where both sides repeat some of its tokens.
-    repeating = subsets.where(~meets_anyone & (F.col("weight") > F.col("length")))
-    in_order = F.col("a_profile") <= F.col("b_profile")
+    # A lighter subset reaches the minimum only where both sides repeat some of its tokens. Such
+    # holders meet under a key of their own.
+    repeating = subsets.where(~meets_anyone & (F.col("weight") > F.col("length"))).withColumn(
+        "key", F.concat(F.lit("repeated "), "key")
+    )
     meetings = [
-        _meet(rare, rare).where(in_order),
-        _meet_salted(repeating, repeating).where(in_order),
-        _meet_salted(subsets.where(meets_anyone), subsets),
+        _meet(rare, rare).where(F.col("a_profile") <= F.col("b_profile")),
+        _meet_salted(subsets.where(meets_anyone).union(repeating), subsets.union(repeating)),
     ]
     pairs = (
         _scored(meetings)

@@ -15,7 +15,7 @@ from lectern.sources.inputs import read_input
 from lectern.sources.tables import TALKS
 
 # Gives up exactness only between talks that share more common tags than one of them can list.
-APPROXIMATE = Effort(cut_partners=16)
+APPROXIMATE = Effort(subset_budget=256, cut_partners=16)
 
 
 def next_by_tags(

@@ -46,11 +46,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize a frame and evaluate one aggregate over it in the same pass."""
+def materialize_and_measure(frame: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """The materialized frame, followed by the values of aggregates taken in the same pass."""
     observation = Observation()
-    table = materialize(frame.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+    names = [f"measure_{number}" for number in range(len(measures))]
+    named = [measure.alias(name) for measure, name in zip(measures, names)]
+    table = materialize(frame.observe(observation, *named))
+    return table, *(observation.get[name] for name in names)
 
 
 def materialize_and_count(frame: DataFrame) -> tuple[DataFrame, int]:

@@ -47,8 +47,9 @@ def test_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
 
 
 def test_salted_join_spreads_the_pairs_of_a_single_key(spark):
-    few = spark.range(20).select((F.col("id") % 1).alias("key"), F.col("id").alias("a"))
-    many = spark.range(500).select((F.col("id") % 1).alias("key"), F.col("id").alias("b"))
-    joined = salted_join(few, many, "key", spread_by="b")
+    key = F.least("id", F.lit(3)).alias("key")
+    few = spark.range(20).select(key, F.col("id").alias("a"))
+    many = spark.range(500).select(key, F.col("id").alias("b"))
+    joined = salted_join(few, many, "key", spread_by="b", pairs_per_salt=100)
     assert rows_of(joined) == rows_of(few.join(many, "key"))
     assert largest_share(joined) < 0.5

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators.overlap import Effort, best_partners, overlapping_pairs
+from lectern.recommend.tags import APPROXIMATE
 from tests.comparing import rows_of
 
 EFFORTS = {
@@ -85,7 +86,7 @@ def test_approximate_search_is_nearly_exact_when_most_lists_are_cut(spark):
     pool = [f"tag {number}" for number in range(60)]
     lists = {f"item {number}": draw.sample(pool, draw.randint(6, 20)) for number in range(400)}
     best = {item: score for item, _, _, score in best_by_brute_force(lists, lists, shared, 1)}
-    found = best_partners(frame_of(spark, lists), effort=Effort(cut_partners=16)).collect()
+    found = best_partners(frame_of(spark, lists), effort=APPROXIMATE).collect()
     assert {row.item for row in found} == set(best)
     assert all(row.shared == shared(lists[row.item], lists[row.partner]) for row in found)
     assert sum(row.shared == best[row.item] for row in found) >= 0.9 * len(best)
