@@ -1,8 +1,10 @@
 """The main themes of the catalogue, found in titles and descriptions alone."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,17 +49,20 @@ def talk_topics(spark: SparkSession, data_dir: str, topic_count: int = TOPIC_COU
 
 
 def _clustered(worded: DataFrame, size: int, topic_count: int) -> DataFrame:
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=VOCABULARY_SIZE,
-        maxDF=max(MAX_WORD_SHARE * size, SMALL_CATALOGUE),
-    ).fit(worded)
-    if size < 2 or not vectorizer.vocabulary:
+    vocabulary = (
+        worded.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("talks"))
+        .where(F.col("talks") <= max(MAX_WORD_SHARE * size, SMALL_CATALOGUE))
+        .orderBy(F.desc("talks"), "word")
+        .head(VOCABULARY_SIZE)
+    )
+    if size < 2 or not vocabulary:
         return worded.withColumn("topic", F.lit(0))
+    rarity = [math.log(size / row.talks) for row in vocabulary]
     stages = [
-        vectorizer,
-        IDF(inputCol="counts", outputCol="weights"),
+        CountVectorizerModel.from_vocabulary([row.word for row in vocabulary], "words", "counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="direction"),
         VectorAssembler(inputCols=["direction", "anchor"], outputCol="features"),
         KMeans(

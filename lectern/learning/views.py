@@ -1,15 +1,15 @@
 """How many views a talk can expect on the video platform."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.audience.views import read_audience
 from lectern.functions.lists import clean_tags
 from lectern.functions.values import as_count, or_zero
 from lectern.learning.split import FIRST_NEW_YEAR, earlier_and_later
+from lectern.lookups.single import most_used_tags
 from lectern.sources.scratch import materialize
 
 MAX_TAG_FEATURES = 256
@@ -23,14 +23,10 @@ def predicted_views(audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR) -
     A ridge regression on site views, length and the commonest tags learns from the earlier talks.
     If those show no variation to learn from, their mean is the prediction.
     """
-    measures = {"site": F.log1p("site_views"), "length": F.log1p(as_count("duration"))}
-    numbers = {f"log_{name}": or_zero(value) for name, value in measures.items()}
-    numbers |= {f"has_{name}": (or_zero(value) > 0).cast("int") for name, value in measures.items()}
-    actual = F.when(F.col("platform_views") > 0, F.log("platform_views"))
+    actual = F.when(F.col("platform_views") > 0, F.log("platform_views")).alias("actual_log_views")
+    tags = clean_tags("tags").alias("tags")
     examples = materialize(
-        audience.withColumns({**numbers, "tags": clean_tags("tags")}).select(
-            "slug", "publishedAt", "tags", *numbers, actual.alias("actual_log_views")
-        )
+        audience.select("slug", "publishedAt", "site_views", "duration", tags, actual)
     )
     earlier, later = earlier_and_later(examples, first_new_year)
     training = earlier.dropna(subset=["actual_log_views"])
@@ -39,13 +35,11 @@ def predicted_views(audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR) -
     size, mean, varies = summary.first()
 
     if varies:
-        tag_features = min(size // TALKS_PER_TAG_FEATURE + 1, MAX_TAG_FEATURES)
-        stages = [
-            CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=tag_features),
-            VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features"),
-            LinearRegression(labelCol="actual_log_views", regParam=REGULARIZATION, solver="normal"),
-        ]
-        predicted = Pipeline(stages=stages).fit(training).transform(later)
+        tag_count = min(size // TALKS_PER_TAG_FEATURE, MAX_TAG_FEATURES)
+        features = _features([row.tag for row in most_used_tags(training, tag_count).collect()])
+        ridge = LinearRegression(labelCol="actual_log_views", regParam=REGULARIZATION)
+        model = ridge.fit(training.withColumn("features", features))
+        predicted = model.transform(later.withColumn("features", features))
     else:
         predicted = later.withColumn("prediction", F.lit(mean or 0.0))
     return predicted.select("slug", label, F.col("prediction").alias("predicted_log_views"))
@@ -56,3 +50,12 @@ def predict_platform_views(
 ) -> DataFrame:
     """Predict the video views of recent talks, including those that have no video yet."""
     return predicted_views(read_audience(spark, data_dir), first_new_year)
+
+
+def _features(tags: list[str]) -> Column:
+    """The logarithms of site views and length, whether each is known, and a flag for each tag."""
+    logarithms = [or_zero(F.log1p("site_views")), or_zero(F.log1p(as_count("duration")))]
+    known = F.array(*[value > 0 for value in logarithms])
+    held = F.transform(F.lit(tags).cast("array<string>"), lambda tag: F.array_contains("tags", tag))
+    flags = F.concat(known, held).cast("array<double>")
+    return array_to_vector(F.concat(F.array(*logarithms), flags))

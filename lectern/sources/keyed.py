@@ -32,9 +32,12 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply at most one change per key; a row whose ``withdrawn`` is true removes its key.
 
-        A batch that was already applied is ignored, so Spark may replay it after a stop.
+        The batch that was applied last is ignored, so Spark may replay it after a stop.
         """
-        if batch_id <= self._last_batch_id():
+        last_batch_id = self._last_batch_id()
+        if batch_id < last_batch_id:
+            raise ValueError(f"{self._layer.name} is ahead of the checkpoint of its stream")
+        if batch_id == last_batch_id:
             return
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))

@@ -21,7 +21,8 @@ class StreamOptions:
     """How much a micro-batch takes on, and how long state is kept.
 
     By default rows count however late they come, so state is kept for ever. A ``max_lateness``
-    such as "7 days" lets Spark drop older state, and with it any row that comes later than that.
+    such as "7 days" lets the jobs that count rows drop older state, and with it any row that comes
+    later than that. Jobs that keep their state per video are not affected.
     """
 
     files_per_batch: int = 1000

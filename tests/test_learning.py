@@ -13,6 +13,7 @@ from lectern import jobs
 from lectern.audience.views import read_audience
 from lectern.learning.matcher import learned_matches
 from lectern.learning.tagging import suggested_tags
+from lectern.learning.topics import topic_assignments
 from lectern.learning.views import predicted_views
 from lectern.sources.inputs import read_input, read_inputs
 from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
@@ -93,6 +94,11 @@ def test_talks_of_one_topic_share_tags(spark, data_dir):
     assert sharing(members.values()) >= 2 * sharing([[row[0] for row in found]])
 
 
+def test_topics_do_not_depend_on_tags(spark, sample_dir):
+    talks = read_input(spark, sample_dir, TALKS)
+    assert rows_of(topic_assignments(talks.drop("tags"))) == rows_of(topic_assignments(talks))
+
+
 def test_the_matcher_finds_matches_that_it_was_not_shown(spark, data_dir):
     talks, matches, pages = read_inputs(spark, data_dir, TALKS, VIDEO_MATCHES, PLAYLIST_PAGES)
     later = later_slugs(data_dir)

@@ -130,3 +130,5 @@ def test_keyed_table_through_replays_and_folding(spark, tmp_path):
         table.upsert(frame.withColumn("value", F.lit("replayed")), batch_id)
         expected |= {key: None if withdrawn else value for key, value, withdrawn in changes}
         assert rows_of(table.read()) == sorted(row for row in expected.items() if row[1])
+    with pytest.raises(ValueError, match="ahead of the checkpoint"):
+        table.upsert(frame, 0)
