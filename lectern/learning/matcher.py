@@ -1,8 +1,12 @@
-"""Matching talks to uploads with a model that is learned from the existing matches."""
+"""Matching talks to uploads with a model that is learned from the existing matches.
+
+A talk's candidates are the uploads whose titles are nearest to its title and credit. Videos are
+often given a new title, so the first later upload that names its speakers is a candidate too.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import words
@@ -11,13 +15,13 @@ from lectern.learning.split import FIRST_NEW_YEAR, earlier_and_later
 from lectern.operators.joins import skew_join
 from lectern.operators.overlap import best_partners
 from lectern.operators.ranking import first_per_group
+from lectern.operators.substrings import find_occurrences
 from lectern.sources.inputs import read_inputs
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
 from lectern.videos.playlists import upload_sightings
 
-# The model chooses among the uploads whose titles are nearest to a talk's title and credit.
-CANDIDATES_PER_TALK = 4
+NEAREST_TITLES = 4
 MIN_SIMILARITY = 0.25
 MIN_CONFIDENCE = 0.2
 REGULARIZATION = 0.001
@@ -26,7 +30,7 @@ ITERATIONS = 15
 
 def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
     """Each talk with its candidate uploads and the ``evidence`` for each, as a list of numbers."""
-    uploads = (
+    uploads = materialize(
         upload_sightings(pages)
         .groupBy("video_id", F.col("title").alias("video_title"))
         .agg(F.min(as_date("publishedAt")).alias("uploaded"))
@@ -34,12 +38,17 @@ def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
     )
     nearest = best_partners(
         _phrases(talks, "slug", "title", "speakers"),
-        CANDIDATES_PER_TALK,
+        NEAREST_TITLES,
         among=_phrases(uploads, "partner", "video_title"),
         jaccard=True,
         min_similarity=MIN_SIMILARITY,
     )
-    pairs = skew_join(nearest, uploads, "partner").join(talks, F.col("item") == F.col("slug"))
+    candidates = (
+        nearest.unionByName(_next_upload_of_speakers(talks, uploads), allowMissingColumns=True)
+        .groupBy(F.col("item").alias("slug"), "partner")
+        .agg(or_zero(F.max("score")).alias("score"), F.min("position").alias("position"))
+    )
+    pairs = skew_join(candidates, uploads, "partner").join(talks, "slug")
     delay = F.datediff("uploaded", as_date("publishedAt"))
     evidence = [
         F.col("score"),
@@ -92,6 +101,25 @@ def _phrases(frame: DataFrame, key: str, *texts: str) -> DataFrame:
     return worded.select("item", F.array_distinct(pairs).alias("tokens"))
 
 
+def _next_upload_of_speakers(talks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each talk (``item``) with the first upload from its day on whose title holds its credit.
+
+    The window over a credit holds at most one row per day.
+    """
+    dated = talks.select("slug", "speakers", as_date("publishedAt")).toDF("item", "needle", "day")
+    titles = uploads.select(F.struct("uploaded", "partner"), "video_title").toDF("text_id", "text")
+    naming = find_occurrences(dated.select("needle").distinct(), titles, whole_word=True)
+    latest_first = Window.partitionBy("needle").orderBy(F.desc("day"))
+    upcoming = (
+        naming.select("needle", F.col("text_id.uploaded").alias("day"), "text_id.partner")
+        .unionByName(dated.drop("item"), allowMissingColumns=True)
+        .groupBy("needle", "day")
+        .agg(F.min("partner").alias("partner"))
+        .withColumn("partner", F.last("partner", ignorenulls=True).over(latest_first))
+    )
+    return skew_join(dated, upcoming.dropna(), ["needle", "day"]).select("item", "partner")
+
+
 def _share_in_video_title(field: str) -> Column:
     own = F.array_distinct(words(field))
     return F.try_divide(F.size(F.array_intersect(own, words("video_title"))), F.size(own))
