@@ -7,8 +7,6 @@ text one by one, so the work follows the volume of text. Comparing UTF-8 bytes i
 character's encoding occurs inside another's.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,10 @@ LONGEST_CHARACTER_BYTES = 4
 # A needle adds at most one head and one length to the lookup table, some 60 bytes in all.
 BROADCAST_NEEDLES = 2_000_000
 
+# With more needles, only a sieve of their first bytes is broadcast. It has at most so many slots.
+SIEVE_BYTES = 4
+SIEVE_SLOTS = 2**21
+
 
 def find_occurrences(
     needles: DataFrame,
@@ -34,19 +36,15 @@ def find_occurrences(
     a unique, non-null ``text_id`` and ``text``. With ``whole_word``, an occurrence counts only if
     no letter, digit or underscore adjoins it.
     """
-    needles = needles.where(F.col("needle") != "").select(
-        "needle",
-        F.col("needle").cast("binary").alias("piece"),
-        F.octet_length("needle").alias("length"),
-    )
     width = F.greatest(*[F.when(F.col("length") >= width, width) for width in HEAD_WIDTHS])
-    heads = needles.groupBy(F.xxhash64(F.substring("piece", 1, width)).alias("head")).agg(
-        F.collect_set("length").alias("lengths")
+    needles = (
+        needles.where(F.col("needle") != "")
+        .select("needle", F.col("needle").cast("binary").alias("piece"))
+        .withColumn("length", F.length("piece"))
+        .withColumn("width", width)
     )
-    needle_count, widths = needles.agg(F.count("*"), F.collect_set(width)).first()
-
     texts = texts.where(F.col("text") != "").select("text_id", F.col("text").cast("binary"))
-    starts = _starts(texts, heads, widths, broadcast=needle_count <= broadcast_needles)
+    starts = _starts(texts, needles, broadcast_needles)
     pieces = starts.withColumn("length", F.explode("lengths")).where(
         (width == F.col("width")) & _fits(F.col("length"))
     )
@@ -56,27 +54,35 @@ def find_occurrences(
     return skew_join(pieces, needles, "piece").select("text_id", "needle")
 
 
-def _starts(
-    texts: DataFrame, heads: DataFrame, widths: Sequence[int], broadcast: bool
-) -> DataFrame:
+def _starts(texts: DataFrame, needles: DataFrame, broadcast_needles: int) -> DataFrame:
     """The texts, once for each ``start`` of a known head, with the ``lengths`` to try there."""
-    probes = (
+    needle_count, widths = needles.agg(F.count("*"), F.collect_set("width")).first()
+    needles = _with_head(needles, F.substring("piece", 1, "width"))
+    heads = needles.groupBy("head").agg(F.collect_set("length").alias("lengths"))
+    positions = (
         texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .where(_fits(F.col("width")))
-        .withColumn("head", F.xxhash64(F.substring("text", "start", "width")))
     )
-    if broadcast:
+    probes = _with_head(positions, F.substring("text", "start", "width"))
+    if needle_count <= broadcast_needles:
         return probes.join(F.broadcast(heads), "head")
+
+    sifted = probes.join(F.broadcast(needles.select("slot").distinct()), "slot")
     # A text must not be shuffled once per position, so the hits are brought back to it instead.
     hits = (
-        skew_join(probes.drop("text").hint("merge"), heads, "head")
+        skew_join(sifted.drop("text").hint("merge"), heads, "head")
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("start", "width", "lengths")).alias("hits"))
     )
     return texts.join(hits, "text_id").select("text_id", "text", F.inline("hits"))
 
 
+def _with_head(frame: DataFrame, head: Column) -> DataFrame:
+    slot = F.pmod(F.xxhash64("width", F.substring(head, 1, SIEVE_BYTES)), F.lit(SIEVE_SLOTS))
+    return frame.withColumns({"head": F.xxhash64(head), "slot": slot})
+
+
 def _fits(length: Column) -> Column:
     return F.col("start") + length - 1 <= F.length("text")
 

@@ -35,7 +35,7 @@ def validated_rows(talk_list: DataFrame) -> DataFrame:
 
     Rows that share an id or a slug are all rejected, so the accepted ones are unique in both.
     """
-    rows = talk_list.groupBy(*TALK_LIST.columns).agg(F.count("*").alias("copies"))
+    rows = materialize(talk_list.groupBy(*TALK_LIST.columns).agg(F.count("*").alias("copies")))
     judged = rows
     for key in ("id", "slug"):
         shared = rows.groupBy(key).agg((F.count("*") > 1).alias(f"{key}_conflict"))
@@ -67,7 +67,7 @@ def ingest_talk_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split the delivered talk list into a table of sound rows and a quarantine; return both."""
-    rows = materialize(validated_rows(read_input(spark, data_dir, TALK_LIST)))
+    rows = validated_rows(read_input(spark, data_dir, TALK_LIST))
     store = Store(spark, output_dir)
     is_sound = F.col("reject_reason").isNull()
     rejected = store.replace(QUARANTINED_TALKS, rows.where(~is_sound))
