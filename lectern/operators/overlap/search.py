@@ -10,6 +10,8 @@ from lectern.operators.joins import salted_join, skew_join
 from lectern.operators.overlap.keys import EXACT, Effort, keys_of, members_of, profiles_of
 from lectern.operators.ranking import top_k, top_k_distinct
 
+REPEATED = "repeated "
+
 
 def best_partners(
     items: DataFrame,
@@ -75,11 +77,14 @@ def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT)
     # A lighter subset reaches the minimum only where both sides repeat some of its tokens. Such
     # holders meet under a key of their own.
     repeating = subsets.where(~meets_anyone & (F.col("weight") > F.col("length"))).withColumn(
-        "key", F.concat(F.lit("repeated "), "key")
+        "key", F.concat(F.lit(REPEATED), "key")
     )
+    in_order = F.col("a_profile") <= F.col("b_profile")
+    heavy = subsets.where(meets_anyone)
+    on_subsets = _meet_salted(heavy.union(repeating), subsets.union(repeating))
     meetings = [
-        _meet(rare, rare).where(F.col("a_profile") <= F.col("b_profile")),
-        _meet_salted(subsets.where(meets_anyone).union(repeating), subsets.union(repeating)),
+        _meet(rare, rare).where(in_order),
+        on_subsets.where(in_order | ~F.col("key").startswith(REPEATED)),
     ]
     pairs = (
         _scored(meetings)
