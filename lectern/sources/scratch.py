@@ -3,13 +3,23 @@
 import functools
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Only folders that ``materialize`` has made and noted here are ever removed.
+_folder_of_table: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_tables_of_block: ContextVar[list[DataFrame]] = ContextVar("tables_of_block")
+
 
 @functools.cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
@@ -43,7 +53,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = fresh_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _folder_of_table[table] = path
+    _tables_of_block.get([]).append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of materialized tables that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if path := _folder_of_table.pop(table, None):
+            folders.remove(table.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard at the end of the block every table that this thread materialized in it."""
+    tables: list[DataFrame] = []
+    token = _tables_of_block.set(tables)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        discard(*tables)
 
 
 def materialize_and_measure(frame: DataFrame, *measures: Column) -> tuple[Any, ...]:
