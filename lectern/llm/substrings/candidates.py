@@ -71,8 +71,8 @@ def candidate_stretches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     stretches = materialize(_interval_join(linked, similarity))
     contested = stretches.where(F.col("source").isNull()).drop("source", "shift")
     proposed = stretches.unionByName(_with_earliest_holder(contested)).where("key <> source")
-    inside_source = proposed.withColumn("first", F.greatest("first", -F.col("shift")))
-    candidates = materialize(_tiled(inside_source.where("first <= last"), "key", "source", "shift"))
+    inside_source = {end: F.greatest(end, -F.col("shift")) for end in ("first", "last")}
+    candidates = materialize(_tiled(proposed.withColumns(inside_source), "key", "source", "shift"))
     discard(windows, stretches)
     return candidates
 
