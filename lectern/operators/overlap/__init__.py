@@ -8,8 +8,9 @@ three ways, and every pair that meets is scored on its whole lists.
   tokens. All holders of a subset are equally good as far as that subset goes, so only the few that
   win the tie-break, its *leaders*, can be anyone's best partner through it. A token on a third of
   all items therefore costs one row per holder, not one per pair of holders.
-* A profile with too many common tokens lists its subsets only up to some size. Where a subset was
-  *cut* short, the profile is compared with every holder of that whole subset, in a salted join.
+* A *long* profile has too many common tokens to list their subsets. It meets others through a
+  *prefix* of what they share, which grows by a token while it has many holders. Prefixes that
+  cannot reach the score a profile already has are dropped.
 """
 
 from lectern.operators.overlap.keys import EXACT, Effort

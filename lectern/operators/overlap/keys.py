@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate, combinations, takewhile
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,30 +20,30 @@ from lectern.sources.scratch import materialize_and_measure
 LEAST_BUDGET, GREATEST_BUDGET = 256, 1024
 HOLDERS_PER_SUBSET = 16
 
+# What a profile brings to a meeting, and with that what it says about the key of the meeting.
+PAYLOAD = ("profile", "items", "size", "hashes", "repeats")
+DESCRIPTION = (*PAYLOAD, "length", "weight")
+
 
 @dataclass(frozen=True)
 class Effort:
-    """How the work is divided between the three ways; only ``cut_partners`` affects results.
+    """How the work is divided between the three ways. No setting changes a score.
 
-    A token is rare with at most ``rare_holders`` offered holders. A profile lists subsets of as
-    many sizes as fit ``subset_budget``. If ``cut_partners`` is set, the search is approximate: the
-    third way tries only that many holders of each subset, those with most tokens left to share.
+    A token is rare with at most ``rare_holders`` offered holders. A profile is long if its subsets
+    exceed ``subset_budget``. The holders of a prefix are paired once that takes no more than
+    ``pairs_per_row`` pairs for each row that extending it would. Without ``settles_ties``, the
+    search may stop at any of several equally good partners.
     """
 
     rare_holders: int = 32
     subset_budget: int | None = None
-    cut_partners: int | None = None
+    pairs_per_row: float = 4
+    settles_ties: bool = True
 
-    def depths(self, most_tokens: int, most_holders: int) -> list[int]:
-        """For each number of common tokens, the size up to which subsets are listed; at least 1."""
+    def longest_listed(self, most_holders: int) -> int:
+        """The greatest number of common tokens of which all subsets are listed."""
         worthwhile = min(max(most_holders // HOLDERS_PER_SUBSET, LEAST_BUDGET), GREATEST_BUDGET)
-        budget = self.subset_budget or worthwhile
-
-        def depth(tokens: int) -> int:
-            totals = accumulate(math.comb(tokens, size) for size in range(1, tokens + 1))
-            return max(len(list(takewhile(lambda total: total <= budget, totals))), 1)
-
-        return [depth(tokens) for tokens in range(most_tokens + 1)]
+        return int(math.log2((self.subset_budget or worthwhile) + 1))
 
 
 EXACT = Effort()
@@ -57,8 +57,8 @@ def members_of(items: DataFrame, seeks: bool, offered: bool) -> DataFrame:
     )
 
 
-def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, list[int]]:
-    """One row per profile, and the ``Effort.depths`` that suit them.
+def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, int, bool]:
+    """One row per profile, the ``Effort.longest_listed`` that suits them, and if any is longer.
 
     A profile has its first few ``items`` and its ``size``. Only tokens that both a seeker and an
     offer hold are kept, rarest first, so that the last ``common`` of them are common. They stand in
@@ -80,7 +80,7 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[Da
     # Behind their lengths, tokens can be strung together without ambiguity.
     delimited = F.concat_ws(":", F.octet_length("token"), "token").alias("tokens")
     entry = F.struct("holders", delimited, F.xxhash64("token").alias("hashes"), "times")
-    profiles, *extremes = materialize_and_measure(
+    profiles, most_common, most_holders = materialize_and_measure(
         skew_join(holdings, holders, "token")
         # Profiles grow into many keys, so they are stored in enough files to keep all cores busy.
         .repartition(parallelism(members.sparkSession), "profile", "size")
@@ -96,18 +96,18 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[Da
         or_zero(F.max("common")),
         or_zero(F.max("most_holders")),
     )
-    return profiles, effort.depths(*extremes)
+    longest = min(effort.longest_listed(most_holders), most_common)
+    return profiles, longest, most_common > longest
 
 
-def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> DataFrame:
+def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column) -> DataFrame:
     """One row per profile and ``key``, which names a single token or a subset of common ones.
 
-    A profile with n common tokens lists subsets of up to ``depths[n]`` of them. ``length`` is the
-    number of tokens in the key, ``weight`` the number of their occurrences, ``pattern`` how these
-    are distributed, and ``left`` the number of the profile's tokens after them. Keys that cannot
-    grow to ``least_shared`` tokens are left out; those that have so many are ``enough``. A subset
-    with tokens left is ``unfinished``, and ``cut`` if no longer one is listed. ``repeats`` is the
-    profile's ``times``, or null if they are all 1.
+    A profile with up to ``longest`` common tokens lists the subsets of up to ``depth`` of them.
+    ``length`` is the number of tokens in the key, ``weight`` the number of their occurrences and
+    ``pattern`` how these are distributed. Left out are subsets of fewer than ``least_shared``
+    tokens, and ``rare`` tokens with too few after them. ``repeats`` is the profile's ``times``, or
+    null if they are all 1.
     """
     singles = profiles.select("*", F.posexplode("tokens").alias("place", "key")).withColumns(
         {
@@ -118,9 +118,9 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
         }
     )
     # The places of a subset count from the end of the tokens, where the common ones are.
-    places = [F.get("places", index) for index in range(max(depths))]
+    places = [F.get("places", index) for index in range(max(depth, 1))]
     times = [F.try_element_at("times", place) for place in places]
-    shapes = _subset_shapes(profiles.sparkSession, depths)
+    shapes = _subset_shapes(profiles.sparkSession, longest, depth)
     able = profiles.where(F.col("common") >= least_shared)
     subsets = able.join(F.broadcast(shapes), "common").withColumns(
         {
@@ -129,33 +129,21 @@ def keys_of(profiles: DataFrame, depths: list[int], least_shared: Column) -> Dat
             "pattern": F.concat_ws(",", *times),
         }
     )
-    length, left = F.col("length"), F.col("left")
-    rare = left >= F.col("common")
-    unfinished = ~rare & (left > 0)
-    deepest = max((common for common, depth in enumerate(depths) if depth > 1), default=0)
-    depth = F.coalesce(F.get(F.lit(depths[: deepest + 1]), "common"), F.lit(1))
+    rare = F.col("left") >= F.col("common")
     return (
         singles.drop("place")
         .unionByName(subsets.drop("places"))
-        .where(length + left >= least_shared)
-        .withColumns(
-            {
-                "repeats": F.when(F.col("repeats"), F.col("times")),
-                "enough": length >= least_shared,
-                "rare": rare,
-                "unfinished": unfinished,
-                "cut": unfinished & (length == depth),
-            }
-        )
-        .drop("tokens", "times")
+        .where(F.col("length") + F.when(rare, F.col("left")).otherwise(0) >= least_shared)
+        .withColumns({"repeats": F.when(F.col("repeats"), F.col("times")), "rare": rare})
+        .select("key", "pattern", "rare", "seeks", "offered", *DESCRIPTION)
     )
 
 
-def _subset_shapes(spark: SparkSession, depths: list[int]) -> DataFrame:
+def _subset_shapes(spark: SparkSession, longest: int, depth: int) -> DataFrame:
     """The places of all listed subsets of two or more tokens; the budget bounds their number."""
     shapes = [
         {"common": common, "places": places, "length": size, "left": -places[-1] - 1}
-        for common, depth in enumerate(depths)
+        for common in range(longest + 1)
         for size in range(2, depth + 1)
         for places in combinations(range(-common, 0), size)
     ]

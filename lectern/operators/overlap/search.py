@@ -1,16 +1,30 @@
 """Letting profiles meet under their keys, and scoring the meetings."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import sorted_list
+from lectern.functions.values import or_zero
 from lectern.operators.joins import salted_join, skew_join
-from lectern.operators.overlap.keys import EXACT, Effort, keys_of, members_of, profiles_of
+from lectern.operators.overlap.keys import (
+    DESCRIPTION,
+    EXACT,
+    PAYLOAD,
+    Effort,
+    keys_of,
+    members_of,
+    profiles_of,
+)
+from lectern.operators.overlap.prefixes import empty_prefixes, extended, sifted
 from lectern.operators.ranking import top_k, top_k_distinct
+from lectern.sources.scratch import discard, materialize
 
 REPEATED = "repeated "
+# Less than any difference between two scores, and more than their rounding errors.
+MARGIN = 1e-10
 
 
 def best_partners(
@@ -34,26 +48,22 @@ def best_partners(
         everyone = members.unionByName(members_of(among, seeks=False, offered=True))
     # An item is among the best partners of its own profile and is struck out at the end.
     wanted = k + 1 if among is None else k
-    profiles, depths = profiles_of(everyone, wanted, effort)
+    profiles, longest, any_long = profiles_of(everyone, wanted, effort)
+    ranking = _Ranking(wanted, jaccard, min_similarity)
 
-    keys = keys_of(profiles, depths, F.ceil(F.col("size") * min_similarity - 1e-9))
-    seekers, offers = keys.where("seeks"), keys.where("offered")
-    tie_break = ["size", "items"] if jaccard else ["items"]
-    meetings = [_bounded_meetings(seekers, offers, tie_break, wanted)]
-    if any(depth < common for common, depth in enumerate(depths)):
-        meetings += _meetings_beyond_cuts(seekers, offers, effort)
-
-    shared = F.col("shared")
-    score = shared / (F.col("a_size") + F.col("b_size") - shared) if jaccard else shared
-    scored = _scored(meetings).withColumn("score", score)
-    if min_similarity:
-        scored = scored.where(F.col("score") >= min_similarity)
+    keys = keys_of(profiles, longest, longest, F.ceil(F.col("size") * (min_similarity - MARGIN)))
+    offers = ranking.all_or_leaders(keys.where("offered"), crowded=~F.col("rare"))
+    best = ranking.best(ranking.scored(_meet(keys.where("seeks"), offers)))
+    if any_long:
+        best = _improved_through_prefixes(best, profiles, longest, ranking, effort)
 
+    entry = F.struct("position", "partner", "shared", "score")
+    shelves = best.groupBy("profile").agg(sorted_list(entry).alias("shelf"))
     shelf = F.col("shelf")
     if among is None:
         shelf = F.filter(shelf, lambda entry: entry["partner"] != F.col("item"))
     return (
-        skew_join(members, _shelves(scored, wanted), "profile")
+        skew_join(members, shelves, "profile")
         .select("item", F.posexplode(F.slice(shelf, 1, k)).alias("index", "entry"))
         .withColumn("position", F.col("index") + 1)
         .select("item", "position", "entry.partner", "entry.shared", "entry.score")
@@ -69,25 +79,34 @@ def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT)
     if min_shared < 1:
         raise ValueError("Items that overlap share at least one token")
     members = members_of(items, seeks=True, offered=True)
-    profiles, depths = profiles_of(members, 1, effort)
-    keys = keys_of(profiles, [min(depth, min_shared) for depth in depths], F.lit(1))
-
-    rare, subsets = keys.where("rare"), keys.where(~F.col("rare"))
-    meets_anyone = F.col("cut") | (F.col("weight") >= min_shared)
+    profiles, longest, crowded = profiles_of(members, 1, effort)
+    keys = keys_of(profiles, longest, min(longest, min_shared), F.lit(1))
+    rare, subsets = keys.where("rare"), keys.where("NOT rare").select("key", *DESCRIPTION)
+    in_order = F.col("a_profile") <= F.col("b_profile")
+    meetings = [_meet(rare, rare).where(in_order)]
+
+    rows = empty_prefixes(profiles.withColumn("seeks", F.col("common") > longest), longest)
+    rows = _with_need(rows.where("seekers_long"), _tokens_for_weight(F.lit(min_shared)))
+    while crowded:
+        level, crowded = sifted(extended(rows), effort)
+        paired = level.where("NOT crowded")
+        meetings.append(_meet_in_reach(paired.where("seeking"), paired.where("NOT seeking")))
+        rows = level.where("crowded")
+        subsets = subsets.union(rows.select(F.col("key").cast("string"), *DESCRIPTION))
+        rows = rows.where(F.col("weight") < min_shared)
+
+    meets_anyone = F.col("weight") >= min_shared
     # A lighter subset reaches the minimum only where both sides repeat some of its tokens. Such
     # holders meet under a key of their own.
     repeating = subsets.where(~meets_anyone & (F.col("weight") > F.col("length"))).withColumn(
         "key", F.concat(F.lit(REPEATED), "key")
     )
-    in_order = F.col("a_profile") <= F.col("b_profile")
-    heavy = subsets.where(meets_anyone)
-    on_subsets = _meet_salted(heavy.union(repeating), subsets.union(repeating))
-    meetings = [
-        _meet(rare, rare).where(in_order),
-        on_subsets.where(in_order | ~F.col("key").startswith(REPEATED)),
-    ]
+    few, many = subsets.where(meets_anyone).union(repeating), subsets.union(repeating)
+    on_subsets = salted_join(_side(few, "a"), _side(many, "b"), "key", "b_profile")
+    meetings.append(on_subsets.where(in_order | ~F.col("key").startswith(REPEATED)))
+    both_sides = [f"{side}_{name}" for side in "ab" for name in PAYLOAD]
     pairs = (
-        _scored(meetings)
+        _with_shared(reduce(DataFrame.union, [met.select(both_sides) for met in meetings]))
         .where(F.col("shared") >= min_shared)
         .select(F.least("a_profile", "b_profile"), F.greatest("a_profile", "b_profile"), "shared")
         .toDF("a_profile", "b_profile", "shared")
@@ -102,26 +121,70 @@ def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT)
     )
 
 
-def _bounded_meetings(
-    seekers: DataFrame, offers: DataFrame, tie_break: list[str], leader_count: int
-) -> DataFrame:
-    """Seekers with all holders of their rare tokens and with the leaders of their subsets."""
-    rare, enough = F.col("rare"), F.col("enough")
-    leaders = top_k(offers.where(~rare & enough), ["key", "pattern"], tie_break, leader_count)
-    return _meet(seekers.where(rare | enough), offers.where(rare).union(leaders.drop("position")))
+@dataclass(frozen=True)
+class _Ranking:
+    """How the ``wanted`` best partners of a profile are told from the others."""
+
+    wanted: int
+    jaccard: bool
+    min_similarity: float
 
+    def all_or_leaders(self, offers: DataFrame, crowded: Column) -> DataFrame:
+        """The leaders among the offers under crowded keys, and all other offers."""
+        tie_break = ["size", "items"] if self.jaccard else ["items"]
+        leaders = top_k(offers.where(crowded), ["key", "pattern"], tie_break, self.wanted)
+        return offers.where(~crowded).union(leaders.drop("position"))
 
-def _meetings_beyond_cuts(seekers: DataFrame, offers: DataFrame, effort: Effort) -> list[DataFrame]:
-    """Pairs that may share more common tokens than one of the two could list."""
-    seekers, offers = seekers.where("unfinished"), offers.where("unfinished")
-    if effort.cut_partners is not None:
-        promise = [F.desc("left"), F.hash("key", "profile")]
-        return [_meet(seekers, top_k(offers, ["key"], promise, effort.cut_partners))]
-    cut = F.col("cut")
-    return [
-        _meet_salted(seekers.where(cut), offers),
-        _meet_salted(offers.where(cut), seekers.where(~cut), sides="ba"),
-    ]
+    def scored(self, meetings: DataFrame, least: Column | None = None) -> DataFrame:
+        """Each seeking ``profile`` with each ``partner`` whose score is high enough."""
+        shared = F.col("shared")
+        score = shared / (F.col("a_size") + F.col("b_size") - shared) if self.jaccard else shared
+        scored = _with_shared(meetings).withColumn("score", score)
+        if least is not None or self.min_similarity:
+            scored = scored.where(score >= F.greatest(F.lit(least), F.lit(self.min_similarity)))
+        partner = F.explode("b_items").alias("partner")
+        return scored.select(F.col("a_profile").alias("profile"), partner, "shared", "score")
+
+    def best(self, scored: DataFrame) -> DataFrame:
+        """The best partners of each profile by ``position``; one that was met twice counts once."""
+        return top_k_distinct(scored, ["profile"], [F.desc("score"), "partner"], self.wanted)
+
+
+def _improved_through_prefixes(
+    best: DataFrame, profiles: DataFrame, longest: int, ranking: _Ranking, effort: Effort
+) -> DataFrame:
+    """Add the pairs with a long profile. What each level finds raises the bar for the next."""
+    least = F.col("least")
+    need = _tokens_for_weight(least)
+    if ranking.jaccard:
+        sizes = F.col("size") + F.when(F.col("seekers_long"), 0).otherwise(longest + 1)
+        need = F.greatest(least * F.col("size"), least * sizes / (1 + least))
+    bar = F.col("score") + (-MARGIN if effort.settles_ties else MARGIN)
+
+    best, rows, crowded, spent = materialize(best), empty_prefixes(profiles, longest), True, []
+    while crowded:
+        bars = best.where(F.col("position") == ranking.wanted).select("profile", bar.alias("least"))
+        rows = skew_join(rows.drop("least"), bars, "profile", "left")
+        rows = _with_need(rows.fillna({"least": ranking.min_similarity - MARGIN}), need)
+        level, crowded = sifted(extended(rows), effort)
+        offers = ranking.all_or_leaders(level.where("NOT seeking"), F.col("crowded"))
+        found = ranking.scored(_meet_in_reach(level.where("seeking"), offers), F.col("a_least"))
+        improved = materialize(ranking.best(found.unionByName(best.drop("position"))))
+        discard(best, *spent)
+        best, rows, spent = improved, level.where("crowded"), [level]
+    discard(*spent)
+    return best
+
+
+def _tokens_for_weight(weight: Column) -> Column:
+    """How many different tokens a seeker must share for so many pairs of equal ones."""
+    surplus = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, times: total + times - 1)
+    return F.when(~F.col("offers_repeat"), weight - or_zero(surplus))
+
+
+def _with_need(rows: DataFrame, of_seekers: Column) -> DataFrame:
+    raised = F.when(F.col("seeking"), F.ceil(of_seekers))
+    return rows.withColumn("need", F.greatest(raised, "need"))
 
 
 def _meet(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -129,17 +192,16 @@ def _meet(a: DataFrame, b: DataFrame) -> DataFrame:
     return skew_join(_side(a, "a").hint("merge"), _side(b, "b"), "key")
 
 
-def _meet_salted(few: DataFrame, many: DataFrame, sides: str = "ab") -> DataFrame:
-    return salted_join(_side(few, sides[0]), _side(many, sides[1]), "key", f"{sides[1]}_profile")
+def _meet_in_reach(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    return _meet(seekers, offers).where("b_length + b_left >= a_need")
 
 
 def _side(keys: DataFrame, side: str) -> DataFrame:
-    payload = ("profile", "items", "size", "hashes", "repeats")
-    return keys.select("key", *payload).toDF("key", *[f"{side}_{name}" for name in payload])
+    return keys.toDF(*[name if name == "key" else f"{side}_{name}" for name in keys.columns])
 
 
-def _scored(meetings: list[DataFrame]) -> DataFrame:
-    """All meetings with ``shared``. Occurrences need counting only where a token repeats."""
+def _with_shared(meetings: DataFrame) -> DataFrame:
+    """The meetings with ``shared``. Occurrences need counting only where a token repeats."""
 
     def times(side: str, token: Column) -> Column:
         place = F.array_position(f"{side}_hashes", token).cast("int")
@@ -148,19 +210,6 @@ def _scored(meetings: list[DataFrame]) -> DataFrame:
     none = F.lit(0).cast("long")
     weighted = F.aggregate("both", none, lambda n, token: n + times("a", token) * times("b", token))
     repeats = F.coalesce("a_repeats", "b_repeats").isNotNull()
-    return (
-        reduce(DataFrame.unionByName, meetings)
-        .withColumn("both", F.array_intersect("a_hashes", "b_hashes"))
-        .withColumn("shared", F.when(repeats, weighted).otherwise(F.size("both")))
-    )
-
-
-def _shelves(scored: DataFrame, length: int) -> DataFrame:
-    """The best partners of each profile as one list; a pair that met twice counts once."""
-    partner = F.explode("b_items").alias("partner")
-    offers = scored.select(F.col("a_profile").alias("profile"), partner, "shared", "score")
-    return (
-        top_k_distinct(offers, ["profile"], [F.desc("score"), "partner"], length)
-        .groupBy("profile")
-        .agg(sorted_list(F.struct("position", "partner", "shared", "score")).alias("shelf"))
+    return meetings.withColumn("both", F.array_intersect("a_hashes", "b_hashes")).withColumn(
+        "shared", F.when(repeats, weighted).otherwise(F.size("both"))
     )

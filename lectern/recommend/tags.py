@@ -11,11 +11,12 @@ from lectern.functions.lists import as_set
 from lectern.operators.joins import skew_join
 from lectern.operators.overlap import EXACT, Effort, best_partners, overlapping_pairs
 from lectern.operators.pairs import element_pairs
+from lectern.operators.ranking import first_per_group
 from lectern.sources.inputs import read_input
 from lectern.sources.tables import TALKS
 
-# Gives up exactness only between talks that share more common tags than one of them can list.
-APPROXIMATE = Effort(subset_budget=256, cut_partners=16)
+# Looks on only where a talk could score higher, not where it could tie under a smaller slug.
+APPROXIMATE = Effort(settles_ties=False)
 
 
 def next_by_tags(
@@ -30,6 +31,13 @@ def next_by_tags(
     return best.select("item", "partner", "shared").toDF("slug", "watch_next", "score")
 
 
+def next_among(talks: DataFrame, offered: DataFrame) -> DataFrame:
+    """Like ``next_by_tags``, choosing from the offered talks, which may include the talk itself."""
+    two_best = best_partners(_items(talks, F.col("tags")), 2, _items(offered, F.col("tags")))
+    best = first_per_group(two_best.where("item <> partner"), ["item"], ["position"])
+    return best.select("item", "partner", "shared").toDF("slug", "watch_next", "score")
+
+
 def closest_talks(talks: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` talks with the greatest share of common tags among all tags of the two."""
     return best_partners(_items(talks, F.array_distinct("tags")), k, jaccard=True).select(
@@ -66,7 +74,7 @@ def tags_together(talks: DataFrame, min_talks: int = 3) -> DataFrame:
 
 
 def approx_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose a best or nearly best next talk, with a fixed bound on the work per talk."""
+    """Choose one of the best next talks, without the cost of finding the first among equals."""
     return next_by_tags(read_input(spark, data_dir, TALKS), effort=APPROXIMATE)
 
 

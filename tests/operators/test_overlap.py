@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators.overlap import Effort, best_partners, overlapping_pairs
+from lectern.operators.overlap import Effort, best_partners, overlapping_pairs, search
 from lectern.recommend.tags import APPROXIMATE
 from tests.comparing import rows_of
 
@@ -12,7 +13,8 @@ EFFORTS = {
     "rare tokens only": Effort(rare_holders=10_000),
     "subsets only": Effort(rare_holders=0, subset_budget=5000),
     "all three ways": Effort(rare_holders=8, subset_budget=30),
-    "cut at single tokens": Effort(rare_holders=0, subset_budget=1),
+    "prefixes only": Effort(rare_holders=0, subset_budget=1),
+    "deep prefixes": Effort(rare_holders=0, subset_budget=7, pairs_per_row=0.5),
 }
 each_effort = pytest.mark.parametrize("effort", EFFORTS.values(), ids=EFFORTS)
 
@@ -81,15 +83,33 @@ def test_overlapping_pairs(spark, effort, least):
     assert rows_of(found) == [row for row in scores if row[2] >= least]
 
 
-def test_approximate_search_is_nearly_exact_when_most_lists_are_cut(spark):
+def test_approximate_search_finds_the_best_scores_when_most_lists_are_long(spark):
     draw = random.Random(7)
-    pool = [f"tag {number}" for number in range(60)]
-    lists = {f"item {number}": draw.sample(pool, draw.randint(6, 20)) for number in range(400)}
-    best = {item: score for item, _, _, score in best_by_brute_force(lists, lists, shared, 1)}
+    tags = [draw.sample(range(60), draw.randint(6, 20)) for _ in range(4000)]
+    holds = np.array([np.isin(range(60), own) for own in tags], np.float32)
+    scores = holds @ holds.T * (1 - np.eye(len(tags)))
+    lists = {str(number): list(map(str, own)) for number, own in enumerate(tags)}
     found = best_partners(frame_of(spark, lists), effort=APPROXIMATE).collect()
-    assert {row.item for row in found} == set(best)
-    assert all(row.shared == shared(lists[row.item], lists[row.partner]) for row in found)
-    assert sum(row.shared == best[row.item] for row in found) >= 0.9 * len(best)
+    assert sorted(row.item for row in found) == sorted(lists)
+    for row in found:
+        assert row.shared == scores[int(row.item), int(row.partner)] == scores[int(row.item)].max()
+
+
+def test_meetings_grow_far_slower_than_the_pairs_of_long_lists(spark, monkeypatch):
+    counts, with_shared = [], search._with_shared
+    monkeypatch.setattr(
+        search, "_with_shared", lambda met: counts.append(met.count()) or with_shared(met)
+    )
+
+    def meetings(size):
+        draw, pool = random.Random(size), [f"tag {number}" for number in range(90)]
+        lengths = [draw.randint(1, 8) if n % 10 else draw.randint(11, 20) for n in range(size)]
+        lists = {str(number): draw.sample(pool, length) for number, length in enumerate(lengths)}
+        counts.clear()
+        best_partners(frame_of(spark, lists))
+        return sum(counts)
+
+    assert meetings(16_000) < 3**2 * meetings(4000)
 
 
 def test_a_token_on_every_item_does_not_pair_them_all(spark):
