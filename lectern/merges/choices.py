@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.documents.talks import lists_per_talk
+from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
-from lectern.recommend.tags import next_by_tags
+from lectern.recommend.tags import next_among, next_by_tags
 from lectern.sources.inputs import input_edition, read_inputs
 from lectern.sources.scratch import materialize
 from lectern.sources.store import Store
@@ -28,22 +29,17 @@ def new_talks(stored: DataFrame, talk_list: DataFrame, tags: DataFrame) -> DataF
 def changed_choices(stored: DataFrame, choices: DataFrame, new: DataFrame) -> DataFrame:
     """The choice of every new talk, and of every stored talk that now prefers a new one.
 
-    Only tags of new talks can change anything, so the stored talks take part with those alone.
-    That leaves every score with a new talk as it is. A score between stored talks may come out too
-    low, but such a pair could not have beaten the stored choice anyway.
+    New talks choose among all others, and stored talks only among the new ones, so no two stored
+    talks are scored again.
     """
-    new_tags = new.select(F.explode("tags").alias("tag")).distinct()
-    affected = (
-        skew_join(stored.select("slug", F.explode("tags").alias("tag")), new_tags, "tag")
-        .groupBy("slug")
-        .agg(F.collect_list("tag").alias("tags"), F.lit(False).alias("is_new"))
-    )
-    contenders = materialize(affected.unionByName(new.withColumn("is_new", F.lit(True))))
-    gain = F.col("score") - F.col("previous_score")
+    stored, new = stored.select("slug", "tags"), materialize(new)
+    contenders = stored.withColumn("is_new", F.lit(False)).union(new.select("*", F.lit(True)))
+    found = next_among(new, stored.union(new)).union(next_among(stored, new))
+    gain = F.col("score") - or_zero("previous_score")
     wins_tie = (gain == 0) & (F.col("watch_next") < F.col("previous_next"))
-    improves = F.col("previous_next").isNull() | (gain > 0) | wins_tie
+    improves = F.col("is_new") | (gain > 0) | wins_tie
     return (
-        contenders.join(next_by_tags(contenders), "slug", "left")
+        contenders.join(found, "slug", "left")
         .join(choices.toDF("slug", "previous_next", "previous_score"), "slug", "left")
         .where(improves)
         .select("slug", "is_new", "previous_next", "watch_next", "score")
