@@ -1,12 +1,13 @@
 """Personal suggestions from the talks that clients opened.
 
-The model has two parts: each client's taste, which is how often they opened each tag, and each
-tag's favourites, which are its most opened talks. A talk is scored by the client's taste for the
-tags that favour it, plus its popularity at large. Clients are never compared with each other, and
-talks are never paired through a client.
+A client has a *taste* for each tag that they opened, and a faint one for talks at large. A talk
+scores its number of clients times the client's taste for all its tags. Each tag lists its talks by
+popularity, and a client reads on in their lists until no later talk can beat their best ones
+(Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003). Clients are never
+compared with each other, and talks are never paired through a client.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import as_set
@@ -14,41 +15,57 @@ from lectern.lookups import log
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import ordered_scan, top_k
 from lectern.sources.inputs import read_inputs
-from lectern.sources.scratch import materialize, materialize_and_count
+from lectern.sources.scratch import discard, materialize, materialize_and_count
 from lectern.sources.tables import LOOKUP_REQUESTS, TALKS
 
 LEARN_UNTIL = "2025-03-24T00:00:00Z"
-FAVOURITES_PER_TAG = 10
 POPULARITY_WEIGHT = 20.0
+# Each page of a list is this many times as long as the one before; the result is the same for any.
+PAGE_GROWTH = 16
+_ALL_TALKS = ""
+_DIGITS = 9
 
 
 def personal_suggestions(
-    requests: DataFrame, talks: DataFrame, until: str = LEARN_UNTIL, k: int = 5
+    requests: DataFrame,
+    talks: DataFrame,
+    until: str = LEARN_UNTIL,
+    k: int = 5,
+    page_growth: int = PAGE_GROWTH,
 ) -> DataFrame:
     """For each client, the ``k`` best of the talks that only others opened before ``until``."""
-    opens, open_count = materialize_and_count(
+    # Tags get a mark, which leaves the empty name to the list of all talks.
+    marked = F.transform(as_set("tags"), lambda tag: F.concat(F.lit("#"), tag))
+    lists = F.array_append(F.coalesce(marked, F.array()), _ALL_TALKS)
+    opens = materialize(
         skew_join(
             log.calls_to(requests, log.GET_TALK)
             .where(F.col("requested_at") < F.to_timestamp(F.lit(until)))
             .select("client_id", F.col("argument").alias("slug"))
             .dropna()
             .distinct(),
-            talks.select("slug", as_set("tags").alias("tags")),
+            talks.select("slug", lists.alias("tags")),
             "slug",
         )
     )
-    popularity = opens.groupBy("slug", "tags").agg(F.count("*").alias("clients"))
-    candidates = _by_taste(opens, popularity).unionByName(
-        _most_popular_unseen(opens, popularity, k).withColumn("appeal", F.lit(0.0))
-    )
-    score = F.sum("appeal") + POPULARITY_WEIGHT * F.max("clients") / max(open_count, 1)
-    scored = (
-        candidates.groupBy("client_id", "slug")
-        .agg(F.round(score, 9).alias("score"))
-        .join(opens, ["client_id", "slug"], "left_anti")
-    )
-    best = top_k(scored, ["client_id"], [F.desc("score"), "slug"], k)
-    return best.select("client_id", "position", "slug")
+    tagged = opens.withColumn("tag", F.explode("tags"))
+    charts, tastes = materialize(_charts(tagged)), materialize(_tastes(tagged))
+
+    reading, read, unsettled = tastes.select("client_id", "tag"), 0, True
+    chosen = opens.select("client_id", "slug", F.lit(0.0).alias("score")).limit(0)
+    while unsettled:
+        page_end = page_growth * max(read, 1)
+        page = charts.where(F.col("rank").between(read + 1, page_end))
+        scored = _scored(skew_join(reading, page, "tag"), opens, tastes)
+        # A talk that was chosen from one list may turn up again later in another.
+        earlier, both = chosen, scored.unionByName(chosen.drop("position"))
+        contenders = both.groupBy("client_id", "slug").agg(F.max("score").alias("score"))
+        chosen = materialize(top_k(contenders, ["client_id"], [F.desc("score"), "slug"], k))
+        discard(reading, earlier)
+        reading, unsettled = materialize_and_count(_unsettled(tastes, charts, chosen, page_end, k))
+        read = page_end
+    discard(opens, charts, tastes, reading)
+    return chosen.select("client_id", "position", "slug")
 
 
 def recommend_for_clients(
@@ -59,30 +76,43 @@ def recommend_for_clients(
     return personal_suggestions(requests, talks, until)
 
 
-def _by_taste(opens: DataFrame, popularity: DataFrame) -> DataFrame:
-    tastes = opens.withColumn("tag", F.explode("tags")).groupBy("client_id", "tag").count()
-    tagged = popularity.select("slug", "clients", F.explode("tags").alias("tag"))
-    totals = tagged.groupBy("tag").agg(F.sum("clients").alias("tag_opens"))
-    favourites = top_k(tagged, ["tag"], [F.desc("clients"), "slug"], FAVOURITES_PER_TAG)
+def _charts(tagged: DataFrame) -> DataFrame:
+    """The talks of each tag, with their number of ``clients`` and their ``rank`` by it."""
+    listed = tagged.groupBy("tag", "slug", "tags").agg(F.count("*").alias("clients"))
+    return ordered_scan(listed, ["tag"], [F.desc("clients"), "slug"], {"rank": F.lit(1)})
+
+
+def _tastes(tagged: DataFrame) -> DataFrame:
+    totals = tagged.groupBy("tag").agg(F.count("*").alias("tag_opens"))
     # Squaring lets a tag that the client keeps coming back to outweigh several chance ones.
-    appeal = F.col("count") ** 2 * F.col("clients") / F.col("tag_opens")
-    return skew_join(tastes, favourites.join(totals, "tag"), "tag").select(
-        "client_id", "slug", "clients", appeal.alias("appeal")
+    liking = F.when(F.col("tag") == _ALL_TALKS, POPULARITY_WEIGHT).otherwise(F.col("count") ** 2)
+    return skew_join(tagged.groupBy("client_id", "tag").count(), totals, "tag").select(
+        "client_id", "tag", (liking / F.col("tag_opens")).alias("taste")
     )
 
 
-def _most_popular_unseen(opens: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """Candidates that include the ``k`` most popular talks that each client has not opened.
+def _score() -> Column:
+    return F.round(F.sum(F.col("taste") * F.col("clients")), _DIGITS)
 
-    Each of those ranks at most ``k`` places after the top or after a talk the client did open.
-    """
-    chart = materialize(
-        ordered_scan(popularity.drop("tags"), [], [F.desc("clients"), "slug"], {"rank": F.lit(1)})
+
+def _scored(offered: DataFrame, opens: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The whole ``score`` of each talk offered to a client who has not opened it."""
+    candidates = offered.select("client_id", "slug", "clients", "tags").distinct()
+    unseen = candidates.join(opens, ["client_id", "slug"], "left_anti")
+    liked = unseen.withColumn("tag", F.explode("tags"))
+    return (
+        skew_join(liked, tastes, ["client_id", "tag"])
+        .groupBy("client_id", "slug")
+        .agg(_score().alias("score"))
     )
-    seen = skew_join(opens, chart, "slug").select("client_id", "rank")
-    clients = opens.groupBy("client_id").count()
-    near_the_top = skew_join(seen, clients, "client_id").where(F.col("rank") < F.col("count") + k)
-    anchors = near_the_top.unionByName(clients.withColumn("rank", F.lit(0)))
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k))
-    ranks = anchors.select("client_id", following.alias("rank"))
-    return skew_join(ranks, chart, "rank").drop("rank")
+
+
+def _unsettled(
+    tastes: DataFrame, charts: DataFrame, chosen: DataFrame, read: int, k: int
+) -> DataFrame:
+    """The unfinished lists of the clients for whom an unread talk could be among the best."""
+    unfinished = skew_join(tastes, charts.where(F.col("rank") == read + 1), "tag")
+    bounds = unfinished.groupBy("client_id").agg(_score().alias("bound"))
+    last = chosen.where(F.col("position") == k)
+    hopeful = bounds.join(last, "client_id", "left").where("score IS NULL OR score <= bound")
+    return skew_join(unfinished, hopeful, "client_id", "left_semi").select("client_id", "tag")

@@ -1,19 +1,21 @@
 """Matching talks to uploads with a model that is learned from the existing matches.
 
-A talk's candidates are the uploads whose titles are nearest to its title and credit. Videos are
-often given a new title, so the first later upload that names its speakers is a candidate too.
+An upload can only convince if its title quotes a good share of the talk's title or names its
+speakers, and every such title is found. The model never prefers less likeness or a longer distance
+in time. So of all uploads that are alike in their wording, only the nearest on either side of the
+talk's date and an undated one can win, and only those are scored.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import words
 from lectern.functions.values import as_date, or_zero
 from lectern.learning.split import FIRST_NEW_YEAR, earlier_and_later
-from lectern.operators.joins import skew_join
-from lectern.operators.overlap import best_partners
+from lectern.operators.joins import salted_join, skew_join
 from lectern.operators.ranking import first_per_group
 from lectern.operators.substrings import find_occurrences
 from lectern.sources.inputs import read_inputs
@@ -21,41 +23,57 @@ from lectern.sources.scratch import materialize
 from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
 from lectern.videos.playlists import upload_sightings
 
-NEAREST_TITLES = 4
-MIN_SIMILARITY = 0.25
+MIN_QUOTED_SHARE = 0.4
 MIN_CONFIDENCE = 0.2
 REGULARIZATION = 0.001
-ITERATIONS = 15
+ITERATIONS = 20
+# The leading numbers of the evidence can only speak for a match; the others may do either.
+_LEAST_COEFFICIENTS = [0.0] * 5 + [-1000.0] * 2
 
 
-def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each talk with its candidate uploads and the ``evidence`` for each, as a list of numbers."""
+def candidate_features(
+    talks: DataFrame, pages: DataFrame, min_share: float = MIN_QUOTED_SHARE
+) -> DataFrame:
+    """Each talk with the uploads that can win, and the ``evidence`` for each as a list of numbers.
+
+    ``score`` is the share of the talk's title that an upload quotes, by pairs of adjacent words
+    that weigh by their rarity. Less than ``min_share`` is taken for chance and counts as nothing.
+    """
     uploads = materialize(
         upload_sightings(pages)
-        .groupBy("video_id", F.col("title").alias("video_title"))
+        .groupBy("video_id", _wording("title").alias("video_title"))
         .agg(F.min(as_date("publishedAt")).alias("uploaded"))
-        .withColumn("partner", F.concat_ws(":", "video_id", F.xxhash64("video_title")))
     )
-    nearest = best_partners(
-        _phrases(talks, "slug", "title", "speakers"),
-        NEAREST_TITLES,
-        among=_phrases(uploads, "partner", "video_title"),
-        jaccard=True,
-        min_similarity=MIN_SIMILARITY,
+    talks = talks.select(
+        "slug",
+        "publishedAt",
+        as_date("publishedAt").alias("day"),
+        *[_wording(field).alias(field) for field in ("title", "speakers")],
     )
-    candidates = (
-        nearest.unionByName(_next_upload_of_speakers(talks, uploads), allowMissingColumns=True)
-        .groupBy(F.col("item").alias("slug"), "partner")
-        .agg(or_zero(F.max("score")).alias("score"), F.min("position").alias("position"))
+    quoted = materialize(_quotations(talks, uploads, min_share))
+    by_title = _nearest_in_time(
+        skew_join(talks, quoted, "title").withColumnRenamed("video_title", "likeness"),
+        uploads.withColumn("likeness", F.col("video_title")),
     )
-    pairs = skew_join(candidates, uploads, "partner").join(talks, "slug")
-    delay = F.datediff("uploaded", as_date("publishedAt"))
+    titles = uploads.select(F.struct("*"), "video_title").toDF("text_id", "text")
+    naming = find_occurrences(talks.select("speakers").distinct().toDF("needle"), titles, True)
+    by_speakers = _nearest_in_time(
+        talks.withColumns({"likeness": F.col("speakers"), "score": F.lit(0.0)}),
+        naming.select("text_id.*", F.col("needle").alias("likeness")),
+    )
+    both = by_title.unionByName(by_speakers)
+    pairs = first_per_group(both, ["slug", "video_id", "video_title"], [F.desc("score")])
+
+    own, theirs = words("title", "speakers"), words("video_title")
+    agreement = F.size(F.array_intersect(own, theirs)) / F.size(F.array_union(own, theirs))
+    spaced = [F.concat(F.lit(" "), field, F.lit(" ")) for field in ("video_title", "speakers")]
+    delay = F.datediff("uploaded", "day")
     evidence = [
         F.col("score"),
-        F.col("position") == 1,
-        _share_in_video_title("title"),
-        _share_in_video_title("speakers"),
-        F.log1p(F.abs(delay)),
+        F.when(F.col("score") > 0, agreement),
+        F.when(F.col("score") > 0, F.arrays_overlap(words("speakers"), theirs)),
+        F.contains(*spaced),
+        -F.log1p(F.abs(delay)),
         delay < 0,
         delay.isNull(),
     ]
@@ -64,14 +82,18 @@ def candidate_features(talks: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def learned_matches(
-    talks: DataFrame, matches: DataFrame, pages: DataFrame, first_new_year: int = FIRST_NEW_YEAR
+    talks: DataFrame,
+    matches: DataFrame,
+    pages: DataFrame,
+    first_new_year: int = FIRST_NEW_YEAR,
+    min_share: float = MIN_QUOTED_SHARE,
 ) -> DataFrame:
     """Each later talk with the upload most likely to show it, or with nulls if none convinces.
 
     A logistic regression learns from the earlier talks that have a video. If they offer no right
-    and wrong candidates to tell apart, the similarity of the titles serves as the confidence.
+    and wrong candidates to tell apart, the quoted share of the title serves as the confidence.
     """
-    candidates = materialize(candidate_features(talks, pages))
+    candidates = materialize(candidate_features(talks, pages, min_share))
     earlier, later = earlier_and_later(candidates, first_new_year)
     known = matches.select("slug", F.col("yt_id").alias("video_id")).dropna().distinct()
     training = materialize(
@@ -94,35 +116,69 @@ def learn_video_matcher(
     return learned_matches(talks, matches, pages, first_new_year)
 
 
-def _phrases(frame: DataFrame, key: str, *texts: str) -> DataFrame:
-    """The rows as items whose tokens are pairs of adjacent words, far rarer than single words."""
-    pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
-    worded = frame.select(F.col(key).alias("item"), words(*texts).alias("words"))
-    return worded.select("item", F.array_distinct(pairs).alias("tokens"))
+def _wording(text: str) -> Column:
+    return F.array_join(words(text), " ")
+
 
+def _phrases(wording: str) -> Column:
+    """The different pairs of adjacent words; a single word is its own phrase."""
+    return F.array_distinct(F.regexp_extract_all(wording, F.lit(r"(?<!\S)(?=(\S+ \S+|^\S+$))")))
 
-def _next_upload_of_speakers(talks: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Each talk (``item``) with the first upload from its day on whose title holds its credit.
 
-    The window over a credit holds at most one row per day.
+def _quotations(talks: DataFrame, uploads: DataFrame, min_share: float) -> DataFrame:
+    """Every ``title`` with every ``video_title`` that quotes enough of it, and that ``score``.
+
+    The commonest phrases of a title, which together fall short of the share, need not be joined.
     """
-    dated = talks.select("slug", "speakers", as_date("publishedAt")).toDF("item", "needle", "day")
-    titles = uploads.select(F.struct("uploaded", "partner"), "video_title").toDF("text_id", "text")
-    naming = find_occurrences(dated.select("needle").distinct(), titles, whole_word=True)
-    latest_first = Window.partitionBy("needle").orderBy(F.desc("day"))
-    upcoming = (
-        naming.select("needle", F.col("text_id.uploaded").alias("day"), "text_id.partner")
-        .unionByName(dated.drop("item"), allowMissingColumns=True)
-        .groupBy("needle", "day")
-        .agg(F.min("partner").alias("partner"))
-        .withColumn("partner", F.last("partner", ignorenulls=True).over(latest_first))
+    offered = F.array_union(_phrases("video_title"), F.split("video_title", " "))
+    theirs = uploads.select("video_title").distinct().withColumn("offered", offered)
+    theirs = theirs.withColumn("phrase", F.explode("offered"))
+    own = talks.select("title").distinct().withColumn("phrase", F.explode(_phrases("title")))
+    holders = theirs.groupBy("phrase").agg(F.count("*").alias("holders"))
+    rarity = F.log1p(uploads.agg(F.count("*") + 1).scalar() / F.coalesce("holders", F.lit(1)))
+    whole = Window.partitionBy("title")
+    telling = (
+        skew_join(own, holders, "phrase", "left")
+        .withColumn("weight", rarity)
+        .withColumn("share", F.col("weight") / F.sum("weight").over(whole))
+        .withColumn("shares", F.collect_list(F.struct("phrase", "share")).over(whole))
+        .withColumn("so_far", F.sum("share").over(whole.orderBy("weight", "phrase")))
+        .where(F.round("so_far", 9) >= min_share)
+        .select("title", "phrase", "shares")
     )
-    return skew_join(dated, upcoming.dropna(), ["needle", "day"]).select("item", "partner")
+    held = F.filter("shares", lambda entry: F.array_contains("offered", entry["phrase"]))
+    score = F.round(F.aggregate(held["share"], F.lit(0.0), lambda total, part: total + part), 9)
+    met = salted_join(materialize(telling), theirs, "phrase", "video_title")
+    quoted = met.select("title", "video_title", score.alias("score"))
+    return quoted.where(F.col("score") >= min_share).distinct()
+
 
+def _nearest_in_time(talks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each talk with the next, the previous and an undated upload of the same ``likeness``.
 
-def _share_in_video_title(field: str) -> Column:
-    own = F.array_distinct(words(field))
-    return F.try_divide(F.size(F.array_intersect(own, words("video_title"))), F.size(own))
+    To an undated talk all are equally far. The window over a likeness has at most a row per day.
+    """
+    upload = F.struct("video_id", "video_title", "uploaded").alias("upload")
+    whole = Window.partitionBy("likeness")
+    before = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    dated = F.when(F.col("day").isNotNull(), F.col("upload"))
+    around = F.array(
+        F.last(dated, ignorenulls=True).over(whole.orderBy(F.desc("day"))),
+        F.last(dated, ignorenulls=True).over(before),
+        F.min(F.when(F.col("day").isNull(), F.col("upload"))).over(whole),
+    )
+    nearest = F.when(F.col("day").isNull(), F.array(F.min("upload").over(whole))).otherwise(around)
+    # In a struct, a null day joins like any other.
+    place = F.struct("likeness", "day").alias("place")
+    days = (
+        uploads.select("likeness", F.col("uploaded").alias("day"), upload)
+        .unionByName(talks.select("likeness", "day"), allowMissingColumns=True)
+        .groupBy("likeness", "day")
+        .agg(F.min("upload").alias("upload"))
+        .select(place, nearest.alias("nearest"))
+    )
+    found = skew_join(talks.select("*", place), days, "place")
+    return found.select(*talks.drop("likeness").columns, F.inline(F.array_compact("nearest")))
 
 
 def _learned_confidence(training: DataFrame) -> Column:
@@ -130,6 +186,9 @@ def _learned_confidence(training: DataFrame) -> Column:
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return F.col("score")
     examples = training.withColumn("features", array_to_vector(F.col("evidence")))
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=ITERATIONS).fit(examples)
+    bounds = DenseMatrix(1, len(_LEAST_COEFFICIENTS), _LEAST_COEFFICIENTS)
+    model = LogisticRegression(
+        regParam=REGULARIZATION, maxIter=ITERATIONS, lowerBoundsOnCoefficients=bounds
+    ).fit(examples)
     terms = [F.col("evidence")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-(model.intercept + sum(terms))))

@@ -1,10 +1,8 @@
 """The main themes of the catalogue, found in titles and descriptions alone."""
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,30 +11,34 @@ from lectern.functions.text import words
 from lectern.operators.joins import spread
 from lectern.operators.ranking import top_k
 from lectern.sources.inputs import read_input
-from lectern.sources.scratch import materialize, materialize_and_count
+from lectern.sources.scratch import discard, materialize, materialize_and_count
 from lectern.sources.tables import TALKS
 
 TOPIC_COUNT = 12
 WORDS_PER_TOPIC = 5
-VOCABULARY_SIZE = 4096
-# A word in more than this share of the talks says nothing about a theme.
-MAX_WORD_SHARE = 0.15
-SMALL_CATALOGUE = 50
+DIMENSIONS = 2**14
 ITERATIONS = 12
 SEED = 1
 
 
-def topic_assignments(talks: DataFrame, topic_count: int = TOPIC_COUNT) -> DataFrame:
+def topic_assignments(
+    talks: DataFrame, topic_count: int = TOPIC_COUNT, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Each talk that has words, with its topic's number and the words that mark the topic out.
 
-    Topics are clusters of spherical k-means over TF-IDF weights.
+    Topics are clusters of spherical k-means over the TF-IDF weights of all words, which are
+    hashed into so many ``dimensions``.
     """
     worded, size = materialize_and_count(
         spread(talks.select("slug", "title", "description"), "slug")
         .select("slug", words("title", "description").alias("words"))
         .where(F.size("words") > 0)
     )
-    assigned = materialize(_clustered(worded, size, topic_count).select("slug", "topic", "words"))
+    clustered = worded.withColumn("topic", F.lit(0))
+    if size > 1:
+        clustered = _clustered(worded, topic_count, dimensions)
+    assigned = materialize(clustered.select("slug", "topic", "words"))
+    discard(worded)
     # There is one row per topic to broadcast.
     return assigned.join(F.broadcast(_topic_words(assigned, size)), "topic").select(
         "slug", "topic", "topic_words"
@@ -48,21 +50,10 @@ def talk_topics(spark: SparkSession, data_dir: str, topic_count: int = TOPIC_COU
     return topic_assignments(read_input(spark, data_dir, TALKS), topic_count)
 
 
-def _clustered(worded: DataFrame, size: int, topic_count: int) -> DataFrame:
-    vocabulary = (
-        worded.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("talks"))
-        .where(F.col("talks") <= max(MAX_WORD_SHARE * size, SMALL_CATALOGUE))
-        .orderBy(F.desc("talks"), "word")
-        .head(VOCABULARY_SIZE)
-    )
-    if size < 2 or not vocabulary:
-        return worded.withColumn("topic", F.lit(0))
-    rarity = [math.log(size / row.talks) for row in vocabulary]
+def _clustered(worded: DataFrame, topic_count: int, dimensions: int) -> DataFrame:
     stages = [
-        CountVectorizerModel.from_vocabulary([row.word for row in vocabulary], "words", "counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
+        HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="direction"),
         VectorAssembler(inputCols=["direction", "anchor"], outputCol="features"),
         KMeans(
@@ -73,7 +64,7 @@ def _clustered(worded: DataFrame, size: int, topic_count: int) -> DataFrame:
             predictionCol="topic",
         ),
     ]
-    # A faint constant feature gives a direction even to a talk without any word of the vocabulary.
+    # A faint constant feature gives a direction even to a talk whose words are in all talks.
     anchored = spread(worded, "slug").withColumn("anchor", F.lit(0.001))
     return Pipeline(stages=stages).fit(anchored).transform(anchored)
 

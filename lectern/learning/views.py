@@ -1,5 +1,7 @@
 """How many views a talk can expect on the video platform."""
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,25 +11,26 @@ from lectern.audience.views import read_audience
 from lectern.functions.lists import clean_tags
 from lectern.functions.values import as_count, or_zero
 from lectern.learning.split import FIRST_NEW_YEAR, earlier_and_later
-from lectern.lookups.single import most_used_tags
 from lectern.sources.scratch import materialize
 
-MAX_TAG_FEATURES = 256
-TALKS_PER_TAG_FEATURE = 50
-REGULARIZATION = 0.001
+TAG_DIMENSIONS = 1024
+# The ridge penalty, as the number of talks that a tag needs to get about half of its effect.
+PRIOR_TALKS = 10
 
 
-def predicted_views(audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR) -> DataFrame:
+def predicted_views(
+    audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR, tag_dimensions: int = TAG_DIMENSIONS
+) -> DataFrame:
     """For each later talk, the logarithm of its platform views as it is and as predicted.
 
-    A ridge regression on site views, length and the commonest tags learns from the earlier talks.
-    If those show no variation to learn from, their mean is the prediction.
+    A ridge regression on site views, length and all tags, hashed into ``tag_dimensions``, learns
+    from the earlier talks. If those show no variation to learn from, their mean is the prediction.
     """
     actual = F.when(F.col("platform_views") > 0, F.log("platform_views")).alias("actual_log_views")
     tags = clean_tags("tags").alias("tags")
     examples = materialize(
         audience.select("slug", "publishedAt", "site_views", "duration", tags, actual)
-    )
+    ).withColumn("measures", _measures())
     earlier, later = earlier_and_later(examples, first_new_year)
     training = earlier.dropna(subset=["actual_log_views"])
     label = F.col("actual_log_views")
@@ -35,11 +38,14 @@ def predicted_views(audience: DataFrame, first_new_year: int = FIRST_NEW_YEAR) -
     size, mean, varies = summary.first()
 
     if varies:
-        tag_count = min(size // TALKS_PER_TAG_FEATURE, MAX_TAG_FEATURES)
-        features = _features([row.tag for row in most_used_tags(training, tag_count).collect()])
-        ridge = LinearRegression(labelCol="actual_log_views", regParam=REGULARIZATION)
-        model = ridge.fit(training.withColumn("features", features))
-        predicted = model.transform(later.withColumn("features", features))
+        stages = [
+            HashingTF(numFeatures=tag_dimensions, inputCol="tags", outputCol="topics"),
+            VectorAssembler(inputCols=["measures", "topics"], outputCol="features"),
+            LinearRegression(
+                labelCol="actual_log_views", regParam=PRIOR_TALKS / size, standardization=False
+            ),
+        ]
+        predicted = Pipeline(stages=stages).fit(training).transform(later)
     else:
         predicted = later.withColumn("prediction", F.lit(mean or 0.0))
     return predicted.select("slug", label, F.col("prediction").alias("predicted_log_views"))
@@ -52,10 +58,11 @@ def predict_platform_views(
     return predicted_views(read_audience(spark, data_dir), first_new_year)
 
 
-def _features(tags: list[str]) -> Column:
-    """The logarithms of site views and length, whether each is known, and a flag for each tag."""
-    logarithms = [or_zero(F.log1p("site_views")), or_zero(F.log1p(as_count("duration")))]
-    known = F.array(*[value > 0 for value in logarithms])
-    held = F.transform(F.lit(tags).cast("array<string>"), lambda tag: F.array_contains("tags", tag))
-    flags = F.concat(known, held).cast("array<double>")
-    return array_to_vector(F.concat(F.array(*logarithms), flags))
+def _measures() -> Column:
+    """The logarithms of site views and length, and whether each is unknown.
+
+    A flag is as large as a typical logarithm, so that the penalty lets it stand in for one.
+    """
+    logarithms = [F.log1p("site_views"), F.log1p(as_count("duration"))]
+    unknown = [F.when(value > 0, 0.0).otherwise(10.0) for value in logarithms]
+    return array_to_vector(F.array(*map(or_zero, logarithms), *unknown))

@@ -1,35 +1,33 @@
 """A next talk for talks without tags, from the cosine of their TF-IDF word weights.
 
-Common words would pair every such talk with nearly the whole catalogue. So a talk has a budget of
-other talks to look at, and spends it on its words by their weight, each word offering the talks in
-which it weighs most. The most promising of those are compared in full. How large a budget is
-enough depends on the catalogue. A few talks are therefore searched exhaustively as a yardstick,
-and the budget is raised until it matches them.
+Common words would pair every such talk with nearly the whole catalogue. So each talk first takes a
+quick guess, and then looks at all that could beat the guess by more than the allowed error. With
+words ordered from rare to common, a talk's *rest* at a word is the length of its vector from that
+word on. Two talks gain at most the product of their rests from there, so they need not meet under
+words where that product is small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.lists import length_of
+from lectern.functions.lists import length_of, sorted_list
 from lectern.functions.text import words
 from lectern.functions.values import or_zero
-from lectern.operators.joins import skew_join, spread
+from lectern.operators.joins import salted_join, skew_join, spread
 from lectern.operators.ranking import first_per_group, top_k
 from lectern.sources.inputs import read_input
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import TALKS
 
-BUDGET = 2048
-# No word takes more than this part of the budget, and this part of it is compared in full.
-WORD_SHARE = 1 / 8
-FINALIST_SHARE = 1 / 64
-
-YARDSTICK_TALKS = 32
-REQUIRED_QUALITY = 0.95
+QUALITY = 0.9
+# These two only divide the work: the talks that a word offers to guesses, and the steps in which
+# rests are told apart.
+OFFERS_PER_WORD = 32
+BANDS = 8
 
 
 def word_vectors(talks: DataFrame) -> DataFrame:
-    """Each talk with a map from hashed word to positive weight; the squares add up to 1."""
+    """Each talk's map from hashed word to positive weight, rarest first; squares add up to 1."""
     is_untagged = length_of(F.array_compact("tags")) == 0
     counts = (
         spread(talks.select("slug", "title", "description", is_untagged.alias("untagged")), "slug")
@@ -41,11 +39,12 @@ def word_vectors(talks: DataFrame) -> DataFrame:
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
     rarity = holders.select("word", F.log(talk_count / F.col("holders")).alias("rarity"))
     weight = F.col("count") * F.col("rarity")
+    ranked = sorted_list(F.struct(-F.col("rarity"), F.struct("word", weight).alias("entry")))
     return (
         skew_join(counts, rarity.where(F.col("rarity") > 0), "word")
         .groupBy("slug", "untagged")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("word", weight))).alias("weights"),
+            F.map_from_entries(ranked["entry"]).alias("weights"),
             F.sqrt(F.sum(weight * weight)).alias("norm"),
         )
         .withColumn("weights", F.transform_values("weights", lambda _, raw: raw / F.col("norm")))
@@ -53,63 +52,69 @@ def word_vectors(talks: DataFrame) -> DataFrame:
     )
 
 
-def next_by_wording(talks: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """Each untagged talk that shares a word, with a slug to ``watch_next`` and their similarity."""
+def next_by_wording(
+    talks: DataFrame, quality: float = QUALITY, offers_per_word: int = OFFERS_PER_WORD
+) -> DataFrame:
+    """Each untagged talk that shares a word, with a slug to ``watch_next`` and their similarity.
+
+    For every single talk, that is at least ``quality`` times the best similarity it could have.
+    """
     vectors = materialize(word_vectors(talks).withColumn("talk", F.xxhash64("slug")))
-    yardstick = materialize(_exhaustive_sample(vectors))
-    shortfall = or_zero(F.sum(REQUIRED_QUALITY * F.col("best") - or_zero("similarity")))
-    while True:
-        choices = materialize(_compared_in_full(_finalists(vectors, budget), vectors))
-        if yardstick.join(choices, "talk", "left").agg(shortfall).first()[0] <= 0:
-            return choices.drop("talk")
-        budget *= 3
+    postings = materialize(_postings(vectors))
+    own = postings.where("untagged").drop("untagged")
+    others = postings.drop("untagged").toDF("other", "word", "other_weight", "other_rest")
 
+    # One of a word's offers may be the very talk that asks.
+    offers = top_k(others, ["word"], [F.desc("other_weight"), "other"], 1 + offers_per_word)
+    promising = _dot_products(skew_join(own, offers, "word"))
+    guesses = first_per_group(promising, ["talk"], [F.desc("dot"), "other"])
+    guesses = materialize(_compared_in_full(guesses, vectors))
 
-def text_watch_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend a similarly worded talk for each talk that has no tags to go by."""
-    return next_by_wording(read_input(spark, data_dir, TALKS))
+    # A rival must gather twice the leeway, and the words that go unread yield it once at most.
+    leeways = guesses.select("talk", (F.col("similarity") / quality / 2).alias("leeway"))
+    rivals = _dot_products(_meetings(own.join(leeways, "talk"), others), "leeway")
+    compared = guesses.union(_compared_in_full(rivals.where("dot >= leeway"), vectors))
+    return first_per_group(compared, ["slug"], [F.desc("similarity"), "watch_next"]).drop("talk")
 
 
-def _postings(vectors: DataFrame, role: str) -> DataFrame:
-    return vectors.select("talk", F.explode("weights")).toDF(role, "word", f"{role}_weight")
+def text_watch_next(spark: SparkSession, data_dir: str, quality: float = QUALITY) -> DataFrame:
+    """Recommend a similarly worded talk for each talk that has no tags to go by."""
+    return next_by_wording(read_input(spark, data_dir, TALKS), quality)
 
 
-def _dot_products(meetings: DataFrame) -> DataFrame:
-    return (
-        meetings.where(F.col("talk") != F.col("other"))
-        .groupBy("talk", "other")
-        .agg(F.sum(F.col("talk_weight") * F.col("other_weight")).alias("dot"))
-    )
+def _postings(vectors: DataFrame) -> DataFrame:
+    from_here = Window.partitionBy("talk").orderBy(F.desc("place"))
+    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(from_here)).alias("rest")
+    entries = F.posexplode("weights").alias("place", "word", "weight")
+    return vectors.select("*", entries).select("talk", "word", "weight", rest, "untagged")
 
 
-def _exhaustive_sample(vectors: DataFrame) -> DataFrame:
-    """The ``best`` possible similarity for a fixed number of untagged talks, in one pass."""
-    sample = vectors.where("untagged").orderBy("talk").limit(YARDSTICK_TALKS)
-    others = _postings(vectors.repartition("talk"), "other")
-    meetings = others.join(F.broadcast(_postings(sample, "talk")), "word")
-    return _dot_products(meetings).groupBy("talk").agg(F.max("dot").alias("best"))
+def _meetings(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Talks under the words at which the product of their rests exceeds the leeway."""
 
+    def band(rest: Column) -> Column:
+        return F.least(F.floor(rest * BANDS), F.lit(BANDS - 1))
 
-def _finalists(vectors: DataFrame, budget: int) -> DataFrame:
-    # Every word offers at least two talks, because one may be the very talk that asks.
-    offers = top_k(
-        _postings(vectors, "other"),
-        ["word"],
-        [F.desc("other_weight"), "other"],
-        2 + int(budget * WORD_SHARE),
+    in_reach = F.sequence(band(F.col("leeway") / F.col("rest")), F.lit(BANDS - 1))
+    own = own.where("rest > leeway").withColumn("band", F.explode(in_reach))
+    own, others = (
+        side.withColumn("word", F.xxhash64("word", "band")).drop("band")
+        for side in (own, others.withColumn("band", band(F.col("other_rest"))))
     )
-    meetings = skew_join(_postings(vectors.where("untagged"), "talk"), offers, "word").where(
-        F.col("position") <= 2 + budget * F.col("talk_weight") * F.col("talk_weight")
+    return salted_join(own, others, "word", "other").where("rest * other_rest > leeway")
+
+
+def _dot_products(meetings: DataFrame, *carried: str) -> DataFrame:
+    return (
+        meetings.where("talk <> other")
+        .groupBy("talk", "other", *carried)
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
     )
-    finalists = 1 + int(budget * FINALIST_SHARE)
-    return top_k(_dot_products(meetings), ["talk"], [F.desc("dot"), "other"], finalists)
 
 
-def _compared_in_full(finalists: DataFrame, vectors: DataFrame) -> DataFrame:
+def _compared_in_full(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     others = vectors.select("talk", "slug", "weights").toDF("other", "watch_next", "other_weights")
     products = F.map_zip_with("weights", "other_weights", lambda _, a, b: or_zero(a * b))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
-    compared = skew_join(
-        skew_join(finalists, vectors.where("untagged"), "talk"), others, "other"
-    ).select("talk", "slug", "watch_next", cosine.alias("similarity"))
-    return first_per_group(compared, ["slug"], [F.desc("similarity"), "watch_next"])
+    compared = skew_join(skew_join(pairs, vectors.where("untagged"), "talk"), others, "other")
+    return compared.select("talk", "slug", "watch_next", cosine.alias("similarity"))

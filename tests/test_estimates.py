@@ -66,9 +66,11 @@ def test_frequent_lookups(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "folder, budget", [("sample_dir", 2048), ("sample_dir", 8), ("odd_dir", 2048)]
+    "folder, quality, offers", [("sample_dir", 0.9, 32), ("sample_dir", 1, 1), ("odd_dir", 0.9, 32)]
 )
-def test_next_by_wording_even_from_too_small_a_budget(spark, request, folder, budget):
+def test_next_by_wording_for_each_talk_even_from_poor_guesses(
+    spark, request, folder, quality, offers
+):
     talks = read_input(spark, request.getfixturevalue(folder), TALKS)
     rows = talks.fillna("").collect()
     texts = {row.slug: f"{row.title} {row.description}".lower() for row in rows}
@@ -85,8 +87,9 @@ def test_next_by_wording_even_from_too_small_a_budget(spark, request, folder, bu
 
     untagged = [row.slug for row in rows if all(tag is None for tag in row.tags or [])]
     best = {a: max(cosine(a, b) for b in weights if b != a) for a in untagged}
-    found = rows_of(next_by_wording(talks, budget))
+    found = rows_of(next_by_wording(talks, quality, offers))
     assert [row[0] for row in found] == sorted(slug for slug in best if best[slug] > 0)
     for slug, other, similarity in found:
         assert slug != other and similarity == pytest.approx(cosine(slug, other))
+        assert similarity >= quality * best[slug] - 1e-9
     assert sum(row[2] for row in found) >= 0.9 * sum(best.values())

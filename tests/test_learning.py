@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from lectern import jobs
 from lectern.audience.views import read_audience
+from lectern.learning.clients import personal_suggestions
 from lectern.learning.matcher import learned_matches
 from lectern.learning.tagging import suggested_tags
 from lectern.learning.topics import topic_assignments
 from lectern.learning.views import predicted_views
 from lectern.sources.inputs import read_input, read_inputs
-from lectern.sources.tables import PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
+from lectern.sources.tables import LOOKUP_REQUESTS, PLAYLIST_PAGES, TALKS, VIDEO_MATCHES
 from tests.comparing import query_rows, rows_of
-from tests.odd_tables import write_tables
+from tests.odd_tables import START, write_tables
 from tests.planted_tables import planted_tables
 
 OPENS = """
@@ -99,6 +101,35 @@ def test_topics_do_not_depend_on_tags(spark, sample_dir):
     assert rows_of(topic_assignments(talks.drop("tags"))) == rows_of(topic_assignments(talks))
 
 
+def test_topics_are_found_in_rare_words_behind_thousands_of_commoner_ones(spark):
+    """Each of 5,000 filler words is in twelve talks, each word of the two themes in about ten."""
+    draw = random.Random(1)
+    themes = [[f"{theme}{number}" for number in range(300)] for theme in "ab"]
+    texts = [draw.sample(themes[n % 2], 30) * 5 for n in range(200)]
+    for word in range(5000):
+        for text in draw.sample(texts, 12):
+            text.append(f"filler{word}")
+    rows = [(str(n), None, " ".join(text)) for n, text in enumerate(texts)]
+    talks = spark.createDataFrame(rows, "slug string, title string, description string")
+    found = topic_assignments(talks, 2).collect()
+    assert max(Counter((int(row.slug) + row.topic) % 2 for row in found).values()) >= 190
+
+
+def test_the_matcher_finds_the_right_one_among_many_uploads_of_a_title(spark, tmp_path):
+    tables = planted_tables()
+    talk = {"_id": "x", "slug": "x", "title": "A tidal clock", "publishedAt": "2024-06-15"}
+    reruns = [
+        {"title": other["title"], "publishedAt": "2001-01-01", "resourceId": {"videoId": f"r{n}"}}
+        for n, other in enumerate(tables["talks"][:200] + [talk] * 50)
+    ]
+    right = {"title": "A tidal clock", "publishedAt": "2024-06-15", "resourceId": {"videoId": "z"}}
+    items = [{"snippet": snippet} for snippet in [*reruns, right]]
+    tables["talks"].append(talk)
+    tables["playlist_pages"].append({**tables["playlist_pages"][0], "page_id": 2, "items": items})
+    found = jobs.learn_video_matcher(spark, write_tables(tmp_path, **tables))
+    assert found.where("slug = 'x'").first().video_id == "z"
+
+
 def test_the_matcher_finds_matches_that_it_was_not_shown(spark, data_dir):
     talks, matches, pages = read_inputs(spark, data_dir, TALKS, VIDEO_MATCHES, PLAYLIST_PAGES)
     later = later_slugs(data_dir)
@@ -135,6 +166,28 @@ def test_personal_suggestions_are_new_and_beat_the_charts(spark, request, folder
     assert hits >= least_lift * chart_hits
 
 
+def test_suggestions_go_past_the_talks_that_a_client_has_seen(spark, tmp_path):
+    tags = ["sea"] * 45 + ["law"] * 10
+    opens = [(1, n) for n in range(40)] + [(2, n) for n in range(55)] + [(3, 50), (4, 51)]
+    call = {"requested_at": START.replace(year=2024), "tool": "get_talk"}
+    data_dir = write_tables(
+        tmp_path,
+        talks=[{"_id": str(n), "slug": str(n), "tags": [tag]} for n, tag in enumerate(tags)],
+        lookup_requests=[
+            {**call, "request_id": number, "client_id": client, "argument": str(talk)}
+            for number, (client, talk) in enumerate(opens)
+        ],
+    )
+    found = jobs.recommend_for_clients(spark, data_dir).where("client_id = 1")
+    assert rows_of(found) == [(1, place, str(39 + place)) for place in range(1, 6)]
+
+
+def test_suggestions_equal_those_from_reading_every_list_to_its_end(spark, sample_dir):
+    inputs = read_inputs(spark, sample_dir, LOOKUP_REQUESTS, TALKS)
+    everything = personal_suggestions(*inputs, page_growth=10**6)
+    assert rows_of(personal_suggestions(*inputs, page_growth=4)) == rows_of(everything)
+
+
 def test_communities_hold_most_links(spark, data_dir):
     found = rows_of(jobs.related_communities(spark, data_dir))
     community = {slug: name for slug, name, _ in found}
