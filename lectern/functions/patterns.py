@@ -1,17 +1,28 @@
 """Search patterns: regular expressions that are matched while ignoring case in all of Unicode."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IGNORE_CASE = "(?iu)"
 
-# Inline flags, look-arounds and escapes such as \Q or \x41 change how the text after them is read.
-_CHANGES_READING = r"\(\?(?!:)|\\(?![bBdDsSwW])[0-9A-Za-z]"
+# Java's matcher recurses once for each turn of a repeated group, and backtracks without bound among
+# several repeats or very many choices. Patterns that may have any of these are kept away from it.
+RISKY = r"\)\s*[*+{]|[*+{][^*+{]*[*+{]|(?:[?|][^?|]*){10}|\(\?[a-zA-Z]*x"
+SECONDS_PER_TEXT = 2.0
+
+# Quotes, and the flags for comments and canonical equivalence, change how later text is read.
+_CHANGES_READING = r"\(\?[a-zA-Z]*[xc]|\\Q"
+# One plain group around a whole pattern adds nothing to it.
+_WRAPPED = r"\A(?:\\b|\^)?\((?:\?:)?(?!\?)([^()\[\]\\]*)\)(?:\\b|\$)?\z"
 
 # Parts that stand for no fixed text, in the order in which they are blanked out: escapes, classes,
 # groups up to two deep, counted repeats and optional characters.
 _UNFIXED_PARTS = (
-    r"(?s)\\.",
+    r"(?s)\\(?:[pPxN]\{[^}]*\}|[pPc].|x..|u....|k<[^>]*>|[0-9]+|.)",
     r"\[\^?+[^\[\]]+\]",
     r"\([^()]*\)",
     r"\([^()]*\)",
@@ -29,7 +40,7 @@ def is_valid_pattern(pattern: Column) -> Column:
 
 
 def found_in(pattern: Column, *texts: Column | str) -> Column:
-    """Whether the pattern occurs in one of the texts, each taken alone."""
+    """Whether a pattern that is not ``RISKY`` occurs in one of the texts, each taken alone."""
     caseless = F.concat(F.lit(IGNORE_CASE), pattern)
     found = F.lit(False)
     for text in texts:
@@ -37,6 +48,42 @@ def found_in(pattern: Column, *texts: Column | str) -> Column:
     return found
 
 
+def safely_found_in(pattern: Column, *texts: Column | str) -> Column:
+    """Like ``found_in``, for any pattern; null where it could not be evaluated.
+
+    RE2 matches a batch of texts in linear time. What it has no syntax for, such as look-arounds,
+    goes to a backtracking matcher that needs no stack and gives up after ``SECONDS_PER_TEXT``.
+    """
+
+    def search(expression: str, values: pa.Array) -> np.ndarray:
+        try:
+            found = pc.match_substring_regex(values, expression, ignore_case=True)
+            return np.asarray(found.fill_null(False))
+        except pa.ArrowInvalid:
+            compiled = regex.compile(expression, regex.IGNORECASE)
+            return np.array(
+                [
+                    text is not None and bool(compiled.search(text, timeout=SECONDS_PER_TEXT))
+                    for text in values.to_pylist()
+                ]
+            )
+
+    @F.arrow_udf("boolean")
+    def found(patterns: pa.Array, fields: pa.Array) -> pa.Array:
+        verdicts, failed = np.zeros((2, len(patterns)), bool)
+        coded = patterns.dictionary_encode()
+        for code, expression in enumerate(coded.dictionary.to_pylist()):
+            rows = np.flatnonzero(coded.indices.to_numpy() == code)
+            try:
+                for values in fields.take(rows).flatten():
+                    verdicts[rows] |= search(expression, values)
+            except (TimeoutError, regex.error):
+                failed[rows] = True
+        return pa.array(verdicts, mask=failed)
+
+    return found(pattern, F.struct(*texts))
+
+
 def quote_pattern(text: str) -> str:
     """A pattern that matches exactly this text."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
@@ -54,7 +101,7 @@ def required_literals(pattern: Column) -> Column:
     Each alternative gives its longest stretch of fixed text: ``reef|kel+p`` gives REEF and KEL.
     Where nothing is certain the answer is the empty text, which occurs everywhere.
     """
-    outline = pattern
+    outline = F.regexp_replace(pattern, _WRAPPED, "$1")
     for part in _UNFIXED_PARTS:
         outline = F.regexp_replace(outline, part, ".")
 

@@ -1,27 +1,42 @@
 """Answers to a whole log of lookups, with each different search worked out only once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.patterns import fold_case, found_in, is_valid_pattern, required_literals
+from lectern.functions.patterns import (
+    RISKY,
+    fold_case,
+    found_in,
+    is_valid_pattern,
+    required_literals,
+    safely_found_in,
+)
 from lectern.lookups import log, single
 from lectern.operators.joins import salted_join, skew_join, spread
-from lectern.operators.ranking import top_k
+from lectern.operators.ranking import top_k, top_k_threshold
 from lectern.operators.substrings import find_occurrences
 from lectern.sources.inputs import read_inputs
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import discard, materialize, materialize_and_measure
 from lectern.sources.store import Store
 from lectern.sources.tables import LONG, LOOKUP_REQUESTS, TALKS, TEXT, Table, record
 
 # So many patterns without fixed text may be sent along with the scan of the talks.
 INLINE_PATTERNS = 200
+# A pattern is tried on so many of its first candidates, and on all only if it still lacks matches.
+TRIAL_SIZES = (200, 1000, None)
 
 INVALID_REQUEST = record(request_id=LONG, argument=TEXT)
 INVALID_SPEAKER_PATTERNS = Table("invalid_speaker_patterns", INVALID_REQUEST)
 INVALID_KEYWORD_PATTERNS = Table("invalid_keyword_patterns", INVALID_REQUEST)
 
+_PATTERN_FIELDS = {
+    log.SEARCH_BY_SPEAKER: (single.SPEAKER_SEARCHED, single.SPEAKER_RESULT),
+    log.SEARCH_BY_KEYWORD: (single.KEYWORD_SEARCHED, single.KEYWORD_RESULT),
+}
+
 
 def answer_tag_searches(requests: DataFrame, talks: DataFrame) -> DataFrame:
     """One row per tag search and talk found, up to the request's limit."""
@@ -30,18 +45,23 @@ def answer_tag_searches(requests: DataFrame, talks: DataFrame) -> DataFrame:
     return _answers(searches, tagged, talks, single.TAG_RESULT)
 
 
-def answer_speaker_searches(requests: DataFrame, talks: DataFrame) -> DataFrame:
-    """One row per speaker search and talk found; an invalid pattern finds nothing."""
-    searches = _searches(requests, log.SEARCH_BY_SPEAKER, F.col("argument"))
-    matches = pattern_matches(searches, talks, single.SPEAKER_SEARCHED)
-    return _answers(searches, matches, talks, single.SPEAKER_RESULT)
+def answer_pattern_searches(
+    requests: DataFrame, talks: DataFrame, tool: str
+) -> tuple[DataFrame, DataFrame]:
+    """One row per speaker or keyword search and talk found, and the requests that get no answer.
 
+    Those have a pattern that is missing, is no regular expression or cannot be evaluated in time.
+    """
+    searched, shown = _PATTERN_FIELDS[tool]
+    searches = _searches(requests, tool, F.col("argument"))
+    verdicts = pattern_matches(searches, talks, searched)
+    failed = verdicts.where("found IS NULL").select("term").distinct()
+    matches = skew_join(verdicts.where("found").drop("found"), failed, "term", "left_anti")
 
-def answer_keyword_searches(requests: DataFrame, talks: DataFrame) -> DataFrame:
-    """One row per keyword search and talk found; an invalid pattern finds nothing."""
-    searches = _searches(requests, log.SEARCH_BY_KEYWORD, F.col("argument"))
-    matches = pattern_matches(searches, talks, single.KEYWORD_SEARCHED)
-    return _answers(searches, matches, talks, single.KEYWORD_RESULT)
+    asked = log.calls_to(requests, tool).select("request_id", F.col("argument").alias("term"))
+    invalid = asked.where(~is_valid_pattern(F.col("term")))
+    refused = invalid.unionByName(skew_join(asked, failed, "term")).distinct()
+    return _answers(searches, matches, talks, shown), refused.toDF(*INVALID_REQUEST.fieldNames())
 
 
 def answer_talk_requests(requests: DataFrame, talks: DataFrame) -> DataFrame:
@@ -52,23 +72,19 @@ def answer_talk_requests(requests: DataFrame, talks: DataFrame) -> DataFrame:
     )
 
 
-def invalid_patterns(requests: DataFrame, tool: str) -> DataFrame:
-    """The requests to a tool whose argument is missing or is no regular expression."""
-    asked = log.calls_to(requests, tool).select("request_id", "argument")
-    return asked.where(~is_valid_pattern(F.col("argument"))).distinct()
-
+def pattern_matches(searches: DataFrame, talks: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Regular expressions (``term``) with the talks (``slug``) in which they are ``found``.
 
-def pattern_matches(patterns: DataFrame, talks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each regular expression (``term``) with each talk (``slug``) that has it in a field.
-
-    A pattern is run only on the talks that contain one of its required literals, which a substring
-    join finds. The rare pattern without any fixed text has to be run on every talk.
+    These include a term's first talks up to its greatest ``limit``. Where a term could not be
+    evaluated, ``found`` is null. Its candidates are the talks that contain one of its required
+    literals, which a substring join finds, or all talks if it has no fixed text.
     """
-    literals = materialize(
-        patterns.select("term")
-        .distinct()
-        .where(is_valid_pattern(F.col("term")))
-        .withColumn("needle", F.explode(required_literals(F.col("term"))))
+    wanted = searches.groupBy("term").agg(F.max("limit").alias("limit"))
+    literals, any_risky = materialize_and_measure(
+        wanted.where(is_valid_pattern(F.col("term"))).withColumn(
+            "needle", F.explode(required_literals(F.col("term")))
+        ),
+        F.bool_or(F.col("term").rlike(RISKY)),
     )
     searched = spread(talks.select("slug", *fields), "slug")
     texts = searched.select(
@@ -76,13 +92,29 @@ def pattern_matches(patterns: DataFrame, talks: DataFrame, fields: Sequence[str]
     )
     hits = find_occurrences(literals.select("needle").distinct(), texts)
     likely = skew_join(hits, literals, "needle").select("term", F.col("text_id").alias("slug"))
-    unconstrained = literals.where(F.col("needle") == "")
-    return (
-        skew_join(likely.distinct(), searched, "slug")
-        .unionByName(_with_every_pattern(searched, unconstrained))
-        .where(found_in(F.col("term"), *fields))
-        .select("term", "slug")
-    )
+    likely = candidates = materialize(likely.distinct())
+
+    settled = []
+    for size in TRIAL_SIZES:
+        tried, first_talks = likely, searched
+        if size:
+            tried = top_k(likely, ["term"], ["slug"], size).drop("position")
+            first_talks = talks.select(searched.columns).orderBy("slug").limit(size)
+        anywhere = _with_every_pattern(first_talks, literals.where(F.col("needle") == ""))
+        pairs = skew_join(tried, searched, "slug").unionByName(anywhere)
+        verdicts = materialize(_verdicts(pairs, fields, any_risky))
+        totals = verdicts.groupBy("term").agg(F.count("found"), F.count_if("found"))
+        totals = totals.toDF("term", "tried", "matches").where(F.col("tried") == F.lit(size))
+        literals, still_open = materialize_and_measure(
+            literals.join(totals, "term").where("matches < limit").select(literals.columns),
+            F.count("*"),
+        )
+        if not still_open:
+            break
+        settled.append(skew_join(verdicts, literals, "term", "left_anti"))
+        likely = skew_join(candidates, literals, "term", "left_semi")
+    discard(candidates)
+    return reduce(DataFrame.unionByName, settled, verdicts).where("found IS NOT FALSE")
 
 
 def batch_search_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +127,9 @@ def batch_search_by_speaker(
 ) -> DataFrame:
     """Answer all speaker searches in the request log, and store those with an invalid pattern."""
     requests, talks = read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS)
-    invalid = invalid_patterns(requests, log.SEARCH_BY_SPEAKER)
-    Store(spark, output_dir).replace(INVALID_SPEAKER_PATTERNS, invalid)
-    return answer_speaker_searches(requests, talks)
+    answers, refused = answer_pattern_searches(requests, talks, log.SEARCH_BY_SPEAKER)
+    Store(spark, output_dir).replace(INVALID_SPEAKER_PATTERNS, refused)
+    return answers
 
 
 def batch_search_by_keyword(
@@ -105,9 +137,9 @@ def batch_search_by_keyword(
 ) -> DataFrame:
     """Answer all keyword searches in the request log, and store those with an invalid pattern."""
     requests, talks = read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS)
-    invalid = invalid_patterns(requests, log.SEARCH_BY_KEYWORD)
-    Store(spark, output_dir).replace(INVALID_KEYWORD_PATTERNS, invalid)
-    return answer_keyword_searches(requests, talks)
+    answers, refused = answer_pattern_searches(requests, talks, log.SEARCH_BY_KEYWORD)
+    Store(spark, output_dir).replace(INVALID_KEYWORD_PATTERNS, refused)
+    return answers
 
 
 def batch_get_talk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +147,22 @@ def batch_get_talk(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_talk_requests(*read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS))
 
 
+def _verdicts(pairs: DataFrame, fields: Sequence[str], any_risky: bool) -> DataFrame:
+    def judged(rows: DataFrame, matcher: Callable[..., Column]) -> DataFrame:
+        return rows.select("term", "slug", matcher(F.col("term"), *fields).alias("found"))
+
+    risky = F.col("term").rlike(RISKY)
+    plain = judged(pairs.where(~risky) if any_risky else pairs, found_in).fillna({"found": False})
+    return plain.union(judged(pairs.where(risky), safely_found_in)) if any_risky else plain
+
+
 def _with_every_pattern(talks: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each talk once per pattern: in place if the patterns are few, else in a salted join."""
     terms = [row.term for row in patterns.select("term").head(INLINE_PATTERNS + 1)]
     if len(terms) <= INLINE_PATTERNS:
         return talks.withColumn("term", F.explode(F.lit(terms).cast("array<string>")))
     keyed = talks.withColumn("needle", F.lit(""))
-    return salted_join(patterns, keyed, "needle", spread_by="slug").drop("needle")
+    return salted_join(patterns, keyed, "needle", spread_by="slug").drop("needle", "limit")
 
 
 def _searches(requests: DataFrame, tool: str, term: Column) -> DataFrame:
@@ -138,8 +179,14 @@ def _answers(
     searches: DataFrame, matches: DataFrame, talks: DataFrame, fields: Sequence[str]
 ) -> DataFrame:
     """Build one answer per term and limit from the matches, and hand it to all who asked."""
-    deepest = searches.agg(F.max("limit")).first()[0] or 1
-    ranked = top_k(matches, ["term"], ["slug"], deepest)
+    limits = searches.groupBy("term").agg(F.max("limit").alias("limit"))
+    is_deep = F.col("limit") > top_k_threshold(searches.sparkSession)
+    usual, deepest = limits.agg(F.max(F.when(~is_deep, F.col("limit"))), F.max("limit")).first()
+    ranked = top_k(matches, ["term"], ["slug"], usual or 1)
+    if deepest != usual:
+        deep_matches = skew_join(matches, limits.where(is_deep), "term", "left_semi")
+        further = top_k(deep_matches, ["term"], ["slug"], deepest)
+        ranked = ranked.unionByName(further.where(F.col("position") > (usual or 1)))
     answers = skew_join(ranked, searches.select("term", "limit").distinct(), "term").where(
         F.col("position") <= F.col("limit")
     )

@@ -1,11 +1,12 @@
 """One lookup over the talk collection. Results come in the order of the slugs."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.patterns import found_in, quote_pattern
+from lectern.functions.patterns import RISKY, found_in, quote_pattern, safely_found_in
 from lectern.sources.inputs import read_input
 from lectern.sources.tables import TALKS
 
@@ -97,7 +98,10 @@ def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(pattern: str, literal: bool, fields: Sequence[str]) -> Column:
-    return found_in(F.lit(quote_pattern(pattern) if literal else pattern), *fields)
+    if literal or not re.search(RISKY, pattern):
+        return found_in(F.lit(quote_pattern(pattern) if literal else pattern), *fields)
+    failure = F.raise_error(f"The pattern is invalid or takes too long: {pattern}")
+    return F.coalesce(safely_found_in(F.lit(pattern), *fields), failure)
 
 
 def _first(talks: DataFrame, condition: Column, fields: Sequence[str], limit: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.values import or_zero
@@ -11,6 +11,11 @@ from lectern.sources.scratch import materialize_and_measure
 Order = Sequence[Column | str]
 
 
+def top_k_threshold(spark: SparkSession) -> int:
+    """The greatest ``k`` to which Spark cuts groups down before it shuffles them."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k(
     frame: DataFrame, keys: Sequence[str], order: Order, k: int, position: str = "position"
 ) -> DataFrame:
@@ -20,7 +25,7 @@ def top_k(
     no more than any other. It does so only for small ``k``; beyond that, groups are scanned in
     slices.
     """
-    if k <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= top_k_threshold(frame.sparkSession):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return frame.withColumn(position, number).where(F.col(position) <= k)
     numbered = ordered_scan(frame, keys, order, sums={position: F.lit(1)})

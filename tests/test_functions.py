@@ -67,6 +67,9 @@ def test_required_literals_are_the_longest_fixed_stretches(spark):
         "s[ae]lts{0,2}": ["LT"],
         "reef|.": [""],
         "(?x)re ef": [""],
+        "(?i)reef": ["REEF"],
+        r"(?<!\p{L})kelp\n(?=\x41)": ["KELP"],
+        r"\b(reef|kelp)\b": ["REEF", "KELP"],
     }
     assert_maps(spark, required_literals, cases)
 
@@ -74,6 +77,7 @@ def test_required_literals_are_the_longest_fixed_stretches(spark):
 def test_a_required_literal_is_in_every_text_that_a_pattern_matches(spark):
     draw = random.Random(2)
     parts = [*"aabbcİıσςßſK.^$|?*+()[]{}-\\ 2😀", "(?:", "{2}", "{0,1}", "[^", r"\b", r"\Q", r"\x61"]
+    parts += ["(?i)", "(?x)", "(?=", "(?<!", r"\pL", r"\p{L}", r"\1", r"\0141", r"\u0061"]
     patterns = {"".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(40_000)}
     texts = ["".join(draw.choices("aAbciIΣẞsk2{}[]()+|.\\ 😀", k=7)) for _ in range(60)]
     pattern = F.col("pattern")

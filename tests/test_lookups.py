@@ -3,6 +3,7 @@ from functools import partial
 import pytest
 
 from lectern import cli, jobs
+from lectern.functions import patterns
 from lectern.lookups import batch
 from lectern.sources.store import Store
 from tests.comparing import rows_of
@@ -57,6 +58,31 @@ def test_logged_searches_read_whole_texts_and_report_invalid_patterns(
     assert rows_of(store.read(batch.INVALID_KEYWORD_PATTERNS)) == [(2, "[live"), (3, None)]
 
 
+def test_no_pattern_brings_down_the_other_searches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patterns, "SECONDS_PER_TEXT", 0.5)
+    talks = [
+        {"_id": "1", "slug": "long", "title": "long", "description": "The" + "a\n" * 15_000 + "of"},
+        {"_id": "2", "slug": "trap", "title": "a" * 5000 + "!"},
+    ]
+    asked = [r"the(.|\n)*of", "(a+)+$", r"(?<=the)(a\n)*o", r"^(a|aa)+\1$", "a!"]
+    data_dir = write_tables(
+        tmp_path, talks=talks, lookup_requests=searches("search_by_keyword", asked)
+    )
+    store = Store(spark, str(tmp_path / "out"))
+    answers = jobs.batch_search_by_keyword(spark, data_dir, store.root)
+    assert rows_of(answers.select("request_id", "slug")) == [(0, "long"), (2, "long"), (4, "trap")]
+    assert rows_of(store.read(batch.INVALID_KEYWORD_PATTERNS)) == [(3, asked[3])]
+    assert titles(jobs.search_by_keyword(spark, data_dir, asked[0])) == ["long"]
+
+
+def test_a_pattern_is_tried_on_more_talks_until_it_has_enough(spark, tmp_path):
+    talks = [{"_id": str(n), "slug": f"{n:04d}", "title": f"talk {n}"} for n in range(1500)]
+    requests = searches("search_by_keyword", [r"talk \d", r"talk 9\d\d", r"[1][4]\d\d"], 2)
+    data_dir = write_tables(tmp_path, talks=talks, lookup_requests=requests)
+    answers = rows_of(jobs.batch_search_by_keyword(spark, data_dir).select("request_id", "slug"))
+    assert [int(slug) for _, slug in answers] == [0, 1, 900, 901, 1400, 1401]
+
+
 def test_a_logged_search_may_ask_for_any_number_of_rows(spark, tmp_path):
     talks = [{"_id": str(n), "slug": f"{n:04d}", "tags": ["art"]} for n in range(1500)]
     requests = searches("search_by_tag", ["art"], max_rows=2**31 - 1)
