@@ -1,11 +1,14 @@
 """The real people behind the names in credits and in the register.
 
 Names that differ only in case, spacing or accents are one *spelling*. The tags of a talk and the
-other names on its credit are *clues* to who gave it. Spellings one typing error apart are merged if
-their clues agree. A spelling is then divided among namesakes if its talks fall into several bodies
-of work that have no clue in common.
+other names on its credit are *clues* to who gave it, and weigh the more, the fewer names have them.
+Spellings one typing error apart are merged if their clues agree, but never two that have shared a
+credit. A spelling is then divided among namesakes if its talks fall into several *bodies* of work
+that have no clue in common, and each of which its own recurring clues hold together.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +26,40 @@ from lectern.speakers.variants import MIN_NAME_LENGTH
 # People are also joined by "&" and by "and" in any case.
 ANY_SEPARATOR = f"(?i)&|{NAME_SEPARATOR}"
 
-# A single talk off someone's usual topics is no sign of a second person.
-MIN_NAMESAKE_TALKS = 2
-
 MENTION = ("source", "record_id", "name")
 
 
-def people(register: DataFrame, talks: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Evidence:
+    """How much it takes to merge two spellings or to divide one.
+
+    Names shorter than ``min_name_length`` are too easily one edit apart to be taken for typos. A
+    clue says nothing about two names if over ``max_clue_share`` of all names have it as well. A
+    body of work is a person if the number of its talks, times the share of its clues' weight that
+    recurs in it, reaches ``min_support``.
+    """
+
+    min_name_length: int = MIN_NAME_LENGTH
+    max_clue_share: float = 0.25
+    min_support: float = 1.5
+
+
+def people(register: DataFrame, talks: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Each ``name`` in each record, with the ``person_id`` and ``person_name`` it means.
 
     ``source`` is ``talk``, with the slug as ``record_id``, or ``register``, with the entry's id.
     A person is called by the name under which they appear most often.
     """
     mentions = materialize(_mentions(register, talks))
-    corrections = connected_components(materialize(_misspellings(mentions)))
-    corrected = (
-        skew_join(mentions, corrections.toDF("spelling", "merged"), "spelling", "left")
+    clues = materialize(_clues(mentions, evidence))
+    corrections = materialize(_corrections(mentions, clues, evidence))
+    mentions, clues = (
+        skew_join(rows, corrections, "spelling", "left")
         .withColumn("spelling", F.coalesce("merged", "spelling"))
         .drop("merged")
+        for rows in (mentions, clues)
     )
-    resolved = materialize(_with_person(_with_body_of_work(corrected)))
+    resolved = materialize(_with_person(mentions, _in_bodies(clues), evidence))
     usual_names = (
         resolved.groupBy("person_id", "name")
         .count()
@@ -58,88 +75,119 @@ def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     return people(*read_inputs(spark, data_dir, SPEAKER_NAMES, TALKS))
 
 
-def _topic_clue(tag: Column) -> Column:
-    return F.concat(F.lit("on "), tag)
-
-
-def _partner_clue(spelling: Column) -> Column:
-    return F.concat(F.lit("with "), spelling)
-
-
 def _mentions(register: DataFrame, talks: DataFrame) -> DataFrame:
-    """Each name in each record, with its ``spelling`` and, on a talk, its ``clues``."""
-    records = talks.select(F.lit("talk"), "slug", "speakers", "tags").union(
+    """Each name in each record, with its ``spelling``, its ``partners`` there, and the ``tags``."""
+    records = talks.select(F.lit("talk"), "slug", "speakers", clean_tags("tags")).union(
         register.select(F.lit("register"), "_id", "speakers", F.array())
     )
-    partners = F.array_remove("spellings", F.col("spelling"))
-    clues = F.concat(
-        F.transform(clean_tags("tags"), _topic_clue), F.transform(partners, _partner_clue)
-    )
+
+    def told_apart(spelling: Column, index: Column) -> Column:
+        """Two names on one credit are two people, even if they are spelled alike."""
+        alike = F.size(F.filter(F.slice("spellings", 1, index), lambda other: other == spelling))
+        return F.concat_ws(" #", spelling, F.when(alike > 0, alike))
+
     return (
         spread(records.toDF("source", "record_id", "credit", "tags"), "record_id")
         .withColumn("names", credited_names("credit", ANY_SEPARATOR))
         .withColumn("spellings", F.transform("names", bare_name))
+        .withColumn("spellings", F.transform("spellings", told_apart))
         .select("*", F.posexplode("names").alias("index", "name"))
         .withColumn("spelling", F.get("spellings", "index"))
-        .select(*MENTION, "spelling", F.when(F.col("source") == "talk", clues).alias("clues"))
+        .withColumn("partners", F.array_remove("spellings", F.col("spelling")))
+        .select(*MENTION, "spelling", "partners", "tags")
     )
 
 
-def _misspellings(mentions: DataFrame) -> DataFrame:
-    """Edges between spellings that are one edit apart and are taken to be the same name."""
+def _clues(mentions: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each telling ``clue`` to each spelling on each talk, with its ``weight``."""
+    topics = F.transform("tags", lambda tag: F.concat(F.lit("on "), tag))
+    partners = F.transform("partners", lambda partner: F.concat(F.lit("with "), partner))
+    clue = F.explode(F.concat(topics, partners)).alias("clue")
+    on_talks = mentions.where("source = 'talk'")
+    clues = on_talks.select("record_id", "spelling", clue)
+    names = on_talks.agg(F.count_distinct("spelling")).scalar()
+    weights = (
+        clues.groupBy("clue")
+        .agg(F.count_distinct("spelling").alias("holders"))
+        .where(F.col("holders") - 2 <= evidence.max_clue_share * names)
+        .select("clue", F.log1p(names / F.col("holders")).alias("weight"))
+    )
+    return skew_join(clues, weights, "clue")
+
+
+def _corrections(mentions: DataFrame, clues: DataFrame, evidence: Evidence) -> DataFrame:
+    """The spellings that belong with others, each with the one that they are ``merged`` under.
+
+    Where typos connect spellings that have shared a credit, those are *rivals* and stay apart.
+    Each other spelling of their group goes to one neighbouring rival at most.
+    """
     spellings = (
-        mentions.where(F.length("spelling") >= MIN_NAME_LENGTH)
+        mentions.where(F.length("spelling") >= evidence.min_name_length)
         .groupBy(F.col("spelling").alias("text"))
         .agg(F.count_if(F.col("source") == "talk").alias("talks"))
     )
-    close = materialize(one_edit_apart(spellings))
-    return _register_typos(close, spellings).union(_agreeing(close, mentions))
-
-
-def _register_typos(close: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Each spelling without a talk, and so without clues, with its most credited neighbour."""
-    pairs = close.union(close.select("text_b", "text_a")).toDF("source", "target")
+    close = one_edit_apart(spellings)
+    close = close.select(F.stack(F.lit(2), "text_a", "text_b", "text_b", "text_a"))
+    close = close.toDF("source", "target")
     for end in ("source", "target"):
-        pairs = skew_join(pairs, spellings.toDF(end, f"{end}_talks"), end)
-    strays = pairs.where((F.col("source_talks") == 0) & (F.col("target_talks") > 0))
-    adopted = first_per_group(strays, ["source"], [F.desc("target_talks"), "target"])
-    return adopted.select("source", "target")
+        close = skew_join(close, spellings.toDF(end, f"{end}_talks"), end)
+    typos = materialize(_typos(materialize(close), clues))
+    groups = connected_components(typos.select("source", "target")).toDF("spelling", "merged")
+
+    members = skew_join(mentions.where(F.size("partners") > 0), groups, "spelling")
+    together = members.groupBy("source", "record_id", "merged").agg(F.collect_set("spelling"))
+    together = together.toDF("source", "record_id", "merged", "all").where(F.size("all") > 1)
+    rivals = materialize(together.select("merged", F.explode("all").alias("rival")).distinct())
+    to_rivals = typos.join(rivals, F.expr("target = rival"), "left_semi").join(
+        rivals, F.expr("source = rival"), "left_anti"
+    )
+    peaceful = skew_join(groups, rivals, "merged", "left_anti").select("spelling", "merged")
+    return peaceful.union(_to_most_credited(to_rivals).select("source", "target"))
 
 
-def _agreeing(close: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The close spellings that share a clue, unless they have shared a stage."""
-    clues = mentions.select("spelling", F.explode("clues")).distinct()
-    clues_a, clues_b = clues.toDF("text_a", "clue"), clues.toDF("text_b", "clue")
-    sharing = skew_join(close, clues_a, "text_a").join(clues_b, ["text_b", "clue"], "left_semi")
-    return (
-        sharing.select("text_a", "text_b", _partner_clue(F.col("text_b")).alias("clue"))
-        .distinct()
-        .join(clues_a, ["text_a", "clue"], "left_anti")
-        .drop("clue")
+def _typos(close: DataFrame, clues: DataFrame) -> DataFrame:
+    """The close spellings that share a clue, and for each without a talk its best neighbour."""
+    held = clues.select("spelling", "clue").distinct()
+    sharing = skew_join(close, held.toDF("source", "clue"), "source").join(
+        held.toDF("target", "clue"), ["target", "clue"], "left_semi"
     )
+    strays = _to_most_credited(close.where("source_talks = 0 AND target_talks > 0"))
+    return sharing.select(close.columns).distinct().unionByName(strays)
+
 
+def _to_most_credited(pairs: DataFrame) -> DataFrame:
+    return first_per_group(pairs, ["source"], [F.desc("target_talks"), "target"])
 
-def _with_body_of_work(mentions: DataFrame) -> DataFrame:
-    """The mentions, those of one spelling having the same ``body`` if clues connect them."""
-    nodes = F.transform("clues", lambda clue: F.to_json(F.array("spelling", clue)))
-    linked = materialize(mentions.withColumn("clues", nodes)).withColumn("node", F.get("clues", 0))
-    edges = linked.select("node", F.explode("clues")).toDF("source", "target")
-    bodies = connected_components(edges).toDF("node", "body")
-    return materialize(skew_join(linked, bodies, "node", "left").drop("node", "clues"))
 
+def _in_bodies(clues: DataFrame) -> DataFrame:
+    """The clues, those of one spelling having the same ``body`` if its talks connect them."""
+    talk, clue = (F.to_json(F.struct("spelling", name)) for name in ("record_id", "clue"))
+    linked = materialize(clues.withColumns({"source": talk, "target": clue}))
+    bodies = connected_components(linked.select("source", "target")).toDF("source", "body")
+    return materialize(skew_join(linked, bodies, "source").drop("source", "target"))
 
-def _with_person(mentions: DataFrame) -> DataFrame:
-    """Each large enough body of work is a person; other mentions go to the spelling's largest."""
-    persons = (
-        mentions.dropna(subset=["body"])
-        .groupBy("spelling", "body")
-        .agg(F.count("*").alias("talks"), F.min("record_id").alias("first_talk"))
-        .where(F.col("talks") >= MIN_NAMESAKE_TALKS)
+
+def _with_person(mentions: DataFrame, clues: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each well supported body is a person; other mentions go to the spelling's largest."""
+    talks = clues.select("spelling", "record_id", "body").distinct()
+    sizes = talks.groupBy("spelling", "body").agg(
+        F.count("*").alias("talks"), F.min("record_id").alias("first_talk")
+    )
+    uses = clues.groupBy("body", "clue").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n")
+    )
+    recurring = F.sum(F.when(F.col("n") > 1, F.col("weight"))) / F.sum("weight")
+    persons = materialize(
+        sizes.join(uses.groupBy("body").agg(recurring.alias("recurring")), "body").where(
+            F.round(F.col("talks") * F.col("recurring"), 9) >= evidence.min_support
+        )
     )
     largest = persons.groupBy("spelling").agg(
         F.min_by("first_talk", F.struct(-F.col("talks"), "first_talk")).alias("fallback")
     )
-    placed = skew_join(mentions, persons.select("body", "first_talk"), "body", "left")
+    owners = skew_join(talks, persons.select("body", "first_talk"), "body")
+    owners = owners.withColumn("source", F.lit("talk"))
+    placed = mentions.join(owners, ["source", "record_id", "spelling"], "left")
     placed = skew_join(placed, largest, "spelling", "left")
     person = F.to_json(F.array("spelling", F.coalesce("first_talk", "fallback")))
     return placed.select(F.sha1(person).alias("person_id"), *MENTION)

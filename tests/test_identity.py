@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 from lectern import jobs
 from tests.odd_tables import write_tables
 
@@ -40,3 +43,44 @@ def test_misspellings_merge_while_namesakes_and_stage_partners_stay_apart(spark,
         ("Zuvo", ["new"]),
         ("Élvane Tormiquel", ["reef 1", "reef 2", "reef 3", "reef 4", "typo"]),
     ]
+
+
+def resolve(spark, folder, credits):
+    """The person of each name in each of some pairs of credit and tags."""
+    talks = [
+        {"_id": str(n), "slug": str(n), "speakers": credit, "tags": tags}
+        for n, (credit, tags) in enumerate(credits)
+    ]
+    found = jobs.speaker_identity_resolution(spark, write_tables(folder, talks=talks))
+    return {(int(row.record_id), row.name): row.person_id for row in found.collect()}
+
+
+def test_names_on_one_credit_never_merge_not_even_through_a_third(spark, tmp_path):
+    musicians = [(credit, ["music"]) for credit in ("Marin Dovesk and Maria Dovesk", "Mari Dovesk")]
+    person = resolve(spark, tmp_path, [*musicians, ("René Zuvo and Rene Zuvo", ["law"])])
+    twins = {person[0, "Marin Dovesk"], person[0, "Maria Dovesk"]}
+    assert len(twins) == 2 and person[1, "Mari Dovesk"] in twins
+    assert person[2, "René Zuvo"] != person[2, "Rene Zuvo"]
+
+
+def test_precision_and_recall_on_planted_people(spark, tmp_path):
+    """Of 300 made-up people, 60 have a namesake; one credit in twelve has a typo."""
+    draw = random.Random(1)
+    names = ["".join(draw.choices("abcdefghiklmnoprstuv", k=12)) for _ in range(270)]
+    credits, truth = [], []
+    for number, name in enumerate(names + names[:30]):
+        own = [f"narrow {tag}" for tag in draw.sample(range(2000), 4)]
+        for _ in range(draw.randint(1, 8)):
+            tags = draw.sample(own, 2) if draw.random() < 0.9 else [f"stray {draw.random()}"]
+            tags += [f"broad {draw.randrange(400)}", *["popular"] * (draw.random() < 0.3)]
+            place = draw.randrange(12 * 12)
+            credits.append((name[:place] + name[place + 1 :], tags))
+            truth.append(number)
+
+    def together(labels):
+        return {(a, b) for a, b in combinations(range(len(labels)), 2) if labels[a] == labels[b]}
+
+    person = resolve(spark, tmp_path, credits)
+    found, right = together([person[key] for key in sorted(person)]), together(truth)
+    assert len(found & right) >= 0.9 * len(found)
+    assert len(found & right) >= 0.95 * len(right)
