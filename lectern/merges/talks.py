@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from lectern.documents.talks import lists_per_talk
 from lectern.operators.ranking import last_per_group
 from lectern.sources.inputs import read_inputs
+from lectern.sources.scratch import materialize
 from lectern.sources.store import Store
 from lectern.sources.tables import (
     DETAIL_FIELDS,
+    FLAG,
     LISTED_FIELDS,
     TALK,
     TALK_DETAILS,
     TALK_LIST,
     TALK_TAGS,
     TALKS,
+    WITHHELD,
     Table,
     record,
 )
 
-# The stored talks, each with what the latest merge did to it.
-MERGED_TALKS = Table(TALKS.name, record(*TALK, "action"))
+MERGED_TALKS = Table(TALKS.name, record(*TALK, **{WITHHELD: FLAG}))
 TALKS_WITHOUT_ID = Table("talks_without_id", TALK_LIST.schema)
 
 
@@ -83,6 +85,12 @@ def merged_talks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def without_own_slug(talks: DataFrame) -> DataFrame:
+    """The ``_id`` of each talk that has no slug, or one that a talk with a smaller id has too."""
+    owners = talks.dropna(subset=["slug"]).groupBy("slug").agg(F.min("_id").alias("_id"))
+    return talks.select("_id").join(owners, "_id", "left_anti")
+
+
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the talks that the delivered files add to, withdraw from or change in the collection."""
     return differences(*read_inputs(spark, data_dir, TALKS, TALK_LIST, TALK_DETAILS, TALK_TAGS))
@@ -92,6 +100,8 @@ def upsert_talks(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge the delivered files into the stored talks, and set aside delivered rows without an id.
 
     The first run copies the input's talk collection to ``output_dir``; later runs merge into that.
+    Other jobs need unique slugs. So talks without one of their own are stored, but are withheld
+    from those jobs until a delivery mends them; the manifest counts them.
     """
     talks, talk_list, details, tags = read_inputs(
         spark, data_dir, TALKS, TALK_LIST, TALK_DETAILS, TALK_TAGS
@@ -99,8 +109,11 @@ def upsert_talks(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store = Store(spark, output_dir)
     stored = store.read_or_seed(TALKS, talks)
     store.replace(TALKS_WITHOUT_ID, talk_list.where(F.col("id").isNull()))
-    merged = merged_talks(stored, delivered_documents(talk_list, details, tags))
-    return store.replace(MERGED_TALKS, merged)
+    merged = materialize(merged_talks(stored, delivered_documents(talk_list, details, tags)))
+    withheld = without_own_slug(merged).withColumn(WITHHELD, F.lit(True))
+    report = withheld.agg(F.count("*").alias("withheld_talks"))
+    store.replace(MERGED_TALKS, merged.join(withheld, "_id", "left"), report)
+    return merged
 
 
 def _extremes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

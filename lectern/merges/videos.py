@@ -7,22 +7,11 @@ from lectern.operators.joins import skew_join
 from lectern.operators.ranking import last_per_group
 from lectern.sources.inputs import read_inputs
 from lectern.sources.store import Store
-from lectern.sources.tables import (
-    INSTANT,
-    LONG,
-    STATS_RESPONSES,
-    TEXT,
-    VIDEO,
-    VIDEO_STATS,
-    Table,
-    record,
-)
+from lectern.sources.tables import INSTANT, LONG, STATS_RESPONSES, VIDEO, VIDEO_STATS, Table, record
 from lectern.videos.responses import RECORD_ORDER, RESPONSE_ORDER, video_records
 
-# The stored records, each with the response it came from, if any, and what the latest merge did.
-REFRESHED_VIDEOS = Table(
-    VIDEO_STATS.name, record(*VIDEO, fetched_at=INSTANT, response_id=LONG, action=TEXT)
-)
+# The stored records, each with the response it came from, if any.
+REFRESHED_VIDEOS = Table(VIDEO_STATS.name, record(*VIDEO, fetched_at=INSTANT, response_id=LONG))
 
 
 def merged_videos(stored: DataFrame, responses: DataFrame) -> DataFrame:
@@ -40,7 +29,7 @@ def merged_videos(stored: DataFrame, responses: DataFrame) -> DataFrame:
         .join(known, "id", "left")
         .where(is_new | (edition >= F.col("stored_edition")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-        .select(REFRESHED_VIDEOS.columns)
+        .select(*REFRESHED_VIDEOS.columns, "action")
     )
     kept = skew_join(stored, updates, "id", "left_anti").withColumn("action", F.lit("kept"))
     return updates.unionByName(kept)
@@ -52,9 +41,12 @@ def refresh_video_stats(
     """Merge the newest fetched statistics into the stored video records.
 
     The first run copies the input's video records to ``output_dir``; later runs merge into that.
+    The result tells the ``action`` on each record, and ``fetched_at`` unless it was kept.
     """
     video_stats, responses = read_inputs(spark, data_dir, VIDEO_STATS, STATS_RESPONSES)
     store = Store(spark, output_dir)
     store.read_or_seed(VIDEO_STATS, video_stats)
     merged = merged_videos(store.read(REFRESHED_VIDEOS), responses)
-    return store.replace(REFRESHED_VIDEOS, merged).drop("response_id")
+    store.replace(REFRESHED_VIDEOS, merged)
+    fetched_now = F.when(F.col("action") != "kept", F.col("fetched_at"))
+    return merged.withColumn("fetched_at", fetched_now).drop("response_id")

@@ -45,6 +45,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def opening_bytes(spark: SparkSession, path: str, count: int = 4096) -> bytes:
+    """The first bytes, uncompressed, of a file or of one of a folder's non-empty data files."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            codecs = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+            stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), status.getPath())
+            try:
+                return bytes(stream.readNBytes(count))
+            finally:
+                stream.close()
+    return b""
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file so that readers see all of it or nothing."""
     file_system, location = _locate(spark, path)

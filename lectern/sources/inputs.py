@@ -2,16 +2,22 @@
 
 A table lies there as a file or a folder of files, either as it was delivered (``talk_list.csv``,
 ``video_matches.json``) or as a Parquet snapshot (``talk_list.parquet``). The delivered form wins.
+Collections may also come as JSON, in lines or arrays. The output folder of a job serves as a data
+folder too, and supplies the version in force of each collection that was stored there.
+
 Where deliveries and collections are kept apart, ``data_dir`` may name several folders separated by
 commas; the first that holds a table supplies it.
 """
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.sources import folders
-from lectern.sources.formats import PARQUET, FileFormat
-from lectern.sources.tables import Table, record
+from lectern.sources.formats import JSON_ARRAYS, JSON_LINES, PARQUET, FileFormat
+from lectern.sources.store import MANIFEST, Store
+from lectern.sources.tables import FLAG, WITHHELD, Table, record
 
 
 class InputError(ValueError):
@@ -21,20 +27,28 @@ class InputError(ValueError):
 def locate_input(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, FileFormat]:
     """The path of a table and the format in which it lies there."""
     for folder in data_dir.split(","):
-        for file_format in (table.format, PARQUET):
+        store = Store(spark, folder)
+        if path := store.current_path(table):
+            return path, JSON_LINES if store.manifest(table).get("format") == "json" else PARQUET
+        for file_format in dict.fromkeys((table.format, PARQUET, JSON_LINES)):
             path = f"{folder}/{table.name}.{file_format.source}"
             if folders.exists(spark, path):
+                if file_format.source == "json":
+                    return path, JSON_ARRAYS if _holds_arrays(spark, path) else JSON_LINES
                 return path, file_format
     raise InputError(f"{data_dir} holds no table named {table.name}")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema, without the rows that a merge has withheld."""
     path, file_format = locate_input(spark, data_dir, table)
-    if table.may_be_wider and file_format is not PARQUET:
+    if table.may_be_wider and file_format.source == "csv":
         # Spark assigns CSV fields by position, so the schema has to follow the header.
         as_delivered = record(*require_columns(spark, data_dir, table))
         return file_format.read(spark, path, as_delivered).select(table.columns)
+    if table.may_withhold and folders.exists(spark, f"{path}/{MANIFEST}"):
+        rows = file_format.read(spark, path, record(*table.schema, **{WITHHELD: FLAG}))
+        return rows.where(F.col(WITHHELD).isNull()).drop(WITHHELD)
     return file_format.read(spark, path, table.schema)
 
 
@@ -59,3 +73,7 @@ def input_edition(spark: SparkSession, data_dir: str, table: Table) -> str:
     path, _ = locate_input(spark, data_dir, table)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _holds_arrays(spark: SparkSession, path: str) -> bool:
+    return folders.opening_bytes(spark, path).lstrip(codecs.BOM_UTF8).lstrip().startswith(b"[")

@@ -76,7 +76,12 @@ class Store:
         version = max(self._versions(table), default=0) + 1
         path = self.path(table, version)
         table.format.write(rows.select(table.columns), path, table.partition_by)
-        manifest = {"version": version, "report": figures, "built_from": dict(built_from or {})}
+        manifest = {
+            "version": version,
+            "format": table.format.source,
+            "report": figures,
+            "built_from": dict(built_from or {}),
+        }
         folders.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         log.info("Stored %s %s", path, figures or "")
         return self.read(table)

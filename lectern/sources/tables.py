@@ -24,12 +24,16 @@ INT = IntegerType()
 LONG = LongType()
 INSTANT = TimestampType()
 
+WITHHELD = "withheld"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A named set of files with a declared schema.
 
-    With ``may_be_wider``, its CSV files may hold further columns, in any order.
+    With ``may_be_wider``, its CSV files may hold further columns, in any order. With
+    ``may_withhold``, a stored version may have rows that break its promises; a column ``WITHHELD``
+    marks them, and jobs that take the table as input do not see them.
     """
 
     name: str
@@ -37,6 +41,7 @@ class Table:
     format: FileFormat = PARQUET
     partition_by: tuple[str, ...] = ()
     may_be_wider: bool = False
+    may_withhold: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -71,7 +76,7 @@ RELATED_VIDEOS = Table(
 DELIVERED_FILES = (TALK_LIST, TALK_DETAILS, TALK_TAGS, RELATED_VIDEOS)
 
 # Stored collections. Every ``_id`` is unique and never null, and so is the slug of a talk.
-TALKS = Table("talks", TALK)
+TALKS = Table("talks", TALK, may_withhold=True)
 SPEAKER_NAMES = Table("speaker_names", record("_id", "speakers"))
 VIDEO_MATCHES = Table(
     "video_matches", record("_id", "slug", "yt_id", "yt_title", score=DoubleType()), JSON_ARRAYS

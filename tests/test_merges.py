@@ -1,5 +1,8 @@
+import json
 from datetime import timedelta
 
+import pytest
+
 from lectern import jobs
 from lectern.merges.choices import BASE_CHOICES, CURRENT_CHOICES, new_talks
 from lectern.merges.talks import TALKS_WITHOUT_ID
@@ -30,11 +33,49 @@ def test_a_late_response_in_a_later_merge_does_not_win(spark, tmp_path):
         }
         data_dir = write_tables(tmp_path / str(number), stats_responses=[response])
         merged = jobs.refresh_video_stats(spark, data_dir, str(tmp_path / "out"))
-        return rows_of(merged.select("statistics.viewCount", "action"))
+        return rows_of(merged.selectExpr("statistics.viewCount", "action", "isnull(fetched_at)"))
+
+    assert merge(2, "20") == [("20", "inserted", False)]
+    assert merge(1, "10") == [("20", "kept", True)]
+    assert merge(3, "5") == [("5", "updated", False)]
+
+
+def test_other_jobs_see_merged_talks_but_not_those_without_their_own_slug(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        talks=[{"_id": "1", "slug": "old", "tags": ["sea"]}],
+        talk_list=[
+            {"id": "2", "slug": "new", "title": "New"},
+            {"id": "3", "slug": "new"},
+            {"id": "4"},
+        ],
+        talk_tags=[{"id": number, "tag": "sea"} for number in "234"],
+    )
+    output_dir = str(tmp_path / "out")
+    assert jobs.upsert_talks(spark, data_dir, output_dir).count() == 4
+    assert Store(spark, output_dir).manifest(TALKS)["report"] == {"withheld_talks": 2}
+    assert rows_of(jobs.get_talk(spark, output_dir, "new").select("title")) == [("New",)]
+    chosen = jobs.watch_next(spark, f"{output_dir},{data_dir}").select("slug", "watch_next.slug")
+    assert rows_of(chosen) == [("new", "old"), ("old", "new")]
+
 
-    assert merge(2, "20") == [("20", "inserted")]
-    assert merge(1, "10") == [("20", "kept")]
-    assert merge(3, "5") == [("5", "updated")]
+@pytest.mark.parametrize("source", ["merged", "lines", "array"])
+def test_talks_get_statistics_that_were_merged_or_came_as_json(spark, tmp_path, source):
+    video = {"id": "v", "snippet": None, "statistics": {"viewCount": "2"}}
+    data_dir = write_tables(
+        tmp_path / "data",
+        talk_list=[{"id": "1", "slug": "a"}],
+        video_matches=[{"_id": "1", "slug": "a", "yt_id": "v"}],
+        video_stats=[{"id": "v", "statistics": {"viewCount": "1"}}],
+        stats_responses=[{"response_id": 1, "fetched_at": START, "items": [video]}],
+    )
+    if source == "merged":
+        jobs.refresh_video_stats(spark, data_dir, str(tmp_path))
+    else:
+        text = json.dumps(video) if source == "lines" else json.dumps([video], indent=2)
+        (tmp_path / "video_stats.json").write_text(text)
+    talks = jobs.attach_platform_data(spark, f"{tmp_path},{data_dir}")
+    assert rows_of(talks.select("yt_statistics.viewCount")) == [("2",)]
 
 
 def test_the_register_gains_each_missing_name_once(spark, odd_dir, tmp_path):
