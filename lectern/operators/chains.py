@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import top_k
-from lectern.sources.scratch import materialize, materialize_and_measure
+from lectern.sources.scratch import discard, materialize, materialize_and_measure
 
 FIRST_TOKEN = ""
 LONG_CHAIN = 1000
@@ -48,8 +48,11 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     state = pointers.select(
         "node", "parent", (~is_root).cast("int").alias("steps"), is_root.alias("arrived")
     )
+    stored = state
     while True:
         state, under_way = materialize_and_measure(state, F.count_if(~F.col("arrived")))
+        discard(stored)
+        stored = state
         if not under_way:
             return state.select("node", F.col("parent").alias("root"), "steps")
         onward = state.toDF("parent", "further", "further_steps", "arrived")
@@ -86,6 +89,7 @@ def _walk_by_doubling(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg((F.min("step") + stride).alias("arrival"))
         )
         onward = state.select(*keys, F.col("token").alias("ahead"), F.col("ahead").alias("beyond"))
+        earlier = state
         state, furthest = materialize_and_measure(
             skew_join(state, onward, [*keys, "ahead"], "left")
             .join(arrivals, [*keys, "token"], "left")
@@ -97,5 +101,6 @@ def _walk_by_doubling(pointers: DataFrame, keys: Sequence[str]) -> DataFrame:
             ),
             F.max("step"),
         )
+        discard(earlier)
         stride *= 2
     return state.dropna(subset=["step"]).drop("ahead")

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import skew_join
-from lectern.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from lectern.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 
 # If all nodes moved at once, neighbours would swap places for ever. One in so many sits out.
 RESTING_ONE_IN = 5
@@ -44,7 +49,8 @@ def find_communities(
     level, modularity = _settle(arcs, start, volume, tolerance)
     labels = level.select("node", "component")
     while True:
-        arcs = materialize(_contracted(arcs, level))
+        finer, arcs = arcs, materialize(_contracted(arcs, level))
+        discard(finer)
         level, improved = _settle(arcs, _each_alone(arcs), volume, tolerance)
         merged = level.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         labels = skew_join(labels, merged, "component").drop("component").toDF("node", "component")
@@ -73,14 +79,16 @@ def _settle(
     best, best_modularity = labels, -math.inf
     for sweep in itertools.count():
         moved, modularity = materialize_and_measure(
-            _sweep(arcs, labels, volume, sweep), F.sum("fit_before") / volume
+            _sweep(arcs, labels.drop("fit_before"), volume, sweep), F.sum("fit_before") / volume
         )
         gain = modularity - best_modularity
         if gain > 0:
+            discard(*{best} - {labels})
             best, best_modularity = labels, modularity
         if gain < tolerance:
-            return best, best_modularity
-        labels = moved.drop("fit_before")
+            discard(*{labels, moved} - {best})
+            return best.drop("fit_before"), best_modularity
+        labels = moved
 
 
 def _sweep(arcs: DataFrame, labels: DataFrame, volume: int, seed: int) -> DataFrame:

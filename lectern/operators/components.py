@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import skew_join
-from lectern.sources.scratch import materialize, materialize_and_count
+from lectern.sources.scratch import discard, materialize, materialize_and_count
 
 # Arrow batches that a task merges at once: a million edges at Spark's default batch size.
 BATCHES_PER_BLOCK = 100
@@ -29,10 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges_left:
         merged = materialize(_representatives(edges, len(contractions)))
         contractions.append(merged)
+        earlier = [edges] if len(contractions) > 1 else []
         for end in ("source", "target"):
             edges = skew_join(edges, merged.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("component", end)
         edges, edges_left = materialize_and_count(edges.where("source <> target").distinct())
+        discard(*earlier)
 
     labels = contractions.pop()
     for earlier in reversed(contractions):

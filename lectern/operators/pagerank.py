@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
-from lectern.sources.scratch import materialize, materialize_and_measure
+from lectern.sources.scratch import discard, materialize, materialize_and_measure
 
 TARGETS_PER_LIST = 4096
 
@@ -27,6 +27,7 @@ def pagerank(
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     for _ in range(iterations):
         passed_on = (or_zero("received") + even_share) * damping / F.col("degree")
+        earlier = received
         received, total = materialize_and_measure(
             skew_join(neighbours, received, "node", "left")
             .select(F.explode("targets").alias("node"), passed_on.alias("share"))
@@ -35,6 +36,8 @@ def pagerank(
             or_zero(F.sum("received")),
         )
         even_share = (1 - total) / node_count
+        discard(earlier)
+    discard(neighbours)
     score = or_zero("received") + even_share
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
 

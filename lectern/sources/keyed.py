@@ -2,22 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import last_per_group
+from lectern.sources.formats import FileFormat
 from lectern.sources.store import Store
 from lectern.sources.tables import FLAG, LONG, Table, record
 
-MAX_LAYERS = 16
+MAX_LAYERS = 8
+BUCKETS = 4096
+# Rows lie in the order of their buckets, so Parquet skips the pages of all others.
+SMALL_PAGES = FileFormat("parquet", write_options={"parquet.page.row.count.limit": 1000})
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket in which the rows with a key are stored."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+
+
+def in_buckets_of(key: str, rows: DataFrame) -> Column:
+    """A condition on a stored ``bucket`` that the keys of these rows meet."""
+    touched = rows.agg(F.collect_set(bucket_of(key))).first()[0]
+    return F.expr(f"bucket IN ({', '.join(map(str, [-1, *touched]))})")
 
 
 class KeyedTable:
     """Rows that are inserted, replaced and withdrawn by key.
 
     A batch stores only its changes, as a layer on top of the earlier ones, and readers take the
-    newest row of each key. Once there are ``max_layers``, the next batch folds them into one.
+    newest row of each key. Whenever ``max_layers`` have been folded equally often, they are folded
+    into one, so a row is rewritten only a logarithmic number of times. Layers are bucketed by the
+    first key.
     """
 
     def __init__(
@@ -26,8 +43,9 @@ class KeyedTable:
         self._store = store
         self._columns = table.columns
         self._keys = keys
-        self._max_layers = max_layers
-        self._layer = Table(table.name, record(*table.schema, batch_id=LONG, withdrawn=FLAG))
+        self._max_layers = max(max_layers, 2)
+        stored = record(*table.schema, batch_id=LONG, withdrawn=FLAG, bucket=LONG)
+        self._layer = Table(table.name, stored, SMALL_PAGES)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply at most one change per key; a row whose ``withdrawn`` is true removes its key.
@@ -41,34 +59,50 @@ class KeyedTable:
             return
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))
-        changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        below = self._layer_versions()
-        if len(below) >= self._max_layers:
-            everything = self.layers().unionByName(changes.select(self._layer.columns))
-            changes, below = self._newest(everything), []
-        self._store.replace(self._layer, changes, built_from={"batch_id": batch_id, "below": below})
+        added = {"batch_id": F.lit(batch_id).cast("long"), "bucket": bucket_of(self._keys[0])}
+        changes = changes.withColumns(added).select(self._layer.columns)
+
+        below, folded, folds = self._stack(), [], 0
+        while len(peers := [one for one in below if one["folds"] == folds]) + 1 >= self._max_layers:
+            below, folded, folds = below[: -len(peers)], folded + peers, folds + 1
+        if folded:
+            changes = last_per_group(changes.union(self._rows_of(folded)), self._keys, ["batch_id"])
+        if not below:
+            changes = changes.where("NOT withdrawn")
+        built_from = {"batch_id": batch_id, "folds": folds, "below": below}
+        self._store.replace(self._layer, changes.sortWithinPartitions("bucket"), None, built_from)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self.layers()).select(self._columns)
+        return self.current(self._rows_of(self._stack()))
 
-    def rows_sharing(self, key: str, others: DataFrame) -> DataFrame:
-        """The current rows whose ``key`` occurs in ``others``, with their ``batch_id``."""
-        wanted = skew_join(self.layers(), others.select(key).distinct(), key, "left_semi")
-        return self._newest(wanted).drop("withdrawn")
+    def rows_sharing(self, others: DataFrame) -> DataFrame:
+        """The current rows whose first key occurs in ``others``."""
+        key = self._keys[0]
+        return self.current(skew_join(self.near(others), others.select(key), key, "left_semi"))
 
-    def layers(self) -> DataFrame:
-        """The stored rows as they are, without a shuffle: superseded and withdrawn ones too."""
-        paths = [self._store.path(self._layer, version) for version in self._layer_versions()]
-        return self._store.spark.read.schema(self._layer.schema).parquet(*paths)
+    def near(self, others: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of ``others``, superseded and withdrawn ones too."""
+        stack = self._stack()
+        stored = self._rows_of(stack)
+        return stored.where(in_buckets_of(self._keys[0], others)) if stack else stored
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """Of some stored rows, those that none of them supersedes or withdraws."""
+        newest = last_per_group(stored, self._keys, ["batch_id"])
+        return newest.where("NOT withdrawn").select(self._columns)
 
     def _last_batch_id(self) -> int:
         manifest = self._store.manifest(self._layer)
         return manifest["built_from"]["batch_id"] if manifest else -1
 
-    def _layer_versions(self) -> list[int]:
-        manifest = self._store.manifest(self._layer)
-        return [*manifest["built_from"]["below"], manifest["version"]] if manifest else []
+    def _stack(self) -> list[dict]:
+        """The ``version`` and the number of ``folds`` of each layer, oldest first."""
+        if not (manifest := self._store.manifest(self._layer)):
+            return []
+        top = {"version": manifest["version"], "folds": manifest["built_from"]["folds"]}
+        return [*manifest["built_from"]["below"], top]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_group(rows, self._keys, ["batch_id"]).where(~F.col("withdrawn"))
+    def _rows_of(self, layers: list[dict]) -> DataFrame:
+        paths = [self._store.path(self._layer, layer["version"]) for layer in layers]
+        return self._store.spark.read.schema(self._layer.schema).parquet(*paths)

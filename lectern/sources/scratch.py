@@ -45,15 +45,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back as a table.
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and read it back as a table, in its own session or that of ``reader``.
 
     This cuts the lineage, and later joins are planned from the size of the files instead of from
     an estimate.
     """
     path = fresh_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
     _folder_of_table[table] = path
     _tables_of_block.get([]).append(table)
     return table

@@ -4,13 +4,15 @@ What counts is when a call was made, not when it arrived, and a repeated call co
 kept per slot of time, so a very busy client is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.values import MICROS_PER_MINUTE, time_slot
 from lectern.lookups import log
+from lectern.operators.joins import skew_join
 from lectern.sources.inputs import read_input
 from lectern.sources.keyed import KeyedTable
+from lectern.sources.scratch import materialize_and_measure
 from lectern.sources.store import Store
 from lectern.sources.tables import INSTANT, LONG, LOOKUP_REQUESTS, TALKS, TEXT, Table, record
 from lectern.streaming.runner import (
@@ -24,20 +26,23 @@ from lectern.streaming.runner import (
 MIN_OPENS = 3
 VISIT_GAP_MINUTES = 30
 FOLLOW_UP_MINUTES = 10
+SLOTS_PER_DAY = 24 * 60 // VISIT_GAP_MINUTES
 
 POPULAR_TALKS = Table(
     "popular_talks", record(window_start=INSTANT, slug=TEXT, title=TEXT, opens=LONG)
 )
-ACTIVITY = record(
-    client_id=LONG,
-    slot=INSTANT,
-    started_at=INSTANT,
-    ended_at=INSTANT,
-    requests=LONG,
-    talk_requests=LONG,
+CLIENT_VISITS = Table(
+    "client_visits",
+    record(
+        client_id=LONG,
+        first_slot=LONG,
+        last_slot=LONG,
+        started_at=INSTANT,
+        ended_at=INSTANT,
+        requests=LONG,
+        talk_requests=LONG,
+    ),
 )
-CLIENT_ACTIVITY = Table("client_activity", ACTIVITY)
-CLIENT_VISITS = Table("client_visits", ACTIVITY)
 SEARCH_FOLLOW_UPS = Table(
     "search_follow_ups",
     record(search_id=LONG, open_id=LONG, tool=TEXT, argument=TEXT, searched_at=INSTANT, slug=TEXT),
@@ -55,42 +60,48 @@ def opens_per_day(requests: DataFrame) -> DataFrame:
 
 
 def activity_per_slot(requests: DataFrame) -> DataFrame:
-    """What each client did in each slot of time, too short to hold a break between visits."""
-    return (
-        log.once_each(requests.dropna(subset=["client_id"]))
-        .groupBy("client_id", F.window("requested_at", f"{VISIT_GAP_MINUTES} minutes"))
-        .agg(
-            F.min("requested_at").alias("started_at"),
-            F.max("requested_at").alias("ended_at"),
-            F.count("*").alias("requests"),
-            F.count_if(F.col("tool") == log.GET_TALK).alias("talk_requests"),
-        )
-        .withColumn("slot", F.col("window.start"))
-        .select(ACTIVITY.fieldNames())
+    """What each client did in each slot of time, too short to hold a break, as a visit."""
+    slot = time_slot("requested_at", VISIT_GAP_MINUTES)
+    return requests.groupBy("client_id", slot.alias("first_slot"), slot.alias("last_slot")).agg(
+        F.min("requested_at").alias("started_at"),
+        F.max("requested_at").alias("ended_at"),
+        F.count("*").alias("requests"),
+        F.count_if(F.col("tool") == log.GET_TALK).alias("talk_requests"),
     )
 
 
-def visit_changes(activity: DataFrame, batch_id: int) -> DataFrame:
-    """The visits that a batch touched, each under its first slot; their other slots are withdrawn.
+def visits_around(stored: DataFrame, activity: DataFrame) -> DataFrame:
+    """The stored visits on the days in which new activity of their client could touch them."""
+
+    def days(margin: int) -> Column:
+        ends = (F.col("first_slot") - margin, F.col("last_slot") + margin)
+        return F.explode(F.sequence(*[F.floor(slot / SLOTS_PER_DAY) for slot in ends]))
+
+    active = activity.select("client_id", days(1).alias("day"))
+    return skew_join(stored.withColumn("day", days(0)), active, ["client_id", "day"], "left_semi")
 
-    The window over a client holds one row per active slot, at most 48 for a day.
+
+def merged_visits(pieces: DataFrame) -> DataFrame:
+    """Unite pieces of visits. Each visit goes under its first slot; its other keys are withdrawn.
+
+    A withdrawn row spans the whole visit, so it is found wherever the row that it replaces is. The
+    window over a client holds at most two rows for each slot.
     """
-    in_order = Window.partitionBy("client_id").orderBy("slot")
-    pause = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(in_order)
-    continues = F.coalesce(pause <= VISIT_GAP_MINUTES * MICROS_PER_MINUTE, F.lit(False))
-    visit = Window.partitionBy("client_id", "visit_no")
+    in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    pause = F.unix_micros("started_at") - F.max(F.unix_micros("ended_at")).over(before)
     return (
-        activity.withColumn("withdrawn", continues)
-        .withColumn("visit_no", F.count_if(~F.col("withdrawn")).over(in_order))
-        .withColumns(
-            {
-                "ended_at": F.max("ended_at").over(visit),
-                "requests": F.sum("requests").over(visit),
-                "talk_requests": F.sum("talk_requests").over(visit),
-                "batch_id": F.max("batch_id").over(visit),
-            }
+        pieces.withColumn("opens", pause > VISIT_GAP_MINUTES * MICROS_PER_MINUTE)
+        .withColumn("visit_no", F.count_if("opens").over(so_far))
+        .groupBy("client_id", "visit_no")
+        .agg(
+            F.sort_array(F.collect_set("first_slot")).alias("slots"),
+            F.min("started_at").alias("started_at"),
+            *[F.max(name).alias(name) for name in ("last_slot", "ended_at")],
+            *[F.sum(name).alias(name) for name in ("requests", "talk_requests")],
         )
-        .where(F.col("batch_id") == batch_id)
+        .select("*", F.posexplode("slots").alias("place", "first_slot"))
+        .withColumn("withdrawn", F.col("place") > 0)
     )
 
 
@@ -148,17 +159,20 @@ def stream_client_visits(
 ) -> DataFrame:
     """Keep a table of visits: a client's requests with no pause of more than 30 minutes."""
     store = Store(spark, output_dir)
-    key = ["client_id", "slot"]
-    activity = KeyedTable(store, CLIENT_ACTIVITY, key)
-    visits = KeyedTable(store, CLIENT_VISITS, key)
+    visits = KeyedTable(store, CLIENT_VISITS, ["client_id", "first_slot"])
 
-    def apply(slots: DataFrame, batch_id: int) -> None:
-        activity.upsert(slots, batch_id)
-        visits.upsert(visit_changes(activity.rows_sharing("client_id", slots), batch_id), batch_id)
-
-    requests = read_stream(spark, data_dir, LOOKUP_REQUESTS, options)
-    apply_updates(activity_per_slot(requests), store, CLIENT_VISITS, apply)
-    return visits.read().drop("slot")
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        activity, earliest, latest = materialize_and_measure(
+            activity_per_slot(arrived), F.min("first_slot") - 1, F.max("last_slot") + 1
+        )
+        in_time = (F.col("last_slot") >= F.lit(earliest)) & (F.col("first_slot") <= F.lit(latest))
+        nearby = visits.current(visits_around(visits.near(activity).where(in_time), activity))
+        visits.upsert(merged_visits(activity.unionByName(nearby)), batch_id)
+
+    requests = read_stream(spark, data_dir, LOOKUP_REQUESTS, options).dropna(subset=["client_id"])
+    new_ones = log.once_each(requests.select("request_id", "requested_at", "client_id", "tool"))
+    apply_updates(new_ones, store, CLIENT_VISITS, apply)
+    return visits.read().drop("first_slot", "last_slot")
 
 
 def stream_search_follow_ups(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lectern.sources.inputs import locate_input
-from lectern.sources.scratch import fresh_folder
+from lectern.sources.scratch import materialize, temporary_tables
 from lectern.sources.store import Store
 from lectern.sources.tables import INSTANT, Table
 
@@ -60,9 +60,8 @@ def apply_updates(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Stored first, the batch updates the stream's state exactly once however often it is read,
         # and what follows is planned adaptively, which the stream's own session does not allow.
-        path = fresh_folder(store.spark, "batch")
-        batch.write.parquet(path)
-        apply(store.spark.read.schema(batch.schema).parquet(path), batch_id)
+        with temporary_tables():
+            apply(materialize(batch, store.spark), batch_id)
 
     _catch_up(updates.writeStream.outputMode("update").foreachBatch(handle), store, table)
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import length_of
-from lectern.functions.values import as_count
+from lectern.functions.values import as_count, or_zero
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import last_per_group, ordered_scan
 from lectern.sources.inputs import read_input, read_inputs
-from lectern.sources.keyed import KeyedTable
+from lectern.sources.keyed import SMALL_PAGES, KeyedTable, bucket_of, in_buckets_of
 from lectern.sources.scratch import materialize
 from lectern.sources.store import Store
 from lectern.sources.tables import (
@@ -43,6 +43,7 @@ TALK_STATISTICS = Table(
     record("slug", "yt_id", fetched_at=INSTANT, views=LONG, likes=LONG, comments=LONG),
 )
 LATEST_VIEWS = Table("latest_views", record("yt_id", fetched_at=INSTANT, views=LONG))
+VIDEO_OWNERS = Table("video_owners", record("speaker", "yt_id", bucket=LONG), SMALL_PAGES)
 SPEAKER_VIEWS = Table("speaker_views", record("speaker", videos=LONG, views=LONG, as_of=INSTANT))
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -70,6 +71,25 @@ def latest_per_video(records: DataFrame, *fields: str) -> DataFrame:
     return records.groupBy("yt_id").agg(latest).select("yt_id", "latest.*")
 
 
+def video_owners(register: DataFrame, talks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each speaker with each video of their talks, in the order of the videos' buckets."""
+    credited = talks_by_speaker(register, talks).select("speaker", "slug")
+    matched = matches.select("slug", "yt_id").dropna().distinct()
+    owned = skew_join(credited, matched, "slug").drop("slug").distinct()
+    return owned.withColumn("bucket", bucket_of("yt_id")).sortWithinPartitions("bucket")
+
+
+def view_gains(videos: DataFrame, before: DataFrame) -> DataFrame:
+    """What each video's new reading adds to the totals of its speakers, given the one before."""
+    earlier = before.select("yt_id", F.col("views").alias("views_before"))
+    return videos.join(earlier, "yt_id", "left").select(
+        "yt_id",
+        F.col("views_before").isNull().cast("long").alias("videos"),
+        (F.col("views") - or_zero("views_before")).alias("views"),
+        F.col("fetched_at").alias("as_of"),
+    )
+
+
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Per UTC hour, the responses, the failures, and the videos asked for and returned."""
     ids_asked = F.size(F.array_remove(F.split("requested_ids", ","), ""))
@@ -142,26 +162,28 @@ def stream_speaker_views(
     output_dir: str | None = None,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Keep a table of each speaker's video views; a batch adds up only the speakers it touches."""
+    """Keep a table of each speaker's video views; a batch adds just what it changes.
+
+    Which videos are whose is settled in the first run for an ``output_dir``.
+    """
     store = Store(spark, output_dir)
     latest = KeyedTable(store, LATEST_VIEWS, ["yt_id"])
     totals = KeyedTable(store, SPEAKER_VIEWS, ["speaker"])
-    register, talks, matches = read_inputs(spark, data_dir, SPEAKER_NAMES, TALKS, VIDEO_MATCHES)
-    credited = talks_by_speaker(register, talks).select("speaker", "slug")
-    matched = matches.select("slug", "yt_id").dropna().distinct()
-    owned = materialize(skew_join(credited, matched, "slug").drop("slug").distinct())
+    if not store.current_path(VIDEO_OWNERS):
+        static = read_inputs(spark, data_dir, SPEAKER_NAMES, TALKS, VIDEO_MATCHES)
+        store.replace(VIDEO_OWNERS, video_owners(*static))
+
+    def per_speaker(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("videos", "views")]
+        return parts.groupBy("speaker").agg(*sums, F.max("as_of").alias("as_of"))
 
     def apply(videos: DataFrame, batch_id: int) -> None:
+        owners = store.read(VIDEO_OWNERS).where(in_buckets_of("yt_id", videos))
+        gains = view_gains(videos, latest.rows_sharing(videos))
+        gained = materialize(per_speaker(skew_join(owners, gains, "yt_id")))
+        # The totals go first, so that a replayed batch never takes its own readings for old ones.
+        totals.upsert(per_speaker(gained.unionByName(totals.rows_sharing(gained))), batch_id)
         latest.upsert(videos, batch_id)
-        touched = skew_join(owned, videos, "yt_id").select("speaker").distinct()
-        theirs = skew_join(owned, touched, "speaker")
-        counted = skew_join(theirs, latest.rows_sharing("yt_id", theirs), "yt_id")
-        sums = counted.groupBy("speaker").agg(
-            F.count("*").alias("videos"),
-            F.sum("views").alias("views"),
-            F.max("fetched_at").alias("as_of"),
-        )
-        totals.upsert(sums, batch_id)
 
     readings = view_readings(read_stream(spark, data_dir, STATS_RESPONSES, options))
     apply_updates(latest_per_video(readings, "views"), store, SPEAKER_VIEWS, apply)
@@ -199,7 +221,7 @@ def stream_view_drops(
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         readings.upsert(last_per_group(arrived, key, ["position"]), batch_id)
-        drops.upsert(drop_changes(readings.layers(), arrived, batch_id), batch_id)
+        drops.upsert(drop_changes(readings.near(arrived), arrived, batch_id), batch_id)
 
     stream = view_readings(read_stream(spark, data_dir, STATS_RESPONSES, options))
     apply_updates(stream, store, VIEW_DROPS, apply)

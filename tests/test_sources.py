@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lectern.sources.formats import BACKSLASH_CSV, CSV, JSON_LINES
 from lectern.sources.inputs import InputError, input_edition, read_input, require_columns
 from lectern.sources.keyed import KeyedTable
-from lectern.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from lectern.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
 from lectern.sources.store import Store
 from lectern.sources.tables import (
     STATS_RESPONSES,
@@ -92,6 +92,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_only_materialized_tables_are_ever_discarded(spark, tmp_path):
+    given = read_input(spark, write_tables(tmp_path, talk_tags=[{"id": "1"}]), TALK_TAGS)
+    made = materialize(given)
+    files = [Path(frame.inputFiles()[0].removeprefix("file:")) for frame in (given, made)]
+    discard(given, made)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from lectern import jobs
 from lectern.session import STREAMING_SETTINGS
 from lectern.sources.inputs import read_input
 from lectern.sources.keyed import KeyedTable
+from lectern.sources.scratch import shared_folder
 from lectern.sources.tables import LOOKUP_REQUESTS, PLAYLIST_PAGES, STATS_RESPONSES
 from lectern.streaming.runner import StreamOptions
 from tests.comparing import assert_matches_sql, rows_of
@@ -108,6 +110,34 @@ def test_a_late_reading_withdraws_a_drop(spark, tmp_path, empty_dir):
     assert rows_of(stream.land([reading(2, 30)]).run().select(*columns)) == [(2, 50, 30)]
 
 
+def rows_scanned(frame):
+    """How many rows come out of the files of a frame that is read without a shuffle."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_speaker_views", "stream_view_drops", "stream_client_visits"]
+)
+def test_a_batch_of_one_row_reads_little_and_leaves_nothing(spark, tmp_path, monkeypatch, name):
+    size = 60_000
+    if STREAMS[name] is LOOKUP_REQUESTS:
+        history, last = [request(n) | {"client_id": n} for n in range(size)], request(-1)
+    else:
+        videos = [{"id": f"v{n or ''}", "statistics": {"viewCount": "9"}} for n in range(size)]
+        history, last = [reading(1, 9) | {"items": videos}], reading(2, 8)
+    stream = Arrivals(spark, tmp_path, name, write_tables(tmp_path / "static"))
+    stream.land(history).run()
+
+    read, near = [], KeyedTable.near
+    monkeypatch.setattr(KeyedTable, "near", lambda *given: read.append(near(*given)) or read[-1])
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    stream.land([last]).run()
+    assert 0 < sum(map(rows_scanned, read)) <= size / 10
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before
+
+
 def test_a_bound_on_lateness_drops_older_rows(spark, tmp_path, empty_dir):
     stream = Arrivals(spark, tmp_path, "stream_fetch_health", empty_dir, max_lateness="1 day")
     hours = stream.land([reading(100, 1)], [reading(101, 1)], [reading(0, 1), reading(90, 1)]).run()
