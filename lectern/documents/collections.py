@@ -53,3 +53,7 @@ SPEAKER_FULL_DOCUMENTS = Table(
         ),
     ),
 )
+SPEAKER_FULL_PAGES = Table(
+    "speaker_full_pages",
+    record(*record("speaker", page_no=INT), SPEAKER_FULL_DOCUMENTS.schema["talks"]),
+)

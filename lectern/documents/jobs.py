@@ -91,6 +91,13 @@ SPEAKER_TALK_PAGES = Job(
     speakers.talk_pages,
     _rejected_names,
 )
+SPEAKER_FULL_PAGES = Job(
+    "speaker_full_pages",
+    collections.SPEAKER_FULL_PAGES,
+    [SPEAKER_TALK_PAGES, ATTACH_PLATFORM_DATA, RELATED_VIDEOS],
+    speakers.full_speakers,
+    SPEAKER_FULL_DOCUMENTS.report,
+)
 
 
 def rebuild_all_collections(
@@ -158,6 +165,13 @@ def speaker_full_documents(
     return _run(spark, data_dir, output_dir, SPEAKER_FULL_DOCUMENTS)
 
 
+def speaker_full_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the served speaker documents in pages of 50 talks, without ever holding a whole one."""
+    return _run(spark, data_dir, output_dir, SPEAKER_FULL_PAGES)
+
+
 def talk_full_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A document lists all of a speaker's talks, so it is as large as the speaker is prolific. Talks stay
 flat rows through every join and are nested only in the last step. ``talk_pages`` is the form for
-catalogues in which one name has more talks than fit in a row.
+catalogues in which one name has more talks than fit in a row; pages are enriched like documents.
 """
 
 from pyspark.sql import DataFrame
@@ -48,7 +48,7 @@ def talk_pages(register: DataFrame, talks: DataFrame, page_size: int = TALKS_PER
 
 def with_video_statistics(speakers: DataFrame, platform: DataFrame) -> DataFrame:
     """Speaker documents in which each talk appears once per platform row, with its raw counts."""
-    return _nest(_talks_with_videos(speakers, platform), "yt_statistics")
+    return _nest(_talks_with_videos(speakers, platform), speakers, "yt_statistics")
 
 
 def full_speakers(speakers: DataFrame, platform: DataFrame, related_videos: DataFrame) -> DataFrame:
@@ -56,15 +56,16 @@ def full_speakers(speakers: DataFrame, platform: DataFrame, related_videos: Data
     counts = F.struct(F.col("site_views").alias("viewCount_site"), *video_counts("yt_statistics"))
     talks = _talks_with_videos(speakers, platform)
     talks = skew_join(talks, site_views(related_videos), "slug", "left")
-    return _nest(talks.withColumn("statistics", counts), "statistics")
+    return _nest(talks.withColumn("statistics", counts), speakers, "statistics")
 
 
 def _talks_with_videos(speakers: DataFrame, platform: DataFrame) -> DataFrame:
-    talks = speakers.select("speaker", F.inline("talks"))
+    talks = speakers.select("*", F.inline("talks")).drop("talks")
     return left_join_many(talks, platform.select("slug", "yt_statistics"), "slug")
 
 
-def _nest(talks: DataFrame, added: str) -> DataFrame:
-    """Gather each speaker's talks, ordered by slug and then by the added struct."""
+def _nest(talks: DataFrame, speakers: DataFrame, added: str) -> DataFrame:
+    """Gather the talks of each document or page, ordered by slug and then by the added struct."""
     entry = F.struct("slug", F.struct(*ENRICHED_FIELDS, added).alias("talk"))
-    return talks.groupBy("speaker").agg(sorted_list(entry)["talk"].alias("talks"))
+    keys = speakers.drop("talks").columns
+    return talks.groupBy(keys).agg(sorted_list(entry)["talk"].alias("talks"))

@@ -19,6 +19,7 @@ from lectern.documents.jobs import (
     rebuild_all_collections,
     solo_speakers,
     speaker_full_documents,
+    speaker_full_pages,
     speaker_platform_stats,
     speaker_talk_pages,
     speaker_talks,
@@ -160,6 +161,7 @@ __all__ = [
     "speaker_circles",
     "speaker_credits",
     "speaker_full_documents",
+    "speaker_full_pages",
     "speaker_identity_resolution",
     "speaker_leaderboard",
     "speaker_mentions",
