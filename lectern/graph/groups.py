@@ -24,13 +24,17 @@ def mutual_groups(talks: DataFrame, related_videos: DataFrame) -> DataFrame:
     return groups.toDF("slug", "group_slug", "group_size")
 
 
-def dense_groups(talks: DataFrame, related_videos: DataFrame) -> DataFrame:
+def dense_groups(
+    talks: DataFrame, related_videos: DataFrame, max_topic_share: float = MAX_TOPIC_SHARE
+) -> DataFrame:
     """Each slug with its community, taking a link in either direction as one edge.
 
-    Talks on the same broad topic start out together; from there only the links decide.
+    Talks start out together if they agree in their commonest tag among those on at most
+    ``max_topic_share`` of the talks; from there only the links decide.
     """
     edges = linked_pairs(talk_links(talks, related_videos)).select("source", "target")
-    groups = name_groups(talk_nodes(talks), find_communities(edges, _broad_topics(talks)))
+    communities = find_communities(edges, _broad_topics(talks, max_topic_share))
+    groups = name_groups(talk_nodes(talks), communities)
     return groups.toDF("slug", "community", "community_size")
 
 
@@ -44,10 +48,10 @@ def related_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_groups(*read_inputs(spark, data_dir, TALKS, RELATED_VIDEOS))
 
 
-def _broad_topics(talks: DataFrame) -> DataFrame:
+def _broad_topics(talks: DataFrame, max_share: float) -> DataFrame:
     """Each talk's commonest tag among those that are not too general, as its ``hint``."""
     tagged = talks.select(F.col("_id").alias("node"), F.explode(as_set("tags")).alias("tag"))
-    most_talks = talks.agg(F.count("*") * MAX_TOPIC_SHARE).scalar()
+    most_talks = talks.agg(F.count("*") * max_share).scalar()
     topics = tagged.groupBy("tag").count().where(F.col("count") <= most_talks)
     return (
         skew_join(tagged, topics, "tag")

@@ -82,4 +82,5 @@ def typed_talks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         F.count_if(is_unreadable_count("duration")).alias("unreadable_durations"),
         (F.count("publishedAt") - F.count(as_date("publishedAt"))).alias("unreadable_dates"),
     )
-    return Store(spark, output_dir).replace(TYPED_TALKS, with_types(talks), report)
+    by_year = with_types(talks).hint("rebalance", "published_year")
+    return Store(spark, output_dir).replace(TYPED_TALKS, by_year, report)
