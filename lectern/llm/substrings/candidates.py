@@ -1,9 +1,10 @@
 """Proposing aligned stretches of two documents whose subsequences share enough min-hashes.
 
 Windows meet by signature. Each is joined to the earliest holder of its signature only, so a
-passage in a third of all documents costs no more than its own copies. Where the earliest holders
-of a subsequence's signatures disagree, as in a passage made of common phrases, it is also joined to
-the earliest subsequence that has all of its signatures.
+passage in a third of all documents costs no more than its own copies. In a large corpus, many
+shingles occur first in unrelated texts. Where the earliest holders of a subsequence's signatures
+disagree, it is *contested*, and is also joined to the earliest subsequence that has all of its
+signatures, and to the earliest with each band of two.
 """
 
 from collections.abc import Iterator
@@ -164,28 +165,42 @@ def _stretches_of(block: pa.RecordBatch, row: np.ndarray, similarity: Similarity
     )
     covering = covering[:, (covering >= 0).sum(axis=0) >= similarity.agreeing]
     present = covering >= 0
-    source = windows.field("source").field("version").to_numpy()[covering]
+    holder = windows.field("source").field("version").to_numpy()
+    source = holder[covering]
     votes = sum((source == named) & voting for named, voting in zip(source, present))
     supported = np.flatnonzero(np.bincount(covering[present & (votes >= similarity.agreeing)]))
 
-    unanimous = (votes[0] == similarity.hashes) & (shift[covering] == shift[covering[0]]).all(0)
-    contested = covering[:, present.all(axis=0) & ~unanimous]
-    chosen = np.concatenate([supported, contested[0]])
+    leading = covering.max(axis=0)
+    dissents = (source != holder[leading]) | (shift[covering] != shift[leading])
+    contested = covering[:, (present & dissents).any(axis=0)]
+    alone = np.stack([supported, signature[supported], first[supported], last[supported]])
+    chosen, combined, first, last = np.hstack([alone, *_bands(contested, signature, first, last)])
     is_contested = np.arange(len(chosen)) >= len(supported)
-    whole_signature = np.append(supported, np.bitwise_xor.reduce(signature[contested]))
     return pa.record_batch(
         {
             "key": block["key"].take(row[chosen]),
             "source": windows.field("source").take(pa.array(chosen, mask=is_contested)),
             "shift": pa.array(shift[chosen], mask=is_contested),
-            "signature": pa.array(whole_signature, mask=~is_contested),
+            "signature": pa.array(combined, mask=~is_contested),
             "center": pa.array(center[chosen], mask=~is_contested),
-            "first": np.append(first[supported], first[contested].max(axis=0)),
-            "last": np.append(last[supported], last[contested].min(axis=0)),
+            "first": first,
+            "last": last,
         }
     )
 
 
+def _bands(
+    covering: np.ndarray, signature: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Leading window, joint signature and common interval of the windows in each whole band."""
+    pairs = [covering[start : start + 2] for start in range(0, len(covering) - 1, 2)]
+    for band in [*pairs, covering]:
+        is_new = np.any([run_starts(windows) for windows in band], axis=0)
+        band = band[:, is_new & (band >= 0).all(axis=0)]
+        joint = np.bitwise_xor.reduce(mix(signature.view(np.uint64)[band])).view(np.int64)
+        yield np.stack([band[0], joint, first[band].max(axis=0), last[band].min(axis=0)])
+
+
 def _tiled(stretches: DataFrame, *keys: str) -> DataFrame:
     """Unite the stretches that agree in the keys and begin in the same tile."""
     tile = F.floor(F.col("first") / TILE_WORDS).alias("tile")

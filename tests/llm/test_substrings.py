@@ -76,11 +76,18 @@ def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
         assert found[doc_id].text == " ".join(before + after)
 
 
-def test_a_passage_is_found_although_each_of_its_phrases_occurs_earlier(spark):
-    passage = prose(random.Random(3), 60)
-    phrases = [word for at in reversed(range(56)) for word in passage[at : at + 5]]
-    found = cleaned(spark, [phrases, passage, passage])
-    assert [[one.source_id for one in found[n].passages] for n in range(3)] == [[], [], [1]]
+def test_passages_are_found_although_each_of_their_phrases_occurs_earlier(spark):
+    draw = random.Random(3)
+    passages = [prose(draw, 60) for _ in range(30)]
+    phrases = [passage[at : at + 5] for passage in passages for at in range(56)]
+    draw.shuffle(phrases)
+    unrelated = [sum(phrases[start::40], []) for start in range(40)]
+    edited = [[*passage[:30], "edit", *passage[31:]] for passage in passages]
+    found = cleaned(spark, unrelated + passages + passages + edited)
+    sources = [[one.source_id for one in found[doc_id].passages] for doc_id in range(130)]
+    originals = [[doc_id] for doc_id in range(40, 70)]
+    assert sources[:100] == [[]] * 70 + originals
+    assert sum(named == original for named, original in zip(sources[100:], originals)) >= 29
 
 
 def test_passages_are_located_in_code_points_whatever_their_case_and_punctuation(spark):
