@@ -44,7 +44,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     real, count = materialize_and_count(entities.where("kind <> 'given_name'"))
-    exchanged = F.create_map(*map(F.lit, _exchanged_names(secret)))[F.col("value")]
+    exchanged = F.create_map(*map(F.lit, _exchanged_names(secret)))[F.upper("value")]
     given = entities.where("kind = 'given_name'").withColumn("surrogate", exchanged)
     waiting, drawn, attempt = real, given.limit(0), 0
     while count:
@@ -66,7 +66,8 @@ def _exchanged_names(secret: str) -> list[str]:
     pairs = []
     for names in GIVEN_NAMES.values():
         ring = sorted(names, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        pairs += [name.lower() for pair in zip(ring, ring[1:] + ring[:1]) for name in pair]
+        for name, following in zip(ring, ring[1:] + ring[:1]):
+            pairs += [name.upper(), following.lower()]
     return pairs
 
 
