@@ -17,7 +17,9 @@ from lectern.llm.arrays import BLOCK_BYTES
 
 MALFORMED = "malformed"
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
+_HEADER_END = re.compile(_BLANK_LINE)
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_LONGEST_MARK = len(b"WARC/0.18\r\n")
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ (\d{3})")
@@ -84,11 +86,17 @@ def cut_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
         data.extend(chunk := next(chunks, b""))
         return bool(chunk)
 
+    def next_match(pattern: re.Pattern, start: int) -> int:
+        """Where a short pattern next occurs, or else where the stream ends."""
+        while not (found := pattern.search(data, start)):
+            start = max(start, len(data) - _LONGEST_MARK)
+            if not extended():
+                return len(data)
+        return found.start()
+
     def record_extent() -> tuple[int, int] | None:
         """Where the block starts and ends, if a whole record lies at the front."""
-        while (header_end := data.find(_BLANK_LINE)) < 0 and extended():
-            pass
-        start = header_end + len(_BLANK_LINE)
+        start = next_match(_HEADER_END, 0) + len(_BLANK_LINE)
         length = _VERSION_LINE.match(data) and _LENGTH_FIELD.search(data, 0, start)
         if not length:
             return None
@@ -103,9 +111,7 @@ def cut_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
             yield offset, bytes(data[:start]), bytes(data[start:end])
             used = end + len(_BLANK_LINE)
         else:
-            while not (following := _VERSION_LINE.search(data, 1)) and extended():
-                pass
-            used = following.start() if following else len(data)
+            used = next_match(_VERSION_LINE, 1)
             if data[:used].strip():
                 yield offset, b"", bytes(data[:used])
         del data[:used]

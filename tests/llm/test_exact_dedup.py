@@ -36,7 +36,7 @@ def test_groups_and_winners_whatever_share_is_broadcast(spark, as_on_a_cluster,
         expected.append((doc_id, min(group)[1], len(group), doc_id == min(group)[1], digest))
     frame = documents(spark, rows)
     assert rows_of(exact_duplicate_groups(frame, counters)) == sorted(expected)
-    winners = [row for row, verdict in zip(rows, expected) if verdict[3]]
+    winners = [row for row, report in zip(rows, expected) if report[3]]
     assert rows_of(drop_exact_duplicates(frame, counters)) == sorted(winners)
 
 
