@@ -7,7 +7,7 @@ from lectern.llm.corpus import read_table, releasing_shuffles
 from lectern.llm.decontamination import benchmark_matches
 from lectern.llm.exact_dedup import exact_duplicate_groups
 from lectern.llm.line_dedup import remove_repeated_lines
-from lectern.llm.packing import pack_documents
+from lectern.llm.packing import pack_documents, with_checksums
 from lectern.llm.privacy import replace_with_surrogates
 from lectern.llm.quality import fit_quality_model, quality_scores
 from lectern.llm.quality.classifier import THRESHOLD
@@ -114,11 +114,15 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents packed with the production vocabulary, each piece with a checksum."""
+    vocabulary = vocabulary_path(PACKING_VOCABULARY)
+    return with_checksums(pack_documents(documents, vocabulary, END_OF_DOCUMENT))
+
+
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each piece of each document lies among sequences of 4,096 tokens."""
-    documents = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(documents, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,12 @@ def pack_documents(
     return texts_of(documents).sortWithinPartitions(order).mapInArrow(pack, _PIECES)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32`` in the place of the ``ids``, which move to the end."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*[checksum if name == "ids" else name for name in pieces.columns], "ids")
+
+
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Each sequence's ``input_ids``, padded, with the ``doc_ids`` and ``lengths`` of its pieces."""
 
