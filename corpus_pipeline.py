@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.llm.corpus import read_table, releasing_shuffles
 from lectern.llm.decontamination import drop_contaminated
 from lectern.llm.exact_dedup import drop_exact_duplicates
-from lectern.llm.jobs import END_OF_DOCUMENT, PACKING_VOCABULARY, training_labels
-from lectern.llm.packing import pack_documents
+from lectern.llm.jobs import training_labels, training_pieces
 from lectern.llm.quality import drop_low_quality, fit_quality_model
 from lectern.llm.simhash import drop_near_duplicates
-from lectern.llm.tokens import vocabulary_path
 from lectern.sources.scratch import discard, materialize
 
 
@@ -41,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and place their pieces in sequences."""
-    return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
+    return training_pieces(docs)
 
 
 STAGES = [
