@@ -6,10 +6,14 @@ Collections may also come as JSON, in lines or arrays. The output folder of a jo
 folder too, and supplies the version in force of each collection that was stored there.
 
 Where deliveries and collections are kept apart, ``data_dir`` may name several folders separated by
-commas; the first that holds a table supplies it.
+commas; the first that holds a table supplies it. An entry such as
+``video_stats=OUT/video_records`` supplies one table from a table of another name.
 """
 
 import codecs
+import dataclasses
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +30,12 @@ class InputError(ValueError):
 
 def locate_input(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, FileFormat]:
     """The path of a table and the format in which it lies there."""
-    for folder in data_dir.split(","):
-        store = Store(spark, folder)
-        if path := store.current_path(table):
-            return path, JSON_LINES if store.manifest(table).get("format") == "json" else PARQUET
+    for folder, name in _places(data_dir, table.name):
+        store, stored = Store(spark, folder), dataclasses.replace(table, name=name)
+        if path := store.current_path(stored):
+            return path, JSON_LINES if store.manifest(stored).get("format") == "json" else PARQUET
         for file_format in dict.fromkeys((table.format, PARQUET, JSON_LINES)):
-            path = f"{folder}/{table.name}.{file_format.source}"
+            path = f"{folder}/{name}.{file_format.source}"
             if folders.exists(spark, path):
                 if file_format.source == "json":
                     return path, JSON_ARRAYS if _holds_arrays(spark, path) else JSON_LINES
@@ -75,5 +79,14 @@ def input_edition(spark: SparkSession, data_dir: str, table: Table) -> str:
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def _places(data_dir: str, name: str) -> Iterator[tuple[str, str]]:
+    """The folders in which to look for a table, each with the name that it would have there."""
+    for entry in data_dir.split(","):
+        if not (substitute := re.fullmatch(r"(\w+)=(.*)/(\w+)", entry)):
+            yield entry, name
+        elif substitute[1] == name:
+            yield substitute[2], substitute[3]
+
+
 def _holds_arrays(spark: SparkSession, path: str) -> bool:
     return folders.opening_bytes(spark, path).lstrip(codecs.BOM_UTF8).lstrip().startswith(b"[")

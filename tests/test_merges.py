@@ -59,7 +59,7 @@ def test_other_jobs_see_merged_talks_but_not_those_without_their_own_slug(spark,
     assert rows_of(chosen) == [("new", "old"), ("old", "new")]
 
 
-@pytest.mark.parametrize("source", ["merged", "lines", "array"])
+@pytest.mark.parametrize("source", ["merged", "collected", "lines", "array"])
 def test_talks_get_statistics_that_were_merged_or_came_as_json(spark, tmp_path, source):
     video = {"id": "v", "snippet": None, "statistics": {"viewCount": "2"}}
     data_dir = write_tables(
@@ -69,12 +69,16 @@ def test_talks_get_statistics_that_were_merged_or_came_as_json(spark, tmp_path,
         video_stats=[{"id": "v", "statistics": {"viewCount": "1"}}],
         stats_responses=[{"response_id": 1, "fetched_at": START, "items": [video]}],
     )
+    newer = str(tmp_path)
     if source == "merged":
-        jobs.refresh_video_stats(spark, data_dir, str(tmp_path))
+        jobs.refresh_video_stats(spark, data_dir, newer)
+    elif source == "collected":
+        jobs.collect_video_stats(spark, data_dir, newer)
+        newer = f"video_stats={newer}/video_records"
     else:
         text = json.dumps(video) if source == "lines" else json.dumps([video], indent=2)
         (tmp_path / "video_stats.json").write_text(text)
-    talks = jobs.attach_platform_data(spark, f"{tmp_path},{data_dir}")
+    talks = jobs.attach_platform_data(spark, f"{newer},{data_dir}")
     assert rows_of(talks.select("yt_statistics.viewCount")) == [("2",)]
 
 
