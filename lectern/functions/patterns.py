@@ -70,16 +70,16 @@ def safely_found_in(pattern: Column, *texts: Column | str) -> Column:
 
     @F.arrow_udf("boolean")
     def found(patterns: pa.Array, fields: pa.Array) -> pa.Array:
-        verdicts, failed = np.zeros((2, len(patterns)), bool)
+        outcomes, failed = np.zeros((2, len(patterns)), bool)
         coded = patterns.dictionary_encode()
         for code, expression in enumerate(coded.dictionary.to_pylist()):
             rows = np.flatnonzero(coded.indices.to_numpy() == code)
             try:
                 for values in fields.take(rows).flatten():
-                    verdicts[rows] |= search(expression, values)
+                    outcomes[rows] |= search(expression, values)
             except (TimeoutError, regex.error):
                 failed[rows] = True
-        return pa.array(verdicts, mask=failed)
+        return pa.array(outcomes, mask=failed)
 
     return found(pattern, F.struct(*texts))
 

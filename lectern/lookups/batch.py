@@ -54,9 +54,9 @@ def answer_pattern_searches(
     """
     searched, shown = _PATTERN_FIELDS[tool]
     searches = _searches(requests, tool, F.col("argument"))
-    verdicts = pattern_matches(searches, talks, searched)
-    failed = verdicts.where("found IS NULL").select("term").distinct()
-    matches = skew_join(verdicts.where("found").drop("found"), failed, "term", "left_anti")
+    outcomes = pattern_matches(searches, talks, searched)
+    failed = outcomes.where("found IS NULL").select("term").distinct()
+    matches = skew_join(outcomes.where("found").drop("found"), failed, "term", "left_anti")
 
     asked = log.calls_to(requests, tool).select("request_id", F.col("argument").alias("term"))
     invalid = asked.where(~is_valid_pattern(F.col("term")))
@@ -102,8 +102,8 @@ def pattern_matches(searches: DataFrame, talks: DataFrame, fields: Sequence[str]
             first_talks = talks.select(searched.columns).orderBy("slug").limit(size)
         anywhere = _with_every_pattern(first_talks, literals.where(F.col("needle") == ""))
         pairs = skew_join(tried, searched, "slug").unionByName(anywhere)
-        verdicts = materialize(_verdicts(pairs, fields, any_risky))
-        totals = verdicts.groupBy("term").agg(F.count("found"), F.count_if("found"))
+        outcomes = materialize(_outcomes(pairs, fields, any_risky))
+        totals = outcomes.groupBy("term").agg(F.count("found"), F.count_if("found"))
         totals = totals.toDF("term", "tried", "matches").where(F.col("tried") == F.lit(size))
         literals, still_open = materialize_and_measure(
             literals.join(totals, "term").where("matches < limit").select(literals.columns),
@@ -111,10 +111,10 @@ def pattern_matches(searches: DataFrame, talks: DataFrame, fields: Sequence[str]
         )
         if not still_open:
             break
-        settled.append(skew_join(verdicts, literals, "term", "left_anti"))
+        settled.append(skew_join(outcomes, literals, "term", "left_anti"))
         likely = skew_join(candidates, literals, "term", "left_semi")
     discard(candidates)
-    return reduce(DataFrame.unionByName, settled, verdicts).where("found IS NOT FALSE")
+    return reduce(DataFrame.unionByName, settled, outcomes).where("found IS NOT FALSE")
 
 
 def batch_search_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def batch_get_talk(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_talk_requests(*read_inputs(spark, data_dir, LOOKUP_REQUESTS, TALKS))
 
 
-def _verdicts(pairs: DataFrame, fields: Sequence[str], any_risky: bool) -> DataFrame:
+def _outcomes(pairs: DataFrame, fields: Sequence[str], any_risky: bool) -> DataFrame:
     def judged(rows: DataFrame, matcher: Callable[..., Column]) -> DataFrame:
         return rows.select("term", "slug", matcher(F.col("term"), *fields).alias("found"))
 

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
-from lectern.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from lectern.sources.scratch import (
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 
 PLAIN_PASSES = 8
 SPARE_SHORTCUTS = 1_000_000
@@ -35,13 +40,14 @@ def nearest_origins(
         frontier = levels[-1].where(F.col("hops") == depth).withColumnRenamed("node", "source")
         reached = reduce(DataFrame.unionByName, levels)
         if passes >= PLAIN_PASSES:
-            reached = materialize(reached)
+            superseded, reached = [paths, *levels], materialize(reached)
             levels = [reached]
             known = reached.select(F.col("node").alias("target"))
             paths = skew_join(paths, known, "target", "left_anti")
             if _shortcut_count(paths, stride) <= edge_count + spare_shortcuts:
                 paths, stride = _with_shortcuts(paths, stride), 2 * stride
             paths = materialize(paths)
+            discard(*superseded)
 
         nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "origin"))
         level, deepest = materialize_and_measure(

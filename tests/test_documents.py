@@ -40,6 +40,22 @@ def test_names_as_substrings_as_whole_words_and_in_pages(spark, tmp_path):
     assert rows_of(pages) == [(0, ["t1", "t2"]), (1, ["t3"])]
 
 
+def test_enriched_pages_joined_in_order_are_the_whole_document(spark, tmp_path):
+    talks = talks_with("speakers", ["Zuvo"] * 120)
+    data_dir = write_tables(
+        tmp_path,
+        talks=talks,
+        talk_list=[{"id": talk["_id"], "slug": talk["slug"]} for talk in talks],
+        speaker_names=talks[:1],
+        video_matches=[{"_id": video, "slug": "t7", "yt_id": video} for video in "uv"],
+        video_stats=[{"id": "v", "statistics": {"viewCount": "3"}}],
+    )
+    output_dir = str(tmp_path / "out")
+    ((_, whole),) = rows_of(jobs.speaker_full_documents(spark, data_dir, output_dir))
+    pages = [page for *_, page in rows_of(jobs.speaker_full_pages(spark, data_dir, output_dir))]
+    assert list(map(len, pages)) == [50, 51, 20] and sum(pages, []) == whole
+
+
 def test_the_catalogue_from_delivered_csv_files(spark, odd_dir, tmp_path):
     for table in DELIVERED_FILES:
         table.format.write(read_input(spark, odd_dir, table), f"{tmp_path}/{table.name}.csv")
