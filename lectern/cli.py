@@ -12,26 +12,28 @@ from lectern.session import LOCAL_SETTINGS, STREAMING_SETTINGS, build_session
 from lectern.sources.inputs import InputError
 from lectern.streaming.runner import StreamOptions
 
+CATALOGUE_JOBS = tuple(getattr(jobs, name) for name in jobs.__all__)
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="lectern", description="Run a job on a talk catalogue.")
+
+def build_parser(offered: Sequence[Callable] = CATALOGUE_JOBS) -> argparse.ArgumentParser:
+    """The parser for the offered jobs."""
+    parser = argparse.ArgumentParser(prog="lectern", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
-        purpose = inspect.getdoc(job)
+    for job in offered:
+        name, purpose = job.__name__, inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--local", action="store_true", help="run on this machine")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+        command.set_defaults(function=job)
         _add_options(command, job)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that the parsed arguments name, and return its result."""
-    job = getattr(jobs, arguments.command)
+    job = arguments.function
     result = job(spark, arguments.data_dir, **_values(arguments, job))
     if arguments.save_to:
         result.write.parquet(arguments.save_to)
@@ -39,9 +41,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Sequence[Callable] = CATALOGUE_JOBS) -> None:
     """Start a session, run one job and print the start of its result."""
-    parser = build_parser()
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lectern").setLevel(logging.INFO)
