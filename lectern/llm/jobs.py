@@ -128,3 +128,16 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of the texts equal to it, white space aside, stays."""
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+CORPUS_JOBS = (
+    documents_without_repeated_passages,
+    documents_without_repeated_lines,
+    contamination_report,
+    quality_report,
+    documents_with_surrogates,
+    archive_pages,
+    near_duplicate_report,
+    packing_manifest,
+    exact_duplicate_report,
+)

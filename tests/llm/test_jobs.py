@@ -3,10 +3,12 @@
 import duckdb
 import pytest
 
+from lectern import cli
 from lectern.llm import jobs, plain_sql
 from lectern.llm.corpus import read_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING_NAMES, documents
+from tests.test_cluster_conditions import lose_the_executor
 
 TABLES = ["documents", "benchmark", "labels", "pages"]
 NATIVE_JOBS = [
@@ -14,14 +16,7 @@ NATIVE_JOBS = [
     jobs.documents_with_surrogates,
     jobs.exact_duplicate_report,
 ]
-DOCUMENT_JOBS = [
-    *NATIVE_JOBS,
-    jobs.documents_without_repeated_passages,
-    jobs.contamination_report,
-    jobs.quality_report,
-    jobs.near_duplicate_report,
-    jobs.packing_manifest,
-]
+DOCUMENT_JOBS = [job for job in jobs.CORPUS_JOBS if job is not jobs.archive_pages]
 STATEMENTS = {
     jobs.exact_duplicate_report: plain_sql.EXACT_DUPLICATE_REPORT,
     jobs.contamination_report: plain_sql.CONTAMINATION_REPORT,
@@ -59,14 +54,23 @@ def test_job_agrees_with_its_plain_sql(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("job", [*DOCUMENT_JOBS, jobs.archive_pages])
+@pytest.mark.parametrize("job", jobs.CORPUS_JOBS)
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
 @pytest.mark.parametrize("job", DOCUMENT_JOBS)
-def test_odd_rows_and_clashing_columns_give_a_row_each(spark, clashing_corpus, job):
-    assert [row[0] for row in rows_of(job(spark, clashing_corpus))] == [None, 1, 2, 3, 3]
+def test_odd_rows_give_a_row_each_and_the_same_after_a_loss(spark, clashing_corpus, job):
+    result = job(spark, clashing_corpus)
+    rows = rows_of(result)
+    assert [row[0] for row in rows] == [None, 1, 2, 3, 3]
+    lose_the_executor(spark)
+    assert rows_of(result) == rows
+
+
+def test_the_command_line_offers_the_jobs(spark, clashing_corpus):
+    parser = cli.build_parser(jobs.CORPUS_JOBS)
+    assert cli.run(spark, parser.parse_args(["packing_manifest", clashing_corpus])).count() == 5
 
 
 @pytest.mark.parametrize("job", NATIVE_JOBS)
