@@ -49,7 +49,8 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
     deleted = F.coalesce("runs", F.array().cast(_RUNS_TYPE))
     remaining = let(lines, lambda bound: _without_runs(bound, F.col("runs")))
     removed = F.aggregate(deleted, F.lit(0), lambda n, run: n + run.last_line - run.first_line + 1)
-    return skew_join(keyed, runs, "key", "left").select(
+    # The runs grow with the corpus and are never broadcast; hashing them spares sorting the texts.
+    return skew_join(keyed, runs.hint("shuffle_hash"), "key", "left").select(
         "doc_id",
         F.when(F.col("runs").isNull(), F.col("text")).otherwise(remaining).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
