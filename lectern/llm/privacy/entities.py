@@ -93,6 +93,12 @@ _NEXT_NAME = rf"(?: (?:\p{{Lu}}\. )?(?!{_TITLE}\b){_NAME_WORD})"
 _PERSON = rf"(?=[\p{{Lu}}\p{{Lo}}])(?:{_TITLE}\.?{_NEXT_NAME}|{_GIVEN_NAME}){_NEXT_NAME}{{0,2}}"
 _STRUCTURED = "|".join(f"{kind.lead}(?:{kind.body})" for kind in KINDS)
 _OPENING, _CLOSING = rf"(?<![\p{{L}}\d])(?:{_STRUCTURED}", r")(?![\p{L}\d])"
+_ANY_ENTITY = f"{_OPENING}|{_PERSON}{_CLOSING}"
+
+
+def has_mentions(text: Column) -> Column:
+    """Whether a text mentions any entity; false for null."""
+    return F.coalesce(text.rlike(_ANY_ENTITY), F.lit(False))
 
 
 def mentions_in(text: Column) -> Column:
@@ -110,8 +116,7 @@ def mentions_in(text: Column) -> Column:
         again = F.regexp_extract_all(text, pattern_with_names(names), 0)
         return F.when(people == "", found).otherwise(again)
 
-    first_pass = F.regexp_extract_all(text, F.lit(f"{_OPENING}|{_PERSON}{_CLOSING}"), 0)
-    return let(first_pass, with_lone_names)
+    return let(F.regexp_extract_all(text, F.lit(_ANY_ENTITY), 0), with_lone_names)
 
 
 def pattern_with_names(names: Column) -> Column:

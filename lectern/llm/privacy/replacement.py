@@ -7,6 +7,7 @@ from lectern.llm.corpus import document_key, texts_of
 from lectern.llm.privacy.entities import (
     GROUPED_KINDS,
     NAME_KINDS,
+    has_mentions,
     identity,
     mentions_in,
     parsed,
@@ -32,7 +33,8 @@ def replace_with_surrogates(documents: DataFrame, key: str | None = None) -> Dat
     in order. Texts without mentions, null and empty ones too, stay as they are. Rows with null or
     repeated ids are treated like any other, other columns are ignored, and no rows give no rows.
     """
-    keyed = texts_of(documents).withColumn("key", document_key())
+    texts, affected = texts_of(documents), has_mentions(F.col("text"))
+    keyed = materialize(texts.where(affected).withColumn("key", document_key()))
     body = F.substr("mention", F.length("lead") + 1)
     mentions, digest = materialize_and_measure(
         keyed.select("key", F.posexplode(mentions_in(F.col("text"))).alias("number", "mention"))
@@ -54,7 +56,9 @@ def replace_with_surrogates(documents: DataFrame, key: str | None = None) -> Dat
     between = F.split("text", pattern_with_names(F.array_compact("found.name")))
     replaced = _alternate(between, F.col("found.written"))
     kinds = F.coalesce("found.kind", F.array().cast("array<string>"))
-    return skew_join(keyed, replacements, "key", "left").select(
+    # Only the texts with mentions are shuffled; the others are read once more where they lie.
+    joined = skew_join(keyed, replacements, "key", "left")
+    return joined.unionByName(texts.where(~affected), allowMissingColumns=True).select(
         "doc_id",
         F.when(F.col("found").isNull(), F.col("text")).otherwise(replaced).alias("text"),
         F.size(kinds).cast("long").alias("n_replaced"),
