@@ -82,11 +82,14 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The compact windows whose signature occurs more than once in the corpus.
 
     Of the windows that share a signature within a block, one goes on to meet those of the other
-    blocks. The rest are known to be repeated, and are salted away from that meeting.
+    blocks. The rest are known to be repeated, and are salted away from that meeting. Those of a
+    repeated row merge on the way, so a document keeps two of each at most.
     """
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for rows in text_blocks(batches):
+            _, different = np.unique(rows["key"].field("version"), return_index=True)
+            block = rows.take(np.sort(different))
             row, signature, place = _signed_windows(Words(block["text"], ALPHANUMERIC), similarity)
             order = np.argsort(signature)
             leads, alone = np.empty((2, len(order)), bool)
@@ -105,6 +108,7 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .select("signature", "place", salt.alias("salt"), "alone", "key")
         .withColumn("met", F.count("*").over(Window.partitionBy("signature", "salt")))
         .where("met > 1 OR NOT alone")
+        .dropDuplicates(["signature", "salt", "key", "place"])
         .select("key", "signature", "place")
     )
 
@@ -143,10 +147,8 @@ def _interval_join(windows: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in slices(sizes, _WINDOWS_PER_BLOCK):
                 yield _stretches_of(batch[rows], owners(sizes[rows]), similarity)
 
-    # Copies of a row have equal windows, which merge before any are gathered.
-    columns = ["signature", "place", "source", "shift"]
-    distinct = windows.select("key", *columns).distinct()
-    gathered = distinct.groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("windows"))
+    window = F.struct("signature", "place", "source", "shift")
+    gathered = windows.groupBy("key").agg(F.collect_list(window).alias("windows"))
     stretches = gathered.mapInArrow(
         join,
         f"key {KEY_TYPE}, source {KEY_TYPE}, shift long, signature long, center long, "
