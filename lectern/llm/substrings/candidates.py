@@ -82,19 +82,23 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The compact windows whose signature occurs more than once in the corpus.
 
     Of the windows that share a signature within a block, one goes on to meet those of the other
-    blocks. The rest are known to be repeated, and are salted away from that meeting. Those of a
-    repeated row merge on the way, so a document keeps two of each at most.
+    blocks, and of a frequent signature only one for the whole task. The rest are known to be
+    repeated, and are salted away from that meeting. Those of a repeated row merge on the way, so a
+    document keeps two of each at most.
     """
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.empty(0, np.int64)
         for rows in text_blocks(batches):
             _, different = np.unique(rows["key"].field("version"), return_index=True)
             block = rows.take(np.sort(different))
             row, signature, place = _signed_windows(Words(block["text"], ALPHANUMERIC), similarity)
             order = np.argsort(signature)
             leads, alone = np.empty((2, len(order)), bool)
-            leads[order] = opens = run_starts(signature[order])
-            alone[order] = opens & np.roll(opens, -1)
+            opens = run_starts(signature[order])
+            leads[order] = opens & ~np.isin(signature[order], frequent)
+            alone[order] = leads[order] & np.roll(opens, -1)
+            frequent = signature[~alone]
             yield pa.record_batch(
                 [block["key"].take(row), signature, place, leads, alone],
                 names=["key", "signature", "place", "leads", "alone"],
