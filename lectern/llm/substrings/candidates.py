@@ -108,6 +108,8 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     salt = F.when(F.col("leads"), 0).otherwise(F.hash("key"))
     return (
         texts.select("key", "text")
+        # A task that is run again must salt the same windows, in whatever order its rows arrive.
+        .sortWithinPartitions("key.rank", "key.version")
         .mapInArrow(windows_of, schema)
         .select("signature", "place", salt.alias("salt"), "alone", "key")
         .withColumn("met", F.count("*").over(Window.partitionBy("signature", "salt")))
