@@ -47,9 +47,10 @@ class Kind:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|\d\d?)"
 _HEX = r"(?:\p{XDigit}{1,4}+:)"
+_MAILBOX = r"(?:[\p{LC}\d][\p{LC}\d._%+-]{0,63}+|\p{Lo}{1,64}+)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?+ {0,3}+"
 KINDS = [
-    Kind("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,10}\p{L}{2,24}"),
+    Kind("email", _MAILBOX + r"@(?:[\p{L}\d-]{1,63}+\.){1,10}\p{LC}{2,24}"),
     Kind(
         "secret",
         r"[^\s\"',;]{5,4095}[\p{L}\d]",
@@ -92,7 +93,9 @@ _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,40}+(?:-\p{Lu}[\p{L}\p{M}]{
 _NEXT_NAME = rf"(?: (?:\p{{Lu}}\. )?(?!{_TITLE}\b){_NAME_WORD})"
 _PERSON = rf"(?=[\p{{Lu}}\p{{Lo}}])(?:{_TITLE}\.?{_NEXT_NAME}|{_GIVEN_NAME}){_NEXT_NAME}{{0,2}}"
 _STRUCTURED = "|".join(f"{kind.lead}(?:{kind.body})" for kind in KINDS)
-_OPENING, _CLOSING = rf"(?<![\p{{L}}\d])(?:{_STRUCTURED}", r")(?![\p{L}\d])"
+# What continues a word. Scripts that are written without spaces may adjoin a mention.
+_WORD_PART = r"[\p{LC}\dء-ي]"
+_OPENING, _CLOSING = f"(?<!{_WORD_PART})(?:{_STRUCTURED}", f")(?!{_WORD_PART})"
 _ANY_ENTITY = f"{_OPENING}|{_PERSON}{_CLOSING}"
 
 

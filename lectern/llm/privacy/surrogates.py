@@ -137,10 +137,15 @@ def _redrawn(pattern: Column, seed: Column) -> Column:
 
 
 def _pronounceable(name: Column, growth: int, seed: Column) -> Column:
-    """Consonants and vowels in turn, about as many as the name has and in its script."""
+    """Consonants and vowels in turn, in the name's script and around its hyphens and marks."""
+
+    def letter(place: Column) -> Column:
+        original = F.substr(name, place, F.lit(1))
+        drawn = _drawn(_alphabet(name, place % 2 == 0), seed, place)
+        return F.when(original.isin("-", "'", "’"), original).otherwise(drawn)
+
     places = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(5)) + growth)
-    letters = F.transform(places, lambda at: _drawn(_alphabet(name, at % 2 == 0), seed, at))
-    return F.array_join(letters, "")
+    return F.array_join(F.transform(places, letter), "")
 
 
 def _ipv4(address: Column, seed: Column) -> Column:
