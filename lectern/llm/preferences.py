@@ -7,17 +7,18 @@ assistant's words count. Turns are aligned as narrow rows, and no task holds a w
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lectern.llm.arrays import list_array, offsets_of, slices
+from lectern.llm.arrays import interleave, list_array, offsets_of, slices
 from lectern.llm.corpus import pick, text_or_empty
-from lectern.llm.tokens import encode_each, made_once_per_worker, share_vocabulary
+from lectern.llm.tokens import fastest_encoder, made_once_per_worker, share_vocabulary
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import ordered_scan
 from lectern.sources.scratch import materialize
@@ -25,7 +26,7 @@ from lectern.sources.scratch import materialize
 TURNS_PER_ROW = 512
 SIDES = ("chosen", "rejected")
 _SECTIONS = ("prompt", *SIDES)
-_BLOCK_BYTES = 256 << 10
+_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -112,19 +113,13 @@ def _encoded(parts: DataFrame, vocabulary_file: str, template: ChatTemplate) ->
     vocabulary = share_vocabulary(parts.sparkSession, vocabulary_file)
     shown = [*parts.drop("turns").columns, *_SECTIONS]
 
-    def with_markers(tokenizer: Tokenizer) -> Tokenizer:
-        tokenizer.add_special_tokens([template.opening, template.closing])
-        tokenizer.encode_special_tokens = True
-        return tokenizer
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokenizer = made_once_per_worker(vocabulary, with_markers)
+            encoder = made_once_per_worker(vocabulary, partial(_TurnEncoder, template))
             for rows in slices(batch["bytes"].to_numpy(), _BLOCK_BYTES):
                 encoded = batch[rows].select(shown)
                 for section in _SECTIONS:
-                    spoken = batch[rows][f"turns_of_{section}"]
-                    ids, mask = _ids_and_mask(spoken, tokenizer, template)
+                    ids, mask = encoder.ids_and_mask(batch[rows][f"turns_of_{section}"])
                     encoded = encoded.append_column(f"{section}_ids", ids)
                     if section in SIDES:
                         encoded = encoded.append_column(f"{section}_mask", mask)
@@ -154,23 +149,31 @@ def _encoded(parts: DataFrame, vocabulary_file: str, template: ChatTemplate) ->
     )
 
 
-def _ids_and_mask(
-    conversations: pa.ListArray, tokenizer: Tokenizer, template: ChatTemplate
-) -> tuple[pa.ListArray, pa.ListArray]:
-    """Encode lists of turns piece by piece, so that no token straddles the edge of the mask."""
-    turns = conversations.flatten()
-    roles, texts = (turns.field(name).to_pylist() for name in ("role", "text"))
-    opening, closing = map(tokenizer.token_to_id, (template.opening, template.closing))
-    headers = {role: [opening, *encode_each(tokenizer, [f"{role}\n"])[0]] for role in set(roles)}
-    (line_feed,) = encode_each(tokenizer, ["\n"])
-    pieces = [
-        piece
-        for role, body in zip(roles, encode_each(tokenizer, texts))
-        for piece in (headers[role], [*body, closing], line_feed)
-    ]
-    sizes = np.fromiter(map(len, pieces), np.int64)
-    trained = np.zeros(len(pieces), np.int8)
-    trained[1::3] = [role == template.trained_role for role in roles]
-    totals = np.diff(offsets_of(sizes)[3 * offsets_of(conversations.value_lengths().to_numpy())])
-    ids = np.fromiter(chain.from_iterable(pieces), np.int32)
-    return list_array(totals, ids), list_array(totals, trained.repeat(sizes))
+class _TurnEncoder:
+    """Encodes header, text and end of each turn apart, so that no token straddles the mask."""
+
+    def __init__(self, template: ChatTemplate, tokenizer: Tokenizer):
+        markers = [template.opening, template.closing]
+        tokenizer.add_special_tokens(markers)
+        tokenizer.encode_special_tokens = True
+        self._markers = [tokenizer.token_to_id(marker) for marker in markers]
+        self._trained_role = template.trained_role
+        self._encoder = fastest_encoder(tokenizer)
+
+    def ids_and_mask(self, conversations: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """The token ids and the loss mask of each list of turns."""
+        turns = conversations.flatten()
+        headers = pc.binary_join_element_wise(turns.field("role"), "\n", "")
+        pieces = pa.concat_arrays([headers, turns.field("text"), pa.repeat("\n", len(turns))])
+        in_turn = np.arange(len(pieces)).reshape(3, -1).T.ravel()
+        ids, sizes = self._encoder.encode(pieces.take(in_turn))
+
+        starts = offsets_of(sizes)[:-1]
+        marked = interleave(starts[::3], starts[2::3])
+        ids = np.insert(ids, marked, np.tile(self._markers, len(turns))).astype(np.int32)
+        sizes += np.tile([1, 1, 0], len(turns))
+        trained = np.zeros(len(pieces), np.int8)
+        trained[1::3] = pc.equal(turns.field("role"), self._trained_role)
+        firsts = 3 * offsets_of(conversations.value_lengths().to_numpy())
+        totals = np.diff(offsets_of(sizes)[firsts])
+        return list_array(totals, ids), list_array(totals, trained.repeat(sizes))

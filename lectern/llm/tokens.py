@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -12,15 +13,20 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from lectern.llm.arrays import offsets_of, ranges
+from lectern.llm.arrays import binary_array, offsets_of, ranges
 from lectern.llm.words import AS_WRITTEN, Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A worker forgets the words it has encoded once they take more than this, ids included.
 REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
-# Has each kind of white space in each position, to see whether a tokenizer takes notice of any.
-_SPACING_PROBE = " A reef's  tide,\t12\nkelp .\r\n\x0bAnd\x0cso ? ! on "
+# Stands between words that are encoded together. No word has white space after a visible character.
+_WORD_END = "|\n|"
+# Has each kind of white space in each position, to see where a tokenizer lets a text be cut.
+_SPACING_PROBE = " A reef's  tide,\t12 é.\nkelp .\r\n\x0bAnd\x0cso ? ! on the\n\n way "
+
+# Gives the words of some texts, and the number of each text's first word.
+_Cut = Callable[[pa.Array], tuple[pa.BinaryArray, np.ndarray]]
 
 
 def vocabulary_path(name: str) -> str:
@@ -52,14 +58,12 @@ def made_once_per_worker(vocabulary: Broadcast, make: Callable[[Tokenizer], Any]
 
 def fastest_encoder(tokenizer: Tokenizer) -> "TextEncoder | WordEncoder":
     """Encoding word by word where that gives the same ids, and text by text otherwise."""
-    whole, *words = encode_each(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-    ignores_spacing = whole == [token for word in words for token in word]
-    return WordEncoder(tokenizer) if ignores_spacing else TextEncoder(tokenizer)
-
-
-def encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    """The ids of each text, with no special tokens added."""
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    for cut in (_bare_words, _spaced_words):
+        words = cut(pa.array([_SPACING_PROBE]))[0].cast(pa.string()).to_pylist()
+        whole, *parts = _encode_each(tokenizer, [_SPACING_PROBE, *words])
+        if whole == [token for part in parts for token in part]:
+            return WordEncoder(tokenizer, cut)
+    return TextEncoder(tokenizer)
 
 
 class TextEncoder:
@@ -70,31 +74,31 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
-        encoded = encode_each(self._tokenizer, texts.fill_null("").to_pylist())
-        ids = np.concatenate([np.array(one, "<u4") for one in encoded])
+        encoded = _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         return ids, np.fromiter(map(len, encoded), np.int64)
 
 
 class WordEncoder:
-    """Encodes each different word once, for tokenizers that drop white space."""
+    """Encodes each different word once, for tokenizers none of whose tokens spans two."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer = tokenizer
-        self._word_end = tokenizer.token_to_id("\n")
+    def __init__(self, tokenizer: Tokenizer, cut: _Cut):
+        tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
+        self._tokenizer, self._cut = tokenizer, cut
+        self._word_end = tokenizer.token_to_id(_WORD_END)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has."""
         if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > REMEMBERED_BYTES:
             self._forget()
-        words = Words(texts, AS_WRITTEN)
-        coded = words.strings().dictionary_encode()
+        words, firsts = self._cut(texts)
+        coded = words.dictionary_encode()
         entries = self._look_up(coded.dictionary)
         codes = coded.indices.to_numpy()
         starts = self._offsets[entries]
         sizes = (self._offsets[entries + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], sizes)], np.diff(offsets_of(sizes)[words.offsets])
+        return self._ids[ranges(starts[codes], sizes)], np.diff(offsets_of(sizes)[firsts])
 
     def _look_up(self, words: pa.BinaryArray) -> np.ndarray:
         """The entries of different words, after adding those that have none."""
@@ -111,8 +115,8 @@ class WordEncoder:
         spelled = words.cast(pa.string()).to_pylist()
         encoded = [np.empty(0, "<u4")]
         for start in range(0, len(spelled), _WORDS_PER_CALL):
-            lines = "\n".join(spelled[start : start + _WORDS_PER_CALL]) + "\n"
-            encoded.append(np.array(encode_each(self._tokenizer, [lines])[0], "<u4"))
+            joined = _WORD_END.join(spelled[start : start + _WORDS_PER_CALL]) + _WORD_END
+            encoded.append(np.array(_encode_each(self._tokenizer, [joined])[0], "<u4"))
         ids = np.concatenate(encoded)
         ends = np.flatnonzero(ids == self._word_end)
         self._offsets = np.append(self._offsets, len(self._ids) + ends - np.arange(len(ends)))
@@ -123,3 +127,28 @@ class WordEncoder:
         self._known = pa.array([], pa.binary())
         self._ids = np.empty(0, "<u4")
         self._offsets = np.zeros(1, np.int64)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _bare_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    words = Words(texts, AS_WRITTEN)
+    return words.strings(), words.offsets
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Words with the white space before them. None ends in what may be a space beyond ASCII."""
+    words = Words(texts, AS_WRITTEN)
+    data = np.frombuffer(words.original, np.uint8, words.text_starts[-1])
+    last, second_last = data[words.stops - 1], data[words.stops - 2]
+    is_plain = (last < 0x80) | (second_last > 0xC2) & (second_last < 0xE0)
+    # Positions are counted without the space that stands before each text.
+    skipped = np.arange(1, len(texts) + 2)
+    text_starts = words.text_starts - skipped
+    is_cut = np.zeros(text_starts[-1] + 1, bool)
+    is_cut[text_starts] = is_cut[(words.stops - skipped[:-1].repeat(words.counts))[is_plain]] = True
+    cuts = np.flatnonzero(is_cut)
+    spaced = binary_array(np.diff(cuts), np.delete(data, words.text_starts - 1))
+    return spaced, np.searchsorted(cuts, text_starts)

@@ -37,12 +37,13 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 @pytest.mark.parametrize("remembered", [0, tokens.REMEMBERED_BYTES])
-def test_encoding_word_by_word_changes_no_id(monkeypatch, remembered):
+@pytest.mark.parametrize("vocabulary", [WORDS, BYTES])
+def test_encoding_word_by_word_changes_no_id(monkeypatch, vocabulary, remembered):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", remembered)
     draw = random.Random(2)
     parts = [*"abJIstΣİ😀漢12'.,!|<>    \n\t\0\x1c\x85\xa0\u0301\u030c\u0307", "<|endoftext|>"]
-    parts += ["<|ENDOFTEXT|>", "'re", "'LL"]
-    encoder, plain = fastest_encoder(tokenizer(WORDS)), TextEncoder(tokenizer(WORDS))
+    parts += ["<|ENDOFTEXT|>", "'re", "'LL", "|\n|", "|\n", "é", "à", "\u2003", "\u3000"]
+    encoder, plain = fastest_encoder(tokenizer(vocabulary)), TextEncoder(tokenizer(vocabulary))
     assert isinstance(encoder, WordEncoder)
     for _ in range(4):
         texts = pa.array([None, *("".join(draw.choices(parts, k=n % 40)) for n in range(2000))])
