@@ -40,7 +40,8 @@ def near_duplicate_groups(
     That is the smallest ``doc_id`` reachable in steps of at most ``max_distance`` bits, and null
     only in a group without any id. Repeated rows get equal results.
     """
-    return _with_leaders(documents, shingle_words, max_distance).select(
+    members = _in_components(documents, shingle_words, max_distance)
+    return skew_join(members, _leaders(members), "component").select(
         id_of_rank(F.col("key.rank")).alias("doc_id"),
         _hexadecimal("fingerprint").alias("fingerprint"),
         id_of_rank(F.col("leader.rank")).alias("component_id"),
@@ -51,9 +52,11 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest ``doc_id``."""
-    followers = _with_leaders(documents, shingle_words, max_distance).where("key <> leader")
-    rows = first_per_group(set_aside(documents).withColumn("key", document_key()), ["key"], ["key"])
-    return put_back(rows.join(followers.select("key").distinct(), "key", "left_anti"), documents)
+    leaders = _leaders(_in_components(documents, shingle_words, max_distance)).select("leader.*")
+    keyed = set_aside(documents).withColumn("key", document_key()).select("text", "others", "key.*")
+    # Only an inner join on plain columns reuses the shuffle that has merged the repeated rows.
+    rows = first_per_group(keyed, leaders.columns, leaders.columns)
+    return put_back(rows.join(leaders, leaders.columns), documents)
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -77,8 +80,8 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * set_bits > counts[:, None], bitorder="little").view("<i8")
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The ``key`` and ``fingerprint`` of each row, with the least key in its group."""
+def _in_components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The ``key`` and ``fingerprint`` of each row, with a number for its ``component``."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("Need shingle_words >= 1 and max_distance >= 0")
 
@@ -99,8 +102,11 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
         )
     )
     discard(rows)
-    leaders = labelled.groupBy("component").agg(F.min("key").alias("leader"))
-    return skew_join(labelled, leaders, "component")
+    return labelled
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.min("key").alias("leader"))
 
 
 def _hexadecimal(number: str) -> Column:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pyarrow as pa
@@ -80,6 +81,11 @@ def test_groups_of_edited_texts(spark):
     assert rows_of(drop_near_duplicates(frame)) == sorted(leaders)
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_on_a_cluster, sample_dir, capsys):
+    drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "A  b"), (None, "c"), (None, "c"), (1, "d " * 200_000)]
     assert rows_of(drop_near_duplicates(documents(spark, rows))) == [rows[3], rows[0], rows[5]]
