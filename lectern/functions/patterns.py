@@ -1,5 +1,7 @@
 """Search patterns: regular expressions that are matched while ignoring case in all of Unicode."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,8 @@ IGNORE_CASE = "(?iu)"
 # several repeats or very many choices. Patterns that may have any of these are kept away from it.
 RISKY = r"\)\s*[*+{]|[*+{][^*+{]*[*+{]|(?:[?|][^?|]*){10}|\(\?[a-zA-Z]*x"
 SECONDS_PER_TEXT = 2.0
+# The backtracking matcher unrolls counted repeats in memory, so their product is limited too.
+UNROLLED_REPEATS = 100_000
 
 # Quotes, and the flags for comments and canonical equivalence, change how later text is read.
 _CHANGES_READING = r"\(\?[a-zA-Z]*[xc]|\\Q"
@@ -60,6 +64,8 @@ def safely_found_in(pattern: Column, *texts: Column | str) -> Column:
             found = pc.match_substring_regex(values, expression, ignore_case=True)
             return np.asarray(found.fill_null(False))
         except pa.ArrowInvalid:
+            if math.prod(map(int, regex.findall(r"\{0*([1-9]\d*)", expression))) > UNROLLED_REPEATS:
+                raise
             compiled = regex.compile(expression, regex.IGNORECASE)
             return np.array(
                 [
@@ -77,7 +83,7 @@ def safely_found_in(pattern: Column, *texts: Column | str) -> Column:
             try:
                 for values in fields.take(rows).flatten():
                     outcomes[rows] |= search(expression, values)
-            except (TimeoutError, regex.error):
+            except (TimeoutError, RecursionError, ValueError, regex.error):
                 failed[rows] = True
         return pa.array(outcomes, mask=failed)
 

@@ -65,13 +65,14 @@ def test_no_pattern_brings_down_the_other_searches(spark, tmp_path, monkeypatch)
         {"_id": "2", "slug": "trap", "title": "a" * 5000 + "!"},
     ]
     asked = [r"the(.|\n)*of", "(a+)+$", r"(?<=the)(a\n)*o", r"^(a|aa)+\1$", "a!"]
+    asked += ["((a{999}){999}){999}"]
     data_dir = write_tables(
         tmp_path, talks=talks, lookup_requests=searches("search_by_keyword", asked)
     )
     store = Store(spark, str(tmp_path / "out"))
     answers = jobs.batch_search_by_keyword(spark, data_dir, store.root)
     assert rows_of(answers.select("request_id", "slug")) == [(0, "long"), (2, "long"), (4, "trap")]
-    assert rows_of(store.read(batch.INVALID_KEYWORD_PATTERNS)) == [(3, asked[3])]
+    assert rows_of(store.read(batch.INVALID_KEYWORD_PATTERNS)) == [(3, asked[3]), (5, asked[5])]
     assert titles(jobs.search_by_keyword(spark, data_dir, asked[0])) == ["long"]
 
 
