@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lectern.documents.talks import lists_per_talk
 from lectern.operators.ranking import last_per_group
-from lectern.sources.inputs import read_inputs
-from lectern.sources.scratch import materialize
+from lectern.sources.inputs import read_checked_inputs, read_inputs
+from lectern.sources.scratch import discard, materialize
 from lectern.sources.store import Store
 from lectern.sources.tables import (
     DETAIL_FIELDS,
@@ -91,6 +91,17 @@ def without_own_slug(talks: DataFrame) -> DataFrame:
     return talks.select("_id").join(owners, "_id", "left_anti")
 
 
+def store_merged_talks(store: Store, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Store the merged talks, withholding those without their own slug, and return them all."""
+    merged = materialize(merged_talks(stored, delivered))
+    # Once their size is known, a few withheld ids are joined without shuffling the talks.
+    withheld = materialize(without_own_slug(merged).withColumn(WITHHELD, F.lit(True)))
+    report = withheld.agg(F.count("*").alias("withheld_talks"))
+    store.replace(MERGED_TALKS, merged.join(withheld, "_id", "left"), report)
+    discard(withheld)
+    return merged
+
+
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the talks that the delivered files add to, withdraw from or change in the collection."""
     return differences(*read_inputs(spark, data_dir, TALKS, TALK_LIST, TALK_DETAILS, TALK_TAGS))
@@ -103,17 +114,13 @@ def upsert_talks(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Other jobs need unique slugs. So talks without one of their own are stored, but are withheld
     from those jobs until a delivery mends them; the manifest counts them.
     """
-    talks, talk_list, details, tags = read_inputs(
+    talks, talk_list, details, tags = read_checked_inputs(
         spark, data_dir, TALKS, TALK_LIST, TALK_DETAILS, TALK_TAGS
     )
     store = Store(spark, output_dir)
     stored = store.read_or_seed(TALKS, talks)
     store.replace(TALKS_WITHOUT_ID, talk_list.where(F.col("id").isNull()))
-    merged = materialize(merged_talks(stored, delivered_documents(talk_list, details, tags)))
-    withheld = without_own_slug(merged).withColumn(WITHHELD, F.lit(True))
-    report = withheld.agg(F.count("*").alias("withheld_talks"))
-    store.replace(MERGED_TALKS, merged.join(withheld, "_id", "left"), report)
-    return merged
+    return store_merged_talks(store, stored, delivered_documents(talk_list, details, tags))
 
 
 def _extremes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

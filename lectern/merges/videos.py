@@ -14,13 +14,13 @@ from lectern.videos.responses import RECORD_ORDER, RESPONSE_ORDER, video_records
 REFRESHED_VIDEOS = Table(VIDEO_STATS.name, record(*VIDEO, fetched_at=INSTANT, response_id=LONG))
 
 
-def merged_videos(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def merged_videos(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The stored records, with those of each fetched video replaced by its latest statistics.
 
     Records remember their response, so one that arrives late never overwrites a newer one, even in
     a later merge.
     """
-    fetched = video_records(responses).dropna(subset=["id", "statistics"])
+    fetched = records.dropna(subset=["id", "statistics"])
     edition = F.struct(*RESPONSE_ORDER)
     known = stored.groupBy("id").agg(F.max(edition).alias("stored_edition"))
     is_new = F.col("stored_edition").isNull()
@@ -35,6 +35,14 @@ def merged_videos(stored: DataFrame, responses: DataFrame) -> DataFrame:
     return updates.unionByName(kept)
 
 
+def store_merged_videos(store: Store, seed: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge fetched records into the store's videos, which start as ``seed``; return the merge."""
+    store.read_or_seed(VIDEO_STATS, seed)
+    merged = merged_videos(store.read(REFRESHED_VIDEOS), records)
+    store.replace(REFRESHED_VIDEOS, merged)
+    return merged
+
+
 def refresh_video_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,9 +52,6 @@ def refresh_video_stats(
     The result tells the ``action`` on each record, and ``fetched_at`` unless it was kept.
     """
     video_stats, responses = read_inputs(spark, data_dir, VIDEO_STATS, STATS_RESPONSES)
-    store = Store(spark, output_dir)
-    store.read_or_seed(VIDEO_STATS, video_stats)
-    merged = merged_videos(store.read(REFRESHED_VIDEOS), responses)
-    store.replace(REFRESHED_VIDEOS, merged)
+    merged = store_merged_videos(Store(spark, output_dir), video_stats, video_records(responses))
     fetched_now = F.when(F.col("action") != "kept", F.col("fetched_at"))
     return merged.withColumn("fetched_at", fetched_now).drop("response_id")

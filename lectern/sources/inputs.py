@@ -61,6 +61,18 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_input(spark, data_dir, table) for table in tables]
 
 
+def read_checked_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Like ``read_inputs``, but a table that lacks a declared column is an error."""
+    for table in tables:
+        require_columns(spark, data_dir, table)
+    return read_inputs(spark, data_dir, *tables)
+
+
+def stored_first(store: Store, data_dir: str) -> str:
+    """A ``data_dir`` in which the store's collections take the place of the like-named tables."""
+    return f"{store.root},{data_dir}"
+
+
 def require_columns(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     """The columns in the files. A missing one is an error, where Spark would just read nulls."""
     path, file_format = locate_input(spark, data_dir, table)
