@@ -40,6 +40,7 @@ from lectern.lookups.batch import (
     batch_search_by_speaker,
     batch_search_by_tag,
 )
+from lectern.lookups.redirects import slug_redirects
 from lectern.lookups.single import (
     collection_stats,
     get_talk,
@@ -54,9 +55,12 @@ from lectern.merges.choices import refresh_watch_next
 from lectern.merges.register import sync_speaker_names
 from lectern.merges.talks import catalogue_changes, upsert_talks
 from lectern.merges.videos import refresh_video_stats
+from lectern.publishing.delivery import publish_delivery
+from lectern.publishing.statistics import publish_fetched_statistics
 from lectern.quality.ingest import ingest_talk_list, typed_talks
 from lectern.quality.keys import key_profile, reference_integrity
 from lectern.quality.tags import unsearchable_tags
+from lectern.recommend.moves import next_talk_moves
 from lectern.recommend.related import related_talk_cards, watch_next_vs_related
 from lectern.recommend.tags import (
     approx_watch_next,
@@ -136,9 +140,12 @@ __all__ = [
     "match_candidates",
     "match_coverage",
     "mutual_link_groups",
+    "next_talk_moves",
     "playlist_listing",
     "playlist_resume_points",
     "predict_platform_views",
+    "publish_delivery",
+    "publish_fetched_statistics",
     "rebuild_all_collections",
     "recommend_for_clients",
     "reference_integrity",
@@ -156,6 +163,7 @@ __all__ = [
     "similar_talks",
     "site_view_counts",
     "site_vs_platform_views",
+    "slug_redirects",
     "solo_speakers",
     "speaker_career",
     "speaker_circles",

@@ -8,6 +8,7 @@ from lectern import jobs
 from tests.comparing import assert_matches_sql
 
 SCANNING_JOBS = [
+    "next_talk_moves",
     "playlist_listing",
     "speaker_career",
     "speaker_talk_pages",
