@@ -1,5 +1,6 @@
 """File formats, each set up so that what is written reads back unchanged."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -33,8 +34,8 @@ def _csv(escape: str) -> FileFormat:
             "multiLine": True,
             "enforceSchema": False,
             "mode": "FAILFAST",
-            # With a non-character as the null marker, a bare empty field is null and "" is empty.
-            "nullValue": "\uffff",
+            # With a null marker that no file can hold, a bare empty field is null and "" is empty.
+            "nullValue": uuid.uuid4().hex,
         },
         write_options={
             **dialect,

@@ -35,6 +35,13 @@ def test_csv_keeps_any_text(spark, tmp_path, dialect):
     assert rows_of(dialect.read(spark, str(tmp_path / "csv"), PAIRS.schema)) == rows_of(frame)
 
 
+@pytest.mark.parametrize("dialect", [CSV, BACKSLASH_CSV])
+def test_csv_reads_only_a_bare_empty_field_as_null(spark, tmp_path, dialect):
+    (tmp_path / "pairs.csv").write_text("key,value\n\uffff,\nnull,NULL\n", encoding="utf-8")
+    frame = dialect.read(spark, str(tmp_path / "pairs.csv"), PAIRS.schema)
+    assert rows_of(frame) == [("null", "NULL"), ("\uffff", None)]
+
+
 def test_csv_written_elsewhere(spark, tmp_path):
     (tmp_path / "pairs.csv").write_bytes(b'key,value\r\n"a ""b"", c",\r\n"", x \r\n')
     frame = CSV.read(spark, str(tmp_path / "pairs.csv"), PAIRS.schema)
