@@ -2,7 +2,8 @@
 
 The turns with which the chosen and the rejected conversation both begin are the prompt, which is
 rendered and encoded once. What follows on each side is a completion, masked so that only the
-assistant's words count. Turns are aligned as narrow rows, and no task holds a whole conversation.
+assistant's words count. A pair that fits in one row of the result is gathered by a single shuffle.
+The turns of longer pairs are aligned as narrow rows, so that no task holds all of them.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from lectern.llm.corpus import pick, text_or_empty
 from lectern.llm.tokens import fastest_encoder, made_once_per_worker, share_vocabulary
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import ordered_scan
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import discard, materialize, materialize_and_count
 
 TURNS_PER_ROW = 512
 SIDES = ("chosen", "rejected")
@@ -61,6 +62,7 @@ def format_preferences(
     null ``pair_id`` names a pair like any other. Rows on neither of the two ``SIDES`` and other
     columns are ignored. A marker inside a text is encoded as plain text. No rows give no rows.
     """
+    role = F.coalesce("role", F.lit(template.missing_role))
     spoken = (
         pick(turns, "pair_id", "side", "turn", "role", "text")
         .where(F.col("side").isin(*SIDES))
@@ -68,22 +70,76 @@ def format_preferences(
             F.struct("pair_id").alias("pair"),
             "side",
             F.struct(F.col("turn").isNull().alias("unnumbered"), "turn").alias("turn"),
-            F.coalesce("role", F.lit(template.missing_role)).alias("role"),
-            text_or_empty().alias("text"),
+            F.struct(role.alias("role"), text_or_empty().alias("text")).alias("said"),
         )
-        .withColumn("content", F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)))
     )
+    longer_side = F.greatest(*[F.count_if(F.col("side") == side) for side in SIDES])
+    sizes = spoken.groupBy("pair").agg(longer_side.alias("rows"))
+    long_pairs, count = materialize_and_count(sizes.where(F.col("rows") > turns_per_row))
+    if count:
+        short, long = (skew_join(spoken, long_pairs, "pair", how) for how in ("anti", "semi"))
+        parts = _whole(short, template).unionByName(_in_parts(long, template, turns_per_row))
+    else:
+        discard(long_pairs)
+        parts = _whole(spoken, template)
+    return _encoded(parts, vocabulary_file, template)
+
+
+def _whole(spoken: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row for each pair, with the turns of each section."""
+
+    def in_order(side: str) -> Column:
+        keyed = F.transform(
+            side, lambda one: F.struct(one.turn, _digest(one.said), one.said.alias("said"))
+        )
+        return F.sort_array(keyed)["said"]
+
+    own = {side: F.when(F.col("side") == side, F.struct("turn", "said")) for side in SIDES}
+    # The place of the first difference counts from 1, and is 0 if there is none.
+    fork = F.array_position(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
+    parted, common = F.col("fork") > 0, F.col("prompt_turns")
+    rest = {f"turns_of_{side}": F.slice(side, common + 1, F.size(side)) for side in SIDES}
+    replied = [F.array_contains(f"{name}.role", template.trained_role) for name in rest]
+    status = F.when(~parted, "identical").when(replied[0] & replied[1], "ok").otherwise("no_reply")
+    return (
+        spoken.groupBy("pair.pair_id")
+        .agg(*[F.collect_set(turn).alias(side) for side, turn in own.items()])
+        .withColumns({side: in_order(side) for side in SIDES})
+        .withColumn("fork", fork)
+        .withColumn("prompt_turns", F.when(parted, F.col("fork") - 1).otherwise(F.size(SIDES[0])))
+        .withColumns(rest)
+        .select(
+            "pair_id",
+            F.lit(0).cast("long").alias("part"),
+            status.alias("status"),
+            common,
+            F.slice(SIDES[0], 1, common).alias("turns_of_prompt"),
+            *rest,
+        )
+    )
+
+
+def _in_parts(spoken: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Like ``_whole`` for pairs of any length, with a row for every ``turns_per_row`` positions."""
+    spoken = spoken.withColumn("content", _digest(F.col("said")))
     identity = ["pair", "side", "turn", "content"]
-    trained = (F.col("role") == template.trained_role).alias("trained")
+    trained = (F.col("said.role") == template.trained_role).alias("trained")
     placed = _in_sections(spoken.select(*identity, trained).distinct())
     placed = placed.withColumn("part", F.floor(F.col("position") / turns_per_row))
-    turn = F.struct("position", "section", "role", "text")
-    parts = (
+
+    def turns_of(section: str) -> Column:
+        turn = F.when(F.col("section") == section, F.struct("position", "said"))
+        return F.sort_array(F.collect_set(turn))["said"].alias(f"turns_of_{section}")
+
+    return (
         skew_join(spoken, placed, identity)
         .groupBy("pair.pair_id", "part", "status", "prompt_turns")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .agg(*map(turns_of, _SECTIONS))
     )
-    return _encoded(parts, vocabulary_file, template)
+
+
+def _digest(said: Column) -> Column:
+    return F.unhex(F.sha2(F.concat(F.sha2(said.role, 256), said.text), 256))
 
 
 def _in_sections(outline: DataFrame) -> DataFrame:
@@ -125,23 +181,16 @@ def _encoded(parts: DataFrame, vocabulary_file: str, template: ChatTemplate) ->
                         encoded = encoded.append_column(f"{section}_mask", mask)
                 yield encoded
 
-    def turns_of(section: str) -> Column:
-        return F.filter("turns", lambda turn: turn.section == section)
-
     def rendered(section: str) -> Column:
         opening, closing = F.lit(template.opening), F.lit(f"{template.closing}\n")
         written = F.transform(
-            turns_of(section),
+            f"turns_of_{section}",
             lambda turn: F.concat(opening, turn.role, F.lit("\n"), turn.text, closing),
         )
         return F.array_join(written, "")
 
-    sections = (
-        parts.withColumns({f"turns_of_{section}": turns_of(section) for section in _SECTIONS})
-        .withColumns({section: rendered(section) for section in _SECTIONS})
-        .withColumn("bytes", sum(map(F.octet_length, _SECTIONS)))
-        .drop("turns")
-    )
+    sections = parts.withColumns({section: rendered(section) for section in _SECTIONS})
+    sections = sections.withColumn("bytes", sum(map(F.octet_length, _SECTIONS)))
     return sections.mapInArrow(
         encode,
         f"{sections.select(shown).schema.toDDL()}, prompt_ids array<int>, "

@@ -1,9 +1,12 @@
 """All conversations here are made up for the tests."""
 
+import random
+from itertools import groupby
+
 import pytest
 from tokenizers import Tokenizer
 
-from lectern.llm.preferences import format_preferences
+from lectern.llm.preferences import SIDES, format_preferences
 from lectern.llm.tokens import vocabulary_path
 from tests.llm.corpora import with_clashing_columns
 
@@ -87,5 +90,26 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark, as_on_a_cluster):
         assert [value for row in parts for value in row[column]] == list(whole[column])
 
 
+def test_odd_pairs_are_formatted_alike_whole_and_in_parts(spark, as_on_a_cluster):
+    draw = random.Random(5)
+    pools = [None, 0, 1, 2], [None, "user", "assistant"], [None, "", "a", "b"]
+
+    def turns():
+        return [tuple(map(draw.choice, pools)) for _ in range(draw.randrange(4))]
+
+    rows = []
+    for pair_id in [None, *range(200)]:
+        common = turns()
+        rows += [(pair_id, side, *turn) for side in SIDES for turn in common + turns()]
+    wholes, parts = formatted(spark, rows), formatted(spark, rows, turns_per_row=2)
+    assert {row.status for row in wholes} == {"ok", "identical", "no_reply"}
+    per_pair = [list(own) for _, own in groupby(parts, lambda row: row.pair_id)]
+    for whole, own in zip(wholes, per_pair, strict=True):
+        for column in ("pair_id", "status", "prompt_turns"):
+            assert {row[column] for row in own} == {whole[column]}
+        for column in ("prompt", *SIDES, "chosen_ids", "rejected_mask"):
+            assert [value for row in own for value in row[column]] == list(whole[column])
+
+
 def test_no_turns_give_no_examples(spark):
     assert formatted(spark, []) == []
