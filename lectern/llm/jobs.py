@@ -36,7 +36,7 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the runs of three or more lines that occurred earlier in the corpus."""
+    """Delete later copies of long or frequent lines, of runs of lines and of whole texts."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -5,10 +5,12 @@ of a run always share one at the same place (Schleimer, Wilkerson and Aiken, "Wi
 The positions of repeated fingerprints are extended backwards and forwards to every window that
 chose them. Equal extensions are joined to the earliest of them, not to each other, which keeps the
 work linear and loses no match. Later ones are chained into runs and deleted.
+
+Winnowing cannot see a repeat that is shorter than its window, so each such group of lines is a
+fingerprint of its own. Its later copies go if they are long, frequent or all that a text has.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,26 @@ from lectern.operators.joins import skew_join
 from lectern.sources.scratch import discard, materialize
 
 MIN_RUN = 3
+LONG_WORDS = 8
+FREQUENT_DOCUMENTS = 5
+_WORD_GAP = r"(?U)\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}])(?=\S)"
 _OUTER_SPACE = " \t\x0b\x0c\r"
 _RUNS_TYPE = "array<struct<first_line: int, last_line: int, source_id: long>>"
 _OfTwo = Callable[[Column, Column], Column]
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that occurred earlier in the corpus.
+def remove_repeated_lines(
+    documents: DataFrame,
+    min_run: int | None = None,
+    long_words: int = LONG_WORDS,
+    frequent_documents: int = FREQUENT_DOCUMENTS,
+) -> DataFrame:
+    """Delete the lines and runs of lines that occurred earlier in the corpus.
+
+    A repeat goes if it has ``MIN_RUN`` lines or ``long_words`` words, is in ``frequent_documents``
+    documents, or is a whole text. Only short and rare lines amid other text are taken to be equal
+    by chance. Words end at white space and after each Chinese or Japanese character. If ``min_run``
+    is given, the number of lines alone decides: all runs of so many go, and nothing shorter.
 
     Lines end at line feeds and compare without outer white space, by 64-bit hashes. Blank lines
     are skipped in matching and go only from inside a deleted run. Earlier means in a document with
@@ -35,14 +50,22 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
     where the run's opening occurred first. A null text stays null and has no lines. Repeated rows
     are one document and get equal results. Other columns are ignored; no rows give no rows.
     """
-    if min_run < 1:
-        raise ValueError("min_run must be at least 1")
+    size = MIN_RUN if min_run is None else min_run
+    if min(size, long_words, frequent_documents) < 1:
+        raise ValueError("long_words, frequent_documents and min_run must be at least 1")
+    short_sizes = range(1, size) if min_run is None else []
+
+    def fingerprints_of(lines: Column) -> Column:
+        short = [_short_groups(lines, count, long_words) for count in short_sizes]
+        return F.flatten(F.array_compact(F.array(_winnow(lines, size), *short)))
+
     keyed = texts_of(documents).withColumn("key", document_key())
-    fingerprints = materialize(keyed.select("key", F.inline(_winnow(F.col("text"), min_run))))
+    found = let(_filled_lines(F.col("text"), long_words), fingerprints_of)
+    fingerprints = materialize(keyed.select("key", F.inline(found)))
     repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
     matched = skew_join(fingerprints, repeated, "fingerprint", "left_semi")
-    windows = materialize(matched.select("key", F.inline(_extensions(min_run))))
-    runs = materialize(_later_runs(windows, min_run))
+    windows = materialize(matched.select("key", "suffices", F.inline(_extensions(size))))
+    runs = materialize(_later_runs(windows, frequent_documents))
     discard(fingerprints, windows)
 
     lines = F.split("text", "\n")
@@ -59,12 +82,37 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataF
     )
 
 
-def _winnow(text: Column, size: int) -> Column:
-    """The fingerprints of a text, each with the lines of all the windows that chose it."""
+def _filled_lines(text: Column, long_words: int) -> Column:
+    """Hash, number and words of the lines that are not blank. Counting ends at ``long_words``."""
+
+    def hashed(bare: Column, number: Column) -> Column:
+        words = F.size(F.split(bare, _WORD_GAP, long_words)).alias("words")
+        line = F.struct(F.xxhash64(bare).alias("hash"), number.alias("number"), words)
+        return F.when(bare != "", line)
+
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_OUTER_SPACE)))
+    return F.filter(F.transform(trimmed, hashed), lambda line: line.isNotNull())
+
+
+def _short_groups(lines: Column, size: int, long_words: int) -> Column:
+    """Every ``size`` adjacent lines as a fingerprint, and whether one earlier copy ``suffices``."""
 
-    def hashed(line: Column, number: Column) -> Column:
-        bare = F.btrim(line, F.lit(_OUTER_SPACE))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
+    def described(start: Column) -> Column:
+        group = [lines[start + offset] for offset in range(size)]
+        is_long = sum(line.words for line in group) >= long_words
+        return F.struct(
+            F.xxhash64(*[line.hash for line in group]).alias("fingerprint"),
+            start.alias("position"),
+            F.array(*group).alias("lines"),
+            (is_long | (F.size(lines) == size)).alias("suffices"),
+        )
+
+    starts = F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size))
+    return F.transform(starts, described)
+
+
+def _winnow(lines: Column, size: int) -> Column:
+    """The fingerprints of a text, each with the lines of all the windows that chose it."""
 
     def minima(hashes: Column) -> Column:
         def least(start: Column) -> Column:
@@ -74,50 +122,64 @@ def _winnow(text: Column, size: int) -> Column:
         starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(0), F.size(hashes) - size))
         return F.transform(starts, least)
 
-    def fingerprints(lines: Column, chosen: Column) -> Column:
+    def fingerprints(chosen: Column) -> Column:
         def described(first: Column, last: Column) -> Column:
             return F.struct(
                 lines[chosen[first]].hash.alias("fingerprint"),
                 first.alias("position"),
                 F.slice(lines, first + 1, last - first + size).alias("lines"),
+                F.lit(True).alias("suffices"),
             )
 
         return _stretches(chosen, lambda one, following: one == following, described)
 
-    content = F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line.isNotNull())
-    return let(content, lambda lines: let(let(lines.hash, minima), partial(fingerprints, lines)))
+    return let(let(lines.hash, minima), fingerprints)
 
 
 def _extensions(size: int) -> Column:
-    """The windows around a fingerprint, from the one furthest back to the one furthest on."""
+    """The windows around a fingerprint, from the one furthest back to the one furthest on.
+
+    A group of fewer than ``size`` lines is its own only window.
+    """
     lines = F.col("lines")
     return F.transform(
-        F.sequence(F.lit(0), F.size(lines) - size),
+        F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))),
         lambda start: F.struct(
             F.slice(lines, start + 1, size).hash.alias("hashes"),
             (F.col("position") + start).alias("position"),
-            lines[start].number.alias("first_line"),
-            lines[start + size - 1].number.alias("last_line"),
+            F.slice(lines, start + 1, size).number.alias("numbers"),
         ),
     )
 
 
-def _later_runs(windows: DataFrame, size: int) -> DataFrame:
-    """For each document with windows that occurred earlier, the runs that they form."""
+def _later_runs(windows: DataFrame, frequent_documents: int) -> DataFrame:
+    """For each document with windows that occurred earlier and must go, the runs that they form."""
     place = F.struct("key", "position")
-    earliest = windows.groupBy("hashes").agg(F.min(place).alias("source"), F.count("*").alias("n"))
-    later = skew_join(windows, earliest.where("n > 1"), "hashes").where(place != F.col("source"))
-    source_id = id_of_rank(F.col("source.key.rank")).alias("source_id")
-    listed = F.collect_set(F.struct("position", "first_line", "last_line", source_id))
+    earliest = windows.groupBy("hashes").agg(
+        F.min(place).alias("source"),
+        F.count("*").alias("n"),
+        (F.count_distinct("key.version") >= frequent_documents).alias("frequent"),
+    )
+    later = skew_join(windows, earliest.where("n > 1"), "hashes").where(
+        (place != F.col("source")) & (F.col("suffices") | F.col("frequent"))
+    )
+    # Windows of different sizes nest, so their lines are chained. The widest names the source.
+    line = F.struct(
+        (F.col("position") + F.col("offset")).alias("position"),
+        (-F.size("hashes")).alias("precedence"),
+        "number",
+        id_of_rank(F.col("source.key.rank")).alias("source_id"),
+    )
     found = F.col("found")
     runs = _stretches(
         found,
-        lambda one, following: following.position <= one.position + size,
+        lambda one, following: following.position <= one.position + 1,
         lambda first, last: F.struct(
-            found[first].first_line, found[last].last_line, found[first].source_id
+            found[first].number, found[last].number, found[first].source_id
         ),
     )
-    gathered = later.groupBy("key").agg(F.sort_array(listed).alias("found"))
+    lines = later.select("*", F.posexplode("numbers").alias("offset", "number"))
+    gathered = lines.groupBy("key").agg(F.sort_array(F.collect_set(line)).alias("found"))
     return gathered.select("key", runs.cast(_RUNS_TYPE).alias("runs"))
 
 

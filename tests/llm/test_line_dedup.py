@@ -1,10 +1,11 @@
 import random
+from collections import defaultdict
 
 import pytest
 
 from lectern.llm.line_dedup import remove_repeated_lines
 from tests.comparing import rows_of
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose
 
 
 def without_later_runs(rows, size):
@@ -42,6 +43,47 @@ def test_a_run_is_extended_both_ways_and_names_its_source(spark):
     assert found[3].runs == [(1, 6, 2)]
 
 
+def test_a_repeated_long_line_goes(spark):
+    line, unspaced = " ".join(prose(random.Random(1), 60)), "山川草木花鳥風月春夏秋冬"
+    rows = [(1, f"a\n{line}\nb\n{unspaced}"), (2, f"c\n{line}\nd\na"), (3, f"e\n{unspaced}")]
+    found = by_id(remove_repeated_lines(documents(spark, rows)))
+    assert [found[n].text for n in (1, 2, 3)] == [rows[0][1], "c\nd\na", "e"]
+    assert found[2].runs == [(1, 1, 1)]
+
+
+def test_copied_documents_of_one_or_two_lines_go(spark):
+    texts = ["a\nb", "a\n\nb", "c", "c", "a\nb\nd"]
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(texts))))
+    assert [found[n].text for n in range(5)] == ["a\nb", "", "c", "", "a\nb\nd"]
+
+
+def test_a_boilerplate_line_stays_in_the_first_document_only(spark, as_on_a_cluster):
+    rows = [(n, f"top {n}\nAdvertisement\nend {n}") for n in range(200)]
+    rare = [(200, "x\nrare")] * 9 + [(201, "y\nrare")]
+    found = remove_repeated_lines(documents(spark, rows + rare)).select("doc_id", "text")
+    assert rows_of(found) == [rows[0], *[(n, f"top {n}\nend {n}") for n in range(1, 200)], *rare]
+
+
+def test_short_and_long_repeats_against_trying_all_groups_of_lines(spark, as_on_a_cluster):
+    draw = random.Random(2)
+    pool = [" ".join(prose(draw, draw.choice([1, 1, 2, 4, 7, 8]))) for _ in range(300)]
+    texts, places = [], defaultdict(list)
+    for doc_id in range(150):
+        starts = draw.choices(range(len(pool)), k=draw.randint(1, 4))
+        texts.append([line for at in starts for line in pool[at : at + draw.randint(1, 4)]])
+        for size in (1, 2, 3):
+            for at in range(len(texts[-1]) - size + 1):
+                places[tuple(texts[-1][at : at + size])].append((doc_id, at))
+    kept = [list(lines) for lines in texts]
+    for group, held in places.items():
+        goes = len(group) == 3 or len(" ".join(group).split()) >= 8 or len(dict(held)) >= 5
+        for doc_id, at in held[1:]:
+            if goes or len(group) == len(texts[doc_id]):
+                kept[doc_id][at : at + len(group)] = [None] * len(group)
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(map("\n".join, texts)))))
+    assert [found[n].text for n in range(150)] == ["\n".join(filter(None, one)) for one in kept]
+
+
 def test_nulls_and_repeated_rows(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc\nd"), (2, None), (3, "")]
     assert rows_of(remove_repeated_lines(documents(spark, rows)).drop("runs")) == [
