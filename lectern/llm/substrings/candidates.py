@@ -60,20 +60,26 @@ class Similarity:
         """The number of shingles in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def multipliers(self) -> np.ndarray:
+        """The odd number by which each hash function multiplies a shingle."""
+        return mix(np.arange(1, self.hashes + 1, dtype=np.uint64)) | 1
+
 
 def candidate_stretches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Where passages of a document ``key`` may repeat those of an earlier ``source``.
 
     The passages start at the words ``first`` to ``last``, and ``shift`` words later in the source.
+    A document is its own source where it has their min-hashes further up.
     """
     windows = materialize(_repeated_windows(texts, similarity))
     center = F.shiftright("place", 2 * _REACH_BITS)
-    linked = _with_earliest_holder(windows.withColumn("center", center))
+    linked = with_earliest_holder(windows.withColumn("center", center))
     stretches = materialize(_interval_join(linked, similarity))
     contested = stretches.where(F.col("source").isNull()).drop("source", "shift")
-    proposed = stretches.unionByName(_with_earliest_holder(contested)).where("key <> source")
-    inside_source = {end: F.greatest(end, -F.col("shift")) for end in ("first", "last")}
-    candidates = materialize(_tiled(proposed.withColumns(inside_source), "key", "source", "shift"))
+    proposed = stretches.unionByName(with_earliest_holder(contested))
+    elsewhere = proposed.where("key <> source OR shift <> 0")
+    candidates = materialize(tiled(elsewhere, "key", "source", "shift"))
     discard(windows, stretches)
     return candidates
 
@@ -124,9 +130,8 @@ def _signed_windows(words: Words, similarity: Similarity) -> np.ndarray:
     shingles = shingle_hashes(words.hashes(), similarity.shingle_words)
     starts, sizes = words.offsets[:-1], words.counts - similarity.shingle_words + 1
     ties, width = tie_breakers(ranges(0, words.counts)), similarity.width
-    multipliers = mix(np.arange(1, similarity.hashes + 1, dtype=np.uint64)) | 1
     found = []
-    for function, multiplier in enumerate(multipliers):
+    for function, multiplier in enumerate(similarity.multipliers):
         text, low, center, high = compact_windows(shingles * multiplier, ties, starts, sizes, width)
         signature = shingles.view(np.int64)[starts[text] + center] & ~_FUNCTION_MASK | function
         furthest = np.minimum(center - low, width - 1)
@@ -137,7 +142,7 @@ def _signed_windows(words: Words, similarity: Similarity) -> np.ndarray:
     return windows.take(np.argsort(windows[0], kind="stable"), axis=1)
 
 
-def _with_earliest_holder(rows: DataFrame) -> DataFrame:
+def with_earliest_holder(rows: DataFrame) -> DataFrame:
     """Add the ``source`` where each ``signature`` occurs first, and the ``shift`` to its center."""
     earliest = rows.groupBy("signature").agg(F.min(F.struct("key", "center")).alias("holder"))
     added = {"source": F.col("holder.key"), "shift": F.col("holder.center") - F.col("center")}
@@ -160,7 +165,7 @@ def _interval_join(windows: DataFrame, similarity: Similarity) -> DataFrame:
         f"key {KEY_TYPE}, source {KEY_TYPE}, shift long, signature long, center long, "
         "first long, last long",
     )
-    return _tiled(stretches, "key", "source", "shift", "signature", "center")
+    return tiled(stretches, "key", "source", "shift", "signature", "center")
 
 
 def _stretches_of(block: pa.RecordBatch, row: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
@@ -209,7 +214,7 @@ def _bands(
         yield np.stack([band[0], joint, first[band].max(axis=0), last[band].min(axis=0)])
 
 
-def _tiled(stretches: DataFrame, *keys: str) -> DataFrame:
+def tiled(stretches: DataFrame, *keys: str) -> DataFrame:
     """Unite the stretches that agree in the keys and begin in the same tile."""
     tile = F.floor(F.col("first") / TILE_WORDS).alias("tile")
     ends = [F.min("first").alias("first"), F.max("last").alias("last")]

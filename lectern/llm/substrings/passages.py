@@ -26,13 +26,13 @@ from lectern.llm.arrays import (
 )
 from lectern.llm.corpus import KEY_TYPE, document_key, id_of_rank, releasing_shuffles, texts_of
 from lectern.llm.substrings.candidates import Similarity, candidate_stretches
+from lectern.llm.substrings.leftovers import leftover_stretches
+from lectern.llm.substrings.spans import WORD_TYPE, WORDS_PER_BLOCK, passages_of
 from lectern.llm.substrings.windows import sliding_jaccard
 from lectern.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from lectern.operators.joins import skew_join
 from lectern.sources.scratch import discard, materialize
 
-_WORD_TYPE = np.dtype("<u4")
-_WORDS_PER_BLOCK = 100_000
 _PASSAGE_TYPE = pa.struct(dict.fromkeys(["start", "end", "n_words", "source_id"], pa.int64()))
 
 
@@ -61,9 +61,7 @@ def remove_repeated_passages(
 
     texts = texts_of(documents).withColumn("key", document_key())
     with releasing_shuffles(documents.sparkSession):
-        candidates = candidate_stretches(texts, similarity)
-        spans = materialize(_verified_spans(_with_words(candidates, texts, similarity), similarity))
-    discard(candidates)
+        spans = _repeated_spans(texts, similarity)
     cleaned = skew_join(texts, spans, "key", "left").mapInArrow(
         cut,
         "doc_id long, text string, "
@@ -78,26 +76,47 @@ def repeated_passages(documents: DataFrame, similarity: Similarity = Similarity(
     return remove_repeated_passages(documents, similarity).select("doc_id", F.inline("passages"))
 
 
-def _with_words(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each candidate the hashes of its ``own`` words and of ``theirs`` in the source.
+def _repeated_spans(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sorted ``spans`` of each ``key`` that repeat a proposed source or another leftover."""
+    candidates = candidate_stretches(texts, similarity)
+    hashed = materialize(_hashed_words(texts, candidates, similarity))
+    found = materialize(_verified_spans(_with_words(candidates, hashed, similarity), similarity))
+    leftovers = leftover_stretches(candidates, found, hashed, similarity)
+    further = _verified_spans(_with_words(leftovers, hashed, similarity), similarity)
+    listed = F.sort_array(F.flatten(F.collect_list("spans")))
+    spans = materialize(found.unionByName(further).groupBy("key").agg(listed.alias("spans")))
+    discard(candidates, hashed, found, leftovers)
+    return spans
 
-    A document's hashes are sliced as they leave the join, so a much copied one is shuffled once.
-    """
+
+def _hashed_words(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``hashes`` of the words of each ``holder`` that is on either side of a candidate."""
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = Words(block["text"], ALPHANUMERIC)
-            hashes = binary_array(words.counts, words.hashes().astype(_WORD_TYPE))
+            hashes = binary_array(words.counts, words.hashes().astype(WORD_TYPE))
             hashed = pa.record_batch([block["key"], hashes], names=["holder", "hashes"])
             yield hashed.filter(words.counts >= similarity.words)
 
     hashed = texts.select("key", "text").mapInArrow(hash_words, f"holder {KEY_TYPE}, hashes binary")
+    holders = candidates.select(F.explode(F.array("key", "source")).alias("holder")).distinct()
+    return skew_join(hashed, holders, "holder", "left_semi").dropDuplicates(["holder"])
+
+
+def _with_words(candidates: DataFrame, hashed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each candidate the hashes of its ``own`` words and of ``theirs`` in another document.
+
+    A document's hashes are sliced as they leave the join, so a much copied one is shuffled once.
+    """
+    inside_source = {end: F.greatest(end, -F.col("shift")) for end in ("first", "last")}
+    candidates = candidates.where("key <> source").withColumns(inside_source)
     sides = F.array(
         F.struct(F.col("key").alias("holder"), F.col("first").alias("skipped")),
         F.struct(F.col("source").alias("holder"), F.expr("first + shift").alias("skipped")),
     )
     skipped, length = (
-        (count * _WORD_TYPE.itemsize).cast("int")
+        (count * WORD_TYPE.itemsize).cast("int")
         for count in (F.col("skipped"), F.col("last") - F.col("first") + similarity.words)
     )
     words = F.substring("hashes", skipped + 1, length)
@@ -115,8 +134,8 @@ def _verified_spans(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["bytes"].to_numpy() // _WORD_TYPE.itemsize
-            for rows in slices(sizes, _WORDS_PER_BLOCK):
+            sizes = batch["bytes"].to_numpy() // WORD_TYPE.itemsize
+            for rows in slices(sizes, WORDS_PER_BLOCK):
                 block = batch[rows]
                 row, start, stop = _similar_spans(block, sizes[rows], similarity)
                 first = block["first"].to_numpy()[row]
@@ -145,7 +164,7 @@ def _similar_spans(block: pa.RecordBatch, sizes: np.ndarray, similarity: Similar
     # Salted by the row, a shingle is shared only within its own candidate.
     own, theirs = (
         shingle_hashes(
-            np.frombuffer(b"".join(block[side].to_pylist()), _WORD_TYPE), similarity.shingle_words
+            np.frombuffer(b"".join(block[side].to_pylist()), WORD_TYPE), similarity.shingle_words
         )
         ^ mix(row.view(np.uint64))
         for side in ("own", "theirs")
@@ -164,16 +183,13 @@ def _similar_spans(block: pa.RecordBatch, sizes: np.ndarray, similarity: Similar
 
 def _without_spans(words: Words, text: int, spans: pa.StructArray, min_words: int):
     """What remains of a text, and its passages. Each goes with the separators that follow it."""
-    starts = spans.field("start").to_numpy()
-    opening, stops = merge_spans(starts, spans.field("stop").to_numpy())
     word_starts = words.starts[words.offsets[text] : words.offsets[text + 1]]
     done, text_end = words.text_starts[text], words.text_starts[text + 1] - 1
     kept, passages, characters = [], [], 0
-    for span, start, stop in zip(opening.tolist(), starts[opening].tolist(), stops.tolist()):
-        if stop - start >= min_words:
-            kept.append(words.original[done : word_starts[start]].decode())
-            done = word_starts[stop] if stop < len(word_starts) else text_end
-            begin = characters + len(kept[-1])
-            characters = begin + len(words.original[word_starts[start] : done].decode())
-            passages.append((begin, characters, stop - start, spans[span]["source_id"].as_py()))
+    for span, start, stop in passages_of(spans, min_words):
+        kept.append(words.original[done : word_starts[start]].decode())
+        done = word_starts[stop] if stop < len(word_starts) else text_end
+        begin = characters + len(kept[-1])
+        characters = begin + len(words.original[word_starts[start] : done].decode())
+        passages.append((begin, characters, stop - start, spans[span]["source_id"].as_py()))
     return "".join(kept) + words.original[done:text_end].decode(), passages

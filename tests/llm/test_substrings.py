@@ -90,6 +90,23 @@ def test_passages_are_found_although_each_of_their_phrases_occurs_earlier(spark)
     assert sum(named == original for named, original in zip(sources[100:], originals)) >= 29
 
 
+def test_copies_meet_each_other_behind_earlier_quotes_and_variants(spark):
+    draw = random.Random(6)
+    passages = [prose(draw, 52) for _ in range(80)]
+
+    def quote(passage):
+        return prose(draw, 9) + passage[2:50] + prose(draw, 9)
+
+    # The quotes and changed words are made up for the test.
+    earlier = [quote(passage) for passage in passages[:20] + passages[20:40] * 3]
+    earlier += [[*one[:15], "x", *one[16:35], "y", *one[36:]] for one in passages[40:60]]
+    firsts = passages[:60] + [quote(passage) + passage for passage in passages[60:]]
+    edited = [[*passage[:25], "edit", *passage[26:]] for passage in passages[:40]]
+    found = cleaned(spark, earlier + firsts + passages * 2 + edited)
+    removed = [found[doc_id].n_removed_words for doc_id in sorted(found)]
+    assert removed == [0] * (len(earlier) + len(firsts)) + [52] * 200
+
+
 def test_passages_are_located_in_code_points_whatever_their_case_and_punctuation(spark):
     words = [f"wört{number}" for number in range(55)]
     copy = ", ".join(words).replace("w", "W") + ". "
