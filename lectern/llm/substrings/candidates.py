@@ -60,6 +60,11 @@ class Similarity:
         """The number of shingles in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def drift(self) -> int:
+        """How far added or dropped words can move a word between near-duplicates."""
+        return int(self.width * (1 - self.threshold) / (1 + self.threshold))
+
     @property
     def multipliers(self) -> np.ndarray:
         """The odd number by which each hash function multiplies a shingle."""

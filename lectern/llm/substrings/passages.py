@@ -33,6 +33,7 @@ from lectern.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from lectern.operators.joins import skew_join
 from lectern.sources.scratch import discard, materialize
 
+_SPAN_FIELDS = ["start", "stop", "match_start", "match_stop"]
 _PASSAGE_TYPE = pa.struct(dict.fromkeys(["start", "end", "n_words", "source_id"], pa.int64()))
 
 
@@ -44,8 +45,9 @@ def remove_repeated_passages(
     Returns for each row ``doc_id``, the remaining ``text``, ``n_removed_words`` and the deleted
     ``passages``: ``start`` and ``end`` in code points of the original, ``n_words``, and the
     ``source_id`` of the document that the opening words repeat. Overlapping near-duplicates form
-    one passage. It begins and ends with shingles that the source has, and is at least as long as
-    ``similarity`` asks.
+    one passage. It begins and ends with shingles that the source has. It is at least as long as
+    ``similarity`` asks when counted up to the matching words beyond an edit near its ends, which
+    are too few for a shingle and stay.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +110,7 @@ def _with_words(candidates: DataFrame, hashed: DataFrame, similarity: Similarity
     """Give each candidate the hashes of its ``own`` words and of ``theirs`` in another document.
 
     A document's hashes are sliced as they leave the join, so a much copied one is shuffled once.
+    Each slice has a margin of ``similarity.drift`` words, filled with zeros before the text.
     """
     inside_source = {end: F.greatest(end, -F.col("shift")) for end in ("first", "last")}
     candidates = candidates.where("key <> source").withColumns(inside_source)
@@ -115,11 +118,16 @@ def _with_words(candidates: DataFrame, hashed: DataFrame, similarity: Similarity
         F.struct(F.col("key").alias("holder"), F.col("first").alias("skipped")),
         F.struct(F.col("source").alias("holder"), F.expr("first + shift").alias("skipped")),
     )
-    skipped, length = (
+    start, stop = (
         (count * WORD_TYPE.itemsize).cast("int")
-        for count in (F.col("skipped"), F.col("last") - F.col("first") + similarity.words)
+        for count in (
+            F.col("skipped") - similarity.drift,
+            F.expr("skipped + last - first") + similarity.words + similarity.drift,
+        )
     )
-    words = F.substring("hashes", skipped + 1, length)
+    skipped = F.greatest(start, F.lit(0))
+    padding = F.rpad(F.lit(b""), skipped - start, F.lit(b"\0"))
+    words = F.concat(padding, F.substring("hashes", skipped + 1, stop - skipped))
     sliced = skew_join(candidates.select("*", F.inline(sides)), hashed, "holder").select(
         *candidates.columns, F.expr("holder = key").alias("is_own"), words.alias("words")
     )
@@ -137,48 +145,65 @@ def _verified_spans(candidates: DataFrame, similarity: Similarity) -> DataFrame:
             sizes = batch["bytes"].to_numpy() // WORD_TYPE.itemsize
             for rows in slices(sizes, WORDS_PER_BLOCK):
                 block = batch[rows]
-                row, start, stop = _similar_spans(block, sizes[rows], similarity)
+                row, *bounds = _similar_spans(block, sizes[rows], similarity)
                 first = block["first"].to_numpy()[row]
                 found = block.select(["key", "source_id"]).take(row)
                 yield pa.record_batch(
-                    [*found.columns, first + start, first + stop],
-                    names=["key", "source_id", "start", "stop"],
+                    [*found.columns, *[first + bound for bound in bounds]],
+                    names=["key", "source_id", *_SPAN_FIELDS],
                 )
 
-    common = F.least(F.length("own"), F.length("theirs"))
+    margin = similarity.drift * WORD_TYPE.itemsize
+    common = F.greatest(F.least(F.length("own"), F.length("theirs")) - margin, F.lit(0))
+    asked = (F.expr("last - first") + similarity.words) * WORD_TYPE.itemsize
+    size = F.least(common, asked.cast("int"))
     aligned = candidates.select(
         "key",
         id_of_rank(F.col("source.rank")).alias("source_id"),
         "first",
-        common.alias("bytes"),
-        *[F.substring(side, F.lit(1), common).alias(side) for side in ("own", "theirs")],
+        size.alias("bytes"),
+        *[F.rpad(side, size + 2 * margin, F.lit(b"\0")).alias(side) for side in ("own", "theirs")],
     )
-    spans = aligned.mapInArrow(verify, f"key {KEY_TYPE}, source_id long, start long, stop long")
-    listed = F.sort_array(F.collect_list(F.struct("start", "stop", "source_id")))
+    fields = ", ".join(f"{name} long" for name in _SPAN_FIELDS)
+    spans = aligned.mapInArrow(verify, f"key {KEY_TYPE}, source_id long, {fields}")
+    span = F.struct("start", "stop", "source_id", "match_start", "match_stop")
+    listed = F.sort_array(F.collect_list(span))
     return spans.groupBy("key").agg(listed.alias("spans"))
 
 
 def _similar_spans(block: pa.RecordBatch, sizes: np.ndarray, similarity: Similarity):
-    """Row, first word and end of each stretch that similar passages cover within a candidate."""
+    """Row and ``_SPAN_FIELDS`` of each stretch that similar passages cover within a candidate."""
     row, offsets = owners(sizes), offsets_of(sizes)
+    words = [np.frombuffer(b"".join(block[n].to_pylist()), WORD_TYPE) for n in ("own", "theirs")]
+    inner = np.arange(len(row)) + (2 * row + 1) * similarity.drift
     # Salted by the row, a shingle is shared only within its own candidate.
-    own, theirs = (
-        shingle_hashes(
-            np.frombuffer(b"".join(block[side].to_pylist()), WORD_TYPE), similarity.shingle_words
-        )
-        ^ mix(row.view(np.uint64))
-        for side in ("own", "theirs")
-    )
+    salt = mix(row.view(np.uint64))
+    own, theirs = (shingle_hashes(side[inner], similarity.shingle_words) ^ salt for side in words)
     jaccard, is_shared = sliding_jaccard(own, theirs, similarity.width)
     is_whole = np.arange(len(own)) + similarity.words <= offsets[row + 1]
     similar = np.flatnonzero(is_whole & (jaccard >= similarity.threshold))
     shared = np.flatnonzero(is_shared)
     starts = shared[np.searchsorted(shared, similar)]
     ends = shared[np.searchsorted(shared, similar + similarity.width) - 1]
+    is_matching = _occurs_nearby(*words, similarity.drift)[inner]
+    for offset in range(similarity.shingle_words):
+        is_matching[starts + offset] = is_matching[ends + offset] = True
+    matching = np.flatnonzero(is_matching)
+    match_starts = matching[np.searchsorted(matching, similar)]
+    match_stops = matching[np.searchsorted(matching, similar + similarity.words) - 1] + 1
     opening, ends = merge_spans(starts, ends)
-    starts = starts[opening]
-    skipped = offsets[row[starts]]
-    return row[starts], starts - skipped, ends + similarity.shingle_words - skipped
+    starts, stops = starts[opening], ends + similarity.shingle_words
+    bounds = starts, stops, match_starts[opening], np.maximum.reduceat(match_stops, opening)
+    return row[starts], *[bound - offsets[row[starts]] for bound in bounds]
+
+
+def _occurs_nearby(own: np.ndarray, theirs: np.ndarray, drift: int) -> np.ndarray:
+    """Whether the other side has each word at most ``drift`` places away."""
+    occurs = own == theirs
+    for moved in range(1, drift + 1):
+        occurs[moved:] |= own[moved:] == theirs[:-moved]
+        occurs[:-moved] |= own[:-moved] == theirs[moved:]
+    return occurs
 
 
 def _without_spans(words: Words, text: int, spans: pa.StructArray, min_words: int):

@@ -12,8 +12,14 @@ WORDS_PER_BLOCK = 100_000
 
 
 def passages_of(spans: pa.StructArray, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """Opening span, first word and end of each union of sorted spans that is long enough."""
+    """Opening span, first word and end of each union of sorted spans that is long enough.
+
+    Its length is taken from ``match_start`` to ``match_stop``, which include the matching words
+    that an edit near an end cuts off from the shared shingles.
+    """
     starts = spans.field("start").to_numpy()
     opening, stops = merge_spans(starts, spans.field("stop").to_numpy())
-    is_long = stops - starts[opening] >= min_words
+    match_starts = np.minimum.reduceat(spans.field("match_start").to_numpy(), opening)
+    match_stops = np.maximum.reduceat(spans.field("match_stop").to_numpy(), opening)
+    is_long = match_stops - match_starts >= min_words
     return zip(*[values[is_long].tolist() for values in (opening, starts[opening], stops)])

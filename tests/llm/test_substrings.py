@@ -107,6 +107,22 @@ def test_copies_meet_each_other_behind_earlier_quotes_and_variants(spark):
     assert removed == [0] * (len(earlier) + len(firsts)) + [52] * 200
 
 
+def test_matching_words_beyond_an_edit_count_towards_the_minimum(spark):
+    draw = random.Random(7)
+    originals, copies, remains = [], [], []
+    # The changed, added and dropped words are made up for the test.
+    for length in range(51, 55):
+        for added, dropped in [(["edit"], 1), (["edit"], 0), ([], 1)]:
+            for step in (1, -1):
+                words = prose(draw, length)
+                originals.append(words[::step])
+                copies.append((words[:3] + added + words[3 + dropped :])[::step])
+                remains.append(" ".join((words[:3] + added)[::step]))
+    found = cleaned(spark, originals + copies)
+    texts = [found[doc_id].text.strip() for doc_id in sorted(found)]
+    assert texts == [*map(" ".join, originals), *remains]
+
+
 def test_passages_are_located_in_code_points_whatever_their_case_and_punctuation(spark):
     words = [f"wört{number}" for number in range(55)]
     copy = ", ".join(words).replace("w", "W") + ". "
