@@ -1,55 +1,59 @@
 """A next talk for talks without tags, from the cosine of their TF-IDF word weights.
 
-Common words would pair every such talk with nearly the whole catalogue. So each talk first takes a
-quick guess, and then looks at all that could beat the guess by more than the allowed error. With
-words ordered from rare to common, a talk's *rest* at a word is the length of its vector from that
-word on. Two talks gain at most the product of their rests from there, so they need not meet under
-words where that product is small.
+Common words would pair every such talk with nearly the whole catalogue. So talks travel as whole
+vectors, and pairs arise only in the memory of the task that compares them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import length_of, sorted_list
 from lectern.functions.text import words
-from lectern.functions.values import or_zero
-from lectern.operators.joins import salted_join, skew_join, spread
-from lectern.operators.ranking import first_per_group, top_k
+from lectern.operators.cosine import nearest_by_cosine
+from lectern.operators.joins import skew_join
+from lectern.session import parallelism
 from lectern.sources.inputs import read_input
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import discard, materialize
 from lectern.sources.tables import TALKS
 
 QUALITY = 0.9
-# These two only divide the work: the talks that a word offers to guesses, and the steps in which
-# rests are told apart.
+# The talks that a word offers to first guesses. Their number only divides the work.
 OFFERS_PER_WORD = 32
-BANDS = 8
 
 
 def word_vectors(talks: DataFrame) -> DataFrame:
-    """Each talk's map from hashed word to positive weight, rarest first; squares add up to 1."""
-    is_untagged = length_of(F.array_compact("tags")) == 0
-    counts = (
-        spread(talks.select("slug", "title", "description", is_untagged.alias("untagged")), "slug")
-        .select("slug", "untagged", F.explode(words("title", "description")).alias("word"))
-        .groupBy("slug", "untagged", F.xxhash64("word").alias("word"))
-        .count()
+    """A table of each talk's hashed ``words`` and positive ``weights``; squares add up to 1."""
+    worded = materialize(
+        talks.withColumn("untagged", length_of(F.array_compact("tags")) == 0)
+        .withColumn("talk", F.xxhash64("slug", "untagged"))
+        .repartition(parallelism(talks.sparkSession), "talk")
+        .withColumn("words", F.transform(words("title", "description"), lambda w: F.xxhash64(w)))
+        .select("talk", "slug", "untagged", "words")
+    )
+    holders = materialize(
+        worded.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("holders"))
     )
-    talk_count = talks.agg(F.count("*")).scalar()
-    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    rarity = holders.select("word", F.log(talk_count / F.col("holders")).alias("rarity"))
-    weight = F.col("count") * F.col("rarity")
-    ranked = sorted_list(F.struct(-F.col("rarity"), F.struct("word", weight).alias("entry")))
-    return (
-        skew_join(counts, rarity.where(F.col("rarity") > 0), "word")
-        .groupBy("slug", "untagged")
+    talk_count = talks.count()
+    uses = worded.select("talk", F.explode("words").alias("word"))
+    weight = F.col("count") * F.log(talk_count / F.col("holders"))
+    vectors = materialize(
+        skew_join(uses, holders.where(F.col("holders") < talk_count), "word")
+        .repartition(parallelism(talks.sparkSession), "talk")
+        .groupBy("talk", "word", "holders")
+        .count()
+        .groupBy("talk")
         .agg(
-            F.map_from_entries(ranked["entry"]).alias("weights"),
+            sorted_list(F.struct("word", weight.alias("weight"))).alias("entries"),
             F.sqrt(F.sum(weight * weight)).alias("norm"),
         )
-        .withColumn("weights", F.transform_values("weights", lambda _, raw: raw / F.col("norm")))
-        .drop("norm")
+        .join(worded.drop("words").hint("merge"), "talk")
+        .withColumn("weights", F.transform("entries.weight", lambda raw: raw / F.col("norm")))
+        .select("slug", "untagged", F.col("entries.word").alias("words"), "weights")
     )
+    discard(worded, holders)
+    return vectors
 
 
 def next_by_wording(
@@ -59,62 +63,11 @@ def next_by_wording(
 
     For every single talk, that is at least ``quality`` times the best similarity it could have.
     """
-    vectors = materialize(word_vectors(talks).withColumn("talk", F.xxhash64("slug")))
-    postings = materialize(_postings(vectors))
-    own = postings.where("untagged").drop("untagged")
-    others = postings.drop("untagged").toDF("other", "word", "other_weight", "other_rest")
-
-    # One of a word's offers may be the very talk that asks.
-    offers = top_k(others, ["word"], [F.desc("other_weight"), "other"], 1 + offers_per_word)
-    promising = _dot_products(skew_join(own, offers, "word"))
-    guesses = first_per_group(promising, ["talk"], [F.desc("dot"), "other"])
-    guesses = materialize(_compared_in_full(guesses, vectors))
-
-    # A rival must gather twice the leeway, and the words that go unread yield it once at most.
-    leeways = guesses.select("talk", (F.col("similarity") / quality / 2).alias("leeway"))
-    rivals = _dot_products(_meetings(own.join(leeways, "talk"), others), "leeway")
-    compared = guesses.union(_compared_in_full(rivals.where("dot >= leeway"), vectors))
-    return first_per_group(compared, ["slug"], [F.desc("similarity"), "watch_next"]).drop("talk")
+    vectors = word_vectors(talks).toDF("item", "seeks", "dimensions", "weights")
+    nearest = nearest_by_cosine(vectors, quality, offers_per_word)
+    return nearest.toDF("slug", "watch_next", "similarity")
 
 
 def text_watch_next(spark: SparkSession, data_dir: str, quality: float = QUALITY) -> DataFrame:
     """Recommend a similarly worded talk for each talk that has no tags to go by."""
     return next_by_wording(read_input(spark, data_dir, TALKS), quality)
-
-
-def _postings(vectors: DataFrame) -> DataFrame:
-    from_here = Window.partitionBy("talk").orderBy(F.desc("place"))
-    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(from_here)).alias("rest")
-    entries = F.posexplode("weights").alias("place", "word", "weight")
-    return vectors.select("*", entries).select("talk", "word", "weight", rest, "untagged")
-
-
-def _meetings(own: DataFrame, others: DataFrame) -> DataFrame:
-    """Talks under the words at which the product of their rests exceeds the leeway."""
-
-    def band(rest: Column) -> Column:
-        return F.least(F.floor(rest * BANDS), F.lit(BANDS - 1))
-
-    in_reach = F.sequence(band(F.col("leeway") / F.col("rest")), F.lit(BANDS - 1))
-    own = own.where("rest > leeway").withColumn("band", F.explode(in_reach))
-    own, others = (
-        side.withColumn("word", F.xxhash64("word", "band")).drop("band")
-        for side in (own, others.withColumn("band", band(F.col("other_rest"))))
-    )
-    return salted_join(own, others, "word", "other").where("rest * other_rest > leeway")
-
-
-def _dot_products(meetings: DataFrame, *carried: str) -> DataFrame:
-    return (
-        meetings.where("talk <> other")
-        .groupBy("talk", "other", *carried)
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
-    )
-
-
-def _compared_in_full(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    others = vectors.select("talk", "slug", "weights").toDF("other", "watch_next", "other_weights")
-    products = F.map_zip_with("weights", "other_weights", lambda _, a, b: or_zero(a * b))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
-    compared = skew_join(skew_join(pairs, vectors.where("untagged"), "talk"), others, "other")
-    return compared.select("talk", "slug", "watch_next", cosine.alias("similarity"))
