@@ -4,6 +4,9 @@ An upload can only convince if its title quotes a good share of the talk's title
 speakers, and every such title is found. The model never prefers less likeness or a longer distance
 in time. So of all uploads that are alike in their wording, only the nearest on either side of the
 talk's date and an undated one can win, and only those are scored.
+
+Pairs far outnumber talks and uploads. Each side therefore brings all that the evidence needs to the
+one join in which they meet, and the pairs are never shuffled.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +15,7 @@ from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.lists import sorted_list
 from lectern.functions.text import words
 from lectern.functions.values import as_date, or_zero
 from lectern.learning.split import FIRST_NEW_YEAR, earlier_and_later
@@ -38,47 +42,55 @@ def candidate_features(
 
     ``score`` is the share of the talk's title that an upload quotes, by pairs of adjacent words
     that weigh by their rarity. Less than ``min_share`` is taken for chance and counts as nothing.
+    All columns of the talks but ``title`` and ``speakers`` are kept.
     """
     uploads = materialize(
         upload_sightings(pages)
         .groupBy("video_id", _wording("title").alias("video_title"))
         .agg(F.min(as_date("publishedAt")).alias("uploaded"))
     )
+    carried = talks.drop("title", "speakers").columns
     talks = talks.select(
-        "slug",
-        "publishedAt",
+        *carried,
         as_date("publishedAt").alias("day"),
         *[_wording(field).alias(field) for field in ("title", "speakers")],
     )
-    quoted = materialize(_quotations(talks, uploads, min_share))
-    by_title = _nearest_in_time(
-        skew_join(talks, quoted, "title").withColumnRenamed("video_title", "likeness"),
-        uploads.withColumn("likeness", F.col("video_title")),
-    )
+    talks = materialize(talks)
+    offered = _offered_phrases(uploads, talks)
+    talks = materialize(skew_join(talks, _phrase_shares(talks, offered, uploads), "title", "left"))
+    quoted = _quotations(talks, offered, min_share)
+    nearest = F.inline(_nearest_of_timeline())
+    by_title = quoted.select(*talks.columns, "score", "video_title", nearest)
+
     titles = uploads.select(F.struct("*"), "video_title").toDF("text_id", "text")
     naming = find_occurrences(talks.select("speakers").distinct().toDF("needle"), titles, True)
     by_speakers = _nearest_in_time(
         talks.withColumns({"likeness": F.col("speakers"), "score": F.lit(0.0)}),
         naming.select("text_id.*", F.col("needle").alias("likeness")),
     )
-    both = by_title.unionByName(by_speakers)
-    pairs = first_per_group(both, ["slug", "video_id", "video_title"], [F.desc("score")])
+    # The nearest upload that names the speakers is also the nearest with its own title.
+    share = or_zero(_total(_held(_weighted_phrases(), _padded("video_title"))))
+    pairs = by_title.unionByName(by_speakers.where((share < min_share) | (share == 0)))
 
-    own, theirs = words("title", "speakers"), words("video_title")
+    texts = {"own": F.concat_ws(" ", "title", "speakers"), "theirs": "video_title"}
+    pairs = pairs.withColumns(
+        {side: F.array_remove(F.split(text, " "), "") for side, text in texts.items()}
+    )
+    own, theirs, names = F.col("own"), F.col("theirs"), F.split("speakers", " ")
     agreement = F.size(F.array_intersect(own, theirs)) / F.size(F.array_union(own, theirs))
-    spaced = [F.concat(F.lit(" "), field, F.lit(" ")) for field in ("video_title", "speakers")]
+    spaced = [_padded(field) for field in ("video_title", "speakers")]
     delay = F.datediff("uploaded", "day")
     evidence = [
         F.col("score"),
         F.when(F.col("score") > 0, agreement),
-        F.when(F.col("score") > 0, F.arrays_overlap(words("speakers"), theirs)),
+        F.when(F.col("score") > 0, F.arrays_overlap(names, theirs)),
         F.contains(*spaced),
         -F.log1p(F.abs(delay)),
         delay < 0,
         delay.isNull(),
     ]
     numbers = F.array(*[or_zero(value.cast("double")) for value in evidence])
-    return pairs.select("slug", "publishedAt", "video_id", "score", numbers.alias("evidence"))
+    return pairs.select(*carried, "video_id", "score", numbers.alias("evidence"))
 
 
 def learned_matches(
@@ -93,18 +105,25 @@ def learned_matches(
     A logistic regression learns from the earlier talks that have a video. If they offer no right
     and wrong candidates to tell apart, the quoted share of the title serves as the confidence.
     """
-    candidates = materialize(candidate_features(talks, pages, min_share))
-    earlier, later = earlier_and_later(candidates, first_new_year)
-    known = matches.select("slug", F.col("yt_id").alias("video_id")).dropna().distinct()
-    training = materialize(
-        earlier.join(known.select("slug").distinct(), "slug")
-        .join(known.withColumn("label", F.lit(1)), ["slug", "video_id"], "left")
-        .select("evidence", or_zero("label").alias("label"))
+    talks = talks.select("slug", "publishedAt", "title", "speakers")
+    earlier_talks, later_talks = earlier_and_later(talks, first_new_year)
+    known = matches.select("slug", "yt_id").dropna().groupBy("slug").agg(F.collect_set("yt_id"))
+    # Examples need no names, and those would take most of the space.
+    teaching = earlier_talks.join(known.toDF("slug", "known"), "slug").drop("slug")
+    asking = teaching.unionByName(later_talks, allowMissingColumns=True)
+    candidates = materialize(
+        candidate_features(asking, pages, min_share).select(
+            "slug",
+            F.when(F.col("known").isNull(), F.col("video_id")).alias("video_id"),
+            F.array_contains("known", F.col("video_id")).cast("int").alias("label"),
+            "evidence",
+        )
     )
+    training = candidates.where("label IS NOT NULL").select("evidence", "label")
+    later = candidates.where("label IS NULL").withColumn("score", F.col("evidence")[0])
     judged = later.select("slug", "video_id", _learned_confidence(training).alias("confidence"))
     convincing = judged.where(F.col("confidence") >= MIN_CONFIDENCE)
     chosen = first_per_group(convincing, ["slug"], [F.desc("confidence"), "video_id"])
-    _, later_talks = earlier_and_later(talks, first_new_year)
     return later_talks.select("slug").join(chosen, "slug", "left")
 
 
@@ -125,32 +144,99 @@ def _phrases(wording: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(wording, F.lit(r"(?<!\S)(?=(\S+ \S+|^\S+$))")))
 
 
-def _quotations(talks: DataFrame, uploads: DataFrame, min_share: float) -> DataFrame:
-    """Every ``title`` with every ``video_title`` that quotes enough of it, and that ``score``.
+def _padded(wording: Column | str) -> Column:
+    return F.concat(F.lit(" "), wording, F.lit(" "))
 
-    The commonest phrases of a title, which together fall short of the share, need not be joined.
-    """
-    offered = F.array_union(_phrases("video_title"), F.split("video_title", " "))
-    theirs = uploads.select("video_title").distinct().withColumn("offered", offered)
-    theirs = theirs.withColumn("phrase", F.explode("offered"))
-    own = talks.select("title").distinct().withColumn("phrase", F.explode(_phrases("title")))
+
+def _offered_phrases(uploads: DataFrame, talks: DataFrame) -> DataFrame:
+    """Each ``video_title`` under each ``phrase``, with a ``timeline`` of one upload per day."""
+    titles = materialize(
+        uploads.groupBy("video_title", "uploaded")
+        .agg(F.min("video_id").alias("video_id"))
+        .groupBy("video_title")
+        .agg(sorted_list(F.struct("uploaded", "video_id")).alias("timeline"))
+    )
+    one_word = talks.where(~F.col("title").contains(" ")).select(F.col("title").alias("phrase"))
+    singles = titles.withColumn("phrase", F.explode(F.array_distinct(F.split("video_title", " "))))
+    return titles.withColumn("phrase", F.explode(_phrases("video_title"))).union(
+        skew_join(singles, materialize(one_word.distinct()), "phrase", "left_semi")
+        .where("phrase <> video_title")
+        .select(singles.columns)
+    )
+
+
+def _phrase_shares(talks: DataFrame, theirs: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each ``title`` with the ``shares`` that its phrases have in its weight, in their order."""
+    phrases = F.posexplode(_phrases("title")).alias("place", "phrase")
+    own = talks.select("title").distinct().select("title", phrases)
     holders = theirs.groupBy("phrase").agg(F.count("*").alias("holders"))
     rarity = F.log1p(uploads.agg(F.count("*") + 1).scalar() / F.coalesce("holders", F.lit(1)))
-    whole = Window.partitionBy("title")
-    telling = (
+    weights = sorted_list(F.struct("place", "weight"))["weight"]
+    return (
         skew_join(own, holders, "phrase", "left")
         .withColumn("weight", rarity)
-        .withColumn("share", F.col("weight") / F.sum("weight").over(whole))
-        .withColumn("shares", F.collect_list(F.struct("phrase", "share")).over(whole))
-        .withColumn("so_far", F.sum("share").over(whole.orderBy("weight", "phrase")))
-        .where(F.round("so_far", 9) >= min_share)
-        .select("title", "phrase", "shares")
+        .groupBy("title")
+        .agg(weights.alias("weights"), F.sum("weight").alias("whole"))
+        .select("title", F.transform("weights", lambda part: part / F.col("whole")).alias("shares"))
+    )
+
+
+def _weighted_phrases() -> Column:
+    """The padded phrases of a talk's title with their shares, commonest first."""
+
+    def entry(share: Column, phrase: Column) -> Column:
+        return F.struct(share.alias("share"), _padded(phrase).alias("phrase"))
+
+    return F.sort_array(F.zip_with("shares", _phrases("title"), entry))
+
+
+def _held(weighted: Column | str, padded_title: Column) -> Column:
+    return F.filter(weighted, lambda entry: padded_title.contains(entry["phrase"]))
+
+
+def _total(weighted: Column) -> Column:
+    return F.round(F.aggregate(weighted["share"], F.lit(0.0), lambda total, part: total + part), 9)
+
+
+def _quotations(talks: DataFrame, theirs: DataFrame, min_share: float) -> DataFrame:
+    """Every talk once with every ``video_title`` that quotes enough of it, and that ``score``.
+
+    The commonest phrases of a title, which together fall short of the share, need not be joined.
+    Of the meetings of a pair, the one under its rarest phrase counts.
+    """
+    telling = (
+        talks.withColumn("weighted", _weighted_phrases())
+        .select("*", F.posexplode("weighted.phrase").alias("place", "phrase"))
+        .where(_total(F.slice("weighted", 1, F.col("place") + 1)) >= min_share)
+        .select(*talks.columns, "weighted", F.xxhash64("phrase").alias("key"))
+    )
+    theirs = theirs.withColumn("key", F.xxhash64(_padded("phrase"))).drop("phrase")
+    # Exploding a list of one keeps Spark from working it out again for each use.
+    held = F.explode(F.array(_held("weighted", _padded("video_title"))))
+    return (
+        salted_join(telling, theirs, "key", "video_title")
+        .withColumn("held", held)
+        .where(F.xxhash64(F.try_element_at("held", F.lit(-1))["phrase"]) == F.col("key"))
+        .withColumn("score", _total(F.col("held")))
+        .where(F.col("score") >= min_share)
+    )
+
+
+def _nearest_of_timeline() -> Column:
+    """What ``_nearest_in_time`` chooses, from the ``timeline`` that stands in a talk's own row."""
+    day = F.col("day")
+    around = F.array(
+        F.array_min(F.filter("timeline", lambda upload: upload["uploaded"] >= day)),
+        F.array_max(F.filter("timeline", lambda upload: upload["uploaded"] < day)),
+        F.array_min(F.filter("timeline", lambda upload: upload["uploaded"].isNull())),
+    )
+    ids = F.col("timeline.video_id")
+    first = F.slice("timeline", F.array_position(ids, F.array_min(ids)).cast("int"), 1)
+    return (
+        F.when(F.size("timeline") == 1, F.col("timeline"))
+        .when(day.isNull(), first)
+        .otherwise(F.array_compact(around))
     )
-    held = F.filter("shares", lambda entry: F.array_contains("offered", entry["phrase"]))
-    score = F.round(F.aggregate(held["share"], F.lit(0.0), lambda total, part: total + part), 9)
-    met = salted_join(materialize(telling), theirs, "phrase", "video_title")
-    quoted = met.select("title", "video_title", score.alias("score"))
-    return quoted.where(F.col("score") >= min_share).distinct()
 
 
 def _nearest_in_time(talks: DataFrame, uploads: DataFrame) -> DataFrame:
