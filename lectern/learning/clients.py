@@ -5,15 +5,20 @@ scores its number of clients times the client's taste for all its tags. Each tag
 popularity, and a client reads on in their lists until no later talk can beat their best ones
 (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003). Clients are never
 compared with each other, and talks are never paired through a client.
+
+What a talk gathers on the pages that a client reads bounds its score from both sides. Only the few
+talks that these bounds leave among the best are scored on all their tags.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import as_set
+from lectern.functions.values import or_zero
 from lectern.lookups import log
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import ordered_scan, top_k
+from lectern.session import tasks_for
 from lectern.sources.inputs import read_inputs
 from lectern.sources.scratch import discard, materialize, materialize_and_count
 from lectern.sources.tables import LOOKUP_REQUESTS, TALKS
@@ -22,8 +27,11 @@ LEARN_UNTIL = "2025-03-24T00:00:00Z"
 POPULARITY_WEIGHT = 20.0
 # Each page of a list is this many times as long as the one before; the result is the same for any.
 PAGE_GROWTH = 16
+# The talks offered to a client with more lists than this are sifted in several parts.
+LISTS_PER_PART = 1000
 _ALL_TALKS = ""
 _DIGITS = 9
+_MARGIN = 1e-8
 
 
 def personal_suggestions(
@@ -35,8 +43,8 @@ def personal_suggestions(
 ) -> DataFrame:
     """For each client, the ``k`` best of the talks that only others opened before ``until``."""
     # Tags get a mark, which leaves the empty name to the list of all talks.
-    marked = F.transform(as_set("tags"), lambda tag: F.concat(F.lit("#"), tag))
-    lists = F.array_append(F.coalesce(marked, F.array()), _ALL_TALKS)
+    marked = F.transform(as_set("tags"), lambda tag: F.xxhash64(F.concat(F.lit("#"), tag)))
+    lists = F.array_append(F.coalesce(marked, F.array()), F.xxhash64(F.lit(_ALL_TALKS)))
     opens = materialize(
         skew_join(
             log.calls_to(requests, log.GET_TALK)
@@ -48,23 +56,32 @@ def personal_suggestions(
             "slug",
         )
     )
-    tagged = opens.withColumn("tag", F.explode("tags"))
-    charts, tastes = materialize(_charts(tagged)), materialize(_tastes(tagged))
+    opened, talk_count = materialize_and_count(
+        opens.groupBy("slug", "tags")
+        .agg(F.count("*").alias("clients"))
+        .withColumn("talk", F.xxhash64("slug"))
+    )
+    charts, tastes = materialize(_charts(opened)), materialize(_tastes(opens))
 
-    reading, read, unsettled = tastes.select("client_id", "tag"), 0, True
+    reading, read, unsettled = tastes.withColumn("forgone", F.lit(0.0)), 0, tastes.count()
     chosen = opens.select("client_id", "slug", F.lit(0.0).alias("score")).limit(0)
-    while unsettled:
+    while unsettled or not read:
         page_end = page_growth * max(read, 1)
         page = charts.where(F.col("rank").between(read + 1, page_end))
-        scored = _scored(skew_join(reading, page, "tag"), opens, tastes)
+        bounded = materialize(_with_bounds(reading, charts, page_end))
+        readers = materialize(_readers(bounded))
+        tasks = tasks_for(talks.sparkSession, unsettled * min(page_growth, talk_count))
+        offered = _promising(bounded, readers, page, opens, k, tasks)
+        scored = _scored(skew_join(offered, opened, "talk"), tastes)
         # A talk that was chosen from one list may turn up again later in another.
         earlier, both = chosen, scored.unionByName(chosen.drop("position"))
         contenders = both.groupBy("client_id", "slug").agg(F.max("score").alias("score"))
         chosen = materialize(top_k(contenders, ["client_id"], [F.desc("score"), "slug"], k))
         discard(reading, earlier)
-        reading, unsettled = materialize_and_count(_unsettled(tastes, charts, chosen, page_end, k))
+        reading, unsettled = materialize_and_count(_unsettled(bounded, readers, chosen, k))
+        discard(bounded, readers)
         read = page_end
-    discard(opens, charts, tastes, reading)
+    discard(opens, opened, charts, tastes, reading)
     return chosen.select("client_id", "position", "slug")
 
 
@@ -76,43 +93,97 @@ def recommend_for_clients(
     return personal_suggestions(requests, talks, until)
 
 
-def _charts(tagged: DataFrame) -> DataFrame:
+def _charts(opened: DataFrame) -> DataFrame:
     """The talks of each tag, with their number of ``clients`` and their ``rank`` by it."""
-    listed = tagged.groupBy("tag", "slug", "tags").agg(F.count("*").alias("clients"))
-    return ordered_scan(listed, ["tag"], [F.desc("clients"), "slug"], {"rank": F.lit(1)})
+    listed = opened.select(F.explode("tags").alias("tag"), "talk", "clients")
+    return ordered_scan(listed, ["tag"], [F.desc("clients"), "talk"], {"rank": F.lit(1)})
 
 
-def _tastes(tagged: DataFrame) -> DataFrame:
+def _tastes(opens: DataFrame) -> DataFrame:
+    tagged = opens.withColumn("tag", F.explode("tags"))
+    at_large = F.col("tag") == F.xxhash64(F.lit(_ALL_TALKS))
     totals = tagged.groupBy("tag").agg(F.count("*").alias("tag_opens"))
     # Squaring lets a tag that the client keeps coming back to outweigh several chance ones.
-    liking = F.when(F.col("tag") == _ALL_TALKS, POPULARITY_WEIGHT).otherwise(F.col("count") ** 2)
+    liking = F.when(at_large, POPULARITY_WEIGHT).otherwise(F.col("count") ** 2)
     return skew_join(tagged.groupBy("client_id", "tag").count(), totals, "tag").select(
         "client_id", "tag", (liking / F.col("tag_opens")).alias("taste")
     )
 
 
-def _score() -> Column:
-    return F.round(F.sum(F.col("taste") * F.col("clients")), _DIGITS)
+def _with_bounds(reading: DataFrame, charts: DataFrame, read: int) -> DataFrame:
+    """Each list with the most that it adds to an unread talk as ``bound``; null at its end."""
+    upcoming = charts.where(F.col("rank") == read + 1).select("tag", "clients")
+    bound = F.col("taste") * F.col("clients")
+    return skew_join(reading, upcoming, "tag", "left").withColumn("bound", bound).drop("clients")
+
+
+def _readers(bounded: DataFrame) -> DataFrame:
+    """Each client with the most that a talk can gather beyond what they read, as ``unread``."""
+    return bounded.groupBy("client_id").agg(
+        (or_zero(F.sum("bound")) + F.max("forgone")).alias("unread"),
+        F.ceil(F.count("*") / LISTS_PER_PART).alias("parts"),
+        F.count("bound").alias("lists"),
+    )
+
+
+def _promising(
+    reading: DataFrame, readers: DataFrame, page: DataFrame, opens: DataFrame, k: int, tasks: int
+) -> DataFrame:
+    """The talks on a client's pages that are new to them and could be among their best.
+
+    The upper bound holds for talks that a client comes upon for the first time. The others were
+    scored or ruled out on an earlier page.
+    """
+    lists = skew_join(reading.select("client_id", "tag", "taste"), readers, "client_id")
+    gains = skew_join(lists, page.select("tag", "talk", "clients"), "tag").withColumn(
+        "gain", F.col("taste") * F.col("clients")
+    )
+    vetoes = skew_join(
+        opens.select("client_id", F.xxhash64("slug").alias("talk")), readers, "client_id"
+    ).withColumn("gain", F.lit(float("-inf")))
+    columns = ["client_id", F.pmod("talk", "parts").alias("part"), "unread", "talk", "gain"]
+    best_first = Window.partitionBy("client_id", "part").orderBy(F.desc("gain"))
+    bar = F.nth_value("gain", k).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        gains.select(columns)
+        .union(vetoes.select(columns))
+        .repartition(tasks, "client_id", "part")
+        .groupBy("client_id", "part", "talk")
+        .agg(F.sum("gain").alias("gain"), F.max("unread").alias("unread"))
+        .where("gain > 0")
+        .withColumn("bar", or_zero(bar))
+        .where(F.col("gain") + F.col("unread") >= F.col("bar") * (1 - _MARGIN) - _MARGIN)
+        .select("client_id", "talk")
+    )
 
 
-def _scored(offered: DataFrame, opens: DataFrame, tastes: DataFrame) -> DataFrame:
-    """The whole ``score`` of each talk offered to a client who has not opened it."""
-    candidates = offered.select("client_id", "slug", "clients", "tags").distinct()
-    unseen = candidates.join(opens, ["client_id", "slug"], "left_anti")
-    liked = unseen.withColumn("tag", F.explode("tags"))
+def _scored(offered: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The whole ``score`` of each talk offered to a client."""
+    liked = offered.withColumn("tag", F.explode("tags"))
     return (
         skew_join(liked, tastes, ["client_id", "tag"])
         .groupBy("client_id", "slug")
-        .agg(_score().alias("score"))
+        .agg(F.round(F.sum(F.col("taste") * F.col("clients")), _DIGITS).alias("score"))
     )
 
 
-def _unsettled(
-    tastes: DataFrame, charts: DataFrame, chosen: DataFrame, read: int, k: int
-) -> DataFrame:
-    """The unfinished lists of the clients for whom an unread talk could be among the best."""
-    unfinished = skew_join(tastes, charts.where(F.col("rank") == read + 1), "tag")
-    bounds = unfinished.groupBy("client_id").agg(_score().alias("bound"))
-    last = chosen.where(F.col("position") == k)
-    hopeful = bounds.join(last, "client_id", "left").where("score IS NULL OR score <= bound")
-    return skew_join(unfinished, hopeful, "client_id", "left_semi").select("client_id", "tag")
+def _unsettled(bounded: DataFrame, readers: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
+    """The lists to read on in, of the clients for whom an unread talk could be among the best.
+
+    Lists that together could add only half of what such a talk still needs are given up, and their
+    bounds are ``forgone``. They are mostly the long lists of broad tags.
+    """
+    last = chosen.where(F.col("position") == k).select("client_id", "score")
+    hopeful = readers.join(last, "client_id", "left").where(
+        F.round("unread", _DIGITS) >= or_zero("score")
+    )
+    needed = or_zero("score") - F.col("forgone") - _MARGIN
+    lists = skew_join(bounded.where("bound IS NOT NULL"), hopeful, "client_id").withColumn(
+        "faint", F.col("bound") * F.col("lists") < needed / 2
+    )
+    forgone = F.max("forgone") + or_zero(F.sum(F.when(F.col("faint"), F.col("bound"))))
+    return skew_join(
+        lists.where("NOT faint").select("client_id", "tag", "taste"),
+        lists.groupBy("client_id").agg(forgone.alias("forgone")),
+        "client_id",
+    )

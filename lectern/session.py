@@ -1,5 +1,6 @@
 """The Spark session that the jobs are meant to run in."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,9 @@ STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# So many narrow rows can be sorted or grouped in some 200 MB.
+ROWS_PER_TASK = 2_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,3 +51,8 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle, but at least one per core."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The ``parallelism``, or as many more tasks as keep each one's share of the rows bounded."""
+    return max(parallelism(spark), math.ceil(rows / ROWS_PER_TASK))
