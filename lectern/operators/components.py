@@ -8,18 +8,19 @@ Brand and Todor, "In-database connected component analysis", 2020). No step gath
 node or the nodes of a component.
 """
 
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.blocks import blocks_of
 from lectern.operators.joins import skew_join
 from lectern.sources.scratch import discard, materialize, materialize_and_count
 
-# Arrow batches that a task merges at once: a million edges at Spark's default batch size.
-BATCHES_PER_BLOCK = 100
+# The edges that a task merges at once, in bytes, since the names of nodes may be of any length.
+BLOCK_BYTES = 16 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,31 +61,34 @@ def name_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_join(grouped, groups, ["component", "alone"]).drop("component", "alone")
 
 
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of each block of edges, with the ``root`` that it is connected to there."""
+    for block in blocks_of(batches, BLOCK_BYTES):
+        coded = pa.concat_arrays(block["source"].chunks + block["target"].chunks)
+        coded = coded.dictionary_encode(null_encoding="encode")
+        ends, nodes = coded.indices.to_numpy(), coded.dictionary
+        priority = np.empty(len(nodes), np.int64)
+        priority[ends] = np.concatenate([block["source_priority"], block["target_priority"]])
+        by_priority = np.argsort(priority, kind="stable")
+        sources, targets = np.split(np.argsort(by_priority)[ends], 2)
+
+        parent = np.arange(len(nodes))
+        while (parent[sources] != parent[targets]).any():
+            roots = np.stack([parent[sources], parent[targets]])
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+        nodes = nodes.take(by_priority)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
+
+
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def merge_blocks(batches):
-        while block := list(islice(batches, BATCHES_PER_BLOCK)):
-            block = pd.concat(block)
-            ends, nodes = pd.factorize(pd.concat([block["source"], block["target"]]))
-            priority = np.empty(len(nodes), np.int64)
-            priority[ends] = np.concatenate([block["source_priority"], block["target_priority"]])
-            by_priority = np.argsort(priority, kind="stable")
-            sources, targets = np.split(np.argsort(by_priority)[ends], 2)
-
-            parent = np.arange(len(nodes))
-            while (parent[sources] != parent[targets]).any():
-                roots = np.stack([parent[sources], parent[targets]])
-                np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-                while (parent[parent] != parent).any():
-                    parent = parent[parent]
-            yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority[parent]]})
-
-    # Nodes travel as bytes: pandas would compare text only up to its first zero character.
     ends = edges.select(F.col("source").cast("binary"), F.col("target").cast("binary"))
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ends.columns}
     first_root = F.min_by("root", F.struct(F.xxhash64(F.lit(seed), "root"), "root"))
     return (
         ends.withColumns(priorities)
-        .mapInPandas(merge_blocks, "node binary, root binary")
+        .mapInArrow(_merge_blocks, "node binary, root binary")
         .groupBy(F.col("node").cast("string").alias("node"))
         .agg(first_root.cast("string").alias("component"))
     )

@@ -162,6 +162,9 @@ def _to_most_credited(pairs: DataFrame) -> DataFrame:
 def _in_bodies(clues: DataFrame) -> DataFrame:
     """The clues, those of one spelling having the same ``body`` if its talks connect them."""
     talk, clue = (F.to_json(F.struct("spelling", name)) for name in ("record_id", "clue"))
+    # In this order, nearly every body lies within one block of edges and is merged at once.
+    order = ["spelling", "record_id"]
+    clues = clues.repartitionByRange(*order).sortWithinPartitions(*order)
     linked = materialize(clues.withColumns({"source": talk, "target": clue}))
     bodies = connected_components(linked.select("source", "target")).toDF("source", "body")
     return materialize(skew_join(linked, bodies, "source").drop("source", "target"))
