@@ -1,11 +1,15 @@
-"""From items to profiles, and from profiles to the keys under which they meet."""
+"""From items to profiles, and from profiles to the keys under which they meet.
+
+A profile is copied to each of its keys and meetings. So items, tokens and profiles are numbered
+first, and only the numbers travel.
+"""
 
 import math
 from dataclasses import dataclass
 from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.lists import as_bag, occurrences, sorted_list
@@ -13,7 +17,7 @@ from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
 from lectern.operators.ranking import top_k
 from lectern.session import parallelism
-from lectern.sources.scratch import materialize_and_measure
+from lectern.sources.scratch import discard, materialize, materialize_and_measure
 
 # Listing subsets pays the more, the more holders a token has that would otherwise be paired. By
 # default the budget follows the commonest token, within these bounds.
@@ -21,7 +25,7 @@ LEAST_BUDGET, GREATEST_BUDGET = 256, 1024
 HOLDERS_PER_SUBSET = 16
 
 # What a profile brings to a meeting, and with that what it says about the key of the meeting.
-PAYLOAD = ("profile", "items", "size", "hashes", "repeats")
+PAYLOAD = ("profile", "items", "size", "codes", "repeats")
 DESCRIPTION = (*PAYLOAD, "length", "weight")
 
 
@@ -49,55 +53,95 @@ class Effort:
 EXACT = Effort()
 
 
-def members_of(items: DataFrame, seeks: bool, offered: bool) -> DataFrame:
-    """The items, each with its role and the digest of its tokens as ``profile``."""
-    digest = F.coalesce(F.base64(F.unhex(F.sha1(F.to_json("tokens")))), F.lit(""))
-    return items.select("item", as_bag("tokens").alias("tokens")).withColumns(
-        {"profile": digest, "seeks": F.lit(seeks), "offered": F.lit(offered)}
+@dataclass(frozen=True)
+class Profiles:
+    """The profiles in ``rows``, and the ``digests`` that tie each ``profile`` to its members.
+
+    ``longest`` is the ``Effort.longest_listed`` that suits them, and ``any_long`` tells if any is
+    longer. ``meetings`` estimates how many offers the seekers meet under their keys.
+    """
+
+    rows: DataFrame
+    digests: DataFrame
+    longest: int
+    any_long: bool
+    meetings: float
+
+
+def members_of(items: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The items, each with its role, the ``digest`` of its tokens and a ``number``.
+
+    Numbers compare as their items do. Of the rows with one number, exactly one is the ``first``.
+    """
+
+    def in_role(rows: DataFrame, seeks: bool, offered: bool) -> DataFrame:
+        roles = {"seeks": F.lit(seeks), "offered": F.lit(offered)}
+        return rows.select("item", "tokens").withColumns(roles)
+
+    members = in_role(items, True, among is None)
+    if among is not None:
+        members = members.union(in_role(among, False, True))
+    number = F.when(F.col("item").isNotNull(), F.min("row").over(Window.partitionBy("item")))
+    return materialize(
+        _numbered(members, "row", "item")
+        .withColumns({"number": number, "tokens": as_bag("tokens")})
+        .withColumn("first", F.col("number") == F.col("row"))
+        .withColumn("digest", F.unhex(F.sha1(F.coalesce(F.to_json("tokens"), F.lit("")))))
+        .drop("row")
     )
 
 
-def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> tuple[DataFrame, int, bool]:
-    """One row per profile, the ``Effort.longest_listed`` that suits them, and if any is longer.
+def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> Profiles:
+    """One row per profile, with what the search must know about them all.
 
-    A profile has its first few ``items`` and its ``size``. Only tokens that both a seeker and an
-    offer hold are kept, rarest first, so that the last ``common`` of them are common. They stand in
-    three parallel lists: ``tokens``, their ``hashes``, and how many ``times`` each occurs.
+    A profile has the numbers of its first few ``items``, and its ``size``. Only tokens that both a
+    seeker and an offer hold are kept, rarest first, so that the last ``common`` of them are common.
+    They stand in two parallel lists: their ``codes``, and how many ``times`` each occurs.
     """
-    identity = ["profile", "seeks", "offered"]
-    holdings = (
-        top_k(members, identity, ["item"], items_kept)
+    identity = ["digest", "seeks", "offered"]
+    merged = materialize(
+        top_k(members, identity, ["number"], items_kept)
         .groupBy(*identity, "tokens")
-        .agg(sorted_list("item").alias("items"))
-        .withColumns({"size": F.size("tokens"), "token": F.explode(F.array_distinct("tokens"))})
-        .withColumn("times", occurrences(F.col("token"), "tokens"))
+        .agg(sorted_list("number").alias("items"))
+        .withColumn("profile", F.monotonically_increasing_id())
     )
+    holdings = merged.withColumn("token", F.explode(F.array_distinct("tokens")))
     holders = (
         holdings.groupBy("token")
         .agg(F.count_if("offered").alias("holders"), F.bool_or("seeks").alias("sought"))
         .where(F.col("sought") & (F.col("holders") > 0))
     )
-    # Behind their lengths, tokens can be strung together without ambiguity.
-    delimited = F.concat_ws(":", F.octet_length("token"), "token").alias("tokens")
-    entry = F.struct("holders", delimited, F.xxhash64("token").alias("hashes"), "times")
-    profiles, most_common, most_holders = materialize_and_measure(
-        skew_join(holdings, holders, "token")
+    tie_break = F.concat_ws(":", F.octet_length("token"), "token")
+    holders = materialize(_numbered(holders, "codes", "holders", tie_break))
+    times = occurrences(F.col("token"), "tokens").alias("times")
+    described = merged.withColumn("size", F.size("tokens")).drop("digest", "tokens")
+    is_common = F.col("holders") > effort.rare_holders
+    subsets = F.pow(2, "common")
+    listed = F.when(subsets <= (effort.subset_budget or GREATEST_BUDGET) + 1, subsets)
+    meetings = F.col("rare_offers") + items_kept * listed.otherwise(F.col("common"))
+    profiles, most_common, most_holders, meeting_count = materialize_and_measure(
+        skew_join(holdings.select("profile", "token", times), holders, "token")
         # Profiles grow into many keys, so they are stored in enough files to keep all cores busy.
-        .repartition(parallelism(members.sparkSession), "profile", "size")
-        .groupBy(*identity, "items", "size")
+        .repartition(parallelism(members.sparkSession), "profile")
+        .groupBy("profile")
         .agg(
-            sorted_list(entry).alias("ranked"),
-            F.count_if(F.col("holders") > effort.rare_holders).cast("int").alias("common"),
+            sorted_list(F.struct("codes", "times")).alias("ranked"),
+            F.count_if(is_common).cast("int").alias("common"),
             F.bool_or(F.col("times") > 1).alias("repeats"),
             F.max("holders").alias("most_holders"),
+            or_zero(F.sum(F.when(~is_common, F.col("holders")))).alias("rare_offers"),
         )
-        .select("*", "ranked.tokens", "ranked.hashes", "ranked.times")
+        .join(described.hint("merge"), "profile")
+        .select("*", "ranked.codes", "ranked.times")
         .drop("ranked"),
         or_zero(F.max("common")),
         or_zero(F.max("most_holders")),
+        or_zero(F.sum(F.when(F.col("seeks"), meetings))),
     )
+    discard(holders)
     longest = min(effort.longest_listed(most_holders), most_common)
-    return profiles, longest, most_common > longest
+    digests = merged.where("seeks").select("digest", "profile")
+    return Profiles(profiles, digests, longest, most_common > longest, meeting_count)
 
 
 def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column) -> DataFrame:
@@ -109,10 +153,10 @@ def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column)
     tokens, and ``rare`` tokens with too few after them. ``repeats`` is the profile's ``times``, or
     null if they are all 1.
     """
-    singles = profiles.select("*", F.posexplode("tokens").alias("place", "key")).withColumns(
+    singles = profiles.select("*", F.posexplode("codes").alias("place", "key")).withColumns(
         {
             "length": F.lit(1),
-            "left": F.size("tokens") - F.col("place") - 1,
+            "left": F.size("codes") - F.col("place") - 1,
             "weight": F.get("times", "place"),
             "pattern": F.get("times", "place").cast("string"),
         }
@@ -124,7 +168,7 @@ def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column)
     able = profiles.where(F.col("common") >= least_shared)
     subsets = able.join(F.broadcast(shapes), "common").withColumns(
         {
-            "key": F.concat_ws("", *[F.try_element_at("tokens", place) for place in places]),
+            "key": F.xxhash64(*[F.try_element_at("codes", place) for place in places]),
             "weight": sum(map(or_zero, times)),
             "pattern": F.concat_ws(",", *times),
         }
@@ -139,6 +183,11 @@ def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column)
     )
 
 
+def _numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """The rows with different numbers that ascend in the order; they hold once it is stored."""
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def _subset_shapes(spark: SparkSession, longest: int, depth: int) -> DataFrame:
     """The places of all listed subsets of two or more tokens; the budget bounds their number."""
     shapes = [

@@ -54,7 +54,7 @@ def extended(rows: DataFrame) -> DataFrame:
         .withColumn("left", F.explode(F.sequence(F.col("left") - _extensions(), F.col("left") - 1)))
         .withColumns(
             {
-                "key": F.xxhash64("key", F.element_at("hashes", place)),
+                "key": F.xxhash64("key", F.element_at("codes", place)),
                 "length": F.col("length") + 1,
                 "weight": F.col("weight") + times,
                 "pattern": F.xxhash64("pattern", times),

@@ -20,6 +20,7 @@ from lectern.operators.overlap.keys import (
 )
 from lectern.operators.overlap.prefixes import empty_prefixes, extended, sifted
 from lectern.operators.ranking import top_k, top_k_distinct
+from lectern.session import tasks_for
 from lectern.sources.scratch import discard, materialize
 
 REPEATED = "repeated "
@@ -43,30 +44,37 @@ def best_partners(
     tokens over all tokens of two lists without repeats, which must reach ``min_similarity``. Ties
     go to the smallest partner.
     """
-    members = everyone = members_of(items, seeks=True, offered=among is None)
-    if among is not None:
-        everyone = members.unionByName(members_of(among, seeks=False, offered=True))
+    members = members_of(items, among)
     # An item is among the best partners of its own profile and is struck out at the end.
     wanted = k + 1 if among is None else k
-    profiles, longest, any_long = profiles_of(everyone, wanted, effort)
+    found = profiles_of(members, wanted, effort)
+    profiles, longest = found.rows, found.longest
     ranking = _Ranking(wanted, jaccard, min_similarity)
 
     keys = keys_of(profiles, longest, longest, F.ceil(F.col("size") * (min_similarity - MARGIN)))
     offers = ranking.all_or_leaders(keys.where("offered"), crowded=~F.col("rare"))
-    best = ranking.best(ranking.scored(_meet(keys.where("seeks"), offers)))
-    if any_long:
+    scored = ranking.scored(_meet(keys.where("seeks"), offers))
+    # The tasks of a join are sized by its input, so they must not sort its far larger output.
+    tasks = tasks_for(items.sparkSession, found.meetings)
+    best = ranking.best(scored.repartition(tasks, "profile"))
+    if found.any_long:
         best = _improved_through_prefixes(best, profiles, longest, ranking, effort)
 
     entry = F.struct("position", "partner", "shared", "score")
     shelves = best.groupBy("profile").agg(sorted_list(entry).alias("shelf"))
     shelf = F.col("shelf")
     if among is None:
-        shelf = F.filter(shelf, lambda entry: entry["partner"] != F.col("item"))
-    return (
-        skew_join(members, shelves, "profile")
+        shelf = F.filter(shelf, lambda entry: entry["partner"] != F.col("number"))
+    seekers = skew_join(members.where("seeks"), found.digests, "digest")
+    chosen = (
+        skew_join(seekers, shelves, "profile")
         .select("item", F.posexplode(F.slice(shelf, 1, k)).alias("index", "entry"))
-        .withColumn("position", F.col("index") + 1)
-        .select("item", "position", "entry.partner", "entry.shared", "entry.score")
+        .select("item", (F.col("index") + 1).alias("place"), "entry.*")
+        .withColumnRenamed("partner", "number")
+    )
+    names = members.where("first").select("number", F.col("item").alias("partner"))
+    return skew_join(chosen, names, "number").select(
+        "item", F.col("place").alias("position"), "partner", "shared", "score"
     )
 
 
@@ -78,9 +86,12 @@ def overlapping_pairs(items: DataFrame, min_shared: int, effort: Effort = EXACT)
     """
     if min_shared < 1:
         raise ValueError("Items that overlap share at least one token")
-    members = members_of(items, seeks=True, offered=True)
-    profiles, longest, crowded = profiles_of(members, 1, effort)
+    members = members_of(items)
+    found = profiles_of(members, 1, effort)
+    profiles, longest, crowded = found.rows, found.longest, found.any_long
+    members = skew_join(members, found.digests, "digest")
     keys = keys_of(profiles, longest, min(longest, min_shared), F.lit(1))
+    keys = keys.withColumn("key", F.col("key").cast("string"))
     rare, subsets = keys.where("rare"), keys.where("NOT rare").select("key", *DESCRIPTION)
     in_order = F.col("a_profile") <= F.col("b_profile")
     meetings = [_meet(rare, rare).where(in_order)]
@@ -204,12 +215,12 @@ def _with_shared(meetings: DataFrame) -> DataFrame:
     """The meetings with ``shared``. Occurrences need counting only where a token repeats."""
 
     def times(side: str, token: Column) -> Column:
-        place = F.array_position(f"{side}_hashes", token).cast("int")
+        place = F.array_position(f"{side}_codes", token).cast("int")
         return F.coalesce(F.element_at(f"{side}_repeats", place), F.lit(1))
 
     none = F.lit(0).cast("long")
     weighted = F.aggregate("both", none, lambda n, token: n + times("a", token) * times("b", token))
     repeats = F.coalesce("a_repeats", "b_repeats").isNotNull()
-    return meetings.withColumn("both", F.array_intersect("a_hashes", "b_hashes")).withColumn(
+    return meetings.withColumn("both", F.array_intersect("a_codes", "b_codes")).withColumn(
         "shared", F.when(repeats, weighted).otherwise(F.size("both"))
     )
