@@ -53,8 +53,9 @@ def _broad_topics(talks: DataFrame, max_share: float) -> DataFrame:
     tagged = talks.select(F.col("_id").alias("node"), F.explode(as_set("tags")).alias("tag"))
     most_talks = talks.agg(F.count("*") * max_share).scalar()
     topics = tagged.groupBy("tag").count().where(F.col("count") <= most_talks)
+    # Spark takes the tags to be as few as the talks they came from, and would broadcast them.
     return (
-        skew_join(tagged, topics, "tag")
+        skew_join(tagged.hint("merge"), topics, "tag")
         .groupBy("node")
         .agg(F.max_by("tag", F.struct("count", "tag")).alias("hint"))
     )

@@ -4,6 +4,7 @@ In a sweep, nodes move to the neighbouring community that raises modularity most
 paying, each community becomes a single node and the smaller graph is swept in turn (Blondel et
 al., "Fast unfolding of communities in large networks", 2008). Every step is a join or a partial
 aggregate, so neither a hub's neighbours nor a community's members are gathered in one task.
+Tables with a row per node are never broadcast: the graph would pass through one process each sweep.
 """
 
 import itertools
@@ -45,7 +46,8 @@ def find_communities(
     start = _each_alone(arcs)
     if hints is not None:
         hinted = F.coalesce(F.concat(F.lit("hint "), "hint"), F.concat(F.lit("node "), "node"))
-        start = start.join(hints, "node", "left").withColumn("component", hinted).drop("hint")
+        start = start.join(hints.hint("merge"), "node", "left")
+        start = start.withColumn("component", hinted).drop("hint")
     level, modularity = _settle(arcs, start, volume, tolerance)
     labels = level.select("node", "component")
     while True:
@@ -53,12 +55,16 @@ def find_communities(
         discard(finer)
         level, improved = _settle(arcs, _each_alone(arcs), volume, tolerance)
         merged = level.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = skew_join(labels, merged, "component").drop("component").toDF("node", "component")
+        labels = _join(labels, merged, "component").drop("component").toDF("node", "component")
         if improved - modularity < tolerance:
             return labels
         modularity = improved
 
 
+def _join(rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
+    return skew_join(rows, per_node.hint("merge"), key)
+
+
 def _each_alone(arcs: DataFrame) -> DataFrame:
     degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     return degrees.withColumn("component", F.col("node"))
@@ -67,7 +73,7 @@ def _each_alone(arcs: DataFrame) -> DataFrame:
 def _contracted(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         named = labels.select(F.col("node").alias(end), "component")
-        arcs = skew_join(arcs, named, end).drop(end).withColumnRenamed("component", end)
+        arcs = _join(arcs, named, end).drop(end).withColumnRenamed("component", end)
     return arcs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
@@ -93,21 +99,23 @@ def _settle(
 
 def _sweep(arcs: DataFrame, labels: DataFrame, volume: int, seed: int) -> DataFrame:
     """New labels, each with the node's part in the modularity of the old ones as ``fit_before``."""
-    neighbours = labels.select(F.col("node").alias("target"), F.col("component").alias("option"))
+    sizes = labels.groupBy("component").agg(F.sum("degree").alias("size"))
+    sized = _join(labels, sizes, "component").select("node", "component", "size")
+    neighbours = sized.toDF("target", "option", "size")
     is_loop = F.col("source") == F.col("target")
-    pulls = skew_join(arcs, neighbours, "target").select(
+    pulls = _join(arcs, neighbours, "target").select(
         F.col("source").alias("node"),
         "option",
+        "size",
         F.when(~is_loop, F.col("weight")).otherwise(0).alias("pull"),
         F.when(is_loop, F.col("weight")).otherwise(0).alias("loops"),
     )
-    staying = labels.select("node", "component", F.lit(0), F.lit(0))
+    staying = sized.select("*", F.lit(0), F.lit(0))
     options = (
         pulls.union(staying)
-        .groupBy("node", "option")
+        .groupBy("node", "option", "size")
         .agg(F.sum("pull").alias("pull"), F.sum("loops").alias("loops"))
     )
-    sizes = labels.groupBy(F.col("component").alias("option")).agg(F.sum("degree").alias("size"))
 
     stays = F.col("option") == F.col("component")
     share = F.col("degree") / volume
@@ -116,7 +124,8 @@ def _sweep(arcs: DataFrame, labels: DataFrame, volume: int, seed: int) -> DataFr
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(RESTING_ONE_IN)) > 0
     fit = F.col("pull") + F.col("loops") - share * F.col("size")
     return (
-        skew_join(skew_join(options, labels, "node").where(stays | may_move), sizes, "option")
+        _join(options, labels, "node")
+        .where(stays | may_move)
         .groupBy("node", "degree")
         .agg(
             F.max_by("option", merit).alias("component"),
