@@ -63,4 +63,5 @@ JSON_LINES = FileFormat(
 # Files that each hold one array of records. They are only read.
 JSON_ARRAYS = FileFormat("json", read_options={"multiLine": True, "mode": "FAILFAST"})
 
-PARQUET = FileFormat("parquet")
+# Collections are mostly text, which Zstandard packs far more tightly than the default codec.
+PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
