@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import mix, owners, ranges, run_starts, slices, text_blocks
+from lectern.llm.arrays import binary_array, mix, owners, ranges, run_starts, slices, text_blocks
 from lectern.llm.corpus import KEY_TYPE
 from lectern.llm.substrings.windows import compact_windows, overlapping, tie_breakers
 from lectern.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from lectern.operators.joins import skew_join
+from lectern.session import tasks_for
 from lectern.sources.scratch import discard, materialize
 
 # Candidates are cut at multiples of this many words, so that none outgrows a row.
@@ -30,6 +31,12 @@ _FUNCTION_MASK = 0xFF
 _REACH_BITS = 16
 _REACH_MASK = (1 << _REACH_BITS) - 1
 _WINDOWS_PER_BLOCK = 100_000
+# A word and its separator take at least so many bytes.
+_LEAST_WORD_BYTES = 2
+_WINDOW = np.dtype(
+    [(name, "<i8") for name in ("signature", "place", "rank", "version")]
+    + [(name, "?") for name in ("leads", "alone")]
+)
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,13 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     blocks, and of a frequent signature only one for the whole task. The rest are known to be
     repeated, and are salted away from that meeting. Those of a repeated row merge on the way, so a
     document keeps two of each at most.
+
+    Windows are many and small, so they travel in parcels: one from each block to each task. The
+    tasks grow in number with the text, which bounds the windows that each receives.
     """
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    most_windows = 2 * similarity.hashes * text_bytes / _LEAST_WORD_BYTES / similarity.width
+    tasks = tasks_for(texts.sparkSession, most_windows)
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.empty(0, np.int64)
@@ -110,26 +123,56 @@ def _repeated_windows(texts: DataFrame, similarity: Similarity) -> DataFrame:
             leads[order] = opens & ~np.isin(signature[order], frequent)
             alone[order] = leads[order] & np.roll(opens, -1)
             frequent = signature[~alone]
-            yield pa.record_batch(
-                [block["key"].take(row), signature, place, leads, alone],
-                names=["key", "signature", "place", "leads", "alone"],
-            )
+            key = [block["key"].field(name).to_numpy()[row] for name in ("rank", "version")]
+            yield _parcels([signature, place, *key, leads, alone], tasks)
 
-    schema = f"key {KEY_TYPE}, signature long, place long, leads boolean, alone boolean"
-    salt = F.when(F.col("leads"), 0).otherwise(F.hash("key"))
     return (
         texts.select("key", "text")
         # A task that is run again must salt the same windows, in whatever order its rows arrive.
         .sortWithinPartitions("key.rank", "key.version")
-        .mapInArrow(windows_of, schema)
-        .select("signature", "place", salt.alias("salt"), "alone", "key")
-        .withColumn("met", F.count("*").over(Window.partitionBy("signature", "salt")))
-        .where("met > 1 OR NOT alone")
-        .dropDuplicates(["signature", "salt", "key", "place"])
-        .select("key", "signature", "place")
+        .mapInArrow(windows_of, "task int, parcel binary")
+        .repartitionById(tasks, "task")
+        .mapInArrow(_repeated_in_parcels, f"key {KEY_TYPE}, signature long, place long")
     )
 
 
+def _parcels(fields: list[np.ndarray], tasks: int) -> pa.RecordBatch:
+    """The windows with these fields, packed into one ``parcel`` for each ``task`` that gets any."""
+    signature, _, _, version, leads, _ = fields
+    salted = np.where(leads, signature, signature ^ version)
+    task = (mix(salted.view(np.uint64)) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
+    order = np.argsort(task, kind="stable")
+    windows = np.empty(len(order), _WINDOW)
+    for name, values in zip(_WINDOW.names, fields):
+        windows[name] = values[order]
+    sizes = np.bincount(task)
+    served = np.flatnonzero(sizes)
+    parcels = binary_array(sizes[served] * _WINDOW.itemsize, windows.view(np.uint8))
+    return pa.record_batch({"task": served.astype(np.int32), "parcel": parcels})
+
+
+def _repeated_in_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different windows that were known to be repeated, or that meet their signature here."""
+    received = bytearray()
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            received += parcel.as_py()
+    windows = np.frombuffer(received, _WINDOW)
+    if not len(windows):
+        return
+    leading = np.flatnonzero(windows["leads"])
+    leading = leading[np.argsort(windows["signature"][leading])]
+    opens = run_starts(windows["signature"][leading])
+    repeated = ~windows["alone"]
+    repeated[leading[~(opens & np.roll(opens, -1))]] = True
+    names = ("place", "rank", "version", "signature")
+    fields = np.stack([windows[name][repeated] for name in names])
+    fields = fields[:, np.lexsort(fields)]
+    place, rank, version, signature = fields[:, np.any([*map(run_starts, fields)], axis=0)]
+    key = pa.StructArray.from_arrays([rank, version], ["rank", "version"])
+    yield pa.record_batch({"key": key, "signature": signature, "place": place})
+
+
 def _signed_windows(words: Words, similarity: Similarity) -> np.ndarray:
     """Text, signature and place of the windows under every hash function, text by text."""
     shingles = shingle_hashes(words.hashes(), similarity.shingle_words)
