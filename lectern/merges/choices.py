@@ -7,6 +7,7 @@ from lectern.documents.talks import lists_per_talk
 from lectern.functions.values import or_zero
 from lectern.operators.joins import skew_join
 from lectern.recommend.tags import next_among, next_by_tags
+from lectern.session import side_by_side
 from lectern.sources.inputs import input_edition, read_inputs
 from lectern.sources.scratch import materialize
 from lectern.sources.store import Store
@@ -26,21 +27,29 @@ def new_talks(stored: DataFrame, talk_list: DataFrame, tags: DataFrame) -> DataF
     return skew_join(unknown, lists_per_talk(their_tags, "tag", "tags"), "id", "left").drop("id")
 
 
-def changed_choices(stored: DataFrame, choices: DataFrame, new: DataFrame) -> DataFrame:
-    """The choice of every new talk, and of every stored talk that now prefers a new one.
+def choices_with_new_talks(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Every stored and new talk, with its best choice in which one of the two talks is new.
 
     New talks choose among all others, and stored talks only among the new ones, so no two stored
     talks are scored again.
     """
     stored, new = stored.select("slug", "tags"), materialize(new)
     contenders = stored.withColumn("is_new", F.lit(False)).union(new.select("*", F.lit(True)))
-    found = next_among(new, stored.union(new)).union(next_among(stored, new))
+    of_new, of_stored = side_by_side(
+        stored.sparkSession,
+        lambda: next_among(new, stored.union(new)),
+        lambda: next_among(stored, new),
+    )
+    return contenders.join(of_new.union(of_stored), "slug", "left")
+
+
+def changed_choices(found: DataFrame, choices: DataFrame) -> DataFrame:
+    """What was ``found`` for every new talk, and for every stored talk that prefers it."""
     gain = F.col("score") - or_zero("previous_score")
     wins_tie = (gain == 0) & (F.col("watch_next") < F.col("previous_next"))
     improves = F.col("is_new") | (gain > 0) | wins_tie
     return (
-        contenders.join(found, "slug", "left")
-        .join(choices.toDF("slug", "previous_next", "previous_score"), "slug", "left")
+        found.join(choices.toDF("slug", "previous_next", "previous_score"), "slug", "left")
         .where(improves)
         .select("slug", "is_new", "previous_next", "watch_next", "score")
     )
@@ -56,11 +65,15 @@ def refresh_watch_next(
     talks, talk_list, tags = read_inputs(spark, data_dir, TALKS, TALK_LIST, TALK_TAGS)
     store = Store(spark, output_dir)
     built_from = {TALKS.name: input_edition(spark, data_dir, TALKS)}
-    if not store.is_built_from(BASE_CHOICES, built_from):
-        store.replace(BASE_CHOICES, next_by_tags(talks), built_from=built_from)
-    choices = store.read(BASE_CHOICES)
 
-    changes = materialize(changed_choices(talks, choices, new_talks(talks, talk_list, tags)))
+    def base_choices() -> DataFrame:
+        if not store.is_built_from(BASE_CHOICES, built_from):
+            store.replace(BASE_CHOICES, next_by_tags(talks), built_from=built_from)
+        return store.read(BASE_CHOICES)
+
+    new = new_talks(talks, talk_list, tags)
+    choices, found = side_by_side(spark, base_choices, lambda: choices_with_new_talks(talks, new))
+    changes = materialize(changed_choices(found, choices))
     chosen = changes.dropna(subset=["watch_next"]).select(CURRENT_CHOICES.columns)
     store.replace(CURRENT_CHOICES, choices.join(changes, "slug", "left_anti").unionByName(chosen))
     return changes

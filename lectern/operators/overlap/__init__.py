@@ -3,11 +3,13 @@
 Items with the same tokens are first merged into one *profile*. Two profiles then meet in one of
 three ways, and every pair that meets is scored on its whole lists.
 
-* Through a *rare* token, which has few enough holders to try them all.
+* Through a *rare* token, which has few enough holders to try them all. A task does that in memory
+  and passes on only the best.
 * Through the set of *common* tokens that they share. Each profile lists the subsets of its common
   tokens. All holders of a subset are equally good as far as that subset goes, so only the few that
   win the tie-break, its *leaders*, can be anyone's best partner through it. A token on a third of
-  all items therefore costs one row per holder, not one per pair of holders.
+  all items therefore costs one row per holder, not one per pair of holders. Profiles with the same
+  common tokens have one *core*, and list its subsets once between them.
 * A *long* profile has too many common tokens to list their subsets. It meets others through a
   *prefix* of what they share, which grows by a token while it has many holders. Prefixes that
   cannot reach the score a profile already has are dropped.

@@ -23,6 +23,10 @@ from lectern.sources.scratch import discard, materialize, materialize_and_measur
 # default the budget follows the commonest token, within these bounds.
 LEAST_BUDGET, GREATEST_BUDGET = 256, 1024
 HOLDERS_PER_SUBSET = 16
+# So many holders of a token can be paired row by row.
+FEW_HOLDERS = 32
+# All holders of a rare token meet in one task, so it may not have more seekers than this.
+RARE_SEEKERS = 100_000
 
 # What a profile brings to a meeting, and with that what it says about the key of the meeting.
 PAYLOAD = ("profile", "items", "size", "codes", "repeats")
@@ -33,13 +37,14 @@ DESCRIPTION = (*PAYLOAD, "length", "weight")
 class Effort:
     """How the work is divided between the three ways. No setting changes a score.
 
-    A token is rare with at most ``rare_holders`` offered holders. A profile is long if its subsets
-    exceed ``subset_budget``. The holders of a prefix are paired once that takes no more than
-    ``pairs_per_row`` pairs for each row that extending it would. Without ``settles_ties``, the
-    search may stop at any of several equally good partners.
+    A token is rare with at most ``rare_holders`` offered holders; by default, each search takes the
+    number that suits it. A profile is long if its subsets exceed ``subset_budget``. The holders of
+    a prefix are paired once that takes no more than ``pairs_per_row`` pairs for each row that
+    extending it would. Without ``settles_ties``, the search may stop at any of several equally good
+    partners.
     """
 
-    rare_holders: int = 32
+    rare_holders: int | None = None
     subset_budget: int | None = None
     pairs_per_row: float = 4
     settles_ties: bool = True
@@ -58,7 +63,8 @@ class Profiles:
     """The profiles in ``rows``, and the ``digests`` that tie each ``profile`` to its members.
 
     ``longest`` is the ``Effort.longest_listed`` that suits them, and ``any_long`` tells if any is
-    longer. ``meetings`` estimates how many offers the seekers meet under their keys.
+    longer. ``meetings`` estimates how many offers the seekers meet under their keys, counting no
+    more than ``FEW_HOLDERS`` for one. ``offers_repeat`` tells if any offer holds a token twice.
     """
 
     rows: DataFrame
@@ -66,6 +72,7 @@ class Profiles:
     longest: int
     any_long: bool
     meetings: float
+    offers_repeat: bool
 
 
 def members_of(items: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -91,7 +98,9 @@ def members_of(items: DataFrame, among: DataFrame | None = None) -> DataFrame:
     )
 
 
-def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> Profiles:
+def profiles_of(
+    members: DataFrame, items_kept: int, effort: Effort, usual_holders: int = FEW_HOLDERS
+) -> Profiles:
     """One row per profile, with what the search must know about them all.
 
     A profile has the numbers of its first few ``items``, and its ``size``. Only tokens that both a
@@ -106,20 +115,24 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> Profiles
         .withColumn("profile", F.monotonically_increasing_id())
     )
     holdings = merged.withColumn("token", F.explode(F.array_distinct("tokens")))
+    rare_holders = usual_holders if effort.rare_holders is None else effort.rare_holders
+    crowded = (F.col("holders") > rare_holders) | (F.col("seekers") > RARE_SEEKERS)
     holders = (
         holdings.groupBy("token")
-        .agg(F.count_if("offered").alias("holders"), F.bool_or("seeks").alias("sought"))
-        .where(F.col("sought") & (F.col("holders") > 0))
+        .agg(F.count_if("offered").alias("holders"), F.count_if("seeks").alias("seekers"))
+        .where("seekers > 0 AND holders > 0")
+        .select("token", "holders", crowded.alias("is_common"))
     )
     tie_break = F.concat_ws(":", F.octet_length("token"), "token")
-    holders = materialize(_numbered(holders, "codes", "holders", tie_break))
+    holders = materialize(_numbered(holders, "codes", "is_common", "holders", tie_break))
     times = occurrences(F.col("token"), "tokens").alias("times")
     described = merged.withColumn("size", F.size("tokens")).drop("digest", "tokens")
-    is_common = F.col("holders") > effort.rare_holders
+    is_common = F.col("is_common")
+    rare_offers = F.when(~is_common, F.least("holders", F.lit(FEW_HOLDERS)))
     subsets = F.pow(2, "common")
     listed = F.when(subsets <= (effort.subset_budget or GREATEST_BUDGET) + 1, subsets)
     meetings = F.col("rare_offers") + items_kept * listed.otherwise(F.col("common"))
-    profiles, most_common, most_holders, meeting_count = materialize_and_measure(
+    profiles, most_common, most_holders, meeting_count, offers_repeat = materialize_and_measure(
         skew_join(holdings.select("profile", "token", times), holders, "token")
         # Profiles grow into many keys, so they are stored in enough files to keep all cores busy.
         .repartition(parallelism(members.sparkSession), "profile")
@@ -129,7 +142,7 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> Profiles
             F.count_if(is_common).cast("int").alias("common"),
             F.bool_or(F.col("times") > 1).alias("repeats"),
             F.max("holders").alias("most_holders"),
-            or_zero(F.sum(F.when(~is_common, F.col("holders")))).alias("rare_offers"),
+            or_zero(F.sum(rare_offers)).alias("rare_offers"),
         )
         .join(described.hint("merge"), "profile")
         .select("*", "ranked.codes", "ranked.times")
@@ -137,11 +150,12 @@ def profiles_of(members: DataFrame, items_kept: int, effort: Effort) -> Profiles
         or_zero(F.max("common")),
         or_zero(F.max("most_holders")),
         or_zero(F.sum(F.when(F.col("seeks"), meetings))),
+        F.count(F.when(F.col("offered") & F.col("repeats"), 1)) > 0,
     )
     discard(holders)
     longest = min(effort.longest_listed(most_holders), most_common)
     digests = merged.where("seeks").select("digest", "profile")
-    return Profiles(profiles, digests, longest, most_common > longest, meeting_count)
+    return Profiles(profiles, digests, longest, most_common > longest, meeting_count, offers_repeat)
 
 
 def keys_of(profiles: DataFrame, longest: int, depth: int, least_shared: Column) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from lectern.functions.lists import sorted_list
 from lectern.functions.values import or_zero
 from lectern.operators.joins import salted_join, skew_join
+from lectern.operators.overlap.holders import best_through_rare_tokens
 from lectern.operators.overlap.keys import (
     DESCRIPTION,
     EXACT,
     PAYLOAD,
     Effort,
+    Profiles,
     keys_of,
     members_of,
     profiles_of,
@@ -26,6 +28,8 @@ from lectern.sources.scratch import discard, materialize
 REPEATED = "repeated "
 # Less than any difference between two scores, and more than their rounding errors.
 MARGIN = 1e-10
+# Comparing so many holders of a token in memory costs less than listing subsets with it.
+RARE_HOLDERS = 128
 
 
 def best_partners(
@@ -35,6 +39,7 @@ def best_partners(
     jaccard: bool = False,
     min_similarity: float = 0.0,
     effort: Effort = EXACT,
+    others_only: bool = False,
 ) -> DataFrame:
     """The ``k`` best partners of each item: ``item, position, partner, shared, score``.
 
@@ -42,28 +47,30 @@ def best_partners(
     ``among``, or else from the other items. ``shared`` counts the pairs of equal non-null tokens,
     one from each list, and is at least 1. It is also the score, unless ``jaccard`` asks for shared
     tokens over all tokens of two lists without repeats, which must reach ``min_similarity``. Ties
-    go to the smallest partner.
+    go to the smallest partner. With ``others_only``, an item that is also in ``among`` does not
+    find itself.
     """
     members = members_of(items, among)
     # An item is among the best partners of its own profile and is struck out at the end.
-    wanted = k + 1 if among is None else k
-    found = profiles_of(members, wanted, effort)
-    profiles, longest = found.rows, found.longest
+    others_only = others_only or among is None
+    wanted = k + 1 if others_only else k
+    found = profiles_of(members, wanted, effort, RARE_HOLDERS)
     ranking = _Ranking(wanted, jaccard, min_similarity)
 
-    keys = keys_of(profiles, longest, longest, F.ceil(F.col("size") * (min_similarity - MARGIN)))
-    offers = ranking.all_or_leaders(keys.where("offered"), crowded=~F.col("rare"))
-    scored = ranking.scored(_meet(keys.where("seeks"), offers))
+    least_shared = F.ceil(F.col("size") * (min_similarity - MARGIN))
     # The tasks of a join are sized by its input, so they must not sort its far larger output.
     tasks = tasks_for(items.sparkSession, found.meetings)
+    on_rare = best_through_rare_tokens(found.rows, least_shared, wanted, jaccard, tasks)
+    on_subsets = _best_through_subsets(found, least_shared, ranking, tasks)
+    scored = ranking.scored(on_rare.union(on_subsets.select(on_rare.columns)))
     best = ranking.best(scored.repartition(tasks, "profile"))
     if found.any_long:
-        best = _improved_through_prefixes(best, profiles, longest, ranking, effort)
+        best = _improved_through_prefixes(best, found, ranking, effort)
 
     entry = F.struct("position", "partner", "shared", "score")
     shelves = best.groupBy("profile").agg(sorted_list(entry).alias("shelf"))
     shelf = F.col("shelf")
-    if among is None:
+    if others_only:
         shelf = F.filter(shelf, lambda entry: entry["partner"] != F.col("number"))
     seekers = skew_join(members.where("seeks"), found.digests, "digest")
     chosen = (
@@ -140,46 +147,104 @@ class _Ranking:
     jaccard: bool
     min_similarity: float
 
+    def leaders(self, offers: DataFrame) -> DataFrame:
+        """The offers that win the tie-break under their key."""
+        tie_break = ["size", "items"] if self.jaccard else ["items"]
+        return top_k(offers, ["key", "pattern"], tie_break, self.wanted).drop("position")
+
     def all_or_leaders(self, offers: DataFrame, crowded: Column) -> DataFrame:
         """The leaders among the offers under crowded keys, and all other offers."""
-        tie_break = ["size", "items"] if self.jaccard else ["items"]
-        leaders = top_k(offers.where(crowded), ["key", "pattern"], tie_break, self.wanted)
-        return offers.where(~crowded).union(leaders.drop("position"))
+        return offers.where(~crowded).union(self.leaders(offers.where(crowded)))
 
-    def scored(self, meetings: DataFrame, least: Column | None = None) -> DataFrame:
-        """Each seeking ``profile`` with each ``partner`` whose score is high enough."""
+    def high_enough(self, meetings: DataFrame, least: Column | None = None) -> DataFrame:
+        """The meetings whose ``shared`` tokens give a ``score`` that is high enough."""
         shared = F.col("shared")
         score = shared / (F.col("a_size") + F.col("b_size") - shared) if self.jaccard else shared
-        scored = _with_shared(meetings).withColumn("score", score)
+        scored = meetings.withColumn("score", score)
         if least is not None or self.min_similarity:
             scored = scored.where(score >= F.greatest(F.lit(least), F.lit(self.min_similarity)))
-        partner = F.explode("b_items").alias("partner")
-        return scored.select(F.col("a_profile").alias("profile"), partner, "shared", "score")
+        return scored
+
+    def scored(self, meetings: DataFrame, least: Column | None = None) -> DataFrame:
+        """Each seeking ``profile`` with each ``partner`` whose score is high enough."""
+        profile, partner = F.col("a_profile").alias("profile"), F.explode("b_items")
+        scored = self.high_enough(meetings, least)
+        return scored.select(profile, partner.alias("partner"), "shared", "score")
 
     def best(self, scored: DataFrame) -> DataFrame:
         """The best partners of each profile by ``position``; one that was met twice counts once."""
         return top_k_distinct(scored, ["profile"], [F.desc("score"), "partner"], self.wanted)
 
 
+def _best_through_subsets(
+    profiles: Profiles, least_shared: Column, ranking: _Ranking, tasks: int
+) -> DataFrame:
+    """Each seeker's meetings with the offers that are best as far as common tokens go.
+
+    These are the same for all seekers with one ``core``, so each core looks for them once. Of the
+    offers with one core, only the first few can be among them.
+    """
+    common = F.col("common")
+    start = -F.greatest(common, F.lit(1))
+    core = F.struct(
+        *[F.slice(name, start, common).alias(name) for name in ("codes", "times")],
+        (F.col("size") if ranking.jaccard else F.lit(0)).alias("size"),
+    )
+    able = profiles.rows.where((common > 0) & (common >= least_shared)).withColumn("core", core)
+
+    def keys(rows: DataFrame) -> DataFrame:
+        return keys_of(rows, profiles.longest, profiles.longest, least_shared).where("NOT rare")
+
+    # Cores grow into many keys, so they are dealt over more tasks than their size calls for.
+    cores = able.where("seeks").select("core").distinct().repartition(tasks, "core")
+    cores = cores.select(F.col("core").alias("profile"), "core.*").withColumns(
+        {
+            "common": F.size("codes"),
+            "repeats": F.array_max("times") > 1,
+            **dict.fromkeys(["items", "seeks", "offered"], F.lit(None)),
+        }
+    )
+    firsts = top_k(able.where("offered"), ["core"], ["items"], ranking.wanted)
+    leaders = ranking.leaders(keys(firsts.repartition(tasks, "profile")))
+    offer = [f"b_{name}" for name in PAYLOAD]
+    met = ranking.high_enough(_with_shared(_meet(keys(cores), leaders)))
+    met = met.select(F.col("a_profile").alias("core"), "score", *offer)
+    best = top_k_distinct(
+        met.where(F.size("b_items") > 0).repartition(tasks, "core"),
+        ["core"],
+        [F.desc("score"), "b_items"],
+        ranking.wanted,
+    )
+    seekers = able.where("seeks").withColumn("repeats", F.when(F.col("repeats"), F.col("times")))
+    seekers = seekers.select("core", *[F.col(name).alias(f"a_{name}") for name in PAYLOAD])
+    return _with_shared(skew_join(seekers.hint("merge"), best.select("core", *offer), "core"))
+
+
 def _improved_through_prefixes(
-    best: DataFrame, profiles: DataFrame, longest: int, ranking: _Ranking, effort: Effort
+    best: DataFrame, profiles: Profiles, ranking: _Ranking, effort: Effort
 ) -> DataFrame:
     """Add the pairs with a long profile. What each level finds raises the bar for the next."""
-    least = F.col("least")
+    least, longest = F.col("least"), profiles.longest
+    lowest = ranking.min_similarity - MARGIN
     need = _tokens_for_weight(least)
     if ranking.jaccard:
         sizes = F.col("size") + F.when(F.col("seekers_long"), 0).otherwise(longest + 1)
         need = F.greatest(least * F.col("size"), least * sizes / (1 + least))
     bar = F.col("score") + (-MARGIN if effort.settles_ties else MARGIN)
 
-    best, rows, crowded, spent = materialize(best), empty_prefixes(profiles, longest), True, []
+    rows = empty_prefixes(profiles.rows, longest)
+    if not profiles.offers_repeat:
+        rows = rows.where("NOT offers_repeat")
+    best, crowded, spent = materialize(best), True, []
     while crowded:
         bars = best.where(F.col("position") == ranking.wanted).select("profile", bar.alias("least"))
-        rows = skew_join(rows.drop("least"), bars, "profile", "left")
-        rows = _with_need(rows.fillna({"least": ranking.min_similarity - MARGIN}), need)
+        seekers = skew_join(rows.where("seeking").drop("least"), bars, "profile", "left")
+        seekers = _with_need(seekers.fillna({"least": lowest}), need)
+        rows = seekers.unionByName(rows.where("NOT seeking"), allowMissingColumns=True)
         level, crowded = sifted(extended(rows), effort)
         offers = ranking.all_or_leaders(level.where("NOT seeking"), F.col("crowded"))
-        found = ranking.scored(_meet_in_reach(level.where("seeking"), offers), F.col("a_least"))
+        meetings = _with_shared(_meet_in_reach(level.where("seeking"), offers))
+        found = ranking.scored(meetings, F.col("a_least"))
         improved = materialize(ranking.best(found.unionByName(best.drop("position"))))
         discard(best, *spent)
         best, rows, spent = improved, level.where("crowded"), [level]

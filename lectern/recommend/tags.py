@@ -33,8 +33,9 @@ def next_by_tags(
 
 def next_among(talks: DataFrame, offered: DataFrame) -> DataFrame:
     """Like ``next_by_tags``, choosing from the offered talks, which may include the talk itself."""
-    two_best = best_partners(_items(talks, F.col("tags")), 2, _items(offered, F.col("tags")))
-    best = first_per_group(two_best.where("item <> partner"), ["item"], ["position"])
+    seekers, offers = (_items(side, F.col("tags")) for side in (talks, offered))
+    found = best_partners(seekers, among=offers, others_only=True)
+    best = first_per_group(found, ["item"], [F.desc("shared"), "partner"])
     return best.select("item", "partner", "shared").toDF("slug", "watch_next", "score")
 
 

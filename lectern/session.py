@@ -1,9 +1,11 @@
 """The Spark session that the jobs are meant to run in."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,3 +58,10 @@ def parallelism(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """The ``parallelism``, or as many more tasks as keep each one's share of the rows bounded."""
     return max(parallelism(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [call.result() for call in calls]

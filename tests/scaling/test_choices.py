@@ -1,6 +1,43 @@
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from lectern import jobs
+from lectern.operators.overlap import holders, keys
+from lectern.recommend.tags import next_among, next_by_tags
+from tests.comparing import rows_of
 
 
 def test_a_refresh_does_not_copy_slugs_to_each_meeting(spark, large_sample_dir, shuffled_mb):
     assert jobs.refresh_watch_next(spark, large_sample_dir).collect()
     assert shuffled_mb() < 45
+
+
+def test_the_holders_of_a_rare_tag_are_not_shuffled_in_pairs(spark, shuffled_mb):
+    """Each talk shares one tag with each of 120 others: its row, column and diagonals in a grid."""
+    grid, x, y = F.floor(F.col("id") / 961), F.col("id") % 31, F.floor(F.col("id") / 31) % 31
+    lines = enumerate([x, y, (x + y) % 31, (x + 2 * y) % 31])
+    tags = F.array(*[F.concat_ws(" ", grid, F.lit(kind), line) for kind, line in lines])
+    talks = spark.range(9610).select(F.format_string("%04d", "id"), tags).toDF("slug", "tags")
+    assert [row.score for row in next_by_tags(talks).collect()] == [1] * 9610
+    assert shuffled_mb() < 9
+
+
+def test_a_tag_with_few_offers_and_many_seekers_gives_the_same_choices(spark, monkeypatch):
+    monkeypatch.setattr(keys, "RARE_SEEKERS", 2)
+    rows = [("a", ["x", "y"]), ("b", ["y"]), ("c", ["x", "x"]), ("d", ["x", "z"]), ("e", ["z"])]
+    talks = spark.createDataFrame(rows, "slug string, tags array<string>")
+    found = next_among(talks, talks.where("slug IN ('a', 'b', 'e')"))
+    assert rows_of(found) == [("a", "b", 1), ("b", "a", 1), ("c", "a", 2), ("d", "a", 1)]
+
+
+def test_scores_of_often_repeated_tags_do_not_overflow(spark):
+    rows = [("a", ["x"] * 300), ("b", ["x"] * 300), ("c", ["x"])]
+    found = next_by_tags(spark.createDataFrame(rows, "slug string, tags array<string>"))
+    assert rows_of(found) == [("a", "b", 90_000), ("b", "a", 90_000), ("c", "a", 300)]
+
+
+def test_the_holders_of_a_token_stay_in_one_block(monkeypatch):
+    monkeypatch.setattr(holders, "BLOCK_BYTES", 1)
+    batches = [pa.record_batch({"key": part}) for part in ([1, 2], [2, 2], [2, 3], [4])]
+    blocks = [block["key"].to_pylist() for block in holders._whole_keys(batches)]
+    assert blocks == [[1], [2, 2, 2, 2], [3], [4]]
