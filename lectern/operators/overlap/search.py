@@ -30,6 +30,8 @@ REPEATED = "repeated "
 MARGIN = 1e-10
 # Comparing so many holders of a token in memory costs less than listing subsets with it.
 RARE_HOLDERS = 128
+# With a least similarity, only a list's rarest tokens lead to comparisons, and few of these count.
+RARE_HOLDERS_WITH_THRESHOLD = 8192
 
 
 def best_partners(
@@ -54,7 +56,8 @@ def best_partners(
     # An item is among the best partners of its own profile and is struck out at the end.
     others_only = others_only or among is None
     wanted = k + 1 if others_only else k
-    found = profiles_of(members, wanted, effort, RARE_HOLDERS)
+    rare_holders = RARE_HOLDERS_WITH_THRESHOLD if min_similarity else RARE_HOLDERS
+    found = profiles_of(members, wanted, effort, rare_holders)
     ranking = _Ranking(wanted, jaccard, min_similarity)
 
     least_shared = F.ceil(F.col("size") * (min_similarity - MARGIN))
@@ -235,6 +238,9 @@ def _improved_through_prefixes(
     rows = empty_prefixes(profiles.rows, longest)
     if not profiles.offers_repeat:
         rows = rows.where("NOT offers_repeat")
+    if ranking.jaccard:
+        own_need = F.greatest("need", F.ceil(F.col("size") * lowest))
+        rows = rows.withColumn("need", own_need).where("left >= need")
     best, crowded, spent = materialize(best), True, []
     while crowded:
         bars = best.where(F.col("position") == ranking.wanted).select("profile", bar.alias("least"))

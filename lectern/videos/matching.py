@@ -74,11 +74,11 @@ def proposed_matches(
     """
     matched = matches.dropna(subset=["yt_id"]).select("slug", F.col("yt_id").alias("video_id"))
     unmatched = talks.join(matched.select("slug").distinct(), "slug", "left_anti")
-    uploads = upload_sightings(pages).select("video_id", "title").distinct()
+    uploads = upload_sightings(pages).select("video_id", "title")
     unclaimed = skew_join(uploads, matched.select("video_id").distinct(), "video_id", "left_anti")
     best = best_partners(
         _word_sets(unmatched, "slug", "title", "speakers"),
-        among=_word_sets(unclaimed, "video_id", "title"),
+        among=_word_sets(unclaimed.distinct(), "video_id", "title"),
         jaccard=True,
         min_similarity=min_similarity,
     )

@@ -1,6 +1,19 @@
+import random
+
 from lectern import jobs
+from lectern.operators.overlap import best_partners
+from tests.comparing import rows_of
 
 
 def test_proposals_do_not_copy_slugs_to_each_word(spark, large_sample_dir, shuffled_mb):
     assert jobs.match_candidates(spark, large_sample_dir).collect()
     assert shuffled_mb() < 10
+
+
+def test_titles_of_fairly_common_words_do_not_list_their_subsets(spark, shuffled_mb):
+    draw, words = random.Random(1), [f"word{number}" for number in range(100)]
+    rows = [(f"{number:04d}", draw.sample(words, 8)) for number in range(3000)]
+    titles = spark.createDataFrame(rows, "item string, tokens array<string>")
+    found = best_partners(titles, among=titles, jaccard=True, min_similarity=0.6)
+    assert rows_of(found) == [(item, 1, item, 8, 1.0) for item, _ in rows]
+    assert shuffled_mb() < 5
