@@ -13,7 +13,7 @@ from lectern.documents.collections import ENRICHED_FIELDS, TALK_SUMMARY
 from lectern.documents.talks import video_counts
 from lectern.functions.lists import sorted_list
 from lectern.functions.text import NAME_SEPARATOR
-from lectern.operators.joins import left_join_many, skew_join
+from lectern.operators.joins import left_join_all, left_join_many
 from lectern.operators.ranking import ordered_scan
 from lectern.speakers.credits import talks_by_speaker
 
@@ -48,20 +48,24 @@ def talk_pages(register: DataFrame, talks: DataFrame, page_size: int = TALKS_PER
 
 def with_video_statistics(speakers: DataFrame, platform: DataFrame) -> DataFrame:
     """Speaker documents in which each talk appears once per platform row, with its raw counts."""
-    return _nest(_talks_with_videos(speakers, platform), speakers, "yt_statistics")
+    talks = left_join_many(_listed_talks(speakers), _videos(platform), "slug")
+    return _nest(talks, speakers, "yt_statistics")
 
 
 def full_speakers(speakers: DataFrame, platform: DataFrame, related_videos: DataFrame) -> DataFrame:
     """Speaker documents in which each talk has one struct of its site and video counts."""
     counts = F.struct(F.col("site_views").alias("viewCount_site"), *video_counts("yt_statistics"))
-    talks = _talks_with_videos(speakers, platform)
-    talks = skew_join(talks, site_views(related_videos), "slug", "left")
+    views = site_views(related_videos)
+    talks = left_join_all(_listed_talks(speakers), [views], _videos(platform), "slug")
     return _nest(talks.withColumn("statistics", counts), speakers, "statistics")
 
 
-def _talks_with_videos(speakers: DataFrame, platform: DataFrame) -> DataFrame:
-    talks = speakers.select("*", F.inline("talks")).drop("talks")
-    return left_join_many(talks, platform.select("slug", "yt_statistics"), "slug")
+def _listed_talks(speakers: DataFrame) -> DataFrame:
+    return speakers.select("*", F.inline("talks")).drop("talks")
+
+
+def _videos(platform: DataFrame) -> DataFrame:
+    return platform.select("slug", "yt_statistics")
 
 
 def _nest(talks: DataFrame, speakers: DataFrame, added: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lectern.audience.views import site_views
 from lectern.functions.lists import sorted_list
 from lectern.functions.values import as_count, is_unreadable_count
-from lectern.operators.joins import left_join_many, skew_join
+from lectern.operators.joins import left_join_all, left_join_many
 from lectern.recommend.tags import next_by_tags
 from lectern.sources.tables import STATISTICS, TALKS
 
@@ -24,11 +24,12 @@ def catalogue(
     No listed row is lost, not even one without an id. A list is null if the talk has no row in its
     file and empty if it has only null values there.
     """
-    lists = lists_per_talk(tags, "tag", "tags").join(
-        lists_per_talk(related_videos, "related_id", "related"), "id", "full"
-    )
+    lists = [
+        lists_per_talk(tags, "tag", "tags"),
+        lists_per_talk(related_videos, "related_id", "related"),
+    ]
     return (
-        left_join_many(skew_join(talk_list, lists, "id", "left"), details, "id")
+        left_join_all(talk_list, lists, details, "id")
         .withColumnRenamed("id", "_id")
         .select(*TALKS.columns, "related")
     )
@@ -45,13 +46,16 @@ def with_platform_data(talks: DataFrame, matches: DataFrame, video_stats: DataFr
 
 def with_watch_next(talks: DataFrame, distinct_tags: bool = False) -> DataFrame:
     """Each talk with the whole talk that shares most tags with it, or with a null struct."""
-    choices = next_by_tags(talks, distinct_tags).select("slug", F.col("watch_next").alias("chosen"))
-    packed = talks.select(
-        F.col("slug").alias("chosen"), F.struct(*talks.columns).alias("watch_next")
+    # Boxed in a list, a key is never null. So neither join filters the talks, and both can read
+    # the same shuffle of them.
+    keyed = talks.withColumn("_key", F.array("slug"))
+    choices = next_by_tags(talks, distinct_tags).select(
+        F.col("slug").alias("_chooser"), F.array("watch_next").alias("_key")
     )
-    return talks.join(skew_join(choices, packed, "chosen"), "slug", "left").select(
-        *talks.columns, "watch_next"
+    chosen = choices.join(keyed, "_key").select(
+        F.array("_chooser").alias("_key"), F.struct(*talks.columns).alias("watch_next")
     )
+    return keyed.join(chosen, "_key", "left").select(*talks.columns, "watch_next")
 
 
 def video_counts(statistics: str) -> list[Column]:
@@ -62,12 +66,10 @@ def video_counts(statistics: str) -> list[Column]:
 
 def full_talks(platform: DataFrame, watch_next: DataFrame, related_videos: DataFrame) -> DataFrame:
     """Each platform row with the slug to watch next and one struct of site and video counts."""
-    per_slug = watch_next.select("slug", F.col("watch_next.slug").alias("watch_next")).join(
-        site_views(related_videos), "slug", "full"
-    )
+    choices = watch_next.select("slug", F.col("watch_next.slug").alias("watch_next"))
     counts = F.struct(*video_counts("yt_statistics"), F.col("site_views").alias("viewCount_site"))
     return (
-        skew_join(platform, per_slug, "slug", "left")
+        left_join_all(platform, [site_views(related_videos)], choices, "slug")
         .withColumn("statistics", counts)
         .drop("related", "yt_title", "yt_snippet", "yt_statistics", "site_views")
     )

@@ -9,6 +9,8 @@ from lectern.session import parallelism
 from lectern.sources.scratch import materialize
 
 HOT_KEY_ROWS = 1_000_000
+UNSPLIT_KEY_ROWS = 100_000
+COUNTING_SLOTS = 4096
 PAIRS_PER_SALT = 100_000
 SALTS_PER_TASK = 4
 
@@ -37,8 +39,7 @@ def left_join_many(
     Rows of such keys are sure to have a partner, so they take an inner join, which Spark splits
     on either side.
     """
-    counts = right.dropna(subset=[key]).groupBy(key).count()
-    hot = counts.where(F.col("count") > hot_key_rows).select(key)
+    hot = _hot_keys(right.dropna(subset=[key]), key, hot_key_rows)
     if hot.isEmpty():
         return skew_join(left, right, key, "left")
     hot = materialize(hot)
@@ -47,6 +48,25 @@ def left_join_many(
     return skew_join(*hot_sides, key).unionByName(skew_join(*other_sides, key, "left"))
 
 
+def left_join_all(
+    left: DataFrame,
+    unique: Sequence[DataFrame],
+    many: DataFrame,
+    key: str,
+    unsplit_rows: int = UNSPLIT_KEY_ROWS,
+) -> DataFrame:
+    """Left joins to frames in which the key is ``unique``, and to one with ``many`` rows per key.
+
+    Joins that can be split shuffle the rows anew each time. That only pays if some key has more
+    than ``unsplit_rows``; otherwise each frame is shuffled once and all joins share their tasks.
+    """
+    keys = left.select(key).union(many.select(key).dropna())
+    split = not _hot_keys(keys, key, unsplit_rows).isEmpty()
+    for right in unique:
+        left = skew_join(left, right, key, "left") if split else left.join(right, key, "left")
+    return left_join_many(left, many, key, unsplit_rows) if split else left.join(many, key, "left")
+
+
 def salted_join(
     few: DataFrame, many: DataFrame, key: str, spread_by: str, pairs_per_salt: int = PAIRS_PER_SALT
 ) -> DataFrame:
@@ -89,3 +109,12 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     if len(frame.inputFiles()) >= spark.sparkContext.defaultParallelism:
         return frame
     return frame.repartition(parallelism(spark), key)
+
+
+def _hot_keys(frame: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """The keys with more rows. Only those whose hash slot has that many are counted one by one."""
+    keys = frame.select(key, F.pmod(F.hash(key), F.lit(COUNTING_SLOTS)).alias("_slot"))
+    too_many = F.col("count") > most_rows
+    full_slots = keys.groupBy("_slot").count().where(too_many)
+    suspects = keys.join(F.broadcast(full_slots), "_slot", "left_semi")
+    return suspects.groupBy(key).count().where(too_many).select(key)

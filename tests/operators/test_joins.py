@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import left_join_many, salted_join, skew_join
+from lectern.operators.joins import left_join_all, left_join_many, salted_join, skew_join
 from tests.comparing import rows_of
 
 SPLIT_SMALL_PARTITIONS = {
@@ -46,6 +46,17 @@ def test_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_two_left_joins_split_a_hot_key_and_agree_with_plain_ones(spark, skewed, hot_side):
+    few = spark.createDataFrame([(0,), (1,), (2,), (None,)], "key long")
+    one = spark.createDataFrame([(0, "a"), (3, "b")], "key long, name string")
+    left, many = (skewed, few) if hot_side == "left" else (few, skewed)
+    split = left_join_all(left, [one], many, "key", unsplit_rows=1000)
+    plain = rows_of(left.join(one, "key", "left").join(many, "key", "left"))
+    assert rows_of(split) == rows_of(left_join_all(left, [one], many, "key")) == plain
+    assert largest_share(split) < 0.3
+
+
 def test_salted_join_spreads_the_pairs_of_a_single_key(spark):
     key = F.least("id", F.lit(3)).alias("key")
     few = spark.range(20).select(key, F.col("id").alias("a"))

@@ -1,6 +1,29 @@
+from pyspark.sql import functions as F
+
 from lectern import jobs
+from lectern.documents.talks import catalogue, with_watch_next
 
 
 def test_collections_are_rebuilt_with_small_shuffles(spark, large_sample_dir, shuffled_mb):
     assert jobs.rebuild_all_collections(spark, large_sample_dir).collect()
     assert shuffled_mb() < 74
+
+
+def test_embedding_shuffles_talks_once_and_the_chosen_ones_once_more(spark, shuffled_mb, tmp_path):
+    """The talks choose each other in twos, and their descriptions take 4 MB."""
+    tags = F.array(F.floor(F.col("id") / 2).cast("string"))
+    talks = spark.range(1000).select(F.col("id").cast("string"), tags, F.randstr(4000, 1))
+    talks.toDF("slug", "tags", "description").write.parquet(f"{tmp_path}/talks")
+    rows = with_watch_next(spark.read.parquet(f"{tmp_path}/talks")).collect()
+    assert [int(row.slug) ^ int(row.watch_next.slug) for row in rows] == [1] * 1000
+    assert shuffled_mb() < 10
+
+
+def test_the_catalogue_shuffles_listed_rows_once(spark, shuffled_mb):
+    def table(*columns):
+        return spark.range(1000).withColumns(dict.fromkeys(columns, F.col("id").cast("string")))
+
+    listed = table("slug", "speakers", "url").withColumn("title", F.randstr(4000, 1))
+    details = table("description", "duration", "publishedAt")
+    assert len(catalogue(listed, details, table("tag"), table("related_id")).collect()) == 1000
+    assert shuffled_mb() < 6
