@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.documents.talks import lists_per_talk
 from lectern.operators.ranking import last_per_group
 from lectern.sources.inputs import read_checked_inputs, read_inputs
-from lectern.sources.scratch import discard, materialize
+from lectern.sources.scratch import discard, materialize, materialize_and_count
 from lectern.sources.store import Store
 from lectern.sources.tables import (
     DETAIL_FIELDS,
@@ -27,6 +27,9 @@ from lectern.sources.tables import (
 MERGED_TALKS = Table(TALKS.name, record(*TALK, **{WITHHELD: FLAG}))
 TALKS_WITHOUT_ID = Table("talks_without_id", TALK_LIST.schema)
 
+# So many ids take some 50 MB as a lookup table.
+BROADCAST_IDS = 1_000_000
+
 
 def differences(
     stored: DataFrame, talk_list: DataFrame, details: DataFrame, tags: DataFrame
@@ -69,20 +72,27 @@ def delivered_documents(talk_list: DataFrame, details: DataFrame, tags: DataFram
     )
 
 
-def merged_talks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Both sets of talks by ``_id``. A delivered talk replaces a stored one whole, nulls too."""
-    fields = [name for name in TALKS.columns if name != "_id"]
-    action = (
-        F.when(F.col("new").isNull(), "kept")
-        .when(F.col("old").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    return (
-        stored.select("_id", F.struct(*fields).alias("old"))
-        .join(delivered.select("_id", F.struct(*fields).alias("new")), "_id", "full")
-        .select("_id", F.coalesce("new", "old").alias("talk"), action.alias("action"))
-        .select("_id", "talk.*", "action")
+def merged_talks(
+    stored: DataFrame, delivered: DataFrame, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """Both sets of talks by ``_id``. A delivered talk replaces a stored one whole, nulls too.
+
+    In a full delivery, most ids occur once on each side, and the delivered talk is the result. If
+    no more than ``broadcast_ids`` others are left, only their talks are shuffled.
+    """
+    sides = stored.select("_id", F.lit(False).alias("is_new")).union(
+        delivered.select("_id", F.lit(True))
     )
+    paired = (F.count("_id") == 2) & (F.count_if("is_new") == 1)
+    ids = sides.groupBy("_id").agg(paired.alias("paired"))
+    unpaired, count = materialize_and_count(ids.where("NOT paired").select("_id").toDF("unpaired"))
+    if count > broadcast_ids:
+        discard(unpaired)
+        return _joined_talks(stored, delivered)
+    lookup, listed = F.broadcast(unpaired), F.col("_id").eqNullSafe(F.col("unpaired"))
+    others = _joined_talks(*[side.join(lookup, listed, "semi") for side in (stored, delivered)])
+    replaced = delivered.join(lookup, listed, "left_anti").select(TALKS.columns)
+    return replaced.withColumn("action", F.lit("replaced")).unionByName(others)
 
 
 def without_own_slug(talks: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def without_own_slug(talks: DataFrame) -> DataFrame:
 
 def store_merged_talks(store: Store, stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Store the merged talks, withholding those without their own slug, and return them all."""
-    merged = materialize(merged_talks(stored, delivered))
+    merged = materialize(merged_talks(stored, delivered), compact=True)
     # Once their size is known, a few withheld ids are joined without shuffling the talks.
     withheld = materialize(without_own_slug(merged).withColumn(WITHHELD, F.lit(True)))
     report = withheld.agg(F.count("*").alias("withheld_talks"))
@@ -120,7 +130,25 @@ def upsert_talks(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store = Store(spark, output_dir)
     stored = store.read_or_seed(TALKS, talks)
     store.replace(TALKS_WITHOUT_ID, talk_list.where(F.col("id").isNull()))
-    return store_merged_talks(store, stored, delivered_documents(talk_list, details, tags))
+    delivered = materialize(delivered_documents(talk_list, details, tags), compact=True)
+    merged = store_merged_talks(store, stored, delivered)
+    discard(delivered)
+    return merged
+
+
+def _joined_talks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    fields = [name for name in TALKS.columns if name != "_id"]
+    action = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("old").isNull(), "inserted")
+        .otherwise("replaced")
+    )
+    return (
+        stored.select("_id", F.struct(*fields).alias("old"))
+        .join(delivered.select("_id", F.struct(*fields).alias("new")), "_id", "full")
+        .select("_id", F.coalesce("new", "old").alias("talk"), action.alias("action"))
+        .select("_id", "talk.*", "action")
+    )
 
 
 def _extremes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

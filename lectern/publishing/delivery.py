@@ -90,7 +90,7 @@ def publish_delivery(
     )
     store = Store(spark, output_dir)
     stored = store.read_or_seed(TALKS, talks)
-    delivered = materialize(delivered_documents(talk_list, details, tags))
+    delivered = materialize(delivered_documents(talk_list, details, tags), compact=True)
     conflicts = materialize(slug_conflicts(stored, delivered))
     rejected = rejected_talks(talk_list, delivered, conflicts)
     counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS]

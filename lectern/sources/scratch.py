@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.sources import folders
+from lectern.sources.formats import PARQUET
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,14 +46,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, reader: SparkSession | None = None, compact: bool = False
+) -> DataFrame:
     """Compute a frame once and read it back as a table, in its own session or that of ``reader``.
 
     This cuts the lineage, and later joins are planned from the size of the files instead of from
-    an estimate.
+    an estimate. A ``compact`` table is packed like a stored collection, which pays for long texts.
     """
     path = fresh_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.options(**(PARQUET.write_options if compact else {})).parquet(path)
     table = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
     _folder_of_table[table] = path
     _tables_of_block.get([]).append(table)

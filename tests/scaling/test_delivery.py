@@ -1,6 +1,41 @@
+import pytest
+from pyspark.sql import functions as F
+
 from lectern import jobs
+from lectern.merges.talks import merged_talks
+from lectern.sources.tables import TALK
 
 
 def test_a_delivery_is_published_with_small_shuffles(spark, large_sample_dir, shuffled_mb):
     assert jobs.publish_delivery(spark, large_sample_dir).collect()
     assert shuffled_mb() < 64
+
+
+def test_talks_that_replace_a_stored_one_are_not_shuffled(spark, shuffled_mb):
+    """The descriptions take 4 MB on each side."""
+
+    def talks(first):
+        fields = {"_id": F.col("id").cast("string"), "description": F.randstr(4000, first)}
+        return spark.range(first, first + 1000).withColumns(fields).to(TALK)
+
+    actions = [row.action for row in merged_talks(talks(0), talks(10)).collect()]
+    assert sorted(actions) == ["inserted"] * 10 + ["kept"] * 10 + ["replaced"] * 990
+    assert shuffled_mb() < 1
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_both_ways_of_merging_keep_repeated_and_missing_ids(spark, broadcast_ids):
+    def talks(title, *ids):
+        return spark.createDataFrame([{"_id": each, "title": title} for each in ids], TALK)
+
+    stored, delivered = talks("old", "1", "2", "3", "3", None), talks("new", "2", "3", "4", None)
+    merged = merged_talks(stored, delivered, broadcast_ids).select("_id", "title", "action")
+    assert merged.orderBy("_id", "title").collect() == [
+        (None, "new", "inserted"),
+        (None, "old", "kept"),
+        ("1", "old", "kept"),
+        ("2", "new", "replaced"),
+        ("3", "new", "replaced"),
+        ("3", "new", "replaced"),
+        ("4", "new", "inserted"),
+    ]
